@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scoremill.functions.numbers import finite
-from scoremill.functions.sql import assign, literal
+from scoremill.functions.sql import assign, literal, once
 
 _MARK = "s"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -35,7 +35,7 @@ def read_objects(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
     marked_fields = ", ".join(f"{_MARK}{key}: string" for key in keys)
     schema = f"items array<struct<{marked_fields}, closed: boolean>>, corrupt string"
     fields = ", ".join(f"{key}: string" for key in keys)
-    parsed = assign(frame, _parsed=f"from_json({envelope}, {literal(schema)}, {_STRICT})")
+    parsed = assign(frame, _parsed=once(f"from_json({envelope}, {literal(schema)}, {_STRICT})"))
     return assign(
         parsed,
         is_object="""(_parsed.corrupt IS NULL AND get(_parsed.items, 0) IS NOT NULL

@@ -32,6 +32,19 @@ def one_of(value: str, choices: Iterable[object]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def once(expression: str) -> str:
+    """A select item that is computed once per row, however often later steps use it.
+
+    Spark copies an ordinary column's expression into each filter on it, but not a generator's.
+    """
+    return f"explode_outer(array({expression}))"
+
+
+def how_many(conditions: Iterable[str]) -> str:
+    """The number of conditions that hold in a row."""
+    return " + ".join(f"IF({condition}, 1, 0)" for condition in conditions)
+
+
 def quoted(name: str) -> str:
     """Quote a column name so that any character may occur in it."""
     return "`" + name.replace("`", "``") + "`"

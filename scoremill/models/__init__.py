@@ -1 +1,12 @@
-"""Tree ensembles: fitting, cross-validation, tuning and saving."""
+"""Random forests and boosted trees for the three credit classes, with tuning and evaluation.
+
+Spark partitions the rows, shuffles them and adds up the partial results; NumPy only does the
+arithmetic within one block of rows. A whole grid of settings and folds shares the same passes.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run, so this package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,107 @@
+"""The lower levels of a few trees, grown side by side on the rows of one small region."""
+
+import math
+
+import numpy as np
+
+from scoremill.models.blocks import CLASSES, one_hot
+
+# The first nodes are the roots, one per tree. A right child follows its ``left`` sibling, and a leaf
+# has ``left`` 0. ``votes`` are the classes' shares as integers, so that they add up exactly.
+NODE = np.dtype(
+    [
+        ("feature", "<u2"),
+        ("threshold", "u1"),
+        ("left", "<i4"),
+        ("size", "<i4"),
+        ("votes", "<u2", (CLASSES,)),
+    ]
+)
+_FULL_VOTE = 60_000
+
+
+def grow(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    depth: float,
+    min_size: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Split by Gini impurity, level by level. ``weights`` has each tree's weight for each row."""
+    node, row = np.nonzero(weights)
+    mass = one_hot(labels[row]) * weights[node, row]
+    levels, width, grown = [], len(weights), 0
+    while width:
+        level = np.zeros(width, NODE)
+        totals = np.array([np.bincount(node, of_class, width) for of_class in mass], float)
+        level["size"] = np.bincount(node, minlength=width)
+        level["votes"] = np.rint(_FULL_VOTE * totals / np.maximum(totals.sum(axis=0), 1e-300)).T
+        is_open = (level["size"] >= min_size) & ((totals > 0).sum(axis=0) > 1) & (len(levels) < depth)
+        kept = np.flatnonzero(is_open[node])
+        node, row, mass = node[kept], row[kept], mass.take(kept, axis=1)
+
+        is_split = _choose_splits(level, totals * is_open, bins, node, row, mass, random)
+        first_child = 2 * (np.cumsum(is_split) - 1)
+        grown += width
+        level["left"] = np.where(is_split, grown + first_child, 0)
+        levels.append(level)
+        child = first_child[node] + _goes_right(level, node, bins, row)
+        kept = np.flatnonzero(is_split[node])
+        node, row, mass = child[kept], row[kept], mass.take(kept, axis=1)
+        width = 2 * np.count_nonzero(is_split)
+    return np.concatenate(levels)
+
+
+def _choose_splits(
+    level: np.ndarray,
+    totals: np.ndarray,
+    bins: np.ndarray,
+    node: np.ndarray,
+    row: np.ndarray,
+    mass: np.ndarray,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Write each node's best split among its random features into ``level``; say which have one."""
+    best = np.zeros(len(level))
+    before = totals.cumsum(axis=1) - totals
+    drawn = random.random((len(level), len(bins))).argsort(axis=1)
+    node_and_sample = node << 40 | np.arange(len(node))
+    for features in drawn.T[: math.ceil(math.sqrt(len(bins)))]:
+        # One sort lines up the samples of all nodes: by node, and within it by bin.
+        value = bins.ravel()[features[node] * bins.shape[1] + row]
+        line = np.sort(node_and_sample | value.astype(np.int64) << 32)
+        node_and_bin = line >> 32
+        changes = node_and_bin[:-1] ^ node_and_bin[1:]
+        cut = np.flatnonzero((changes > 0) & (changes < 256))
+        owner = node_and_bin[cut] >> 8
+        running = mass.take(line & 0xFFFFFFFF, axis=1).cumsum(axis=1)
+        left = running.take(cut, axis=1) - before.take(owner, axis=1)
+        purity = _purity(left) + _purity(totals.take(owner, axis=1) - left)
+        np.maximum.at(best, owner, purity)
+        won = purity == best[owner]
+        cut, owner = cut[won], owner[won]
+        level["feature"][owner] = features[owner]
+        level["threshold"][owner] = (node_and_bin[cut] + node_and_bin[cut + 1]) >> 1 & 255
+    return best > 0
+
+
+def _purity(mass: np.ndarray) -> np.ndarray:
+    return (mass**2).sum(axis=0) / mass.sum(axis=0)
+
+
+def _goes_right(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return bins[nodes["feature"][at], row] > nodes["threshold"][at]
+
+
+def vote(nodes: np.ndarray, trees: int, bins: np.ndarray, depth: float, min_size: int) -> np.ndarray:
+    """The votes per row and class of the first ``trees`` trees, as if grown within these limits."""
+    count = bins.shape[1]
+    at = np.repeat(np.arange(trees), count)
+    is_split = (nodes["left"] > 0) & (nodes["size"] >= min_size)
+    moving = np.flatnonzero(is_split[at])
+    while len(moving) and depth > 0:
+        here = at[moving]
+        at[moving] = nodes["left"][here] + _goes_right(nodes, here, bins, moving % count)
+        moving, depth = moving[is_split[at[moving]]], depth - 1
+    return nodes["votes"][at].reshape(trees, count, CLASSES).sum(axis=0, dtype=np.int64)

@@ -1,0 +1,86 @@
+"""Choosing one split for a whole level of a tree, from sums over all partitions.
+
+In an *oblivious* tree all nodes of a level ask the same question, so the tree is just a list of
+``(feature, threshold)``. A level weighs a few random features at a few cut points each. Every block
+sums its rows per node and candidate, Spark adds the sums up, and the best candidate wins.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from scoremill.models.blocks import CLASSES
+
+FEATURES_PER_LEVEL = 8
+# A random shift moves the cut points, which lie 2 ** _CELL_BITS bins apart.
+_CELL_BITS = 5
+_CELLS = 256 >> _CELL_BITS
+# The weight of imaginary rows in each node, which keeps tiny nodes from looking promising.
+_DAMPING = 5.0
+_UNIT = 2.0**-12
+
+Splits = Sequence[Sequence[int]]
+
+
+def summable(values: np.ndarray) -> np.ndarray:
+    """Round to a grid on which sums are exact, so no model depends on how the rows are divided."""
+    return np.rint(values / _UNIT) * _UNIT
+
+
+def leaf_numbers(bins: np.ndarray, splits: Splits) -> np.ndarray:
+    """The leaf of an oblivious tree that each row falls in."""
+    leaf = np.zeros(bins.shape[1], np.uint16)
+    for feature, threshold in splits:
+        leaf += leaf + (bins[feature] > threshold)
+    return leaf.astype(np.intp)
+
+
+def leaf_sums(bins: np.ndarray, splits: Splits, figures: np.ndarray) -> np.ndarray:
+    """Sum each of ``figures`` over the rows of each leaf."""
+    leaf = leaf_numbers(bins, splits)
+    return np.concatenate([np.bincount(leaf, figure, 1 << len(splits)) for figure in figures])
+
+
+def draw_candidates(random: np.random.Generator, width: int) -> np.ndarray:
+    """The features that a level may split on, above the shifts of their cut points."""
+    features = np.resize(random.permutation(width), FEATURES_PER_LEVEL)
+    return np.array([features, random.integers(1 << _CELL_BITS, size=FEATURES_PER_LEVEL)], np.int16)
+
+
+def candidate_count(splits: Splits) -> int:
+    """The length of the sums from which the level below ``splits`` is chosen."""
+    return (CLASSES * FEATURES_PER_LEVEL * _CELLS) << len(splits)
+
+
+class CandidateSums:
+    """Sums a block's weighted ``residuals``, one per class, for any number of levels."""
+
+    def __init__(self, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray):
+        self.bins = bins
+        # A row's residuals add up to zero, so its weight can travel in place of the last one.
+        self.figures = np.tile(np.vstack([residuals[:-1], weights]), FEATURES_PER_LEVEL)
+
+    def below(self, splits: Splits, candidates: np.ndarray) -> np.ndarray:
+        """The sums per figure, cell, candidate feature and leaf of ``splits``."""
+        features, shifts = candidates
+        cell = (self.bins[features] + shifts[:, None].astype(np.uint8)) >> _CELL_BITS
+        slot = cell * FEATURES_PER_LEVEL + np.arange(FEATURES_PER_LEVEL, dtype=np.uint8)[:, None]
+        place = np.left_shift(slot, len(splits), dtype=np.intp) + leaf_numbers(self.bins, splits)
+        length = candidate_count(splits) // CLASSES
+        return np.concatenate([np.bincount(place.ravel(), row, length) for row in self.figures])
+
+
+def best_split(sums: np.ndarray, candidates: np.ndarray) -> tuple[int, int]:
+    """The candidate that leaves the least squared error in the residuals."""
+    running = sums.reshape(CLASSES, _CELLS, FEATURES_PER_LEVEL, -1).cumsum(axis=1)
+    left = running[:, :-1]
+    explained = _explained(left) + _explained(running[:, -1:] - left)
+    cell, number = np.unravel_index(explained.argmax(), explained.shape)
+    feature, shift = candidates[:, number]
+    return int(feature), int(((cell + 1) << _CELL_BITS) - 1 - shift)
+
+
+def _explained(side: np.ndarray) -> np.ndarray:
+    residuals, weight = side[:-1], side[-1]
+    squares = (residuals**2).sum(axis=0) + residuals.sum(axis=0) ** 2
+    return (squares / (weight + _DAMPING)).sum(axis=-1)

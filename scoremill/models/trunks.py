@@ -1,0 +1,184 @@
+"""The top levels of a forest's trees, which cut the rows into plots that one task can handle."""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from scoremill.models.blocks import (
+    CLASSES,
+    PackedRows,
+    balancing_weights,
+    bins_of,
+    each_row,
+    one_hot,
+    total,
+)
+from scoremill.models.levels import (
+    CandidateSums,
+    Splits,
+    best_split,
+    draw_candidates,
+    leaf_numbers,
+    leaf_sums,
+    summable,
+)
+
+TREES_PER_TRUNK = 25
+PLOT_ROWS = 40_000
+_SHALLOWEST, _DEEPEST = 2, 10
+
+
+class Trunk(NamedTuple):
+    """An oblivious tree that ``TREES_PER_TRUNK`` trees share. Its leaves are called *regions*.
+
+    A region with more than ``PLOT_ROWS`` distinct rows is cut into several *plots* by a hash of the
+    features, so no plot is large, however the rows are distributed.
+
+    Attributes:
+        number: Its place among the trunks of its forest.
+        held_out: The fold that took no part in it.
+        class_sizes: The training rows per region and class.
+        plots: The number of plots per region.
+    """
+
+    number: int
+    held_out: int
+    splits: Splits
+    class_sizes: Sequence[Sequence[int]]
+    plots: Sequence[int]
+
+    def trees_of(self, n_estimators: int) -> int:
+        """How many trees of a forest of that size stand on this trunk."""
+        return min(max(n_estimators - self.number * TREES_PER_TRUNK, 0), TREES_PER_TRUNK)
+
+    def region_of(self, plot: int) -> int:
+        """The region that a plot belongs to."""
+        return plot % len(self.plots)
+
+    def divide(self, bins: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each occupied plot with the places of its rows."""
+        region = leaf_numbers(bins, self.splits)
+        plot = region + len(self.plots) * (hashes % np.array(self.plots)[region])
+        order = np.argsort(plot)
+        occupied, starts = np.unique(plot[order], return_index=True)
+        return zip(occupied.tolist(), np.split(order, starts[1:]))
+
+
+def row_hashes(bins: np.ndarray) -> np.ndarray:
+    """A non-negative hash of each row's bins (64-bit FNV-1a, without its weak low bits)."""
+    hashes = np.full(bins.shape[1], 0xCBF29CE484222325, np.uint64)
+    for feature in bins:
+        hashes = (hashes ^ feature) * np.uint64(0x100000001B3)
+    return (hashes >> 16).astype(np.int64)
+
+
+def trunk_depth(data: PackedRows, max_depth: int | None) -> int:
+    """Enough levels for a region to be about one plot, as far as the trees may be that deep."""
+    needed = math.ceil(math.log2(data.sizes.sum() / PLOT_ROWS))
+    return min(max(needed, _SHALLOWEST), _DEEPEST, max_depth or _DEEPEST)
+
+
+def grow_trunks(
+    data: PackedRows, held_out: Sequence[int], n_estimators: int, depth: int, seed: int, balanced: bool
+) -> list[Trunk]:
+    """The trunks of one forest per held-out fold, with one pass over the rows per level."""
+    numbers = range(math.ceil(n_estimators / TREES_PER_TRUNK))
+    randoms = [np.random.default_rng([seed, number]) for number in numbers]
+    splits = {fold: [[] for _ in numbers] for fold in held_out}
+    class_weights = {
+        fold: balancing_weights(data.class_sizes(fold)) if balanced else np.ones(CLASSES)
+        for fold in held_out
+    }
+
+    def sums_per_trunk(measure: partial) -> np.ndarray:
+        return total(data.blocks, data.partitions, measure).reshape(len(held_out), len(numbers), -1)
+
+    for _ in range(depth):
+        drawn = [draw_candidates(random, len(data.binning.features)) for random in randoms]
+        sums = sums_per_trunk(partial(_level_sums, data.layout, splits, class_weights, drawn))
+        for fold, of_fold in zip(held_out, sums):
+            for number in numbers:
+                splits[fold][number].append(best_split(of_fold[number], drawn[number]))
+
+    trunks = []
+    for fold, of_fold in zip(held_out, sums_per_trunk(partial(_region_sizes, data.layout, splits))):
+        for number in numbers:
+            sizes = of_fold[number].astype(np.int64).reshape(CLASSES + 1, -1)
+            plots = (sizes[-1] // PLOT_ROWS + 1).tolist()
+            trunks.append(Trunk(number, fold, splits[fold][number], sizes[:-1].T.tolist(), plots))
+    return trunks
+
+
+def _level_sums(
+    layout: np.dtype, splits: dict, class_weights: dict, drawn: Sequence, block: bytes
+) -> np.ndarray:
+    rows = np.frombuffer(block, layout)
+    bins, sums = bins_of(rows), []
+    # The squared error around even odds is the Gini impurity.
+    surprise = one_hot(rows["label"]) - 1 / CLASSES
+    for fold, of_trunks in splits.items():
+        weight, copies = class_weights[fold][rows["label"]], rows["copies"] * (rows["fold"] != fold)
+        of_fold = CandidateSums(bins, summable(weight * surprise) * copies, summable(weight) * copies)
+        sums += map(of_fold.below, of_trunks, drawn)
+    return np.concatenate(sums)
+
+
+def _region_sizes(layout: np.dtype, splits: dict, block: bytes) -> np.ndarray:
+    rows = np.frombuffer(block, layout)
+    bins, sums = bins_of(rows), []
+    for fold, of_trunks in splits.items():
+        per_class = one_hot(rows["label"]) * rows["copies"] * (rows["fold"] != fold)
+        figures = np.vstack([per_class, np.ones(len(rows))])
+        sums += [leaf_sums(bins, of_trunk, figures) for of_trunk in of_trunks]
+    return np.concatenate(sums)
+
+
+def route(blocks: DataFrame, layout: np.dtype, trunks: Sequence[Trunk]) -> DataFrame:
+    """Cut each block up once per trunk, into one smaller ``block`` per ``trunk_no`` and ``plot``."""
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (block,) in each_row(batches):
+            rows = np.frombuffer(block, layout)
+            bins = bins_of(rows)
+            hashes = row_hashes(bins)
+            for trunk_no, trunk in enumerate(trunks):
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {"trunk_no": trunk_no, "plot": plot, "block": rows[places].tobytes()}
+                        for plot, places in trunk.divide(bins, hashes)
+                    ]
+                )
+
+    return blocks.mapInArrow(cut_up, "trunk_no long, plot long, block binary")
+
+
+def sample_weights(
+    trunk: Trunk, plot: int, rows: np.ndarray, trees: int, class_weight: str | None, seed: int
+) -> np.ndarray:
+    """Each tree's weight for each training row of a plot: times drawn, by the weight of its class.
+
+    Every plot of the trunk repeats the draw that shares a tree's bootstrap sample among regions and
+    classes. So it knows the whole sample's class sizes, and then draws its own part.
+    """
+    sizes = np.array(trunk.class_sizes)
+    if not len(rows):
+        return np.zeros((trees, 0))
+    shared, own = (np.random.default_rng([seed, trunk.number, key]) for key in (1, plot + 2))
+    drawn = shared.multinomial(sizes.sum(), sizes.ravel() / sizes.sum(), trees)
+    drawn = drawn.reshape(trees, *sizes.shape)
+    region = trunk.region_of(plot)
+    times = np.zeros((trees, len(rows)))
+    for label in np.unique(rows["label"]):
+        members = rows["label"] == label
+        copies = rows["copies"][members]
+        draws = own.binomial(drawn[:, region, label], copies.sum() / sizes[region, label])
+        times[:, members] = own.multinomial(draws, copies / copies.sum())
+    if class_weight is None:
+        return times
+    samples = drawn.sum(axis=1) if class_weight == "balanced_subsample" else [sizes.sum(axis=0)]
+    return times * np.array([balancing_weights(sample) for sample in samples])[:, rows["label"]]

@@ -21,7 +21,7 @@ def of_column(values: Iterable[object], data_type: str = "double") -> str:
     return f"CAST({literal(list(values))} AS array<{data_type}>)[column_no]"
 
 
-def per_column(rows: DataFrame, names: Sequence[str], **aggregates: str) -> DataFrame:
+def per_column(rows: DataFrame, names: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Aggregate rows by ``column_no``, adding ``column_name``.
 
     Every column gets one extra row of nulls, which aggregates of values ignore. So there is a

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scoremill.functions.sql import aggregate, assign, select
+from scoremill.operators.cells import cells, per_column
 
 MAX_BLOCK_BITS = 18
 
@@ -59,6 +60,33 @@ def fill_within_key(
     return blocks.finish(assign(gathered, **filled)).drop(*own.values())
 
 
+def fill_sources(rows: DataFrame, columns: Sequence[str], key: str, order: str) -> DataFrame:
+    """Per column, count the rows by where ``fill_forward_then_back`` would get their value.
+
+    ``erased_count`` says, besides, how many values are lost for want of a key.
+    """
+    origin = f"struct({key} AS key, {order} AS place)"
+    had_value = ", ".join(f"{column} IS NOT NULL" for column in columns)
+    origins = select(
+        rows,
+        key,
+        order,
+        **{column: f"nvl2({column}, {origin}, NULL)" for column in columns},
+        _erased=f"IF({key} IS NULL, array({had_value}), NULL)",
+    )
+    filled = fill_forward_then_back(origins, columns, [key], order)
+    return per_column(
+        cells(filled, columns, key, order, "_erased"),
+        columns,
+        own_count=f"count_if(value.place = {order})",
+        forward_count=f"count_if(value.key = {key} AND value.place < {order})",
+        same_key_count=f"count_if(value.key = {key} AND value.place > {order})",
+        other_key_count=f"count_if(value IS NOT NULL AND NOT value.key <=> {key})",
+        unfilled_count=f"count({order}) - count(value)",
+        erased_count="count_if(_erased[column_no])",
+    ).drop("column_no")
+
+
 def last_known(column: str, order: str) -> str:
     """The aggregate for a column's non-null value with the highest ``order``."""
     return f"max_by({column}, IF({column} IS NULL, NULL, {order}))"

@@ -63,14 +63,18 @@ def headline_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fold_summary(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``metric``, the plain mean and population deviation of the scores of each ``fold_no``."""
+def scores_by_metric(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The headline scores as one row per group and ``metric``, with its ``score``."""
     listed = ", ".join(f"{literal(name)}, {column}" for name, column in METRICS.items())
-    scores = headline_scores(counts, [*keys, "fold_no"]).selectExpr(
+    return headline_scores(counts, keys).selectExpr(
         *keys, f"stack({len(METRICS)}, {listed}) AS (metric, score)"
     )
+
+
+def fold_summary(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``metric``, the plain mean and population deviation of the scores of each ``fold_no``."""
     return aggregate(
-        scores.groupBy(*keys, "metric"),
+        scores_by_metric(counts, [*keys, "fold_no"]).groupBy(*keys, "metric"),
         fold_count="int(count(*))",
         cv_mean="avg(score)",
         cv_std="stddev_pop(score)",
@@ -96,9 +100,11 @@ def classification_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The confusion counts completed with zeros, so that k classes have k * k cells."""
-    classes = select(counts, *keys, true_class="explode(array(true_class, predicted_class))").distinct()
-    grid = classes.join(classes.withColumnRenamed("true_class", "predicted_class"), list(keys))
-    padded = counts.unionByName(assign(grid, row_count="0L"))
+    occurring = select(counts, *keys, class_no="explode(array(true_class, predicted_class))")
+    axis = aggregate(occurring.groupBy(*keys), classes="collect_set(class_no)")
+    lines = assign(axis, true_class="explode(classes)")
+    grid = select(lines, *keys, "true_class", predicted_class="explode(classes)", row_count="0L")
+    padded = counts.unionByName(grid)
     return aggregate(
         padded.groupBy(*keys, "true_class", "predicted_class"), row_count="sum(row_count)"
     )

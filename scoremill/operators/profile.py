@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from scoremill.functions.numbers import finite
 from scoremill.functions.sql import aggregate, assign, quoted, select
 from scoremill.operators.cells import cells, of_column, per_column
 from scoremill.operators.lookup import Lookup
@@ -65,6 +66,19 @@ def numeric_profile(
     )
 
 
+def extents_by_group(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key and numeric column, the number of rows and the range and mean of the finite values."""
+    return aggregate(
+        cells(frame, [finite(column) for column in columns], key).groupBy(key, "column_no"),
+        column_name=of_column(columns, "string"),
+        row_count="count(*)",
+        value_count="count(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        mean_value="avg(value)",
+    ).drop("column_no")
+
+
 def _frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(cells(frame, columns).groupBy("column_no", "value"), row_count="count(*)")
 

@@ -37,9 +37,8 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: str) -> DataFra
     """
     values = rows.select(*keys, "value").dropna()
     group = ", ".join(keys)
-    histogram = aggregate(assign(values, slot=_MAGNITUDE).groupBy(*keys, "slot"), **_SPAN)
-    counted = assign(histogram, value_count=f"sum(size) OVER (PARTITION BY {group})")
-    spans = _spans_with_ranks(assign(counted, ranks=ranks), keys, offset="0", within=group)
+    slots = assign(_histogram(values, keys), ranks=ranks)
+    spans = _spans_with_ranks(slots, keys, offset="0", within=group)
 
     span_keys = [*keys, "value_count", "before"]
     while True:
@@ -61,6 +60,12 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: str) -> DataFra
     )
 
 
+def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's occupied slots, of which the range of a double allows fewer than a million."""
+    slots = aggregate(assign(values, slot=_MAGNITUDE).groupBy(*keys, "slot"), **_SPAN)
+    return assign(slots, value_count=f"sum(size) OVER (PARTITION BY {', '.join(keys)})")
+
+
 def _spans_with_ranks(
     slots: DataFrame, keys: Sequence[str], offset: str, within: str, settled: DataFrame | None = None
 ) -> Lookup:
@@ -82,10 +87,32 @@ def _neighbours(shares: Sequence[float]) -> str:
     return f"array({', '.join(places)})"
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact ``median`` of ``value`` per group, for any number and size of groups."""
-    middle = values_at_ranks(rows, keys, _neighbours([0.5]))
-    return aggregate(middle.groupBy(*keys), median="min(value) / 2 + max(value) / 2")
+def group_medians(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each non-null key's exact ``median_<column>``, for any number and size of groups."""
+    if not columns:
+        return frame.select(key).limit(0)
+    middle = values_at_ranks(cells(frame, columns, key), [key, "column_no"], _neighbours([0.5]))
+    medians = {
+        f"median_{column}": f"avg(value) FILTER (WHERE column_no = {number})"
+        for number, column in enumerate(columns)
+    }
+    return aggregate(middle.groupBy(key), **medians)
+
+
+def quantile_grid(frame: DataFrame, columns: Sequence[str], steps: int) -> list[list[float]]:
+    """Per double column, values of it within 0.4% of its quantiles 0, 1/steps, 2/steps and so on.
+
+    It takes one pass, and unlike a sketch it does not depend on the order of the rows. A column
+    without values gets an empty list.
+    """
+    slots = _histogram(cells(frame, columns).dropna(), ["column_no"])
+    through = "sum(size) OVER (PARTITION BY column_no ORDER BY slot)"
+    first, end = (f"ceil(({rows}) / value_count * {steps})" for rows in ("through - size", "through"))
+    holding = assign(assign(slots, through=through), held=f"{end} - {first}").where("held > 0")
+    grid = [[] for _ in columns]
+    for column_no, value, held in sorted(holding.select("column_no", "high", "held").collect()):
+        grid[column_no] += [value] * held
+    return grid
 
 
 @dataclass(frozen=True)
@@ -127,6 +154,11 @@ def exact_quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, Quart
     }
 
 
+def upper_fences(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact limit above which a value is an outlier, per double column."""
+    return {name: found.upper_fence for name, found in exact_quartiles(frame, columns).items()}
+
+
 def _interpolate(at_rank: dict[int, float], position: float) -> float:
     below, above = at_rank[math.floor(position)], at_rank[math.ceil(position)]
     return below + (above - below) * (position % 1)

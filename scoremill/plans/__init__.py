@@ -1 +1 @@
-"""The batch jobs, from ingestion to scoring."""
+"""The lender's rules as transformations from DataFrame to DataFrame."""

@@ -33,6 +33,7 @@ TRACKED_MEASURES = (
 
 LABEL = "credit_score"
 CLASS_NAMES = ("Poor", "Standard", "Good")
+CLASS_NUMBERS = range(len(CLASS_NAMES))
 PROBABILITY_COLUMNS = tuple(f"p_{name.lower()}" for name in CLASS_NAMES)
 
 UNKNOWN = "Unknown"
@@ -67,11 +68,21 @@ NUMERIC_FEATURES = (
 )
 FEATURES = (*NUMERIC_FEATURES, *LOAN_FLAGS, *OCCUPATION_FLAGS)
 
-# The fields of the scoring form, besides NUMBERS.
+# The fields of the scoring form.
 FORM_TEXTS = tuple(c for c in CATEGORIES if c != LABEL)
 FORM_LIST = "type_of_loan"
 FORM_FIELDS = (*FORM_TEXTS, FORM_LIST, *NUMBERS)
 
+# The model families, in the order in which they win ties.
+FAMILIES = ("forest", "boost_a", "boost_b")
+PARAMETER_TYPES = {
+    "n_estimators": "int",
+    "max_depth": "int",
+    "learning_rate": "double",
+    "min_samples_split": "int",
+    "class_weight": "string",
+}
+SPLITS = ("train", "test")
 SEED = 42
 FOLDS = 5
 TEST_SHARE = 0.2

@@ -1,4 +1,4 @@
-"""Parquet tables that grow batch by batch and stay readable if a write stops halfway.
+"""Tables that grow batch by batch and stay readable if a write stops halfway.
 
 Each batch is a numbered folder that counts only once its marker exists. A batch that is offered
 again after it was committed is skipped, so repeating a job or replaying a stream changes nothing.
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoremill.functions.sql import aggregate
 from scoremill.operators.ranking import latest_per_key
 from scoremill.sources import files
 
@@ -16,9 +17,13 @@ from scoremill.sources import files
 class BatchTable:
     """A table to which rows are appended."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", schema: str | None = None
+    ):
         self.spark = spark
         self.path = path
+        self.file_format = file_format
+        self.schema = schema
 
     def next_batch(self) -> int:
         """The number that the next batch gets; 0 if the table does not exist yet."""
@@ -36,6 +41,11 @@ class BatchTable:
         """The rows that one batch brought."""
         return self._read("batch", [batch]).drop("batch")
 
+    def totals(self, key: str) -> DataFrame:
+        """For a table of counts: each column's sum over all batches, per ``key``."""
+        table = self.read()
+        return aggregate(table.groupBy(key), **{c: f"sum({c})" for c in table.columns if c != key})
+
     def _committed(self, kind: str, before: int | None = None) -> list[int]:
         numbers = sorted(map(int, files.names_in(self.spark, f"{self.path}/_committed/{kind}")))
         return [number for number in numbers if before is None or number < before]
@@ -43,14 +53,14 @@ class BatchTable:
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
         marker = f"{self.path}/_committed/{kind}/{number}"
         if not files.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{kind}={number}")
+            rows.write.save(f"{self.path}/{kind}={number}", self.file_format, "overwrite")
             files.write_json(self.spark, marker, {})
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"Nothing has been written to the table {self.path} yet.")
         folders = [f"{self.path}/{kind}={number}" for number in numbers]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
 
 
 class KeyedTable(BatchTable):

@@ -30,7 +30,7 @@ def write_json(spark: SparkSession, path: str, content: object) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(content, indent=2).encode()))
+        stream.write(bytearray(json.dumps(content).encode()))
     finally:
         stream.close()
 

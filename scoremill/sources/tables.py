@@ -1,12 +1,15 @@
 """Reading and writing plain tables."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoremill.session import side_by_side
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies: one Parquet file, or a folder of them."""
@@ -18,6 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw records. In a table loaded from CSV files, ``line_id`` serves as ``row_id``."""
+    records = spark.read.parquet(path)
+    return records if "row_id" in records.columns else records.withColumnRenamed("line_id", "row_id")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of an earlier run's, and return it as read from storage."""
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
@@ -25,6 +34,12 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.selectExpr(*frame.columns) if partition_by else stored
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Write several tables at once, each under its name, and return them as read from storage."""
+    writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
+    return side_by_side(next(iter(tables.values())).sparkSession, writes)
+
+
 def write_report(frame: DataFrame, path: str) -> None:
     """Write a report of a fixed few rows as one CSV file with a header."""
     frame.coalesce(1).write.mode("overwrite").csv(path, header=True)

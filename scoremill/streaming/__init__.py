@@ -1 +1 @@
-"""The jobs that run continuously, on Structured Streaming."""
+"""Jobs that follow a table as files arrive in it, and resume from their checkpoint after a stop."""
