@@ -123,7 +123,7 @@ def total(table: DataFrame, partitions: int, measure: Callable[..., np.ndarray])
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         sums = sums.repartition(partitions).mapInArrow(partial(_add_up, np.frombuffer), sums.schema)
-    return sum(np.frombuffer(row.sums) for row in sums.collect())
+    return sum(np.frombuffer(cell.as_buffer()) for cell in sums.toArrow()["sums"])
 
 
 def _add_up(measure: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

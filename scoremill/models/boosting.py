@@ -1,10 +1,8 @@
-"""Gradient-boosted trees for several classes, at one pass over the data per round.
+"""Gradient-boosted trees for several classes, trained on all partitions at once.
 
-Spark ML boosts only two classes, and runs a job for each level of each tree of each model. Here a
-round adds one oblivious tree whose leaves hold a Newton step for every class (Friedman, 2001). The
-trees are staggered: a pass finds the leaves of one tree, the last level of the next, and so on back
-to the first level of a new one. The leaves are always fitted to what all earlier rounds left over.
-Many models, such as the folds of a grid, advance in the same pass.
+Spark ML boosts only two classes, and runs a job for each level of each tree of each model. Here one
+job sums up, block by block, what dozens of trees of a whole team of models need for their next
+step; ``rounds`` says what that is. The rows stay where they are, and only the sums travel.
 """
 
 import math
@@ -18,67 +16,59 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.models import levels
 from scoremill.models.binning import Binning
-from scoremill.models.blocks import (
-    CLASSES,
-    NO_FOLD,
-    PackedRows,
-    balancing_weights,
-    bins_of,
-    each_row,
-    one_hot,
-    total,
-)
-from scoremill.models.levels import CandidateSums, Splits, leaf_numbers, leaf_sums, summable
+from scoremill.models.blocks import CLASSES, NO_FOLD, PackedRows, bins_of, each_row, total
+from scoremill.models.rounds import Growth, Order, Trees, softmax
 from scoremill.models.settings import Settings
 from scoremill.session import side_by_side
 from scoremill.sources.scratch import checkpoint
 
-MODELS_PER_PASS = 16
-PASSES_PER_CHECKPOINT = 32
-LEAF_PENALTY = 3.0
+LARGEST_TEAM = 16
+PASSES_PER_CHECKPOINT = 16
+_COUNTS = ("setting_no", "fold_no", "true_class", "predicted_class", "row_count")
 
-# The splits of a tree, and what each leaf adds to the margin of each class.
-Tree = tuple[Splits, np.ndarray]
+# Per model, the margins it starts from, and the trees that the stored margins do not include yet.
+_Backlog = Sequence[tuple[np.ndarray, Trees]]
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model. Its first tree has a single leaf, which holds the classes' base rates."""
+    """A fitted model: the margins that the classes' base rates give, and one tree per round."""
 
     settings: Settings
     binning: Binning
-    trees: Sequence[Tree]
+    start: np.ndarray
+    trees: Trees
 
     def after(self, rounds: int) -> Self:
         """The model as it was after its first ``rounds`` rounds."""
         settings = replace(self.settings, n_estimators=rounds)
-        return replace(self, settings=settings, trees=self.trees[: rounds + 1])
+        return replace(self, settings=settings, trees=self.trees.between(0, rounds))
 
     def add_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probabilities``, in class order."""
-        trees = self.trees
-        chances = self.binning.compute(lambda bins: _softmax(_margins(bins, trees).astype(float)))
+        start, trees = self.start, self.trees
+        chances = self.binning.compute(lambda bins: softmax(trees.add_to(start, bins).astype(float)))
         return rows.withColumn("probabilities", chances)
 
-    def export(self, path: str) -> object:
+    def export(self, path: str) -> list:
         """What ``restore`` needs. It is small, so nothing has to be written below ``path``."""
-        return [(splits, leaves.tolist()) for splits, leaves in self.trees]
+        return [array.tolist() for array in (self.start, *self.trees)]
 
     @classmethod
     def restore(
         cls, spark: SparkSession, path: str, settings: Settings, binning: Binning, exported: list
     ) -> Self:
         """Rebuild an exported model."""
-        return cls(settings, binning, [(splits, np.float32(leaves)) for splits, leaves in exported])
+        start, splits, leaves = exported
+        return cls(settings, binning, np.float32(start), Trees(np.uint16(splits), np.float32(leaves)))
 
 
-def fit(data: PackedRows, candidates: Sequence[Settings]) -> list[BoostedTrees]:
-    """Fit one model per setting on all rows."""
-    growths = [_Growth(data, settings, NO_FOLD) for settings in candidates]
-    _grow(data, growths)
-    return [BoostedTrees(growth.settings, data.binning, growth.trees) for growth in growths]
+def fit(data: PackedRows, settings: Settings) -> BoostedTrees:
+    """Fit a model on all rows."""
+    growth = _growth(data, settings, NO_FOLD)
+    _grow_together(data, [growth])
+    return BoostedTrees(settings, data.binning, growth.start, growth.trees)
 
 
 def cross_validate(data: PackedRows, candidates: dict[int, Settings]) -> DataFrame:
@@ -91,138 +81,76 @@ def cross_validate(data: PackedRows, candidates: dict[int, Settings]) -> DataFra
     for number, settings in candidates.items():
         shared = replace(settings, model_type="boost_a", n_estimators=1)
         stages[shared].append((settings.n_estimators, number))
-    growths = {
-        _Growth(data, replace(shared, n_estimators=max(stops)[0]), fold): sorted(stops)
+    stops_of = {
+        _growth(data, replace(shared, n_estimators=max(stops)[0]), fold): sorted(stops)
         for shared, stops in stages.items()
         for fold in data.folds
     }
-    _grow(data, list(growths))
-    models = [(growth.held_out, growth.trees, stops) for growth, stops in growths.items()]
-    return data.blocks.mapInArrow(
-        partial(_count_held_out, data.layout, models),
-        "setting_no long, fold_no long, true_class long, predicted_class long, row_count long",
-    )
-
-
-class _Growth:
-    """One model in training: its finished ``trees``, and the splits of those still growing."""
-
-    def __init__(self, data: PackedRows, settings: Settings, held_out: int):
-        sizes = data.class_sizes(held_out)
-        self.settings = settings
-        self.held_out = held_out
-        self.class_weights = balancing_weights(sizes) if settings.class_weight else np.ones(CLASSES)
-        base_rates = np.log1p(sizes * self.class_weights)
-        self.trees: list[Tree] = [([], np.float32(base_rates - base_rates.mean())[:, None])]
-        self._random = np.random.default_rng(settings.seed)
-        self._width = len(data.binning.features)
-        self.growing = [self._next_level([])]
-
-    def sum_lengths(self) -> list[int]:
-        """How many sums each growing tree needs from the next pass."""
-        return [
-            (2 * CLASSES) << len(splits) if candidates is None else levels.candidate_count(splits)
-            for splits, candidates in self.growing
-        ]
-
-    def advance(self, sums_per_tree: Iterator[np.ndarray]) -> None:
-        """Give each growing tree its next level or its leaves, and start a new tree."""
-        still_growing = []
-        for (splits, candidates), sums in zip(self.growing, sums_per_tree):
-            if candidates is None:
-                residual, curvature = sums.reshape(2, CLASSES, -1)
-                step = (CLASSES - 1) / CLASSES * residual / (curvature + LEAF_PENALTY)
-                self.trees.append((splits, np.float32(self.settings.learning_rate * step)))
-            else:
-                deeper = [*splits, levels.best_split(sums, candidates)]
-                still_growing.append(self._next_level(deeper))
-        if len(self.trees) + len(still_growing) <= self.settings.n_estimators:
-            still_growing.append(self._next_level([]))
-        self.growing = still_growing
-
-    def _next_level(self, splits: Splits) -> tuple[Splits, np.ndarray | None]:
-        is_deep_enough = len(splits) == self.settings.max_depth
-        return splits, None if is_deep_enough else levels.draw_candidates(self._random, self._width)
-
-
-def _grow(data: PackedRows, growths: Sequence[_Growth]) -> None:
-    """Finish all models: in teams that share their passes, as many at once as the cores allow."""
+    _grow_in_teams(data, list(stops_of))
+    models = [(each.order.held_out, each.start, each.trees, stops_of[each]) for each in stops_of]
+    schema = ", ".join(f"{name} long" for name in _COUNTS)
+    return data.blocks.mapInArrow(partial(_count_held_out, data.layout, models), schema)
+
+
+def _growth(data: PackedRows, settings: Settings, held_out: int) -> Growth:
+    return Growth(settings, len(data.binning.features), data.class_sizes(held_out), held_out)
+
+
+def _grow_in_teams(data: PackedRows, growths: Sequence[Growth]) -> None:
+    """Finish all models, running as many teams at once as it takes to keep the cores busy."""
     spark = data.blocks.sparkSession
-    at_once = max(spark.sparkContext.defaultParallelism // data.partitions, 2)
-    teams = min(max(at_once, math.ceil(len(growths) / MODELS_PER_PASS)), len(growths))
+    teams = math.ceil(len(growths) / LARGEST_TEAM)
     work = [partial(_grow_together, data, growths[team::teams]) for team in range(teams)]
-    side_by_side(spark, work, at_once)
+    side_by_side(spark, work, max(spark.sparkContext.defaultParallelism // data.partitions, 2))
 
 
-def _grow_together(data: PackedRows, team: Sequence[_Growth]) -> None:
+def _grow_together(data: PackedRows, team: Sequence[Growth]) -> None:
     """Run the passes. Each block keeps its rows' margins, which are brought up to date in spells."""
     state = data.blocks.selectExpr("block", "binary(NULL) AS margins")
     applied = [0] * len(team)
 
-    def recent_trees() -> list[Sequence[Tree]]:
-        return [growth.trees[done:] for growth, done in zip(team, applied)]
+    def backlog() -> _Backlog:
+        return [(growth.start, growth.trees.between(done)) for growth, done in zip(team, applied)]
 
     while True:
         state.persist()
         try:
             for _ in range(PASSES_PER_CHECKPOINT):
-                orders = [(each.held_out, each.class_weights, each.growing) for each in team]
-                measure = partial(_sums_of_block, data.layout, recent_trees(), orders)
-                ends = np.cumsum([length for each in team for length in each.sum_lengths()])
-                sums_per_tree = iter(np.split(total(state, data.partitions, measure), ends))
+                orders = [growth.order for growth in team]
+                sums = total(state, data.partitions, partial(_sum_up, data.layout, backlog(), orders))
+                ends = np.cumsum([length for growth in team for length in growth.sum_lengths()])
+                sums_per_cohort = iter(np.split(sums, ends))
                 for growth in team:
-                    growth.advance(sums_per_tree)
-                if not any(growth.growing for growth in team):
+                    growth.advance(sums_per_cohort)
+                if not any(growth.order.cohorts for growth in team):
                     return
-            update = partial(_update_margins, data.layout, recent_trees())
-            updated = checkpoint(state.mapInArrow(update, state.schema))
+            catch_up = partial(_catch_up, data.layout, backlog())
+            updated = checkpoint(state.mapInArrow(catch_up, state.schema))
         finally:
             state.unpersist()
-        state, applied = updated, [len(growth.trees) for growth in team]
-
-
-def _margins(bins: np.ndarray, trees: Sequence[Tree], start: np.ndarray | int = 0) -> np.ndarray:
-    margins = np.zeros((CLASSES, bins.shape[1]), np.float32) + start
-    for splits, leaves in trees:
-        margins += leaves.take(leaf_numbers(bins, splits), axis=1)
-    return margins
-
-
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
+        state, applied = updated, [len(growth.trees.splits) for growth in team]
 
 
-def _team_margins(bins: np.ndarray, stored: bytes | None, recent: Sequence) -> list[np.ndarray]:
-    shape = (len(recent), CLASSES, bins.shape[1])
-    starts = np.frombuffer(stored, np.float32) if stored else np.zeros(shape, np.float32)
-    return [_margins(bins, trees, start) for trees, start in zip(recent, starts.reshape(shape))]
+def _margins(bins: np.ndarray, stored: bytes | None, backlog: _Backlog) -> list[np.ndarray]:
+    starts, trees = zip(*backlog)
+    if stored:
+        starts = np.frombuffer(stored, np.float32).reshape(len(backlog), CLASSES, -1)
+    return [recent.add_to(start, bins) for recent, start in zip(trees, starts)]
 
 
-def _update_margins(layout: np.dtype, recent: Sequence, batches: Iterator) -> Iterator:
+def _catch_up(layout: np.dtype, backlog: _Backlog, batches: Iterator) -> Iterator:
     for block, stored in each_row(batches):
-        margins = _team_margins(bins_of(np.frombuffer(block, layout)), stored, recent)
+        margins = _margins(bins_of(np.frombuffer(block, layout)), stored, backlog)
         yield pa.record_batch({"block": [block], "margins": [np.array(margins).tobytes()]})
 
 
-def _sums_of_block(
-    layout: np.dtype, recent: Sequence, orders: Sequence, block: bytes, stored: bytes | None
+def _sum_up(
+    layout: np.dtype, backlog: _Backlog, orders: Sequence[Order], block: bytes, stored: bytes | None
 ) -> np.ndarray:
     rows = np.frombuffer(block, layout)
-    bins, truth = bins_of(rows), one_hot(rows["label"])
-    sums = []
-    for margins, order in zip(_team_margins(bins, stored, recent), orders):
-        held_out, class_weights, growing = order
-        chances = _softmax(margins)
-        weight, copies = class_weights[rows["label"]], rows["copies"] * (rows["fold"] != held_out)
-        residuals = summable(weight * (truth - chances)) * copies
-        candidate_sums = CandidateSums(bins, residuals, summable(weight) * copies)
-        for splits, candidates in growing:
-            if candidates is None:
-                curvatures = summable(weight * chances * (1 - chances)) * copies
-                sums.append(leaf_sums(bins, splits, np.vstack([residuals, curvatures])))
-            else:
-                sums.append(candidate_sums.below(splits, candidates))
+    bins, sums = bins_of(rows), []
+    for order, margins in zip(orders, _margins(bins, stored, backlog)):
+        sums += order.sums(rows, bins, margins)
     return np.concatenate(sums)
 
 
@@ -230,13 +158,12 @@ def _count_held_out(layout: np.dtype, models: Sequence, batches: Iterator) -> It
     counts = defaultdict(lambda: np.zeros((CLASSES, CLASSES), np.int64))
     for (block,) in each_row(batches):
         everything = np.frombuffer(block, layout)
-        for fold, trees, stops in models:
+        for fold, margins, trees, stops in models:
             rows = everything[everything["fold"] == fold]
-            bins, margins, done = bins_of(rows), 0, 0
+            bins, done = bins_of(rows), 0
             for rounds, number in stops:
-                margins, done = _margins(bins, trees[done : rounds + 1], margins), rounds + 1
+                margins, done = trees.between(done, rounds).add_to(margins, bins), rounds
                 predicted = margins.argmax(axis=0)
                 np.add.at(counts[number, fold], (rows["label"], predicted), rows["copies"])
     cells = [(*key, *pair, size) for key in counts for pair, size in np.ndenumerate(counts[key])]
-    names = ["setting_no", "fold_no", "true_class", "predicted_class", "row_count"]
-    yield pa.record_batch(list(np.array(cells, np.int64).reshape(-1, len(names)).T), names)
+    yield pa.record_batch(dict(zip(_COUNTS, np.array(cells, np.int64).reshape(-1, len(_COUNTS)).T)))

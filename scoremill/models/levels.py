@@ -1,17 +1,18 @@
 """Choosing one split for a whole level of a tree, from sums over all partitions.
 
-In an *oblivious* tree all nodes of a level ask the same question, so the tree is just a list of
-``(feature, threshold)``. A level weighs a few random features at a few cut points each. Every block
-sums its rows per node and candidate, Spark adds the sums up, and the best candidate wins.
+In an *oblivious* tree all nodes of a level ask the same question. So an array of ``splits`` with a
+feature and a threshold per tree and level describes any number of such trees. A level weighs a few
+random features at a few cut points each. Every block sums its rows per node and candidate, Spark
+adds the sums up, and the best candidate wins.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 
 from scoremill.models.blocks import CLASSES
 
 FEATURES_PER_LEVEL = 8
+# Candidates are judged within the nodes of the last few levels, so deep trees need no more sums.
+CONTEXT_LEVELS = 3
 # A random shift moves the cut points, which lie 2 ** _CELL_BITS bins apart.
 _CELL_BITS = 5
 _CELLS = 256 >> _CELL_BITS
@@ -19,37 +20,46 @@ _CELLS = 256 >> _CELL_BITS
 _DAMPING = 5.0
 _UNIT = 2.0**-12
 
-Splits = Sequence[Sequence[int]]
-
 
 def summable(values: np.ndarray) -> np.ndarray:
     """Round to a grid on which sums are exact, so no model depends on how the rows are divided."""
     return np.rint(values / _UNIT) * _UNIT
 
 
-def leaf_numbers(bins: np.ndarray, splits: Splits) -> np.ndarray:
-    """The leaf of an oblivious tree that each row falls in."""
-    leaf = np.zeros(bins.shape[1], np.uint16)
-    for feature, threshold in splits:
-        leaf += leaf + (bins[feature] > threshold)
-    return leaf.astype(np.intp)
+def seedlings(trees: int) -> np.ndarray:
+    """The splits of trees that have no level yet."""
+    return np.zeros((trees, 0, 2), np.uint16)
+
+
+def leaf_numbers(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Per tree, the leaf that each row falls in."""
+    leaf = np.zeros((len(splits), bins.shape[1]), np.uint16)
+    for features, thresholds in splits.transpose(1, 2, 0):
+        leaf += leaf
+        leaf += bins[features] > thresholds[:, None].astype(np.uint8)
+    return leaf
 
 
-def leaf_sums(bins: np.ndarray, splits: Splits, figures: np.ndarray) -> np.ndarray:
-    """Sum each of ``figures`` over the rows of each leaf."""
-    leaf = leaf_numbers(bins, splits)
-    return np.concatenate([np.bincount(leaf, figure, 1 << len(splits)) for figure in figures])
+def leaf_sums(leaf: np.ndarray, depth: int, figures: np.ndarray) -> list[np.ndarray]:
+    """Sum each of ``figures`` over the rows in each leaf of one tree."""
+    leaf = leaf.astype(np.intp)
+    return [np.bincount(leaf, figure, 1 << depth) for figure in figures]
 
 
-def draw_candidates(random: np.random.Generator, width: int) -> np.ndarray:
-    """The features that a level may split on, above the shifts of their cut points."""
-    features = np.resize(random.permutation(width), FEATURES_PER_LEVEL)
-    return np.array([features, random.integers(1 << _CELL_BITS, size=FEATURES_PER_LEVEL)], np.int16)
+def draw_candidates(random: np.random.Generator, splits: np.ndarray, width: int) -> np.ndarray:
+    """Per tree, the features that its next level may use, and the shifts of their cut points."""
+    lots = random.random((len(splits), width))
+    # A feature above the context would look useful although the tree has used it already.
+    np.put_along_axis(lots, splits[:, :-CONTEXT_LEVELS, 0].astype(np.intp), 1, axis=1)
+    features = lots.argsort(axis=1).take(range(FEATURES_PER_LEVEL), axis=1, mode="wrap")
+    shifts = random.integers(1 << _CELL_BITS, size=features.shape)
+    return np.stack([features, shifts], axis=1).astype(np.uint16)
 
 
-def candidate_count(splits: Splits) -> int:
-    """The length of the sums from which the level below ``splits`` is chosen."""
-    return (CLASSES * FEATURES_PER_LEVEL * _CELLS) << len(splits)
+def candidate_shape(splits: np.ndarray) -> tuple[int, ...]:
+    """The shape of the sums for these trees' next level: tree, figure, cell, feature and node."""
+    nodes = 1 << min(splits.shape[1], CONTEXT_LEVELS)
+    return len(splits), CLASSES, _CELLS, FEATURES_PER_LEVEL, nodes
 
 
 class CandidateSums:
@@ -58,29 +68,35 @@ class CandidateSums:
     def __init__(self, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray):
         self.bins = bins
         # A row's residuals add up to zero, so its weight can travel in place of the last one.
-        self.figures = np.tile(np.vstack([residuals[:-1], weights]), FEATURES_PER_LEVEL)
-
-    def below(self, splits: Splits, candidates: np.ndarray) -> np.ndarray:
-        """The sums per figure, cell, candidate feature and leaf of ``splits``."""
-        features, shifts = candidates
-        cell = (self.bins[features] + shifts[:, None].astype(np.uint8)) >> _CELL_BITS
-        slot = cell * FEATURES_PER_LEVEL + np.arange(FEATURES_PER_LEVEL, dtype=np.uint8)[:, None]
-        place = np.left_shift(slot, len(splits), dtype=np.intp) + leaf_numbers(self.bins, splits)
-        length = candidate_count(splits) // CLASSES
-        return np.concatenate([np.bincount(place.ravel(), row, length) for row in self.figures])
-
-
-def best_split(sums: np.ndarray, candidates: np.ndarray) -> tuple[int, int]:
-    """The candidate that leaves the least squared error in the residuals."""
-    running = sums.reshape(CLASSES, _CELLS, FEATURES_PER_LEVEL, -1).cumsum(axis=1)
-    left = running[:, :-1]
-    explained = _explained(left) + _explained(running[:, -1:] - left)
-    cell, number = np.unravel_index(explained.argmax(), explained.shape)
-    feature, shift = candidates[:, number]
-    return int(feature), int(((cell + 1) << _CELL_BITS) - 1 - shift)
+        self.figures = [np.tile(row, FEATURES_PER_LEVEL) for row in (*residuals[:-1], weights)]
+
+    def below(self, splits: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+        """The sums of ``candidate_shape``, in flat pieces."""
+        nodes = candidate_shape(splits)[-1]
+        slots = FEATURES_PER_LEVEL * nodes
+        first_slot = np.arange(0, slots, nodes, dtype=np.uint16)[:, None]
+        sums = []
+        for node, (features, shifts) in zip(
+            leaf_numbers(self.bins, splits[:, -CONTEXT_LEVELS:]), candidates
+        ):
+            cell = (self.bins[features] + shifts[:, None]) >> _CELL_BITS
+            place = (cell * slots + first_slot + node).astype(np.intp).ravel()
+            sums += [np.bincount(place, figure, _CELLS * slots) for figure in self.figures]
+        return sums
+
+
+def add_level(splits: np.ndarray, candidates: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Extend each tree by the candidate that leaves the least squared error in the residuals."""
+    running = sums.reshape(candidate_shape(splits)).cumsum(axis=2)
+    left = running[:, :, :-1]
+    explained = _explained(left) + _explained(running[:, :, -1:] - left)
+    cell, number = np.divmod(explained.reshape(len(splits), -1).argmax(axis=1), FEATURES_PER_LEVEL)
+    feature, shift = candidates[np.arange(len(splits)), :, number].T
+    level = np.column_stack([feature, ((cell + 1) << _CELL_BITS) - 1 - shift])
+    return np.concatenate([splits, level[:, None].astype(splits.dtype)], axis=1)
 
 
 def _explained(side: np.ndarray) -> np.ndarray:
-    residuals, weight = side[:-1], side[-1]
-    squares = (residuals**2).sum(axis=0) + residuals.sum(axis=0) ** 2
+    residuals, weight = side[:, :-1], side[:, -1]
+    squares = (residuals**2).sum(axis=1) + residuals.sum(axis=1) ** 2
     return (squares / (weight + _DAMPING)).sum(axis=-1)

@@ -1,0 +1,141 @@
+"""The rounds of one boosted model, arranged so that a pass over the data advances many of them.
+
+A round adds one oblivious tree whose leaves hold a Newton step for every class (Friedman, 2001).
+Trees start in *cohorts* of a few, one cohort per pass, and each pass takes every cohort one step
+further: a level at a time, then a draft of the leaves, then the leaves themselves. A tree's leaves
+are fitted to what all earlier rounds leave over; for those of its own cohort, the drafts stand in.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from scoremill.models import levels
+from scoremill.models.blocks import CLASSES, balancing_weights, one_hot
+from scoremill.models.levels import CandidateSums, leaf_numbers, leaf_sums, summable
+from scoremill.models.settings import Settings
+
+# A cohort is kept so small that its learning rates add up to at most COHORT_STEP.
+LARGEST_COHORT = 5
+COHORT_STEP = 0.5
+LEAF_PENALTY = 3.0
+
+
+class Trees(NamedTuple):
+    """Oblivious trees of one depth, with what each leaf adds to the margin of each class."""
+
+    splits: np.ndarray
+    leaves: np.ndarray
+
+    def between(self, start: int, end: int | None = None) -> "Trees":
+        """A run of consecutive trees."""
+        return Trees(self.splits[start:end], self.leaves[start:end])
+
+    def add_to(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The margins per class and row after these trees."""
+        margins = margins + np.zeros((CLASSES, bins.shape[1]), np.float32)
+        for leaves, leaf in zip(self.leaves, leaf_numbers(bins, self.splits)):
+            margins += leaves.take(leaf, axis=1)
+        return margins
+
+
+class Cohort(NamedTuple):
+    """Unfinished trees: with ``candidates`` while they lack a level, and at last with a ``draft``."""
+
+    splits: np.ndarray
+    candidates: np.ndarray | None = None
+    draft: np.ndarray | None = None
+
+
+class Order(NamedTuple):
+    """What one model asks of every block in a pass."""
+
+    held_out: int
+    class_weights: np.ndarray
+    cohorts: list[Cohort]
+
+    def sums(self, rows: np.ndarray, bins: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
+        """A block's sums for each cohort, oldest first, given the finished trees' margins."""
+        truth, weight = one_hot(rows["label"]), self.class_weights[rows["label"]]
+        copies = (rows["copies"] * (rows["fold"] != self.held_out)).astype(float)
+
+        def slopes_at(margins: np.ndarray) -> np.ndarray:
+            chances = softmax(margins)
+            return summable(weight * np.vstack([truth - chances, chances * (1 - chances)])) * copies
+
+        sums, slopes, candidate_sums = [], slopes_at(margins), None
+        for splits, candidates, draft in self.cohorts:
+            if candidates is not None:
+                if candidate_sums is None:
+                    candidate_sums = CandidateSums(bins, slopes[:CLASSES], summable(weight) * copies)
+                sums += candidate_sums.below(splits, candidates)
+                continue
+            for number, leaf in enumerate(leaf_numbers(bins, splits)):
+                sums += leaf_sums(leaf, splits.shape[1], slopes)
+                if draft is not None:
+                    margins = margins + draft[number].take(leaf, axis=1)
+                    slopes = slopes_at(margins)
+        return sums
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """The probabilities per class and row."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+class Growth:
+    """One model in training: the margins it starts from, and its finished ``trees``."""
+
+    def __init__(self, settings: Settings, width: int, class_sizes: np.ndarray, held_out: int):
+        weights = balancing_weights(class_sizes) if settings.class_weight else np.ones(CLASSES)
+        log_rates = np.log1p(class_sizes * weights)
+        depth = settings.max_depth
+        self.settings = settings
+        self.start = np.float32(log_rates - log_rates.mean())[:, None]
+        self.trees = Trees(
+            np.zeros((0, depth, 2), np.uint16), np.zeros((0, CLASSES, 1 << depth), np.float32)
+        )
+        self.order = Order(held_out, np.float32(weights), [])
+        self._width = width
+        self._random = np.random.default_rng(settings.seed)
+        self._started = 0
+        self._start_cohort()
+
+    def sum_lengths(self) -> Iterator[int]:
+        """How many sums each cohort gets from the next pass."""
+        for splits, candidates, _ in self.order.cohorts:
+            leaf_shape = len(splits), 2 * CLASSES, 1 << splits.shape[1]
+            yield math.prod(leaf_shape if candidates is None else levels.candidate_shape(splits))
+
+    def advance(self, sums_per_cohort: Iterator[np.ndarray]) -> None:
+        """Take each cohort one step further, and start a new one if rounds are left."""
+        cohorts = []
+        for (splits, candidates, draft), sums in zip(self.order.cohorts, sums_per_cohort):
+            if candidates is not None:
+                cohorts.append(self._cohort(levels.add_level(splits, candidates, sums)))
+            elif draft is None:
+                cohorts.append(Cohort(splits, draft=self._leaves(sums)))
+            else:
+                grown = Trees(*map(np.concatenate, zip(self.trees, (splits, self._leaves(sums)))))
+                self.trees = grown.between(0, self.settings.n_estimators)
+        self.order = self.order._replace(cohorts=cohorts)
+        self._start_cohort()
+
+    def _start_cohort(self) -> None:
+        if self._started < self.settings.n_estimators:
+            size = min(max(int(COHORT_STEP / self.settings.learning_rate), 1), LARGEST_COHORT)
+            self.order.cohorts.append(self._cohort(levels.seedlings(size)))
+            self._started += size
+
+    def _cohort(self, splits: np.ndarray) -> Cohort:
+        if splits.shape[1] == self.settings.max_depth:
+            return Cohort(splits)
+        return Cohort(splits, levels.draw_candidates(self._random, splits, self._width))
+
+    def _leaves(self, sums: np.ndarray) -> np.ndarray:
+        shaped = sums.reshape(-1, 2, CLASSES, 1 << self.settings.max_depth)
+        step = (CLASSES - 1) / CLASSES * shaped[:, 0] / (shaped[:, 1] + LEAF_PENALTY)
+        return np.float32(self.settings.learning_rate * step)

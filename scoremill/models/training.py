@@ -58,7 +58,7 @@ class Examples:
 
 def fit(data: PackedRows, settings: Settings) -> Model:
     """Fit a model on all packed rows, whatever their fold."""
-    return forest.fit(data, settings) if settings.is_forest else boosting.fit(data, [settings])[0]
+    return (forest if settings.is_forest else boosting).fit(data, settings)
 
 
 def cross_validate(data: PackedRows, candidates: Sequence[Settings]) -> DataFrame:

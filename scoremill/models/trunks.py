@@ -20,11 +20,11 @@ from scoremill.models.blocks import (
 )
 from scoremill.models.levels import (
     CandidateSums,
-    Splits,
-    best_split,
+    add_level,
     draw_candidates,
     leaf_numbers,
     leaf_sums,
+    seedlings,
     summable,
 )
 
@@ -48,7 +48,7 @@ class Trunk(NamedTuple):
 
     number: int
     held_out: int
-    splits: Splits
+    splits: Sequence[Sequence[int]]
     class_sizes: Sequence[Sequence[int]]
     plots: Sequence[int]
 
@@ -62,7 +62,7 @@ class Trunk(NamedTuple):
 
     def divide(self, bins: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each occupied plot with the places of its rows."""
-        region = leaf_numbers(bins, self.splits)
+        (region,) = leaf_numbers(bins, np.array([self.splits]))
         plot = region + len(self.plots) * (hashes % np.array(self.plots)[region])
         order = np.argsort(plot)
         occupied, starts = np.unique(plot[order], return_index=True)
@@ -87,54 +87,53 @@ def grow_trunks(
     data: PackedRows, held_out: Sequence[int], n_estimators: int, depth: int, seed: int, balanced: bool
 ) -> list[Trunk]:
     """The trunks of one forest per held-out fold, with one pass over the rows per level."""
-    numbers = range(math.ceil(n_estimators / TREES_PER_TRUNK))
-    randoms = [np.random.default_rng([seed, number]) for number in numbers]
-    splits = {fold: [[] for _ in numbers] for fold in held_out}
+    count = math.ceil(n_estimators / TREES_PER_TRUNK)
+    random = np.random.default_rng(seed)
+    splits = dict.fromkeys(held_out, seedlings(count))
     class_weights = {
         fold: balancing_weights(data.class_sizes(fold)) if balanced else np.ones(CLASSES)
         for fold in held_out
     }
 
-    def sums_per_trunk(measure: partial) -> np.ndarray:
-        return total(data.blocks, data.partitions, measure).reshape(len(held_out), len(numbers), -1)
+    def sums_by_fold(measure: partial) -> Iterator[tuple[int, np.ndarray]]:
+        return zip(held_out, np.split(total(data.blocks, data.partitions, measure), len(held_out)))
 
+    width = len(data.binning.features)
     for _ in range(depth):
-        drawn = [draw_candidates(random, len(data.binning.features)) for random in randoms]
-        sums = sums_per_trunk(partial(_level_sums, data.layout, splits, class_weights, drawn))
-        for fold, of_fold in zip(held_out, sums):
-            for number in numbers:
-                splits[fold][number].append(best_split(of_fold[number], drawn[number]))
+        drawn = {fold: draw_candidates(random, splits[fold], width) for fold in held_out}
+        summed = sums_by_fold(partial(_level_sums, data.layout, splits, drawn, class_weights))
+        splits = {fold: add_level(splits[fold], drawn[fold], sums) for fold, sums in summed}
 
     trunks = []
-    for fold, of_fold in zip(held_out, sums_per_trunk(partial(_region_sizes, data.layout, splits))):
-        for number in numbers:
-            sizes = of_fold[number].astype(np.int64).reshape(CLASSES + 1, -1)
-            plots = (sizes[-1] // PLOT_ROWS + 1).tolist()
-            trunks.append(Trunk(number, fold, splits[fold][number], sizes[:-1].T.tolist(), plots))
+    for fold, sums in sums_by_fold(partial(_region_sizes, data.layout, splits)):
+        for number, sizes in enumerate(sums.astype(np.int64).reshape(count, CLASSES + 1, -1)):
+            fields = splits[fold][number], sizes[:-1].T, sizes[-1] // PLOT_ROWS + 1
+            trunks.append(Trunk(number, fold, *(field.tolist() for field in fields)))
     return trunks
 
 
 def _level_sums(
-    layout: np.dtype, splits: dict, class_weights: dict, drawn: Sequence, block: bytes
+    layout: np.dtype, splits: dict, drawn: dict, class_weights: dict, block: bytes
 ) -> np.ndarray:
     rows = np.frombuffer(block, layout)
     bins, sums = bins_of(rows), []
     # The squared error around even odds is the Gini impurity.
     surprise = one_hot(rows["label"]) - 1 / CLASSES
-    for fold, of_trunks in splits.items():
+    for fold in splits:
         weight, copies = class_weights[fold][rows["label"]], rows["copies"] * (rows["fold"] != fold)
-        of_fold = CandidateSums(bins, summable(weight * surprise) * copies, summable(weight) * copies)
-        sums += map(of_fold.below, of_trunks, drawn)
+        residuals, weights = summable(weight * surprise) * copies, summable(weight) * copies
+        sums += CandidateSums(bins, residuals, weights).below(splits[fold], drawn[fold])
     return np.concatenate(sums)
 
 
 def _region_sizes(layout: np.dtype, splits: dict, block: bytes) -> np.ndarray:
     rows = np.frombuffer(block, layout)
     bins, sums = bins_of(rows), []
-    for fold, of_trunks in splits.items():
+    for fold, of_fold in splits.items():
         per_class = one_hot(rows["label"]) * rows["copies"] * (rows["fold"] != fold)
         figures = np.vstack([per_class, np.ones(len(rows))])
-        sums += [leaf_sums(bins, of_trunk, figures) for of_trunk in of_trunks]
+        for region in leaf_numbers(bins, of_fold):
+            sums += leaf_sums(region, of_fold.shape[1], figures)
     return np.concatenate(sums)
 
 
