@@ -13,6 +13,7 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_ONLY_QUOTES_ESCAPE = """map('escape', '"', 'charToEscapeQuoteEscaping', '"')"""
 
 
 def is_well_quoted(line: str) -> str:
@@ -29,7 +30,7 @@ def field_count(line: str) -> str:
 def split_fields(line: str, names: Sequence[str]) -> str:
     """A well-quoted line as a struct of untrimmed texts, padded with nulls if it is short."""
     schema = ", ".join(f"{name} string" for name in names)
-    return f"""from_csv({line}, {literal(schema)}, map('escape', '"', 'mode', 'PERMISSIVE'))"""
+    return f"from_csv({line}, {literal(schema)}, {_ONLY_QUOTES_ESCAPE})"
 
 
 def null_if_missing(text: str) -> str:

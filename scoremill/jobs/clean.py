@@ -17,17 +17,13 @@ from scoremill.sources.tables import read_records, write_report, write_table
 
 
 def clean_records(
-    spark: SparkSession,
-    records_path: str,
-    output_dir: str,
-    report: bool = False,
-    recipe: Recipe = STANDARD,
+    spark: SparkSession, records_path: str, output_dir: str, report: bool = False
 ) -> DataFrame:
     """Write the table ``cleaned``, which is returned, and the learned ``statistics``.
 
     With ``report``, the outliers and missing values that remain are written to ``reports``.
     """
-    cleaning = clean(read_records(spark, records_path), recipe)
+    cleaning = clean(read_records(spark, records_path))
     cleaning.statistics.save(f"{output_dir}/statistics")
     cleaned = write_table(cleaning.cleaned, f"{output_dir}/cleaned")
     if report:

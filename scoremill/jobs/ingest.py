@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoremill.plans import deliveries
 from scoremill.sources.batches import KeyedTable
 from scoremill.sources.csv_folder import read_lines
-from scoremill.sources.tables import write_tables
+from scoremill.sources.tables import write_table, write_tables
 
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -20,10 +20,20 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder of CSV files, in order of their names, as ``ingest_lines`` does."""
+    """Load a folder of CSV files, in order of their names, into ``records`` and ``quarantine``."""
     return ingest_lines(read_lines(spark, csv_dir), output_dir)
 
 
+def list_lines(
+    spark: SparkSession, csv_dir: str, output_dir: str, first_line_id: int = 0
+) -> DataFrame:
+    """Write a folder of CSV files as the table ``lines``, which the jobs on deliveries take.
+
+    For a later delivery, choose a ``first_line_id`` above all ids so far.
+    """
+    return write_table(read_lines(spark, csv_dir, first_line_id), f"{output_dir}/lines")
+
+
 def merge_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
     """Upsert delivered lines into the table ``current``, and return it.
 

@@ -90,7 +90,7 @@ class Forest:
                 yield pa.record_batch({"block": [b"".join(batch["bins"].to_pylist())]})
 
         def ballot(key: tuple, visitors: pa.Table, branches: pa.Table) -> pa.Table:
-            rows = np.frombuffer(b"".join(visitors["block"].to_pylist()), layout)
+            rows = _rows_of(visitors, layout)
             stored = b"".join(branches["nodes"].to_pylist())
             votes = _stored_votes(settings, trunks[key[0].as_py()], stored, bins_of(rows))
             return pa.table({"bins": binary_cells(rows["bins"]), "votes": list_cells(votes)})
@@ -196,9 +196,17 @@ def _add_votes(ballots: DataFrame) -> DataFrame:
 
 
 def _rows_of(group: pa.Table, layout: np.dtype) -> np.ndarray:
-    """A plot's rows, in an order that does not depend on how they arrived."""
-    packed = np.frombuffer(b"".join(group["block"].to_pylist()), f"S{layout.itemsize}")
-    return np.sort(packed).view(layout)
+    return np.frombuffer(b"".join(group["block"].to_pylist()), layout)
+
+
+def _in_standard_form(rows: np.ndarray) -> np.ndarray:
+    """The rows merged across folds and sorted, so that nothing depends on how they arrived."""
+    plain = rows.copy()
+    plain["fold"] = plain["copies"] = 0
+    distinct, places = np.unique(plain.view(f"S{rows.itemsize}"), return_inverse=True)
+    merged = distinct.view(rows.dtype)
+    merged["copies"] = np.bincount(places, rows["copies"])
+    return merged
 
 
 def _limits(settings: Settings, trunk: Trunk) -> tuple[int, float, int]:
@@ -213,6 +221,7 @@ def _grow_branches(
     """Branches that contain those of all ``candidates``, which share seed and class weights."""
     trees, depths, min_sizes = zip(*(_limits(settings, trunk) for settings in candidates))
     class_weight, seed = candidates[0].class_weight, candidates[0].seed
+    rows = _in_standard_form(rows)
     weights = sample_weights(trunk, plot, rows, max(trees), class_weight, seed)
     random = np.random.default_rng([seed, trunk.number, plot, 1])
     return grow(bins_of(rows), rows["label"], weights, max(depths), min(min_sizes), random)

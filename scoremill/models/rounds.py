@@ -126,7 +126,10 @@ class Growth:
 
     def _start_cohort(self) -> None:
         if self._started < self.settings.n_estimators:
-            size = min(max(int(COHORT_STEP / self.settings.learning_rate), 1), LARGEST_COHORT)
+            # What is left to learn changes fastest at first, so the first cohorts are smaller.
+            by_age = 1 + self._started // LARGEST_COHORT
+            by_rate = max(int(COHORT_STEP / self.settings.learning_rate), 1)
+            size = min(by_age, by_rate, LARGEST_COHORT)
             self.order.cohorts.append(self._cohort(levels.seedlings(size)))
             self._started += size
 

@@ -17,7 +17,7 @@ class Settings:
     """Everything that determines a model besides its training rows.
 
     Attributes:
-        model_type: One of ``FAMILIES``. The two boosting families differ only in their defaults.
+        model_type: One of ``FAMILIES``. The two boosting families differ only in their grids.
         n_estimators: The number of trees or boosting rounds.
         max_depth: The deepest level of a tree; None leaves a forest's trees unlimited.
         learning_rate: The share of each boosting round's step that is taken.
@@ -70,12 +70,14 @@ def check_family(model_type: str) -> None:
         raise ValueError(f"Unknown model family {model_type!r}; choose from {', '.join(FAMILIES)}.")
 
 
-# Each family before tuning.
-BASELINES = {
+# The parameters of each family that a grid leaves out.
+DEFAULTS = {
     "forest": Settings("forest", 200, min_samples_split=2, class_weight="balanced_subsample"),
     "boost_a": Settings("boost_a", 200, max_depth=4, learning_rate=0.1),
-    "boost_b": Settings("boost_b", 200, max_depth=4, learning_rate=0.1, class_weight="balanced"),
+    "boost_b": Settings("boost_b", 200, max_depth=4, learning_rate=0.1),
 }
+# The untuned models that are compared first; one of the boosted ones balances the classes.
+BASELINES = DEFAULTS | {"boost_b": replace(DEFAULTS["boost_b"], class_weight="balanced")}
 
 # The values that tuning tries, in every combination.
 _SIZES = (100, 200, 300)
@@ -93,7 +95,7 @@ GRIDS = {
 
 
 def expand(grids: Mapping[str, Grid], seed: int = SEED) -> list[Settings]:
-    """Every setting in the grids, family by family. What a grid leaves out is as in the baseline."""
+    """Every setting in the grids, family by family."""
     for family, grid in grids.items():
         check_family(family)
         unusable = [name for name in grid if name not in PARAMETER_TYPES or not grid[name]]
@@ -102,7 +104,7 @@ def expand(grids: Mapping[str, Grid], seed: int = SEED) -> list[Settings]:
     if not grids:
         raise ValueError("Give a grid for at least one model family.")
     return [
-        replace(BASELINES[family], seed=seed, **dict(zip(grids[family], values)))
+        replace(DEFAULTS[family], seed=seed, **dict(zip(grids[family], values)))
         for family in sorted(grids, key=FAMILIES.index)
         for values in product(*grids[family].values())
     ]

@@ -4,7 +4,12 @@ import os
 
 import pytest
 
+from scoremill.models.scorer import Scorer
+from scoremill.operators import lookup
+from scoremill.queries.scoring import SCORING_MODEL
 from scoremill.session import start_session
+from scoremill.sources.tables import read_table
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +37,24 @@ def tiny_dir():
 def sample_dir():
     """The sample tables with ten thousand records."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    """Small tables full of odd rows."""
+    return write_odd_tables(tiny_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, sample_dir, tmp_path_factory):
+    """A folder with a saved model and its scaler."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    Scorer.fit(read_table(spark, sample_dir, "feature_rows"), SCORING_MODEL).save(spark, folder)
+    return folder
+
+
+@pytest.fixture
+def no_broadcast(monkeypatch):
+    """Treat every lookup table as too large to broadcast, and only two of its keys as hot."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "HOT_KEYS", 2)

@@ -1,11 +1,19 @@
-"""Running SQL in DuckDB, and comparing tables."""
+"""Reading and comparing results, and stopping a job at a chosen point."""
 
+import csv
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from scoremill.sources import files
+
 
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     """The result of a query over the Parquet tables in a folder."""
@@ -17,6 +25,34 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of the one CSV file in a folder."""
+    (file,) = folder.glob("*.csv")
+    return list(csv.DictReader(file.read_text().splitlines()))
+
+
+def macro_f1(truth: pd.Series, predicted: pd.Series) -> float:
+    """The plain mean of the classes' F1 scores."""
+    both = pd.concat([truth, predicted]).value_counts()
+    return (2 * truth[truth == predicted].value_counts() / both).fillna(0).mean()
+
+
+@contextmanager
+def stopping_before(marker: str) -> Iterator[None]:
+    """Make the enclosed job fail as it is about to commit by writing to a path like ``marker``."""
+    write_json = files.write_json
+
+    def write_or_fail(spark, path, content):
+        if marker in path:
+            raise OSError("a failure made up for the test")
+        write_json(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_json", write_or_fail)
+        with pytest.raises((OSError, StreamingQueryException), match="made up"):
+            yield
+
+
 def rows_of(table: DataFrame | list[dict]) -> list[dict]:
     """A table's rows as dictionaries."""
     return table.toArrow().to_pylist() if isinstance(table, DataFrame) else table
