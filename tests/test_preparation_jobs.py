@@ -27,7 +27,7 @@ def encoded_by_sql(data_dir):
         pd.DataFrame(sql_rows(data_dir, sql)).set_index("row_id").sort_index()
         for sql in (cleaning_sql.CLEAN_CREDIT_RECORDS, features_sql.ENCODE_CATEGORIES)
     )
-    return codes.join(cleaned[list(NUMBERS)]).assign(
+    return codes.join(cleaned[[*NUMBERS, "loan_count"]]).assign(
         **{name: [loan in own for own in cleaned.loan_types] for name, loan in LOAN_FLAGS.items()},
         **{name: cleaned.occupation == value for name, value in OCCUPATION_FLAGS.items()},
     )
