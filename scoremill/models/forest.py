@@ -181,7 +181,7 @@ def _by_plot(data: PackedRows, trunks: Sequence[Trunk]):
     cores = data.blocks.sparkSession.sparkContext.defaultParallelism
     plots = sum(sum(trunk.plots) for trunk in trunks)
     routed = route(data.blocks, data.layout, trunks)
-    return routed.repartition(max(min(plots, 2 * cores), plots // 4), *_PLOT).groupBy(_PLOT)
+    return routed.repartition(max(min(plots, 8 * cores), plots // 4), *_PLOT).groupBy(_PLOT)
 
 
 def _add_votes(ballots: DataFrame) -> DataFrame:

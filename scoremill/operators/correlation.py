@@ -1,44 +1,63 @@
 """Pearson correlation between columns that have gaps."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoremill.functions.numbers import at_least, at_most, finite
-from scoremill.functions.sql import aggregate, assign, literal, select
+from scoremill.functions.sql import aggregate, literal, select
+from scoremill.operators.quantiles import quantile_grid
+
+_SUMS = ("n", "x", "y", "xx", "yy", "xy")
+_EXTREMES = {"min_x": "min", "max_x": "max", "min_y": "min", "max_y": "max"}
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlate every two columns over the rows in which both are finite, in one pass.
+    """Correlate every two columns over the rows in which both are finite.
 
     Returns ``column_a``, ``column_b``, ``pair_count`` and ``correlation``, which is null if either
-    column is constant on those rows. Only one triangle is computed; the other mirrors it.
+    column is constant on those rows. Spark ML's version cannot skip gaps pair by pair.
     """
-    width = len(columns)
-    rows = select(frame, values=f"array({', '.join(map(finite, columns))})")
-    # A row of nulls changes no figure, but gives an empty table its matrix too.
-    blank = select(frame.sparkSession.range(0, 1, 1, 1), values=f"array_repeat(NULL, {width})")
-    couples = (
-        rows.unionByName(blank)
-        .selectExpr("values", "posexplode_outer(values) AS (a, x)")
-        .selectExpr("*", f"explode(sequence(a, {width - 1})) AS b")
-    )
-    complete = select(
-        couples, "a", "b", x="IF(values[b] IS NULL, NULL, x)", y="IF(x IS NULL, NULL, values[b])"
-    )
-    moments = aggregate(
-        complete.groupBy("a", "b"),
-        pair_count="count(x)",
-        both_vary="min(x) < max(x) AND min(y) < max(y)",
-        ratio="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
-    )
-    bounded = at_least(at_most("ratio", 1.0), -1.0)
-    mirrored = assign(
-        moments,
-        correlation=f"IF(both_vary, IF(a = b, 1D, {bounded}), NULL)",
-        cell="explode(array_distinct(array(array(a, b), array(b, a))))",
+    width, names = len(columns), literal(list(columns))
+    values = select(frame, **{column: finite(column) for column in columns})
+    # Sums of squares keep their digits if they are taken around a central value.
+    centres = [grid[1] if grid else 0.0 for grid in quantile_grid(values, columns, 2)]
+    every_pair = frame.sparkSession.range(0, width**2, 1, 1).toDF("pair")
+    totals = aggregate(
+        _partial_sums(values, centres).unionByName(every_pair, True).groupBy("pair"),
+        **{name: f"sum({name})" for name in _SUMS},
+        **{name: f"{merge}({name})" for name, merge in _EXTREMES.items()},
     )
-    names = literal(list(columns))
-    return mirrored.selectExpr(
-        f"{names}[cell[0]] AS column_a", f"{names}[cell[1]] AS column_b", "pair_count", "correlation"
+    ratio = finite("try_divide(xy - x * y / n, sqrt(xx - x * x / n) * sqrt(yy - y * y / n))")
+    return select(
+        totals,
+        column_a=f"{names}[int(pair div {width})]",
+        column_b=f"{names}[int(pair % {width})]",
+        pair_count="bigint(coalesce(n, 0))",
+        correlation=f"""CASE WHEN min_x < max_x AND min_y < max_y
+            THEN IF(pair % {width + 1} = 0, 1D, {at_least(at_most(ratio, 1.0), -1.0)}) END""",
     )
+
+
+def _partial_sums(values: DataFrame, centres: Sequence[float]) -> DataFrame:
+    """Each batch's figures per pair of columns. A few matrix products give those of all pairs."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present = ~np.isnan(table)
+            counted = present.astype(float)
+            centred = np.where(present, table - np.array(centres)[:, None], 0)
+            x, xx = centred @ counted.T, centred**2 @ counted.T
+            low, high = (
+                np.array([pick.reduce(table, 1, where=rows, initial=start) for rows in present]).T
+                for pick, start in ((np.fmin, np.inf), (np.fmax, -np.inf))
+            )
+            sums = counted @ counted.T, x, x.T, xx, xx.T, centred @ centred.T
+            figures = np.arange(x.size), *sums, low, high, low.T, high.T
+            yield pa.record_batch([f.ravel() for f in figures], ["pair", *_SUMS, *_EXTREMES])
+
+    doubles = ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
+    return values.mapInArrow(sum_up, f"pair long, {doubles}")

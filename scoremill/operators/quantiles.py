@@ -1,102 +1,119 @@
-"""Exact order statistics without sorting or shuffling the data.
+"""Exact order statistics of a few columns, without sorting or shuffling the data.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here a histogram pass
-finds the narrow *spans* of values in which the wanted ranks lie. Further passes cut up only those
-spans, until each is a single value or small enough to sort. That takes two passes for millions of
-rows and three for trillions, and all that is shuffled is histograms and the last few values.
+Spark's ``percentile`` gathers all distinct values of a column in one task. Here a histogram pass
+finds the narrow *spans* of values in which the wanted ranks lie, and further passes cut up only
+those spans, until each is a single value. That takes one pass for small integers, two for millions
+of amounts and three for trillions. Only histograms travel, and their size has a fixed limit.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from scoremill.functions.sql import aggregate, assign, select
+from scoremill.functions.sql import aggregate, assign, literal
 from scoremill.operators.cells import cells, per_column
-from scoremill.operators.lookup import Lookup
 
-SORTABLE_ROWS = 200_000
-SLICES = 16_384
+SLICES = 32_768
 FENCE_REACH = 1.5
+_QUARTERS = (0.25, 0.5, 0.75)
+
+# A slot that rises with the value and needs no knowledge of its range: 256 per factor of e, and so
+# under a million in all. The offset exceeds the slots between 1 and the smallest double.
+MAGNITUDE_SLOT = """IF(value = 0, 0L,
+                       IF(value > 0, 1, -1) * (floor(ln(abs(double(value))) * 256) + 200000))"""
+SLOT_FIGURES = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
+
+
+class _Span(NamedTuple):
+    """``size`` values of a column from ``low`` to ``high``, with ``before`` smaller ones."""
+
+    column_no: int
+    low: float
+    high: float
+    size: int
+    before: int
+    ranks: list[int]
 
-# Rises with the value and needs no knowledge of its range: 256 steps per factor of e. The offset
-# exceeds the steps between 1 and the smallest double, so that the signs do not overlap.
-_MAGNITUDE = """IF(value = 0, 0L,
-                   IF(value > 0, 1, -1) * (floor(ln(abs(double(value))) * 256) + 200000))"""
-_SPAN = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
 
+class _Histogram(NamedTuple):
+    """The occupied slots, in rising order."""
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
-    """Find the values at given places in each group's sorted ``value`` column.
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-    ``value`` holds finite doubles or longs; rows with a null value or key are ignored. ``ranks`` is
-    an expression for a short array of places from 0; it may use the keys and ``value_count``.
-    Returns the keys, ``value_count``, ``rank`` and ``value``.
+    def slots_at(self, ranks: Sequence[int], before: int = 0) -> np.ndarray:
+        return np.searchsorted(before + self.size.cumsum(), ranks, side="right")
+
+    def spans_at(self, column_no: int, ranks: Sequence[int], before: int = 0) -> list[_Span]:
+        held = defaultdict(list)
+        for rank, slot in zip(ranks, self.slots_at(ranks, before)):
+            held[slot].append(rank)
+        spans = []
+        for slot, inside in held.items():
+            size, low, high = (figure[slot].item() for figure in self)
+            smaller = before + int(self.size[:slot].sum())
+            spans.append(_Span(column_no, low, high, size, smaller, inside))
+        return spans
+
+
+def values_at_ranks(
+    frame: DataFrame, columns: Sequence[str], ranks: Callable[[int, int], Iterable[int]]
+) -> list[tuple[int, dict[int, float]]]:
+    """Per column of finite doubles or of longs, its number of values and those at given ranks.
+
+    ``ranks`` gets a column's place and its number of values, and names a few ranks from 0. Any
+    beyond the last value are left out.
     """
-    values = rows.select(*keys, "value").dropna()
-    group = ", ".join(keys)
-    slots = assign(_histogram(values, keys), ranks=ranks)
-    spans = _spans_with_ranks(slots, keys, offset="0", within=group)
-
-    span_keys = [*keys, "value_count", "before"]
-    while True:
-        inside = spans.attach(values, "inner").where("low < high AND value BETWEEN low AND high")
-        settled = spans.table.where("low = high")
-        if spans.observed["widest"] <= SORTABLE_ROWS:
-            break
-        sliced = assign(inside, slot=f"floor((value - low) / (high - low) * {SLICES})")
-        slices = assign(aggregate(sliced.groupBy(*span_keys, "slot"), **_SPAN), ranks=ranks)
-        spans = _spans_with_ranks(slices, keys, "before", f"{group}, before", settled)
-
-    in_order = aggregate(inside.groupBy(*span_keys), in_order="sort_array(collect_list(value))")
-    picked = assign(in_order, rank=f"explode(array_distinct({ranks}))").where(
-        "rank >= before AND rank < before + size(in_order)"
-    )
-    found = [*keys, "value_count", "rank"]
-    return select(picked, *found, value="in_order[int(rank - before)]").unionByName(
-        select(assign(settled, rank="explode(ranks)"), *found, value="low")
-    )
-
-
-def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's occupied slots, of which the range of a double allows fewer than a million."""
-    slots = aggregate(assign(values, slot=_MAGNITUDE).groupBy(*keys, "slot"), **_SPAN)
-    return assign(slots, value_count=f"sum(size) OVER (PARTITION BY {', '.join(keys)})")
-
-
-def _spans_with_ranks(
-    slots: DataFrame, keys: Sequence[str], offset: str, within: str, settled: DataFrame | None = None
-) -> Lookup:
-    """Keep the slots of a histogram that hold a wanted rank, with the number of smaller values."""
-    running = f"sum(size) OVER (PARTITION BY {within} ORDER BY slot ROWS UNBOUNDED PRECEDING)"
-    placed = select(
-        slots, *keys, "value_count", *_SPAN, "ranks", before=f"{offset} + {running} - size"
-    )
-    held = "filter(array_distinct(ranks), rank -> rank >= before AND rank < before + size)"
-    spans = assign(placed, ranks=held).where("size(ranks) > 0")
-    if settled is not None:
-        spans = spans.unionByName(settled)
-    return Lookup(spans, keys, widest="coalesce(max(IF(low < high, size, 0)), 0)")
-
-
-def _neighbours(shares: Sequence[float]) -> str:
-    """The ranks on either side of each quantile."""
-    places = [f"{side}((value_count - 1) * {q}D)" for q in shares for side in ("floor", "ceil")]
-    return f"array({', '.join(places)})"
-
-
-def group_medians(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each non-null key's exact ``median_<column>``, for any number and size of groups."""
-    if not columns:
-        return frame.select(key).limit(0)
-    middle = values_at_ranks(cells(frame, columns, key), [key, "column_no"], _neighbours([0.5]))
-    medians = {
-        f"median_{column}": f"avg(value) FILTER (WHERE column_no = {number})"
-        for number, column in enumerate(columns)
-    }
-    return aggregate(middle.groupBy(key), **medians)
+    results, spans = [], []
+    for column_no, histogram in enumerate(_magnitude_histograms(frame, columns)):
+        count = int(histogram.size.sum())
+        results.append((count, {}))
+        spans += histogram.spans_at(column_no, [r for r in ranks(column_no, count) if r < count])
+    while spans:
+        for span in spans:
+            if span.low == span.high:
+                results[span.column_no][1].update(dict.fromkeys(span.ranks, span.low))
+        spans = _narrow(frame, columns, [span for span in spans if span.low < span.high])
+    return results
+
+
+def _magnitude_histograms(frame: DataFrame, columns: Sequence[str]) -> list[_Histogram]:
+    values = cells(frame, columns).where("value IS NOT NULL")
+    return _histograms(assign(values, part="column_no", slot=MAGNITUDE_SLOT), len(columns))
+
+
+def _narrow(frame: DataFrame, columns: Sequence[str], spans: Sequence[_Span]) -> list[_Span]:
+    """Cut each span into at most ``SLICES`` slots, reading only the columns that have a span."""
+    if not spans:
+        return []
+    needed = sorted({span.column_no for span in spans})
+    parts, slots = [], []
+    for part, span in enumerate(spans):
+        low, high = literal(span.low), literal(span.high)
+        is_inside = f"column_no = {needed.index(span.column_no)} AND value >= {low} AND value <= {high}"
+        evenly = f"floor((value - {low}) / ({high} - {low}) * {SLICES - 1})"
+        parts.append(f"WHEN {is_inside} THEN {part}")
+        slots.append(f"WHEN {part} THEN {evenly if span.size > SLICES else 'value'}")
+    values = cells(frame, [columns[column_no] for column_no in needed])
+    inside = assign(values, part=f"CASE {' '.join(parts)} END").where("part IS NOT NULL")
+    histograms = _histograms(assign(inside, slot=f"CASE part {' '.join(slots)} END"), len(spans))
+    return [
+        narrower
+        for span, histogram in zip(spans, histograms)
+        for narrower in histogram.spans_at(span.column_no, span.ranks, span.before)
+    ]
+
+
+def _histograms(values: DataFrame, parts: int) -> list[_Histogram]:
+    slots = aggregate(values.groupBy("part", "slot"), **SLOT_FIGURES).toArrow().sort_by("low")
+    owner, *figures = (slots[name].to_numpy() for name in ("part", *_Histogram._fields))
+    return [_Histogram(*(figure[owner == part] for figure in figures)) for part in range(parts)]
 
 
 def quantile_grid(frame: DataFrame, columns: Sequence[str], steps: int) -> list[list[float]]:
@@ -105,14 +122,12 @@ def quantile_grid(frame: DataFrame, columns: Sequence[str], steps: int) -> list[
     It takes one pass, and unlike a sketch it does not depend on the order of the rows. A column
     without values gets an empty list.
     """
-    slots = _histogram(cells(frame, columns).dropna(), ["column_no"])
-    through = "sum(size) OVER (PARTITION BY column_no ORDER BY slot)"
-    first, end = (f"ceil(({rows}) / value_count * {steps})" for rows in ("through - size", "through"))
-    holding = assign(assign(slots, through=through), held=f"{end} - {first}").where("held > 0")
-    grid = [[] for _ in columns]
-    for column_no, value, held in sorted(holding.select("column_no", "high", "held").collect()):
-        grid[column_no] += [value] * held
-    return grid
+    grids = []
+    for histogram in _magnitude_histograms(frame, columns):
+        count = int(histogram.size.sum())
+        ranks = [count * step // steps for step in range(steps if count else 0)]
+        grids.append(histogram.high[histogram.slots_at(ranks)].tolist())
+    return grids
 
 
 @dataclass(frozen=True)
@@ -134,36 +149,32 @@ class Quartiles:
         return None if self.q3 is None else self.q3 + FENCE_REACH * (self.q3 - self.q1)
 
 
-_QUARTERS = (0.25, 0.5, 0.75)
-
-
 def exact_quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
     """The linearly interpolated quartiles of double columns, all from the same passes."""
-    if not columns:
-        return {}
-    found = values_at_ranks(cells(frame, columns), ["column_no"], _neighbours(_QUARTERS))
-    counts, at_rank = {}, defaultdict(dict)
-    for row in found.collect():
-        counts[columns[row.column_no]] = row.value_count
-        at_rank[columns[row.column_no]][row.rank] = row.value
+
+    def places(count: int) -> list[float]:
+        return [(count - 1) * share for share in _QUARTERS if count]
+
+    def neighbours(_column_no: int, count: int) -> list[int]:
+        return [side(place) for place in places(count) for side in (math.floor, math.ceil)]
+
+    found = values_at_ranks(frame, columns, neighbours) if columns else []
     return {
-        name: Quartiles(*(_interpolate(at_rank[name], (counts[name] - 1) * q) for q in _QUARTERS))
-        if name in counts
-        else Quartiles()
-        for name in columns
+        name: Quartiles(*(_interpolate(at_rank, place) for place in places(count)))
+        for name, (count, at_rank) in zip(columns, found)
     }
 
 
+def _interpolate(at_rank: dict[int, float], place: float) -> float:
+    below, above = at_rank[math.floor(place)], at_rank[math.ceil(place)]
+    return below + (above - below) * (place % 1)
+
+
 def upper_fences(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact limit above which a value is an outlier, per double column."""
     return {name: found.upper_fence for name, found in exact_quartiles(frame, columns).items()}
 
 
-def _interpolate(at_rank: dict[int, float], position: float) -> float:
-    below, above = at_rank[math.floor(position)], at_rank[math.ceil(position)]
-    return below + (above - below) * (position % 1)
-
-
 def approx_quartiles(
     frame: DataFrame, columns: Sequence[str], accuracy: int = 10_000
 ) -> dict[str, Quartiles]:

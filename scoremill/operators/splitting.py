@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from scoremill.functions.codes import recode
-from scoremill.functions.sql import aggregate, assign, one_of, select
+from scoremill.functions.sql import aggregate, assign, how_many, literal, one_of
 from scoremill.operators.quantiles import values_at_ranks
 
 
@@ -71,15 +71,12 @@ class Strata:
         if seed is not None:
             # The number of parts joins the seed, so that folds do not follow the test split's order.
             key = f"xxhash64({seed}L, {len(next(iter(shares.values())))}, {key})"
-        starts = {label: list(accumulate(sizes[:-1])) for label, sizes in shares.items()}
-        ranks = f"CAST({recode(self.label, starts)} AS array<bigint>)"
-        found = values_at_ranks(select(self.rows, self.label, value=key), [self.label], ranks)
-        cuts = {(row[self.label], row.rank): row.value for row in found.collect()}
-        passed = []
-        for ranks_of_cut in zip(*starts.values()):
-            cut = {label: cuts.get((label, rank)) for label, rank in zip(starts, ranks_of_cut)}
-            passed.append(f"IF({key} >= {recode(self.label, cut)}, 1, 0)")
-        return f"({' + '.join(passed)})"
+        starts = [list(accumulate(sizes[:-1])) for sizes in shares.values()]
+        keys_by_class = [f"IF({self.label} = {literal(label)}, {key}, NULL)" for label in shares]
+        found = values_at_ranks(self.rows, keys_by_class, lambda class_no, _: starts[class_no])
+        first_keys = [map(at_rank.get, ranks) for (_, at_rank), ranks in zip(found, starts)]
+        cuts = [recode(self.label, dict(zip(shares, keys))) for keys in zip(*first_keys)]
+        return f"({how_many(f'{key} >= {cut}' for cut in cuts)})"
 
 
 def class_weights(frame: DataFrame, label: str, classes: Sequence) -> DataFrame:

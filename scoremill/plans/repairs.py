@@ -9,7 +9,8 @@ from scoremill.functions.sql import aggregate, assign, how_many, literal, select
 from scoremill.operators.cells import cells, of_column, per_column
 from scoremill.operators.fill import fill_sources
 from scoremill.operators.lookup import Lookup
-from scoremill.operators.quantiles import exact_quartiles, group_medians, upper_fences
+from scoremill.operators.medians import group_medians
+from scoremill.operators.quantiles import exact_quartiles, upper_fences
 from scoremill.plans.recipes import STANDARD, Fallback
 from scoremill.plans.records import read_numbers
 from scoremill.schema import TRACKED_MEASURES

@@ -1,8 +1,4 @@
-"""Streams around the scoring service.
-
-A message may be delivered again after any delay, so the ids seen stay in the state without a
-watermark. With heavy traffic, keep that state in RocksDB, as ``scoremill.session`` does.
-"""
+"""Streams around the scoring service, whose messages may be delivered again after any delay."""
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +28,7 @@ def score_calls(stream: Stream, model_dir: str) -> DataFrame:
         responses.write(select(answers, "call_id", response=messages.RESPONSE), batch)
         refused.write(messages.refused_calls(parsed), batch)
 
-    calls = stream.read(CALLS).dropDuplicates(["call_id"])
+    calls = stream.read_once(CALLS, "call_id")
     stream.run(messages.parse_calls(calls, check_accept_type=True), write)
     sent = responses.read().selectExpr(
         "call_id", "response.class_index AS predicted_class", "response.probabilities"
@@ -57,7 +53,7 @@ def validate_requests(stream: Stream, fields: DataFrame) -> DataFrame:
         )
         counts.write(daily, batch)
 
-    stream.run(FormRules(fields).check(stream.read(REQUESTS).dropDuplicates(["request_id"])), write)
+    stream.run(FormRules(fields).check(stream.read_once(REQUESTS, "request_id")), write)
     return counts.totals("request_day")
 
 
@@ -65,7 +61,7 @@ def watch_replies(stream: Stream) -> DataFrame:
     """Keep the replies per day and category in ``daily_counts``; return them with their shares."""
     keys = ["reply_day", "category"]
     counts = KeyedTable(stream.spark, f"{stream.output_dir}/daily_counts", keys)
-    replies = messages.reply_categories(stream.read(REPLIES)).dropDuplicates(["reply_id"])
+    replies = messages.reply_categories(stream.read_once(REPLIES, "reply_id"))
     stream.run(aggregate(replies.groupBy(keys), reply_count="count(*)"), counts.write)
     day_share = "reply_count / sum(reply_count) OVER (PARTITION BY reply_day)"
     return assign(counts.read(), day_share=day_share)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoremill.operators import quantiles
+from scoremill.operators import medians, quantiles
 from scoremill.queries import exploration, exploration_sql
 from tests.helpers import by_key, rows_of, sql_rows
 
@@ -20,10 +20,9 @@ COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("sortable_rows", [200_000, 2])
-def test_quartiles_equal_numpy(spark, monkeypatch, sortable_rows):
-    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", sortable_rows)
-    monkeypatch.setattr(quantiles, "SLICES", 64)
+@pytest.mark.parametrize("slices", [quantiles.SLICES, 8])
+def test_quartiles_equal_numpy(spark, monkeypatch, slices):
+    monkeypatch.setattr(quantiles, "SLICES", slices)
     table = spark.createDataFrame(pa.table(COLUMNS)).selectExpr("*", "double(NULL) AS empty")
     found = quantiles.exact_quartiles(table.repartition(3), table.columns)
     assert found["empty"].upper_fence is None
@@ -31,12 +30,13 @@ def test_quartiles_equal_numpy(spark, monkeypatch, sortable_rows):
         assert astuple(found[name]) == tuple(np.quantile(values, [0.25, 0.5, 0.75]))
 
 
-def test_group_medians_without_broadcast(spark, no_broadcast):
+@pytest.mark.parametrize("sortable_rows", [medians.SORTABLE_ROWS, 2])
+def test_group_medians_without_broadcast(spark, monkeypatch, no_broadcast, sortable_rows):
+    monkeypatch.setattr(medians, "SORTABLE_ROWS", sortable_rows)
     keys = RNG.choice([*["hot"] * 20, None, *map(str, range(40))], 3001)
-    table = pa.table({"key": keys, "x": COLUMNS["spread"]})
-    found = quantiles.group_medians(spark.createDataFrame(table), "key", ["x"])
-    expected = table.to_pandas().groupby("key")["x"].median().to_dict()
-    assert dict(found.collect()) == pytest.approx(expected)
+    table = pa.table({"key": keys, **COLUMNS})
+    found = medians.group_medians(spark.createDataFrame(table), "key", list(COLUMNS))
+    assert sorted(found.collect()) == list(table.to_pandas().groupby("key").median().itertuples())
 
 
 def test_quantile_grid_is_close_and_independent_of_partitions(spark):
