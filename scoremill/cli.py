@@ -8,8 +8,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.jobs import clean, evaluate, explore, full_run, ingest, prepare, score, train
+from scoremill.jobs import (
+    clean,
+    evaluate,
+    explore,
+    full_run,
+    ingest,
+    prepare,
+    run_reports,
+    score,
+    train,
+)
+from scoremill.queries.catalog import run_query
 from scoremill.session import start_session
+from scoremill.sources.scratch import remove_staged
 from scoremill.sources.tables import read_records
 from scoremill.sources.training_sets import export_csv
 from scoremill.streaming import records, service
@@ -19,6 +31,7 @@ COMMANDS = {
     "ingest": ingest.ingest_folder,
     "list-lines": ingest.list_lines,
     "merge": ingest.merge_deliveries,
+    "export-merged": ingest.export_merged,
     "explore": explore.explore,
     "clean": clean.clean_records,
     "clean-deliveries": clean.clean_deliveries,
@@ -28,6 +41,11 @@ COMMANDS = {
     "train": train.train_and_select,
     "evaluate": evaluate.evaluate_saved_model,
     "run": full_run.raw_to_model,
+    "log-runs": run_reports.log_runs,
+    "fold-reports": run_reports.write_fold_reports,
+    "format-responses": run_reports.write_responses,
+    "form-payloads": score.write_payloads,
+    "check-calls": score.check_calls,
     "validate-forms": score.validate_forms,
     "score-forms": score.score_forms,
     "score-calls": score.score_calls,
@@ -37,6 +55,7 @@ COMMANDS = {
     "stream-forms": service.validate_requests,
     "stream-calls": service.score_calls,
     "stream-replies": service.watch_replies,
+    "query": run_query,
 }
 
 
@@ -46,9 +65,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scoremill").setLevel(logging.INFO)
     spark, job = start_session(), COMMANDS[options.command]
-    result = job(*(_value(spark, parameter, options) for parameter in _parameters(job)))
-    if result is not None:
-        result.show()
+    try:
+        result = job(*(_value(spark, parameter, options) for parameter in _parameters(job)))
+        if result is not None:
+            result.show()
+    finally:
+        remove_staged(spark)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -59,8 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("scoremill", description="Credit scoring jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job).replace("``", "'")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(job):
             _add_option(command, parameter)
     return parser
@@ -83,12 +105,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=json.loads, default=parameter.default, help=note)
 
 
-def _value(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:
+def _value(
+    spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace
+) -> object:
     if parameter.annotation is SparkSession:
         return spark
     if parameter.annotation is Stream:
         return Stream(spark, options.source, options.output_dir, options.every)
     given = getattr(options, parameter.name)
-    if parameter.annotation is DataFrame:
-        return read_records(spark, given) if parameter.name == "records" else spark.read.parquet(given)
-    return given
+    if parameter.annotation is not DataFrame:
+        return given
+    return read_records(spark, given) if parameter.name == "records" else spark.read.parquet(given)

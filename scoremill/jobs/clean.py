@@ -9,7 +9,7 @@ from scoremill.operators.lookup import Lookup
 from scoremill.operators.profile import overview
 from scoremill.operators.vocabulary import Vocabulary
 from scoremill.plans import deliveries, features
-from scoremill.plans.cleaning import Statistics, clean, clean_later_records
+from scoremill.plans.cleaning import Statistics, clean, clean_later
 from scoremill.plans.recipes import STANDARD, Recipe
 from scoremill.session import side_by_side
 from scoremill.sources.batches import BatchTable, KeyedTable
@@ -66,47 +66,55 @@ class GrowingCleanTable:
                 partial(learn, features.learn_loan_types, "loan_types"),
                 partial(learn, features.learn_occupations, "occupations"),
                 partial(cleaning.statistics.save, f"{self.folder}/statistics"),
-                partial(self.history.write, cleaning.last_known_values(), 0),
+                partial(self.history.write, cleaning.history(), 0),
             ],
         )
         self.cleaned.write(features.with_flag_lists(cleaning.cleaned, loan_types, occupations), 0)
-        self.files.write(select(self.spark.range(0), file_name="string(NULL)"), 0)
+        self.files.write(aggregate(records, file_name="string(NULL)", last_row="max(row_id)"), 0)
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Clean the records of the files that are new among ``lines``; add and return them.
 
         Their ``row_id`` continues the table's, in order of ``line_id``.
         """
-        statistics = Statistics.load(self.spark, f"{self.folder}/statistics")
         batch = self.files.next_batch()
-        # The choice of files is stored first, so that a repeated run finishes the same batch.
-        chosen = BatchTable(self.spark, f"{self.folder}/chosen_files")
-        offered = lines.select("file_name").distinct()
-        chosen.write(offered.join(self.files.read(), "file_name", "left_anti"), batch)
-        new_files = Lookup(chosen.read_batch(batch), ["file_name"])
-        classified = deliveries.classify_lines(new_files.attach(lines, "inner"))
-
-        last_row = aggregate(self.cleaned.read(batch), last="max(row_id)").first().last
-        first_line = aggregate(classified, first="min(line_id)").first().first
-        shift = (last_row or 0) + 1 - (first_line or 0)
-        records = assign(deliveries.loaded_records(classified), row_id=f"line_id + {shift}L")
-        cleaning = clean_later_records(records, self.recipe, statistics, self.history.read(batch))
-        flagged = features.with_flag_lists(
-            cleaning.cleaned,
-            Vocabulary.load(self.spark, f"{self.folder}/loan_types"),
-            Vocabulary.load(self.spark, f"{self.folder}/occupations"),
+        statistics, loan_types, occupations, new_files, (last_row,) = side_by_side(
+            self.spark,
+            [
+                partial(Statistics.load, self.spark, f"{self.folder}/statistics"),
+                partial(Vocabulary.load, self.spark, f"{self.folder}/loan_types"),
+                partial(Vocabulary.load, self.spark, f"{self.folder}/occupations"),
+                partial(self._choose_files, lines, batch),
+                lambda: aggregate(self.files.read(), last="coalesce(max(last_row), 0)").first(),
+            ],
         )
+        shift = f"{last_row + 1 - new_files.observed['first_line']}L"
+        classified = deliveries.classify_lines(new_files.attach(lines, "inner"))
+        records = assign(deliveries.loaded_records(classified), row_id=f"line_id + {shift}")
+        cleaned, known = clean_later(records, self.recipe, statistics, self.history.read(batch))
+        flagged = features.with_flag_lists(cleaned, loan_types, occupations)
         side_by_side(
             self.spark,
             [
                 partial(self.cleaned.write, flagged, batch),
                 partial(self.quarantine.write, deliveries.broken_lines(classified), batch),
-                partial(self.history.write, cleaning.last_known_values(), batch),
+                partial(self.history.write, known, batch),
             ],
         )
-        self.files.write(new_files.table, batch)
+        taken_on = select(new_files.table, "file_name", last_row=f"last_line + {shift}")
+        self.files.write(taken_on, batch)
         return self.cleaned.read_batch(batch)
 
+    def _choose_files(self, lines: DataFrame, batch: int) -> Lookup:
+        """The batch's files. The choice is stored, so a repeated run finishes the same batch."""
+        offered = aggregate(
+            lines.groupBy("file_name"), first_line="min(line_id)", last_line="max(line_id)"
+        )
+        chosen = BatchTable(self.spark, f"{self.folder}/chosen_files")
+        chosen.write(offered.join(self.files.read(), "file_name", "left_anti"), batch)
+        first_line = "coalesce(min(first_line), 0)"
+        return Lookup(chosen.read_batch(batch), ["file_name"], first_line=first_line)
+
 
 def clean_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
     """Add new deliveries to a growing cleaned table; the first run starts it from ``records``."""

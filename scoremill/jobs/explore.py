@@ -82,5 +82,5 @@ def explore(spark: SparkSession, records_path: str, output_dir: str) -> DataFram
         return name, description, write_table(compute(), f"{output_dir}/{name}").count()
 
     written = side_by_side(spark, [partial(write, name) for name in tables], at_once=6)
-    contents = small_table(spark, written, "table_name string, description string, row_count bigint")
-    return write_table(contents.coalesce(1), f"{output_dir}/contents")
+    schema = "table_name string, description string, row_count bigint"
+    return write_table(small_table(spark, written, schema).coalesce(1), f"{output_dir}/contents")

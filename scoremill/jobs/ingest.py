@@ -41,7 +41,7 @@ def merge_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> D
     id go to ``quarantine``. A merge shows only once it is complete, and can be repeated freely.
     """
     spark = lines.sparkSession
-    current = KeyedTable(spark, f"{output_dir}/current", ["record_id"])
+    current = _merged_table(spark, output_dir)
     if not current.next_batch():
         current.write(deliveries.first_versions(records))
     classified = deliveries.classify_lines(lines)
@@ -49,3 +49,13 @@ def merge_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> D
     KeyedTable(spark, f"{output_dir}/quarantine", ["line_id"]).write(unusable)
     current.write(deliveries.newer_versions(deliveries.loaded_records(classified), current.read()))
     return current.read()
+
+
+def export_merged(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Write the merged table as the plain table ``records``, which the other jobs can read."""
+    records = deliveries.in_order_of_arrival(_merged_table(spark, output_dir).read())
+    return write_table(records, f"{output_dir}/records")
+
+
+def _merged_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/current", ["record_id"])

@@ -1,74 +1,87 @@
-"""Scoring service calls, form submissions and raw records with the saved model and scaler."""
+"""Checking service calls and form submissions, and scoring them or raw records."""
 
 from pyspark.sql import DataFrame
 
 from scoremill.functions.sql import assign, literal, select
 from scoremill.models.scorer import Scorer
-from scoremill.plans import messages
+from scoremill.plans import forms, messages
 from scoremill.plans.cleaning import clean
 from scoremill.plans.features import HAS_LABEL, MODEL_FEATURES
-from scoremill.plans.forms import FormRules, encode_as_trained
-from scoremill.schema import LABEL
+from scoremill.schema import FEATURES, LABEL
 from scoremill.sources.scratch import stage
 from scoremill.sources.tables import write_table, write_tables
 
 
-def answer_calls(parsed: DataFrame, scorer: Scorer) -> DataFrame:
-    """The responses to the good ones among parsed calls."""
-    return messages.responses(scorer.score(messages.accepted_calls(parsed)), "call_id")
-
-
-def outcomes(passed: DataFrame, refused: DataFrame, key: str, success: str = "scored") -> DataFrame:
-    """One table of both: ``key``, ``outcome``, and the other columns of the rows that passed."""
-    fields = {column: column for column in passed.columns if column != key}
-    return select(passed, key, outcome=literal(success), **fields).unionByName(
-        refused.select(key, "outcome"), allowMissingColumns=True
-    )
+def check_calls(calls: DataFrame, output_dir: str) -> DataFrame:
+    """Write the bad calls to ``refused``, and return each call's outcome and features."""
+    parsed = stage(messages.parse_calls(calls.dropDuplicates(["call_id"])), "calls")
+    refused = write_table(messages.refused_calls(parsed), f"{output_dir}/refused")
+    return outcomes(messages.accepted_calls(parsed), refused, "call_id", "accepted")
 
 
 def score_calls(calls: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
-    """Answer each call once: write ``responses`` and ``refused``, and return every call's outcome."""
+    """Write each call once, to ``responses`` or to ``refused``, and return all outcomes."""
     scorer = Scorer.load(calls.sparkSession, model_dir)
     distinct = calls.dropDuplicates(["call_id"])
     parsed = stage(messages.parse_calls(distinct, check_accept_type=True), "calls")
     responses, refused = write_tables(
         output_dir, responses=answer_calls(parsed, scorer), refused=messages.refused_calls(parsed)
     )
-    return outcomes(responses, refused, "call_id")
+    return outcomes(responses, refused, "call_id", "scored")
 
 
 def validate_forms(requests: DataFrame, fields: DataFrame, output_dir: str) -> DataFrame:
-    """Write each request once, to ``accepted`` or with its violations to ``rejected``."""
-    checked = FormRules(fields).check(requests.dropDuplicates(["request_id"]))
-    accepted, rejected = write_tables(
-        output_dir, accepted=checked.where("is_valid"), rejected=checked.where("NOT is_valid")
-    )
-    return accepted.union(rejected)
+    """Write each request once to ``requests``, with its violations.
+
+    The table is divided by ``verdict``, so the accepted and the rejected get a folder each.
+    """
+    checked = forms.FormRules(fields).check(requests.dropDuplicates(["request_id"]))
+    verdict = "IF(is_valid, 'accepted', 'rejected')"
+    return write_table(assign(checked, verdict=verdict), f"{output_dir}/requests", ["verdict"])
+
+
+def write_payloads(requests: DataFrame, output_dir: str) -> DataFrame:
+    """Encode each request as the form application does, as ``features`` and JSON ``payloads``."""
+    encoded = forms.encode_as_sent(requests.dropDuplicates(["request_id"]), "request_id")
+    stored = write_table(encoded, f"{output_dir}/features")
+    payloads = select(stored, "request_id", payload=f"struct({', '.join(FEATURES)})")
+    payloads.write.json(f"{output_dir}/payloads", mode="overwrite", ignoreNullFields=False)
+    return stored
 
 
 def score_forms(
     requests: DataFrame, fields: DataFrame, model_dir: str, output_dir: str
 ) -> DataFrame:
-    """Validate the requests, write the valid ones' ``scores``, and return every request's outcome."""
+    """Validate the requests, write the valid ones' ``scores``, and return all outcomes."""
     scorer = Scorer.load(requests.sparkSession, model_dir)
     checked = validate_forms(requests, fields, output_dir)
-    predictions = scorer.score(encode_as_trained(checked.where("is_valid"), "request_id"))
-    answers = select(predictions, "request_id", **messages.ANSWER)
+    encoded = forms.encode_as_trained(checked.where("verdict = 'accepted'"), "request_id")
+    answers = select(scorer.score(encoded), "request_id", **messages.ANSWER)
     scores = write_table(
         answers.withColumnRenamed("credit_score_prediction", "category"), f"{output_dir}/scores"
     )
-    return outcomes(scores, assign(checked.where("NOT is_valid"), outcome="'rejected'"), "request_id")
+    rejected = assign(checked.where("verdict = 'rejected'"), outcome="verdict")
+    return outcomes(scores, rejected, "request_id", "scored")
 
 
 def score_records(records: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Clean and classify all raw records, labelled or not, into the table ``scores``."""
     scorer = Scorer.load(records.sparkSession, model_dir)
-    encoded = select(
-        clean(records, keep=["customer_id"]).cleaned,
-        "row_id",
-        "customer_id",
-        known_score=f"IF({HAS_LABEL}, {LABEL}, NULL)",
-        **MODEL_FEATURES,
+    cleaned = clean(records, keep=["customer_id"]).cleaned
+    labelled = assign(cleaned, known_score=f"IF({HAS_LABEL}, {LABEL}, NULL)")
+    kept = "row_id", "customer_id", "known_score"
+    predictions = scorer.score(select(labelled, *kept, **MODEL_FEATURES))
+    return write_table(select(predictions, *kept, **messages.ANSWER), f"{output_dir}/scores")
+
+
+def answer_calls(parsed: DataFrame, scorer: Scorer) -> DataFrame:
+    """The responses to the good ones among parsed calls."""
+    return messages.responses(scorer.score(messages.accepted_calls(parsed)), "call_id")
+
+
+def outcomes(passed: DataFrame, refused: DataFrame, key: str, success: str) -> DataFrame:
+    """One table of both: ``key``, ``outcome``, and the other columns of the rows that passed."""
+    fields = {column: column for column in passed.columns if column != key}
+    return select(passed, key, outcome=literal(success), **fields).unionByName(
+        refused.select(key, "outcome"), allowMissingColumns=True
     )
-    scores = select(scorer.score(encoded), "row_id", "customer_id", "known_score", **messages.ANSWER)
-    return write_table(scores, f"{output_dir}/scores")

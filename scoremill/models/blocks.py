@@ -24,7 +24,7 @@ CLASSES = len(CLASS_NAMES)
 NO_FOLD = -1
 # Idle cores get a partition of their own from the first size on; none grows beyond the second.
 WORTHWHILE_ROWS = 16_000
-PARTITION_ROWS = 1_000_000
+PARTITION_ROWS = 500_000
 FAN_IN = 32
 
 
@@ -59,7 +59,7 @@ class PackedRows:
 
     @classmethod
     def pack(cls, train: DataFrame, binning: Binning, count: int, folds: int, fold_no: str) -> Self:
-        """Pack the ``count`` labelled rows of ``train``; the expression ``fold_no`` gives the fold."""
+        """Pack ``count`` labelled rows, each in the fold that the expression ``fold_no`` gives."""
         cores = train.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(math.ceil(count / WORTHWHILE_ROWS), cores)
         partitions = max(2, busy_cores, math.ceil(count / PARTITION_ROWS))

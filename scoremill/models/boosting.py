@@ -48,8 +48,11 @@ class BoostedTrees:
     def add_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probabilities``, in class order."""
         start, trees = self.start, self.trees
-        chances = self.binning.compute(lambda bins: softmax(trees.add_to(start, bins).astype(float)))
-        return rows.withColumn("probabilities", chances)
+
+        def chances(bins: np.ndarray) -> np.ndarray:
+            return softmax(trees.add_to(start, bins).astype(float))
+
+        return rows.withColumn("probabilities", self.binning.compute(chances))
 
     def export(self, path: str) -> list:
         """What ``restore`` needs. It is small, so nothing has to be written below ``path``."""
@@ -61,7 +64,8 @@ class BoostedTrees:
     ) -> Self:
         """Rebuild an exported model."""
         start, splits, leaves = exported
-        return cls(settings, binning, np.float32(start), Trees(np.uint16(splits), np.float32(leaves)))
+        trees = Trees(np.uint16(splits), np.float32(leaves))
+        return cls(settings, binning, np.float32(start), trees)
 
 
 def fit(data: PackedRows, settings: Settings) -> BoostedTrees:
@@ -105,7 +109,7 @@ def _grow_in_teams(data: PackedRows, growths: Sequence[Growth]) -> None:
 
 
 def _grow_together(data: PackedRows, team: Sequence[Growth]) -> None:
-    """Run the passes. Each block keeps its rows' margins, which are brought up to date in spells."""
+    """Run the passes. Each block keeps its rows' margins, which catch up at every checkpoint."""
     state = data.blocks.selectExpr("block", "binary(NULL) AS margins")
     applied = [0] * len(team)
 
@@ -117,7 +121,8 @@ def _grow_together(data: PackedRows, team: Sequence[Growth]) -> None:
         try:
             for _ in range(PASSES_PER_CHECKPOINT):
                 orders = [growth.order for growth in team]
-                sums = total(state, data.partitions, partial(_sum_up, data.layout, backlog(), orders))
+                measure = partial(_sum_up, data.layout, backlog(), orders)
+                sums = total(state, data.partitions, measure)
                 ends = np.cumsum([length for growth in team for length in growth.sum_lengths()])
                 sums_per_cohort = iter(np.split(sums, ends))
                 for growth in team:

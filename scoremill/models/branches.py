@@ -6,8 +6,8 @@ import numpy as np
 
 from scoremill.models.blocks import CLASSES, one_hot
 
-# The first nodes are the roots, one per tree. A right child follows its ``left`` sibling, and a leaf
-# has ``left`` 0. ``votes`` are the classes' shares as integers, so that they add up exactly.
+# The first nodes are the roots, one per tree. A right child follows its ``left`` sibling, and a
+# leaf has ``left`` 0. ``votes`` are the classes' shares as integers, so that they add up exactly.
 NODE = np.dtype(
     [
         ("feature", "<u2"),
@@ -37,7 +37,8 @@ def grow(
         totals = np.array([np.bincount(node, of_class, width) for of_class in mass], float)
         level["size"] = np.bincount(node, minlength=width)
         level["votes"] = np.rint(_FULL_VOTE * totals / np.maximum(totals.sum(axis=0), 1e-300)).T
-        is_open = (level["size"] >= min_size) & ((totals > 0).sum(axis=0) > 1) & (len(levels) < depth)
+        is_mixed = np.count_nonzero(totals, axis=0) > 1
+        is_open = is_mixed & (level["size"] >= min_size) & (len(levels) < depth)
         kept = np.flatnonzero(is_open[node])
         node, row, mass = node[kept], row[kept], mass.take(kept, axis=1)
 
@@ -94,7 +95,9 @@ def _goes_right(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray, row: np.nda
     return bins[nodes["feature"][at], row] > nodes["threshold"][at]
 
 
-def vote(nodes: np.ndarray, trees: int, bins: np.ndarray, depth: float, min_size: int) -> np.ndarray:
+def vote(
+    nodes: np.ndarray, trees: int, bins: np.ndarray, depth: float, min_size: int
+) -> np.ndarray:
     """The votes per row and class of the first ``trees`` trees, as if grown within these limits."""
     count = bins.shape[1]
     at = np.repeat(np.arange(trees), count)

@@ -10,12 +10,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, partial, reduce
+from functools import cache, cached_property, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from scoremill.functions.sql import aggregate, assign, literal, select
 from scoremill.models.binning import Binning, binary_cells, list_cells
@@ -96,8 +96,8 @@ class Forest:
             return pa.table({"bins": binary_cells(rows["bins"]), "votes": list_cells(votes)})
 
         routed = checkpoint(route(distinct.mapInArrow(pack, "block binary"), layout, trunks))
-        crowds = aggregate(routed.groupBy(_PLOT), tasks=f"ceil(sum(length(block)) / {VOTING_BYTES})")
-        tasks = Lookup(crowds, _PLOT)
+        needed = f"ceil(sum(length(block)) / {VOTING_BYTES})"
+        tasks = Lookup(aggregate(routed.groupBy(_PLOT), tasks=needed), _PLOT)
         visitors = assign(tasks.attach(routed), task="pmod(xxhash64(block), tasks)")
         copies = assign(
             tasks.attach(self.branches.table, "inner"), task="explode(sequence(0, tasks - 1))"
@@ -137,8 +137,8 @@ def cross_validate(data: PackedRows, candidates: dict[int, Settings]) -> DataFra
     """Predict each fold with forests fitted on the other folds.
 
     Returns ``setting_no``, ``fold_no``, ``true_class``, ``predicted_class`` and partial sums of
-    ``row_count``. A forest with fewer, shallower or less finely split trees is a part of the largest
-    one, so only that is grown. The held-out rows travel to their plots with the training rows.
+    ``row_count``. A forest with fewer, shallower or less finely split trees is a part of the
+    largest one, so only that is grown. Held-out rows travel to their plots with the training rows.
     """
     sharing_trunks = defaultdict(dict)
     for number, settings in candidates.items():
@@ -176,7 +176,7 @@ def _cross_validate(data: PackedRows, candidates: dict[int, Settings], plan: tup
     )
 
 
-def _by_plot(data: PackedRows, trunks: Sequence[Trunk]):
+def _by_plot(data: PackedRows, trunks: Sequence[Trunk]) -> GroupedData:
     """Group the rows by plot. Growing costs far more than the bytes suggest, hence many tasks."""
     cores = data.blocks.sparkSession.sparkContext.defaultParallelism
     plots = sum(sum(trunk.plots) for trunk in trunks)

@@ -11,6 +11,7 @@ import numpy as np
 from scoremill.models.blocks import CLASSES
 
 FEATURES_PER_LEVEL = 8
+_PAIRS = FEATURES_PER_LEVEL // 2
 # Candidates are judged within the nodes of the last few levels, so deep trees need no more sums.
 CONTEXT_LEVELS = 3
 # A random shift moves the cut points, which lie 2 ** _CELL_BITS bins apart.
@@ -68,21 +69,25 @@ class CandidateSums:
     def __init__(self, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray):
         self.bins = bins
         # A row's residuals add up to zero, so its weight can travel in place of the last one.
-        self.figures = [np.tile(row, FEATURES_PER_LEVEL) for row in (*residuals[:-1], weights)]
+        self.figures = [np.tile(row, _PAIRS) for row in (*residuals[:-1], weights)]
 
-    def below(self, splits: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
-        """The sums of ``candidate_shape``, in flat pieces."""
+    def below(self, splits: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The sums of ``candidate_shape``, flattened.
+
+        Features are summed in pairs, which halves the work per row, and taken apart afterwards.
+        """
         nodes = candidate_shape(splits)[-1]
-        slots = FEATURES_PER_LEVEL * nodes
+        slots = _PAIRS * nodes
         first_slot = np.arange(0, slots, nodes, dtype=np.uint16)[:, None]
-        sums = []
-        for node, (features, shifts) in zip(
-            leaf_numbers(self.bins, splits[:, -CONTEXT_LEVELS:]), candidates
-        ):
+        joint = np.zeros((len(splits), CLASSES, _CELLS, _CELLS, _PAIRS, nodes))
+        context = leaf_numbers(self.bins, splits[:, -CONTEXT_LEVELS:])
+        for of_tree, node, (features, shifts) in zip(joint, context, candidates):
             cell = (self.bins[features] + shifts[:, None]) >> _CELL_BITS
-            place = (cell * slots + first_slot + node).astype(np.intp).ravel()
-            sums += [np.bincount(place, figure, _CELLS * slots) for figure in self.figures]
-        return sums
+            both = cell[:_PAIRS] * _CELLS + cell[_PAIRS:]
+            place = (both * slots + first_slot + node).astype(np.intp).ravel()
+            for sums, figure in zip(of_tree, self.figures):
+                np.add.at(sums.ravel(), place, figure)
+        return np.concatenate([joint.sum(axis=3), joint.sum(axis=2)], axis=3).ravel()
 
 
 def add_level(splits: np.ndarray, candidates: np.ndarray, sums: np.ndarray) -> np.ndarray:

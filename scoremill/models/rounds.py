@@ -42,7 +42,7 @@ class Trees(NamedTuple):
 
 
 class Cohort(NamedTuple):
-    """Unfinished trees: with ``candidates`` while they lack a level, and at last with a ``draft``."""
+    """Unfinished trees: with ``candidates`` while they lack a level, in the end with a ``draft``."""
 
     splits: np.ndarray
     candidates: np.ndarray | None = None
@@ -65,18 +65,17 @@ class Order(NamedTuple):
             chances = softmax(margins)
             return summable(weight * np.vstack([truth - chances, chances * (1 - chances)])) * copies
 
-        sums, slopes, candidate_sums = [], slopes_at(margins), None
-        for splits, candidates, draft in self.cohorts:
-            if candidates is not None:
-                if candidate_sums is None:
-                    candidate_sums = CandidateSums(bins, slopes[:CLASSES], summable(weight) * copies)
-                sums += candidate_sums.below(splits, candidates)
-                continue
+        sums, slopes = [], slopes_at(margins)
+        full_grown = [cohort for cohort in self.cohorts if cohort.candidates is None]
+        for splits, _, draft in full_grown:
             for number, leaf in enumerate(leaf_numbers(bins, splits)):
                 sums += leaf_sums(leaf, splits.shape[1], slopes)
                 if draft is not None:
                     margins = margins + draft[number].take(leaf, axis=1)
                     slopes = slopes_at(margins)
+        candidate_sums = CandidateSums(bins, slopes[:CLASSES], summable(weight) * copies)
+        for splits, candidates, _ in self.cohorts[len(full_grown) :]:
+            sums.append(candidate_sums.below(splits, candidates))
         return sums
 
 

@@ -84,7 +84,12 @@ def trunk_depth(data: PackedRows, max_depth: int | None) -> int:
 
 
 def grow_trunks(
-    data: PackedRows, held_out: Sequence[int], n_estimators: int, depth: int, seed: int, balanced: bool
+    data: PackedRows,
+    held_out: Sequence[int],
+    n_estimators: int,
+    depth: int,
+    seed: int,
+    balanced: bool,
 ) -> list[Trunk]:
     """The trunks of one forest per held-out fold, with one pass over the rows per level."""
     count = math.ceil(n_estimators / TREES_PER_TRUNK)
@@ -122,7 +127,7 @@ def _level_sums(
     for fold in splits:
         weight, copies = class_weights[fold][rows["label"]], rows["copies"] * (rows["fold"] != fold)
         residuals, weights = summable(weight * surprise) * copies, summable(weight) * copies
-        sums += CandidateSums(bins, residuals, weights).below(splits[fold], drawn[fold])
+        sums.append(CandidateSums(bins, residuals, weights).below(splits[fold], drawn[fold]))
     return np.concatenate(sums)
 
 
@@ -138,7 +143,7 @@ def _region_sizes(layout: np.dtype, splits: dict, block: bytes) -> np.ndarray:
 
 
 def route(blocks: DataFrame, layout: np.dtype, trunks: Sequence[Trunk]) -> DataFrame:
-    """Cut each block up once per trunk, into one smaller ``block`` per ``trunk_no`` and ``plot``."""
+    """Cut each block up once per trunk, into one ``block`` per ``trunk_no`` and ``plot``."""
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (block,) in each_row(batches):

@@ -137,7 +137,7 @@ class _Blocks:
         return select(edges, *keys, *self.columns, _block="_place", _place="_first", _edge=side)
 
     def gather(self, *edges: DataFrame) -> DataFrame:
-        """Bring each block's rows and edge rows together; every later window reuses this shuffle."""
+        """Bring each block's rows and edge rows together; all later windows reuse this."""
         return _stack(self.rows, *edges).repartition("_block")
 
     def carry(self, gathered: DataFrame, keys: Sequence[str], backward: bool = False) -> DataFrame:

@@ -1,12 +1,11 @@
 """Joining per-key figures back to the rows they came from, whatever the skew."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scoremill.functions.sql import named
+from scoremill.functions.sql import named, one_of, select
 from scoremill.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 32 << 20
@@ -15,16 +14,16 @@ _BYTES_PER_FIELD = 32
 
 
 class Lookup:
-    """A table with a bounded number of rows per key, computed once and measured on the way.
+    """A table with one or two rows per key, computed once and measured on the way.
 
     Further aggregates can be observed in the same pass; their results are in ``observed``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: str):
-        observation = Observation()
-        measures = named({**aggregates, "bytes": f"coalesce(sum({_row_bytes(table)}), 0)"})
+        observation, size = Observation(), _row_bytes(table)
+        sizes = {"bytes": f"coalesce(sum({size}), 0)", "largest_row": f"coalesce(max({size}), 1)"}
         self.keys = list(keys)
-        self.table = checkpoint(table.observe(observation, *map(F.expr, measures)))
+        self.table = checkpoint(table.observe(observation, *map(F.expr, named(aggregates | sizes))))
         self.observed = observation.get
 
     @property
@@ -35,20 +34,19 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows`` on its keys.
 
-        A small table is broadcast. Of a large one, only the part for the ``HOT_KEYS`` commonest
-        keys is; the other rows are shuffled, and none of their keys holds more than one in
-        ``HOT_KEYS`` rows.
+        A small table is broadcast. Of a large one, only the part for the commonest keys is, as many
+        as fit up to ``HOT_KEYS``. The other rows are shuffled, and none of their keys is common.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        sizes = rows.groupBy(self.keys).agg(F.count("*").alias("_rows"))
-        commonest = sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS)
-        hot = F.broadcast(checkpoint(commonest.selectExpr(*(f"{k} AS _hot_{k}" for k in self.keys))))
-        is_hot = reduce(Column.__and__, (F.expr(f"{k} <=> _hot_{k}") for k in self.keys))
-        hot_part = F.broadcast(self.table.join(hot, is_hot, "left_semi"))
-        hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_part, self.keys, how)
-        other_rows = rows.join(hot, is_hot, "left_anti")
-        return hot_rows.unionByName(other_rows.join(self.table.hint("merge"), self.keys, how))
+        key_hash = f"xxhash64({', '.join(self.keys)})"
+        fitting = min(max(BROADCAST_BYTES // self.observed["largest_row"], 1), HOT_KEYS)
+        sizes = select(rows, key_hash=key_hash).groupBy("key_hash").count()
+        commonest = sizes.orderBy(F.desc("count")).take(fitting)
+        is_hot = one_of(key_hash, [row.key_hash for row in commonest])
+        hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
+        others = rows.where(f"NOT {is_hot}").join(self.table.hint("merge"), self.keys, how)
+        return hot.union(others)
 
 
 def _row_bytes(table: DataFrame) -> str:

@@ -67,7 +67,7 @@ def numeric_profile(
 
 
 def extents_by_group(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key and numeric column, the number of rows and the range and mean of the finite values."""
+    """Per key and numeric column, the row count, and the range and mean of the finite values."""
     return aggregate(
         cells(frame, [finite(column) for column in columns], key).groupBy(key, "column_no"),
         column_name=of_column(columns, "string"),
@@ -174,7 +174,7 @@ def duplicates(frame: DataFrame, order: str) -> DataFrame:
     compared = [column for column in frame.columns if column != order]
     texts = select(frame, order, **{c: _as_comparable_text(frame, c) for c in compared})
     # With its length in front, no cell can be mistaken for a part of its neighbour.
-    framed = ", ".join(f"string(coalesce(octet_length({c}), -1)), {c}" for c in map(quoted, compared))
+    framed = ", ".join(f"string(nvl(octet_length({c}), -1)), {c}" for c in map(quoted, compared))
     digests = checkpoint(select(texts, order, digest=f"unhex(sha2(concat_ws(':', {framed}), 256))"))
     first = f"first_{order}"
     sets = aggregate(digests.groupBy("digest"), **{first: f"min({order})"}, copy_count="count(*)")

@@ -96,9 +96,9 @@ def _narrow(frame: DataFrame, columns: Sequence[str], spans: Sequence[_Span]) ->
     parts, slots = [], []
     for part, span in enumerate(spans):
         low, high = literal(span.low), literal(span.high)
-        is_inside = f"column_no = {needed.index(span.column_no)} AND value >= {low} AND value <= {high}"
+        is_its_column = f"column_no = {needed.index(span.column_no)}"
         evenly = f"floor((value - {low}) / ({high} - {low}) * {SLICES - 1})"
-        parts.append(f"WHEN {is_inside} THEN {part}")
+        parts.append(f"WHEN {is_its_column} AND value >= {low} AND value <= {high} THEN {part}")
         slots.append(f"WHEN {part} THEN {evenly if span.size > SLICES else 'value'}")
     values = cells(frame, [columns[column_no] for column_no in needed])
     inside = assign(values, part=f"CASE {' '.join(parts)} END").where("part IS NOT NULL")
@@ -176,7 +176,7 @@ def upper_fences(frame: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 
 def approx_quartiles(
-    frame: DataFrame, columns: Sequence[str], accuracy: int = 10_000
+    frame: DataFrame, columns: Sequence[str], accuracy: int = 4_000
 ) -> dict[str, Quartiles]:
     """Quartiles from a single pass; their ranks are off by about one in ``accuracy`` at most."""
     sketch = f"percentile_approx(value, array{_QUARTERS}, {accuracy})"

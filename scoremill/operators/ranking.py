@@ -18,10 +18,11 @@ def number_rows(
     The rows are cut into ranges, each range is numbered on its own, and the sizes of the ranges
     before it are added. The checkpoint pins the ranges, whose bounds Spark picks at random.
     """
-    ranges = checkpoint(assign(frame.repartitionByRange(*keys, *order), _range="spark_partition_id()"))
+    in_order = frame.repartitionByRange(*keys, *order)
+    ranges = checkpoint(assign(in_order, _range="spark_partition_id()"))
     sizes = aggregate(ranges.groupBy(*keys, "_range"), _rows="count(*)")
-    earlier = Window.partitionBy(*keys).orderBy("_range")
-    offsets = sizes.select(*keys, "_range", (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_offset"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    offsets = sizes.select(*keys, "_range", (so_far - F.col("_rows")).alias("_offset"))
     within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
     numbered = Lookup(offsets, [*keys, "_range"]).attach(ranges)
     return numbered.withColumn(name, F.col("_offset") + within).drop("_range", "_offset")
@@ -40,7 +41,7 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: str, count: int)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key's whole row with the highest ``version``, reduced in each task before the shuffle."""
+    """Each key's row with the highest ``version``, reduced in each task before the shuffle."""
     others = ", ".join(quoted(column) for column in frame.columns if column not in keys)
     latest = aggregate(frame.groupBy(*keys), _row=f"max_by(struct({others}), {version})")
     return select(latest.selectExpr(*keys, "_row.*"), *frame.columns)

@@ -59,7 +59,8 @@ class Strata:
         """
         shares, dealt = {}, 0
         for label, size in self.sizes.items():
-            shares[label] = [len(range((fold - dealt) % folds, size, folds)) for fold in range(folds)]
+            first_places = [(fold - dealt) % folds for fold in range(folds)]
+            shares[label] = [len(range(first, size, folds)) for first in first_places]
             dealt += size
         return self._part(shares, seed)
 
@@ -69,7 +70,7 @@ class Strata:
             return "0"
         key = f"bigint({self.row_id})"
         if seed is not None:
-            # The number of parts joins the seed, so that folds do not follow the test split's order.
+            # The number of parts joins the seed, so that folds do not follow the test split.
             key = f"xxhash64({seed}L, {len(next(iter(shares.values())))}, {key})"
         starts = [list(accumulate(sizes[:-1])) for sizes in shares.values()]
         keys_by_class = [f"IF({self.label} = {literal(label)}, {key}, NULL)" for label in shares]

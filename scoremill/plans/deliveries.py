@@ -87,9 +87,9 @@ def first_versions(records: DataFrame) -> DataFrame:
     versions = select(
         records.where("record_id IS NOT NULL"), *RECORD_COLUMNS, source_id="bigint(row_id)"
     )
-    types = dict(records.dtypes)
+    doubles = {column for column, data_type in records.dtypes if data_type == "double"}
     as_text = {
-        column: f"string(nanvl({column}, NULL))" if types[column] == "double" else f"string({column})"
+        column: f"string(nanvl({column}, NULL))" if column in doubles else f"string({column})"
         for column in RECORD_COLUMNS
     }
     latest = latest_per_key(versions, ["record_id"], "source_id")
@@ -113,3 +113,14 @@ def newer_versions(delivered: DataFrame, current: DataFrame) -> DataFrame:
     )
     change_kind = "IF(known_kind IN ('kept', 'updated'), 'updated', 'inserted')"
     return select(newer, *versions.columns, change_kind=change_kind)
+
+
+def in_order_of_arrival(current: DataFrame) -> DataFrame:
+    """Merged versions as raw records: ``row_id`` puts the delivered ones after the kept ones."""
+    last_row, first_line = aggregate(
+        current,
+        last_row="coalesce(max(source_id) FILTER (WHERE change_kind = 'kept'), 0)",
+        first_line="coalesce(min(source_id) FILTER (WHERE change_kind != 'kept'), 0)",
+    ).first()
+    shift = f"IF(change_kind = 'kept', 0, {last_row + 1 - first_line}L)"
+    return select(assign(current, row_id=f"source_id + {shift}"), "row_id", *RECORD_COLUMNS)

@@ -92,7 +92,9 @@ def occupation_one_hot(rows: DataFrame, occupations: Vocabulary) -> DataFrame:
     return select(encoded, "row_id", "occupation", "flags", set_column="get(set_columns, 0)")
 
 
-def with_flag_lists(cleaned: DataFrame, loan_types: Vocabulary, occupations: Vocabulary) -> DataFrame:
+def with_flag_lists(
+    cleaned: DataFrame, loan_types: Vocabulary, occupations: Vocabulary
+) -> DataFrame:
     """Add ``loan_flags`` and ``occupation_flags``; what a vocabulary does not know sets none."""
     loans = loan_types.encode(cleaned, "loan_types", "row_id", "tinyint")
     rows = select(loans, *cleaned.columns, loan_flags="flags", own="array(occupation)")

@@ -56,17 +56,18 @@ def refused_calls(parsed: DataFrame) -> DataFrame:
 
 
 def align_calls(calls: DataFrame) -> DataFrame:
-    """Fit any JSON object to the model's features: absent ones are 0, and other keys are dropped."""
+    """Fit any JSON object to the model's features: absent ones are 0, other keys are dropped."""
     objects = read_objects(calls, "request_body", FEATURES).where("is_object")
+    values = {
+        name: f"IF(json.{name} IS NOT NULL OR {has_key(name)}, {number_in(f'json.{name}')}, 0D)"
+        for name in FEATURES
+    }
     return select(
         assign(objects, present=_FEATURES_PRESENT),
         "call_id",
         absent_count=f"{len(FEATURES)} - present",
         extra_count="size(json_keys) - present",
-        **{
-            name: f"IF(json.{name} IS NULL AND NOT {has_key(name)}, 0D, {number_in(f'json.{name}')})"
-            for name in FEATURES
-        },
+        **values,
     )
 
 

@@ -90,7 +90,7 @@ def fill_with_constants(
 
 
 def impute_income(records: DataFrame) -> DataFrame:
-    """Replace missing and outlying incomes by the occupation's median, and say where each is from."""
+    """Replace missing and outlying incomes by the occupation's median, and name the source."""
     income = "annual_income"
     numbers = read_numbers(records, [income], "row_id", "occupation")
     in_range = assign(numbers, annual_income=STANDARD.repairs[income].in_range(income))

@@ -57,7 +57,7 @@ def rank_within_family(scored_runs: DataFrame) -> DataFrame:
 
 
 def best_family(scored_runs: DataFrame) -> DataFrame:
-    """Per experiment, each family's best score (-1 for none) and the winner; ties go to the first."""
+    """Per experiment, each family's best score (-1 for none) and the first to reach the top."""
     score = "cv_mean_f1_macro"
     merit = f"nvl2({score}, struct(round({score}, {SCORE_DIGITS}), ~run_id), NULL)"
     leaders = {}

@@ -35,7 +35,7 @@ def clean_exploratory_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fences that the cleaning learned, and how many values exceed them before and after."""
+    """List the cleaning's fences, and how many values exceed them before and after it."""
     return clean(_raw(spark, data_dir)).outlier_report()
 
 

@@ -162,7 +162,8 @@ WITH {PARSED}, checks(column_name, rule_kind, v, broken) AS (
     SELECT 'age', 'too_low', age, age < 18 FROM parsed
     UNION ALL SELECT 'age', 'too_high', age, age > 100 FROM parsed
     UNION ALL SELECT 'annual_income', 'too_high', annual_income, annual_income > 300000 FROM parsed
-    UNION ALL SELECT 'num_credit_card', 'too_high', num_credit_card, num_credit_card > 12 FROM parsed
+    UNION ALL
+    SELECT 'num_credit_card', 'too_high', num_credit_card, num_credit_card > 12 FROM parsed
     UNION ALL {stacked("SELECT '@', 'too_low', @, @ < 0 FROM parsed", _SIGNED)})
 SELECT column_name, rule_kind, count(v) AS checked_count, count(*) FILTER (broken) AS invalid_count,
        count(DISTINCT v) FILTER (broken) AS distinct_invalid,

@@ -3,8 +3,8 @@
 from scoremill.queries.shared_sql import LOAN_PIECES, PARSED, each, fence, finite, stacked
 from scoremill.schema import CATEGORIES, MEASURES, NUMERIC_FEATURES, RECORD_COLUMNS, TEXT_COLUMNS
 
-MEASURE_CELLS = f"""{PARSED}, cells AS (
-    {stacked("SELECT row_id, customer_id, occupation, '@' AS column_name, @ AS v FROM parsed", MEASURES)})"""
+_OF_ONE_MEASURE = "SELECT row_id, customer_id, occupation, '@' AS column_name, @ AS v FROM parsed"
+MEASURE_CELLS = f"{PARSED}, cells AS ({stacked(_OF_ONE_MEASURE, MEASURES)})"
 
 _BOXED = f"""{MEASURE_CELLS}, boxes AS (
     SELECT column_name, quantile_cont(v, 0.25) AS q1, median(v) AS median_value,
@@ -91,23 +91,27 @@ QUALIFY row_id > first_row_id"""
 TOP_INCOME_OUTLIERS = f"""
 WITH {PARSED}
 SELECT (row_number() OVER (ORDER BY annual_income DESC, row_id))::INT AS income_rank, row_id, age,
-       CASE occupation WHEN '_______' THEN 'Unknown' ELSE occupation END AS occupation, annual_income
+       CASE occupation WHEN '_______' THEN 'Unknown' ELSE occupation END AS occupation,
+       annual_income
 FROM parsed WHERE annual_income > (SELECT {fence("annual_income")} FROM parsed)
 QUALIFY income_rank <= 10"""
 
 TOP_DISTINCT_INTEREST_RATES = """
 SELECT (rank() OVER (ORDER BY interest_rate DESC))::INT AS rate_rank, interest_rate,
        count(*) AS row_count
-FROM credit_records WHERE interest_rate IS NOT NULL GROUP BY interest_rate QUALIFY rate_rank <= 10"""
+FROM credit_records WHERE interest_rate IS NOT NULL GROUP BY interest_rate
+QUALIFY rate_rank <= 10"""
 
 SALARY_INCOME_CHECK = f"""
 WITH {PARSED}, figures AS (
-    SELECT {fence("annual_income")} AS income_fence, {fence("monthly_inhand_salary")} AS salary_fence,
+    SELECT {fence("annual_income")} AS income_fence,
+           {fence("monthly_inhand_salary")} AS salary_fence,
            max(monthly_inhand_salary) AS max_salary
     FROM parsed)
 SELECT *, income_fence / 12 AS income_fence_monthly, salary_fence * 12 AS salary_fence_yearly,
        max_salary * 12 - income_fence AS yearly_gap,
-       (SELECT count(*) FROM parsed WHERE monthly_inhand_salary * 12 > income_fence) AS salaries_above
+       (SELECT count(*) FROM parsed WHERE monthly_inhand_salary * 12 > income_fence)
+           AS salaries_above
 FROM figures"""
 
 INCOME_VIEWS = f"""{PARSED}, views AS (
@@ -121,7 +125,8 @@ WITH {INCOME_VIEWS}, figures AS (
            2 * (quantile_cont(v, 0.75) - quantile_cont(v, 0.25)) / cbrt(count(*)) AS by_spread
     FROM views GROUP BY view_name
 ), bins AS (
-    SELECT *, if(reach = 0, 1, ceil(reach / least(by_size, nullif(by_spread, 0))))::BIGINT AS bin_total,
+    SELECT *, least(by_size, nullif(by_spread, 0)) AS finer,
+           if(reach = 0, 1, ceil(reach / finer))::BIGINT AS bin_total,
            (high - low) / bin_total AS width,
            least(floor((v - low) / width)::BIGINT, bin_total - 1) AS bin_no
     FROM views JOIN figures USING (view_name))

@@ -27,7 +27,8 @@ SELECT row_id, len(loans)::INT AS loan_count,
 FROM tidy, vocabulary"""
 
 OCCUPATION_ONE_HOT = f"""
-WITH {_TIDY}, vocabulary AS (SELECT list(DISTINCT occupation ORDER BY occupation) AS known FROM tidy)
+WITH {_TIDY}, vocabulary AS (
+    SELECT list(DISTINCT occupation ORDER BY occupation) AS known FROM tidy)
 SELECT row_id, occupation, [(name = occupation)::INT FOR name IN known[2:]] AS flags,
        'Occ_' || nullif(occupation, known[1]) AS set_column
 FROM tidy, vocabulary"""
@@ -39,7 +40,8 @@ WITH {_TIDY}, yielded AS (
     UNION ALL SELECT row_id, 'occ_' || occupation
     FROM tidy WHERE occupation > (SELECT min(occupation) FROM tidy)
 ), learned AS (
-    SELECT translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS feature_name,
+    SELECT translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS feature_name,
            count(DISTINCT row_id) AS n
     FROM yielded GROUP BY ALL
 ), fixed AS (
@@ -55,7 +57,8 @@ WITH placed AS (
            row_number() OVER (PARTITION BY credit_score ORDER BY example_id) AS place
     FROM {_LABELLED_TRAIN}
 ), dealt AS (
-    SELECT credit_score, (row_number() OVER (ORDER BY first_id, place) - 1) % 5 AS fold_no FROM placed
+    SELECT credit_score, (row_number() OVER (ORDER BY first_id, place) - 1) % 5 AS fold_no
+    FROM placed
 ), shares AS (
     SELECT *, row_number() OVER (PARTITION BY credit_score ORDER BY fold_no) AS place FROM dealt)
 SELECT example_id, credit_score, fold_no::INT AS fold_no
@@ -67,14 +70,16 @@ SELECT credit_score, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS
 FROM {_LABELLED_TRAIN} GROUP BY credit_score"""
 
 FIT_SCALER = f"""
-SELECT name AS feature_name, (list_position([{each("'@'", FEATURES)}], name) - 1)::INT AS feature_no,
+SELECT name AS feature_name,
+       (list_position([{each("'@'", FEATURES)}], name) - 1)::INT AS feature_no,
        count(v) AS value_count, avg(v) AS mean_value, stddev_pop(v) AS std_value,
        CASE WHEN min(v) < max(v) THEN std_value ELSE 1 END AS scale_value
 FROM ({_CELLS}) WHERE split_name = 'train' AND name <> 'credit_score' GROUP BY name"""
 
 SCALE_FEATURES = f"""
 WITH scaled AS (
-    SELECT example_id, {each("max((v - mean_value) / scale_value) FILTER (name = '@') AS @", FEATURES)}
+    SELECT example_id,
+           {each("max((v - mean_value) / scale_value) FILTER (name = '@') AS @", FEATURES)}
     FROM ({_CELLS}) LEFT JOIN ({FIT_SCALER}) ON name = feature_name GROUP BY example_id)
 SELECT scaled.*, split_name, credit_score FROM scaled JOIN feature_rows USING (example_id)"""
 

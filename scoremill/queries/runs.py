@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoremill.jobs import run_reports
 from scoremill.operators import metrics
-from scoremill.plans import messages, runs
-from scoremill.sources.run_log import RunLog
-from scoremill.sources.scratch import checkpoint, new_folder
-from scoremill.sources.tables import read_table, write_table
+from scoremill.plans import runs
+from scoremill.sources.scratch import new_folder
+from scoremill.sources.tables import read_table
 
 _RUN = ["run_id"]
 
 
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_runs")
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_predictions")
 
@@ -20,7 +24,7 @@ def _holdout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.with_scores(read_table(spark, data_dir, "model_runs"), _predictions(spark, data_dir))
+    return runs.with_scores(_runs(spark, data_dir), _predictions(spark, data_dir))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +44,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each run's scores over its folds, and write one CSV report per run."""
-    counts = runs.run_counts(_predictions(spark, data_dir).where(runs.IN_FOLD))
-    report = checkpoint(metrics.fold_summary(counts, _RUN))
-    one_file_per_run = report.repartition(*_RUN).sortWithinPartitions(*_RUN, "metric")
-    one_file_per_run.write.partitionBy(_RUN).csv(new_folder(spark, "cv-reports"), header=True)
-    return report
+    return run_reports.write_fold_reports(_predictions(spark, data_dir), new_folder(spark, "runs"))
 
 
 def correct_examples_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ def correct_examples_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lending_risk_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the runs on the mistakes that cost a lender money."""
-    known_runs = read_table(spark, data_dir, "model_runs")
-    return runs.lending_errors(known_runs, _predictions(spark, data_dir))
+    return runs.lending_errors(_runs(spark, data_dir), _predictions(spark, data_dir))
 
 
 def rank_tuning_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +70,11 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter each run's parameters and headline scores in a run log, and show the entries."""
-    log = RunLog(spark, new_folder(spark, "run-log"))
-    log.append(_scored_runs(spark, data_dir).withColumnRenamed("model_type", "run_name"))
-    return log.read().drop("experiment_id", "run_name", "started_at")
+    tables = _runs(spark, data_dir), _predictions(spark, data_dir)
+    log = run_reports.log_runs(*tables, new_folder(spark, "runs"))
+    return log.drop("experiment_id", "run_name", "started_at")
 
 
 def format_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the logged predictions into the service's response format, written as JSON lines."""
-    folder = new_folder(spark, "responses")
-    predictions = runs.logged_once(_predictions(spark, data_dir).dropna(subset="predicted_class"))
-    responses = write_table(messages.responses(predictions, *_RUN, "sample_id"), f"{folder}/table")
-    responses.select("response_json").write.text(f"{folder}/json")
-    return responses
+    return run_reports.write_responses(_predictions(spark, data_dir), new_folder(spark, "runs"))

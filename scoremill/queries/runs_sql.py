@@ -52,10 +52,12 @@ FROM grid LEFT JOIN holdout USING (run_id, true_class, predicted_class) GROUP BY
 CV_REPORT = f"""
 WITH {_SCORED}, scores AS (
     SELECT run_id,
-           unnest(['Accuracy', 'Precision (Macro)', 'Recall (Macro)', 'F1 Macro', 'F1 Micro']) metric,
+           unnest(['Accuracy', 'Precision (Macro)', 'Recall (Macro)', 'F1 Macro', 'F1 Micro'])
+               AS metric,
            unnest([accuracy, precision_macro, recall_macro, f1_macro, f1_micro]) AS score
     FROM per_part WHERE part <> 'test')
-SELECT run_id, metric, count(*)::INT AS fold_count, avg(score) AS cv_mean, stddev_pop(score) AS cv_std
+SELECT run_id, metric, count(*)::INT AS fold_count,
+       avg(score) AS cv_mean, stddev_pop(score) AS cv_std
 FROM scores GROUP BY ALL"""
 
 CORRECT_EXAMPLES_PER_CLASS = f"""
@@ -82,7 +84,8 @@ SELECT run_id, experiment_id, model_type, fold_count, cv_mean_f1_macro AS cv_f1_
        (CASE WHEN fold_count > 0 THEN rank() OVER rivals END)::INT AS score_rank,
        coalesce(score_rank = 1 AND run_id = min(run_id) OVER rivals, false) AS is_best
 FROM per_run
-WINDOW rivals AS (PARTITION BY experiment_id, model_type ORDER BY round(cv_mean_f1_macro, 9) DESC)"""
+WINDOW rivals AS (
+    PARTITION BY experiment_id, model_type ORDER BY round(cv_mean_f1_macro, 9) DESC)"""
 
 SELECT_BEST_MODEL = f"""
 WITH {_SCORED}, entrants AS (
@@ -91,7 +94,8 @@ WITH {_SCORED}, entrants AS (
     FROM model_runs
 ), leaders AS (
     SELECT entrants.*, coalesce(max(cv_mean_f1_macro), -1) AS score,
-           first(run_id ORDER BY round(cv_mean_f1_macro, 9) DESC, run_id) FILTER (fold_count > 0) run
+           first(run_id ORDER BY round(cv_mean_f1_macro, 9) DESC, run_id)
+               FILTER (fold_count > 0) AS run
     FROM entrants LEFT JOIN per_run USING (experiment_id, model_type) GROUP BY ALL)
 SELECT experiment_id, max(score) FILTER (place = 1) OVER rivals AS forest_score,
        max(score) FILTER (place = 2) OVER rivals AS boost_a_score,

@@ -2,24 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.functions.sql import select
 from scoremill.jobs import score
-from scoremill.models.scorer import Scorer
-from scoremill.models.settings import Settings
 from scoremill.plans import forms, messages
-from scoremill.schema import FEATURES
-from scoremill.sources.scratch import new_folder, stage
-from scoremill.sources.tables import read_table, write_table
-
-# A small model whose size does not grow with the data.
-SCORING_MODEL = Settings("boost_b", 20, max_depth=4, learning_rate=0.4, class_weight="balanced")
-
-
-def saved_scorer(spark: SparkSession, data_dir: str) -> str:
-    """Fit a scaler and ``SCORING_MODEL`` on the train rows, and return where they are saved."""
-    model_dir = new_folder(spark, "scorer")
-    Scorer.fit(read_table(spark, data_dir, "feature_rows"), SCORING_MODEL).save(spark, model_dir)
-    return model_dir
+from scoremill.queries.scoring_model import saved_scorer
+from scoremill.sources.scratch import new_folder
+from scoremill.sources.tables import read_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +14,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "endpoint_calls").dropDuplicates(["call_id"])
+    return read_table(spark, data_dir, "endpoint_calls")
 
 
 def _form(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,12 +29,8 @@ def validate_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each submission's features with the application's own codes, and write them as JSON."""
-    folder = new_folder(spark, "payloads")
-    encoded = forms.encode_as_sent(_requests(spark, data_dir), "request_id")
-    stored = write_table(encoded, f"{folder}/features")
-    payloads = select(stored, "request_id", payload=f"struct({', '.join(FEATURES)})")
-    payloads.write.json(f"{folder}/payloads", ignoreNullFields=False)
-    return stored
+    requests = read_table(spark, data_dir, "form_requests")
+    return score.write_payloads(requests, new_folder(spark, "payloads"))
 
 
 def encode_form_as_trained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +45,12 @@ def form_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_endpoint_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn JSON calls into typed features; a bad call is stored with its reason, and gets none."""
-    parsed = stage(messages.parse_calls(_calls(spark, data_dir)), "calls")
-    refused = write_table(messages.refused_calls(parsed), new_folder(spark, "refused"))
-    return score.outcomes(messages.accepted_calls(parsed), refused, "call_id", "accepted")
+    return score.check_calls(_calls(spark, data_dir), new_folder(spark, "calls"))
 
 
 def align_call_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit calls with too few or too many keys to the model's feature list."""
-    return messages.align_calls(_calls(spark, data_dir))
+    return messages.align_calls(_calls(spark, data_dir).dropDuplicates(["call_id"]))
 
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +61,8 @@ def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_endpoint_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the scoring service's work for all calls at once."""
-    calls = read_table(spark, data_dir, "endpoint_calls")
-    return score.score_calls(calls, saved_scorer(spark, data_dir), new_folder(spark, "calls"))
+    model_dir = saved_scorer(spark, data_dir)
+    return score.score_calls(_calls(spark, data_dir), model_dir, new_folder(spark, "calls"))
 
 
 def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:

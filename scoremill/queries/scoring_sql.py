@@ -18,7 +18,8 @@ def _breaches(condition: str, rule: str, fields: tuple[str, ...]) -> str:
     )
 
 
-_ODD_ENTRIES = "list_filter(@, lambda entry: list_contains(choices, entry) IS NOT TRUE)"
+_HAS_ODD_ENTRY = """choices IS NOT NULL
+    AND list_filter(@, lambda entry: list_contains(choices, entry) IS NOT TRUE) <> []"""
 
 VALIDATE_FORM_REQUESTS = f"""
 WITH {_REQUESTS}, breaches AS (
@@ -26,7 +27,7 @@ WITH {_REQUESTS}, breaches AS (
     UNION ALL {_breaches("@ < min_value", "too_low", NUMBERS)}
     UNION ALL {_breaches("@ > max_value", "too_high", NUMBERS)}
     UNION ALL {_breaches("NOT list_contains(choices, @)", "not_offered", FORM_TEXTS)}
-    UNION ALL {_breaches(f"choices NOTNULL AND {_ODD_ENTRIES} <> []", "not_offered", ("type_of_loan",))})
+    UNION ALL {_breaches(_HAS_ODD_ENTRY, "not_offered", ("type_of_loan",))})
 SELECT request_id, count(violation) = 0 AS is_valid,
        coalesce(list(violation ORDER BY violation) FILTER (violation IS NOT NULL), []) AS violations
 FROM requests LEFT JOIN breaches USING (request_id) GROUP BY request_id"""
@@ -36,7 +37,7 @@ def _encoded(codes: Mapping[str, str], loans: str, occupation: str) -> str:
     columns = [
         *(f"({code})::DOUBLE AS {name}" for name, code in codes.items()),
         *(
-            f"coalesce(list_contains({loans}, '{loan.replace('-', ' ')}'), false)::TINYINT AS {name}"
+            f"(list_contains({loans}, '{loan.replace('-', ' ')}') IS TRUE)::TINYINT AS {name}"
             for name, loan in LOAN_FLAGS.items()
         ),
         *(
@@ -121,10 +122,12 @@ SELECT call_id, absent_count, extra_count, {", ".join(FEATURES)} FROM calls WHER
 
 DECODE_REPLIES = f"""
 WITH {json_members("endpoint_replies", "reply_id", "reply_body")}, parts AS (
-    SELECT o.reply_id, c.name IS NOT NULL AND p.name IS NOT NULL AS has_both, c.number AS class_index,
+    SELECT o.reply_id, c.name IS NOT NULL AND p.name IS NOT NULL AS has_both,
+           c.number AS class_index,
            [CASE WHEN p.name IS NULL THEN 0
                  WHEN json_type(json_extract(p.value, place)) IN {_NUMBER_TYPES}
-                 THEN {finite("json_extract(p.value, place)")} END FOR place IN [0, 1, 2]] AS shares,
+                 THEN {finite("json_extract(p.value, place)")} END
+            FOR place IN [0, 1, 2]] AS shares,
            is_object AND list_count(shares) = 3 AS usable
     FROM objects o
     LEFT JOIN members c ON c.reply_id = o.reply_id AND c.name = 'class_index'

@@ -62,17 +62,20 @@ PARSED = f"""parsed AS (
 
 LOAN_PIECES = "string_split(replace(type_of_loan, ' and ', ', '), ',')"
 LOAN_ENTRIES = f"""coalesce(list_filter(
-    list_transform({LOAN_PIECES}, lambda piece: {stripped("piece")}), lambda piece: piece <> ''), [])"""
+    list_transform({LOAN_PIECES}, lambda piece: {stripped("piece")}),
+    lambda piece: piece <> ''), [])"""
 OCCUPATION = "coalesce(nullif(occupation, '_______'), 'Unknown')"
 SPENDING = "regexp_extract(payment_behaviour, 'High_spent|Low_spent')"
 PAYMENT_SIZE = "regexp_extract(payment_behaviour, 'Small|Medium|Large')"
 
 CODES = {
     "month_index": f"""coalesce(list_position([{each("'@'", MONTHS)}], month_name) - 1, 1)""",
-    "credit_mix": "CASE credit_mix WHEN 'Bad' THEN 0 WHEN 'Standard' THEN 2 WHEN 'Good' THEN 3 ELSE 1 END",
+    "credit_mix": """CASE credit_mix
+        WHEN 'Bad' THEN 0 WHEN 'Standard' THEN 2 WHEN 'Good' THEN 3 ELSE 1 END""",
     "payment_of_min_amount": f"""CASE {stripped("payment_of_min_amount")}
         WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 ELSE 0.5 END""",
-    "spending_level": f"CASE {SPENDING} WHEN 'Low_spent' THEN 0 WHEN 'High_spent' THEN 2 ELSE 1 END",
+    "spending_level": f"""CASE {SPENDING}
+        WHEN 'Low_spent' THEN 0 WHEN 'High_spent' THEN 2 ELSE 1 END""",
     "payment_size": f"""CASE {PAYMENT_SIZE}
         WHEN 'Small' THEN 0 WHEN 'Medium' THEN 2 WHEN 'Large' THEN 3 ELSE 1 END""",
 }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.queries.scoring import saved_scorer
+from scoremill.queries.scoring_model import saved_scorer
 from scoremill.sources.scratch import new_folder
 from scoremill.sources.tables import read_table, table_path
 from scoremill.streaming import records, service

@@ -5,10 +5,12 @@ from scoremill.queries.scoring_sql import VALIDATE_FORM_REQUESTS, json_members
 from scoremill.queries.shared_sql import PARSED, each
 from scoremill.schema import TRACKED_MEASURES
 
+_KINDS = ("skipped", "quarantined", "short", "complete")
+
 STREAM_INGEST_FILES = f"""
 WITH {LINE_KINDS}
 SELECT file_name, count(*) AS line_count,
-    {each("count(*) FILTER (kind = '@') AS @_lines", ["skipped", "quarantined", "short", "complete"])}
+       {each("count(*) FILTER (kind = '@') AS @_lines", _KINDS)}
 FROM line_kinds GROUP BY ALL"""
 
 STREAM_CUSTOMER_LAST_KNOWN = f"""

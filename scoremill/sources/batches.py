@@ -18,7 +18,11 @@ class BatchTable:
     """A table to which rows are appended."""
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        schema: str | None = None,
     ):
         self.spark = spark
         self.path = path

@@ -1,43 +1,59 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark reports it."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's direct children; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    """The names of a folder's direct children that are not hidden; none if it does not exist."""
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name for name in names if not name.startswith(".")]
 
 
 def write_json(spark: SparkSession, path: str, content: object) -> None:
-    """Write one small JSON file, such as a model's settings."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    """Write one small JSON file. It gets its name only when it is complete."""
+    file_system, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{location.getParent()}/.{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
     try:
         stream.write(bytearray(json.dumps(content).encode()))
     finally:
         stream.close()
+    gateway = spark.sparkContext._gateway
+    hadoop = gateway.jvm.org.apache.hadoop.fs
+    options = gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> object:
     """Read a file that ``write_json`` wrote."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

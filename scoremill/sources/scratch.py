@@ -6,7 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoremill.sources import files
+
 _choosing_folder = threading.Lock()
+_staged_paths: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,11 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and context.master.partition("[")[0] != "local":
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(files.full_path(spark, configured)):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="scoremill-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="scoremill-"))
         return context.getCheckpointDir()
 
 
@@ -41,4 +47,12 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
+    _staged_paths.append(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Remove the tables that ``stage`` has written in this process. Call it between jobs."""
+    while _staged_paths:
+        file_system, location = files.resolve(spark, _staged_paths.pop())
+        file_system.delete(location, True)

@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read raw records. In a table loaded from CSV files, ``line_id`` serves as ``row_id``."""
     records = spark.read.parquet(path)
-    return records if "row_id" in records.columns else records.withColumnRenamed("line_id", "row_id")
+    if "row_id" in records.columns:
+        return records
+    return records.withColumnRenamed("line_id", "row_id")
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from scoremill.streaming.runner import LINES, TRACKED_RECORDS, Stream
 
 
 def ingest_lines(stream: Stream) -> DataFrame:
-    """Append arriving CSV lines to ``records`` or ``quarantine``, and return the account per file."""
+    """Append arriving CSV lines to ``records`` or ``quarantine``; return the account per file."""
     records, quarantine, accounts = (
         BatchTable(stream.spark, f"{stream.output_dir}/{name}")
         for name in ("records", "quarantine", "accounts")

@@ -82,4 +82,4 @@ class Stream:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start().awaitTermination()
+        writer.start(checkpointLocation=f"{self.output_dir}/checkpoint").awaitTermination()

@@ -33,11 +33,11 @@ def score_calls(stream: Stream, model_dir: str) -> DataFrame:
     sent = responses.read().selectExpr(
         "call_id", "response.class_index AS predicted_class", "response.probabilities"
     )
-    return outcomes(select(sent, "call_id", **messages.ANSWER), refused.read(), "call_id")
+    return outcomes(select(sent, "call_id", **messages.ANSWER), refused.read(), "call_id", "scored")
 
 
 def validate_requests(stream: Stream, fields: DataFrame) -> DataFrame:
-    """Append each arriving request once, to ``accepted`` or ``rejected``; return the daily counts."""
+    """Append each request once, to ``accepted`` or ``rejected``; return the daily counts."""
     accepted, rejected, counts = (
         BatchTable(stream.spark, f"{stream.output_dir}/{name}")
         for name in ("accepted", "rejected", "daily_counts")

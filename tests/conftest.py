@@ -6,7 +6,7 @@ import pytest
 
 from scoremill.models.scorer import Scorer
 from scoremill.operators import lookup
-from scoremill.queries.scoring import SCORING_MODEL
+from scoremill.queries.scoring_model import SCORING_MODEL
 from scoremill.session import start_session
 from scoremill.sources.tables import read_table
 from tests.odd_tables import write_odd_tables
@@ -55,6 +55,5 @@ def model_dir(spark, sample_dir, tmp_path_factory):
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    """Treat every lookup table as too large to broadcast, and only two of its keys as hot."""
+    """Treat every lookup table as too large to broadcast, but for its one commonest key."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)

@@ -10,18 +10,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from scoremill.schema import FEATURES, NUMERIC_TEXT
+from scoremill.schema import FEATURES, FORM_TEXTS, NUMERIC_TEXT
 
 NUMBER_TEXTS = (
-    " 12 ", "+3", "5.", ".5", "1e2", "\t7\n", "-0", "-4", "3.0", "28_", "1,000", "1_000", "1d", "0x2F",
-    "--1", "", " ", ".", "nan", "inf", " -Infinity ", "1e400", "٣", "9" * 400, None,
+    " 12 ", "+3", "5.", ".5", "1e2", "\t7\n", "-0", "-4", "3.0", "28_", "1,000", "1_000", "1d",
+    "0x2F", "--1", "", " ", ".", "nan", "inf", " -Infinity ", "1e400", "٣", "9" * 400, None,
 )
 _ODD_CELLS = {
     **dict.fromkeys(NUMERIC_TEXT, NUMBER_TEXTS),
     "record_id": (None, "", "R1", "r1"),
     "customer_id": (None, "", "hot", "hot", "hot", "Hot "),
     "month_name": (None, "may", "December"),
-    "occupation": (None, "", "_______", "Unknown", " Doctor", "DOCTOR", "Ärztin", "O'Neil ${x}\\", "😀"),
+    "occupation": (
+        None, "", "_______", "Unknown", " Doctor", "DOCTOR", "Ärztin", "O'Neil ${x}\\", "😀",
+    ),
     "credit_mix": (None, "_", "__", "good"),
     "payment_of_min_amount": (None, " Yes ", "No\n", "yes", ""),
     "payment_behaviour": (None, "Large_Small_Low_spent_High_spent", "!@9#%8"),
@@ -50,12 +52,15 @@ def _call(**changes: str) -> str:
     return "{" + ", ".join(f'"{name}": {value}' for name, value in members.items()) + "}"
 
 
-_NOT_OBJECTS = (None, "", "null", "7", '"{}"', "[{}]", "{", "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": 1,}')
+_NOT_OBJECTS = (
+    None, "", "null", "7", '"{}"', "[{}]", "{", "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": 1,}',
+)
+_VALUES = ("null", '"2"', "true", "[1]", "{}", "NaN", "1e400", "-0.5E+2", "01", "1", "2.0")
 CALL_BODIES = (
     *_NOT_OBJECTS,
     " {\n} ",
     '{"Age": 1, "age": 2, "age": 3, "x": {"age": 4}, "x": 5}',
-    *(_call(age=value) for value in ("null", '"5"', "true", "[1]", "{}", "NaN", "1e400", "-0.5E+2", "01")),
+    *(_call(age=value) for value in _VALUES),
     _call(age="1" + "0" * 30),
     _call(age='"bad", "age": 4'),
     _call(age='4, "age": null'),
@@ -66,7 +71,7 @@ CALL_BODIES = (
 REPLY_BODIES = (
     *_NOT_OBJECTS,
     "{}",
-    *(f'{{"class_index": {value}}}' for value in ("1", "2.0", '"2"', "true", "null", "7", '1, "class_index": 2')),
+    *(f'{{"class_index": {value}}}' for value in (*_VALUES, '1, "class_index": 2')),
     *(
         f'{{"class_index": 2, "probabilities": {value}}}'
         for value in ("null", "[1, 0]", "[1, 0, 0, null]", '[1, 0, "0"]', '"[1, 0, 0]"', "[[1], 0, 0]")
@@ -103,14 +108,16 @@ def write_odd_tables(sample_dir: str, folder: Path) -> str:
     lines = sample("credit_file_lines", 60, {"line_text": CSV_LINES, "file_name": ("b.csv", "")})
     write("credit_file_lines", lines)
 
-    odd_features = {"age": (None, math.nan, math.inf), "split_name": ("Train",), "credit_score": (7,)}
+    odd_features = {"age": [None, math.nan, math.inf], "split_name": ["Train"], "credit_score": [7]}
     features = sample("feature_rows", 120, odd_features)
     write("feature_rows", [row | {"loan_count": 0.1, "interest_rate": None} for row in features])
 
     odd_fields = {
-        **{name: _ODD_CELLS[name] for name in ("occupation", "payment_of_min_amount", "payment_behaviour")},
+        **{name: _ODD_CELLS[name] for name in FORM_TEXTS},
         "age": (None, 17, 18, 100, 101, -(2**63)),
-        "type_of_loan": (None, [], [None], ["Payday Loan", "Credit-Builder_Loan"], ["Auto Loan"] * 99),
+        "type_of_loan": (
+            None, [], [None], ["Payday Loan", "Credit-Builder_Loan"], ["Auto Loan"] * 99,
+        ),
     }
     write("form_requests", sample("form_requests", 90, odd_fields), "request_id")
     rules = {row["field_name"]: row for row in sample("form_fields", 23, {})}

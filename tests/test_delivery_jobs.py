@@ -63,7 +63,9 @@ def test_merges_can_be_reordered_repeated_and_stopped(spark, tiny_dir, lines, re
     for offered in (lines.where("line_id < 50"), lines):
         merged = ingest.merge_deliveries(offered, records, folder)
         assert_same_rows(merged.select(*expected[0]), expected)
-    assert set(RECORD_COLUMNS) < set(merged.columns)
+    exported = ingest.export_merged(spark, folder)
+    assert exported.columns == records.columns
+    assert len(by_key(exported, "row_id")) == len(expected)
 
 
 def test_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
@@ -82,7 +84,7 @@ def delivered(spark, name, first_line_id, *cells):
     return small_table(spark, rows, LINES)
 
 
-def test_new_deliveries_continue_histories_with_saved_statistics(spark, tiny_dir, records, tmp_path):
+def test_deliveries_continue_histories_with_saved_statistics(spark, tiny_dir, records, tmp_path):
     table = GrowingCleanTable(spark, str(tmp_path))
     table.start(records)
     saved = files.read_json(spark, f"{tmp_path}/statistics/figures.json")

@@ -15,7 +15,8 @@ def gappy_table(id_range):
     """Rows in order, a third of them with one key, and one long stretch without values."""
     rng, size = np.random.default_rng(3), 900
     keys = rng.choice([*["hot"] * 30, *[None] * 5, *map(str, range(55))], size)
-    table = pd.DataFrame({"id": np.sort(rng.choice(id_range, size, False)) - id_range // 2, "key": keys})
+    ids = np.sort(rng.choice(id_range, size, replace=False)) - id_range // 2
+    table = pd.DataFrame({"id": ids, "key": keys})
     for column, share in zip(COLUMNS, (0.6, 0.02)):
         table[column] = np.where(rng.random(size) < share, rng.random(size), np.nan)
     table.loc[200:600, "rarely"] = np.nan

@@ -9,7 +9,7 @@ import pytest
 
 from scoremill.functions import csv_lines, numbers, text
 from scoremill.functions.json_objects import number_in, read_objects, string_in
-from scoremill.functions.sql import literal, select
+from scoremill.functions.sql import assign, literal
 from scoremill.sources.tables import small_table
 
 
@@ -25,8 +25,9 @@ def evaluate(spark):
 @pytest.mark.parametrize(
     ("rule", "examples"),
     [
-        (numbers.to_number, {" 12 ": 12, "+3": 3, ".5": 0.5, "5.": 5, "1e5": 1e5, "-INF": -math.inf}),
-        (numbers.to_number, dict.fromkeys(["28_", "1,000", "1d", "0x1A", "nan", "", "1e400", None])),
+        (numbers.to_number, {" 12 ": 12, "+3": 3, ".5": 0.5, "5.": 5, "1e5": 1e5}),
+        (numbers.to_number, {"-INF": -math.inf, "1e400": None}),
+        (numbers.to_number, dict.fromkeys(["28_", "1,000", "1d", "0x1A", "nan", "", None])),
         (numbers.to_finite, {"inf": None, "-7": -7}),
         (numbers.digits_only, {"8_": 8, "-1": 1, "3.0": 30, "inf": None, None: None}),
         (text.duration_months, {"22 Years and 1 Months": 265, "5 Years": None, None: None}),
@@ -45,13 +46,15 @@ def test_limits_leave_nulls_alone(evaluate):
     assert evaluate(held, ["-1", "5", "12", None]) == [0, 5, 11, None]
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\'b", "${env:HOME}", "\n😀", 0.1 + 0.2, -(2**63), [1, 2]])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\'b", "${env:HOME}", "\n😀", 0.1 + 0.2, -(2**63), [1, 2]]
+)
 def test_literals_keep_their_value(evaluate, value):
     assert evaluate(literal(value), [""]) == [value]
 
 
 def strict_fields(line):
-    """The fields of a line, or None unless writing them back with the same quotes gives the line."""
+    """The fields of a line, if writing them back with the same quotes gives the line."""
     fields, rest = next(csv.reader([line])), line + ","
     for field in fields:
         is_quoted = rest.startswith('"')
@@ -103,9 +106,7 @@ def test_damaged_json_is_read_as_python_does(spark):
         bodies.add(body)
 
     objects = read_objects(small_table(spark, [(b,) for b in bodies], "body string"), "body", ["a"])
-    read = select(
-        objects, "body", "is_object", "json_keys", number=number_in("json.a"), text=string_in("json.a")
-    )
+    read = assign(objects, number=number_in("json.a"), text=string_in("json.a"))
     for row in read.collect():
         expected = python_object(row.body)
         assert row.is_object == (expected is not None), repr(row.body)

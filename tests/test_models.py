@@ -74,7 +74,7 @@ def test_model_learns_and_survives_saving(spark, examples, data, settings, tmp_p
 
 
 @both_learners
-def test_ids_partitions_and_test_rows_have_no_influence(sets, examples, data, settings, monkeypatch):
+def test_ids_partitions_and_test_rows_do_not_matter(sets, examples, data, settings, monkeypatch):
     expected = predict_labelled(fit(data, settings), examples.test).collect()
     monkeypatch.setattr(blocks, "PARTITION_ROWS", 200)
     monkeypatch.setattr(blocks, "FAN_IN", 4)
@@ -121,7 +121,8 @@ def test_branches_take_the_best_gini_split_and_grow_until_pure():
     nodes = branches.grow(values[None], labels, weights, math.inf, 2, rng)
 
     def impurity(tree, threshold):
-        sides = [np.bincount(labels, weights[tree] * side) for side in (values <= threshold, values > threshold)]
+        is_left = values <= threshold
+        sides = [np.bincount(labels, weights[tree] * side) for side in (is_left, ~is_left)]
         return sum(side.sum() * (1 - ((side / side.sum()) ** 2).sum()) for side in sides)
 
     for tree in range(2):

@@ -47,7 +47,7 @@ def test_quantile_grid_is_close_and_independent_of_partitions(spark):
 
 
 def measure_values(data_dir, keys, condition="true"):
-    sql = f"WITH {exploration_sql.MEASURE_CELLS} SELECT * FROM cells WHERE v NOTNULL AND {condition}"
+    sql = f"WITH {exploration_sql.MEASURE_CELLS} FROM cells WHERE v NOTNULL AND {condition}"
     groups = defaultdict(list)
     for row in sql_rows(data_dir, sql):
         groups[tuple(row[key] for key in keys)].append(row["v"])
@@ -99,7 +99,8 @@ def test_estimated_distinct_counts(spark, data_dir):
 
 
 def test_density_equals_the_sum_over_all_values(spark, data_dir):
-    sql = f"WITH {exploration_sql.INCOME_VIEWS} SELECT view_name, list(v) AS v FROM views GROUP BY ALL"
+    sql = f"""WITH {exploration_sql.INCOME_VIEWS}
+              SELECT view_name, list(v) AS v FROM views GROUP BY ALL"""
     curves = exploration.income_density(spark, data_dir).toPandas().sort_values("point_no")
     for view in sql_rows(data_dir, sql):
         values, curve = np.array(view["v"]), curves[curves.view_name == view["view_name"]]

@@ -65,7 +65,8 @@ def test_train_statistics_keep_test_records_out_of_train_rows(spark, tiny_dir, t
     is_train = F.col("row_id").isin(before.loc["train"].index.tolist())
     changes = {"age": "99", "annual_income": "1", "monthly_inhand_salary": 1.0, "num_of_loan": "50"}
     changed = {c: F.when(is_train, F.col(c)).otherwise(value) for c, value in changes.items()}
-    read_table(spark, tiny_dir, "credit_records").withColumns(changed).write.parquet(f"{tmp_path}/in")
+    records = read_table(spark, tiny_dir, "credit_records")
+    records.withColumns(changed).write.parquet(f"{tmp_path}/in")
     after = prepare(f"{tmp_path}/in")
     pd.testing.assert_frame_equal(after.loc["train"], before.loc["train"], rtol=1e-12)
     assert after.loc["test"].age.min() > before.loc["test"].age.max()

@@ -1,4 +1,4 @@
-"""A stream that is cut up, out of order and stopped halfway ends as if none of that had happened."""
+"""A stream that is cut up, out of order and stopped halfway still ends with the right result."""
 
 from functools import partial
 
