@@ -42,7 +42,7 @@ class Trees(NamedTuple):
 
 
 class Cohort(NamedTuple):
-    """Unfinished trees: with ``candidates`` while they lack a level, in the end with a ``draft``."""
+    """Unfinished trees: with ``candidates`` while they lack a level, later with a ``draft``."""
 
     splits: np.ndarray
     candidates: np.ndarray | None = None

@@ -13,12 +13,6 @@ def resolve(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """The absolute path with its scheme, as Spark reports it."""
-    file_system, location = resolve(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)

@@ -74,7 +74,7 @@ REPLY_BODIES = (
     *(f'{{"class_index": {value}}}' for value in (*_VALUES, '1, "class_index": 2')),
     *(
         f'{{"class_index": 2, "probabilities": {value}}}'
-        for value in ("null", "[1, 0]", "[1, 0, 0, null]", '[1, 0, "0"]', '"[1, 0, 0]"', "[[1], 0, 0]")
+        for value in ("null", "[1,0]", "[1,0,0,null]", '[1,0,"0"]', '"[1,0,0]"', "[[1],0,0]")
     ),
     *(json.dumps({"credit_score_prediction": value}) for value in ("Good", "good", ["Good"], None)),
 )
