@@ -1,4 +1,4 @@
-"""The lower levels of a few trees, grown side by side on the rows of one small region."""
+"""The lower levels of a few trees, grown on the rows of one small plot."""
 
 import math
 
@@ -6,18 +6,21 @@ import numpy as np
 
 from scoremill.models.blocks import CLASSES, one_hot
 
-# The first nodes are the roots, one per tree. A right child follows its ``left`` sibling, and a
-# leaf has ``left`` 0. ``votes`` are the classes' shares as integers, so that they add up exactly.
+# A right child follows its ``left`` sibling, and a leaf has ``left`` 0. ``votes`` are the classes'
+# shares as integers, so that they add up exactly.
 NODE = np.dtype(
     [
-        ("feature", "<u2"),
+        ("is_root", "?"),
         ("threshold", "u1"),
+        ("feature", "<u2"),
         ("left", "<i4"),
         ("size", "<i4"),
         ("votes", "<u2", (CLASSES,)),
     ]
 )
 _FULL_VOTE = 60_000
+# As many trees grow side by side as keep the arrays within the processor's cache.
+_SAMPLES_AT_ONCE = 40_000
 
 
 def grow(
@@ -29,31 +32,46 @@ def grow(
     random: np.random.Generator,
 ) -> np.ndarray:
     """Split by Gini impurity, level by level. ``weights`` has each tree's weight for each row."""
-    node, row = np.nonzero(weights)
-    mass = one_hot(labels[row]) * weights[node, row]
-    levels, width, grown = [], len(weights), 0
-    while width:
-        level = np.zeros(width, NODE)
-        totals = np.array([np.bincount(node, of_class, width) for of_class in mass], float)
-        level["size"] = np.bincount(node, minlength=width)
-        level["votes"] = np.rint(_FULL_VOTE * totals / np.maximum(totals.sum(axis=0), 1e-300)).T
-        is_mixed = np.count_nonzero(totals, axis=0) > 1
-        is_open = is_mixed & (level["size"] >= min_size) & (len(levels) < depth)
-        kept = np.flatnonzero(is_open[node])
-        node, row, mass = node[kept], row[kept], mass.take(kept, axis=1)
-
-        is_split = _choose_splits(level, totals * is_open, bins, node, row, mass, random)
-        first_child = 2 * (np.cumsum(is_split) - 1)
-        grown += width
-        level["left"] = np.where(is_split, grown + first_child, 0)
-        levels.append(level)
-        child = first_child[node] + _goes_right(level, node, bins, row)
-        kept = np.flatnonzero(is_split[node])
-        node, row, mass = child[kept], row[kept], mass.take(kept, axis=1)
-        width = 2 * np.count_nonzero(is_split)
+    levels, grown = [], 0
+    at_once = math.ceil(_SAMPLES_AT_ONCE / max(len(labels), 1))
+    for first in range(0, len(weights), at_once):
+        of_trees = weights[first : first + at_once]
+        node, row = np.nonzero(of_trees)
+        weight, width, level_no = of_trees[node, row], len(of_trees), 0
+        while width:
+            level, totals = _new_level(width, node, labels[row], weight)
+            is_mixed = np.count_nonzero(totals, axis=0) > 1
+            is_open = is_mixed & (level["size"] >= min_size) & (level_no < depth)
+            kept = np.flatnonzero(is_open[node])
+            node, row, weight = node[kept], row[kept], weight[kept]
+
+            mass = one_hot(labels[row]) * weight
+            is_split = _choose_splits(level, totals * is_open, bins, node, row, mass, random)
+            first_child = 2 * (np.cumsum(is_split) - 1)
+            grown += width
+            level["left"] = np.where(is_split, grown + first_child, 0)
+            level["is_root"] = level_no == 0
+            levels.append(level)
+
+            child = first_child[node] + _goes_right(level, node, bins, row)
+            kept = np.flatnonzero(is_split[node])
+            node, row, weight = child[kept], row[kept], weight[kept]
+            width, level_no = 2 * np.count_nonzero(is_split), level_no + 1
     return np.concatenate(levels)
 
 
+def _new_level(
+    width: int, node: np.ndarray, label: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A level of leaves, and the weight of their samples per class and node."""
+    totals = np.bincount(label.astype(np.intp) * width + node, weight, CLASSES * width)
+    totals = totals.reshape(CLASSES, width)
+    level = np.zeros(width, NODE)
+    level["size"] = np.bincount(node, minlength=width)
+    level["votes"] = np.rint(_FULL_VOTE * totals / np.maximum(totals.sum(axis=0), 1e-300)).T
+    return level, totals
+
+
 def _choose_splits(
     level: np.ndarray,
     totals: np.ndarray,
@@ -66,11 +84,13 @@ def _choose_splits(
     """Write each node's best split among its random features into ``level``; say which have one."""
     best = np.zeros(len(level))
     before = totals.cumsum(axis=1) - totals
-    drawn = random.random((len(level), len(bins))).argsort(axis=1)
+    # Each node reads its features off one shuffled list, from a random place on.
+    shuffled, places = random.permutation(len(bins)), random.integers(len(bins), size=len(level))
     node_and_sample = node << 40 | np.arange(len(node))
-    for features in drawn.T[: math.ceil(math.sqrt(len(bins)))]:
+    for step in range(math.ceil(math.sqrt(len(bins)))):
+        features = shuffled.take(places + step, mode="wrap")
         # One sort lines up the samples of all nodes: by node, and within it by bin.
-        value = bins.ravel()[features[node] * bins.shape[1] + row]
+        value = bins.take((features * bins.shape[1])[node] + row)
         line = np.sort(node_and_sample | value.astype(np.int64) << 32)
         node_and_bin = line >> 32
         changes = node_and_bin[:-1] ^ node_and_bin[1:]
@@ -80,7 +100,7 @@ def _choose_splits(
         left = running.take(cut, axis=1) - before.take(owner, axis=1)
         purity = _purity(left) + _purity(totals.take(owner, axis=1) - left)
         np.maximum.at(best, owner, purity)
-        won = purity == best[owner]
+        won = np.flatnonzero(purity == best[owner])
         cut, owner = cut[won], owner[won]
         level["feature"][owner] = features[owner]
         level["threshold"][owner] = (node_and_bin[cut] + node_and_bin[cut + 1]) >> 1 & 255
@@ -99,12 +119,12 @@ def vote(
     nodes: np.ndarray, trees: int, bins: np.ndarray, depth: float, min_size: int
 ) -> np.ndarray:
     """The votes per row and class of the first ``trees`` trees, as if grown within these limits."""
-    count = bins.shape[1]
-    at = np.repeat(np.arange(trees), count)
+    roots, count = np.flatnonzero(nodes["is_root"])[:trees], bins.shape[1]
+    at = np.repeat(roots, count)
     is_split = (nodes["left"] > 0) & (nodes["size"] >= min_size)
     moving = np.flatnonzero(is_split[at])
     while len(moving) and depth > 0:
         here = at[moving]
         at[moving] = nodes["left"][here] + _goes_right(nodes, here, bins, moving % count)
         moving, depth = moving[is_split[at[moving]]], depth - 1
-    return nodes["votes"][at].reshape(trees, count, CLASSES).sum(axis=0, dtype=np.int64)
+    return nodes["votes"][at].reshape(len(roots), count, CLASSES).sum(axis=0, dtype=np.int64)

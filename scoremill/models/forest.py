@@ -229,7 +229,7 @@ def _grow_branches(
 
 def _stored_votes(settings: Settings, trunk: Trunk, stored: bytes, bins: np.ndarray) -> np.ndarray:
     trees, depth, min_size = _limits(settings, trunk)
-    return vote(np.frombuffer(stored, NODE), trees if stored else 0, bins, depth, min_size)
+    return vote(np.frombuffer(stored, NODE), trees, bins, depth, min_size)
 
 
 def _held_out_votes(
