@@ -1,9 +1,9 @@
 """Random forests of any depth, grown with one shuffle and kept as a table.
 
-Spark ML builds every node on the driver, and a tree without a depth limit has nodes in proportion
-to the data. Here only the *trunks* are chosen from sums over all rows. They cut the rows into small
-plots, Spark groups the rows by plot, and each group grows the *branches* of its trunk's trees
-(Gieseke and Igel, 2018). Every row can be drawn into every tree, and no task sees them all.
+Spark ML holds a whole forest in one process, and a tree without a depth limit has nodes in
+proportion to the data. Here only the *trunks* are chosen from sums over all rows. They cut the rows
+into small plots, Spark groups the rows by plot, and each group grows the *branches* of its trunk's
+trees (Gieseke and Igel, 2018). Every row can be drawn into every tree, and no task sees them all.
 """
 
 import math
@@ -34,6 +34,7 @@ from scoremill.operators.lookup import Lookup
 from scoremill.sources.scratch import checkpoint
 from scoremill.sources.tables import write_table
 
+TASKS_PER_CORE = 32
 VOTING_BYTES = 4 << 20
 _PLOT = ["trunk_no", "plot"]
 
@@ -181,7 +182,7 @@ def _by_plot(data: PackedRows, trunks: Sequence[Trunk]) -> GroupedData:
     cores = data.blocks.sparkSession.sparkContext.defaultParallelism
     plots = sum(sum(trunk.plots) for trunk in trunks)
     routed = route(data.blocks, data.layout, trunks)
-    return routed.repartition(max(min(plots, 8 * cores), plots // 4), *_PLOT).groupBy(_PLOT)
+    return routed.repartition(min(plots, TASKS_PER_CORE * cores), *_PLOT).groupBy(_PLOT)
 
 
 def _add_votes(ballots: DataFrame) -> DataFrame:

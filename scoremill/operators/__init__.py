@@ -1 +1,4 @@
-"""Table-level building blocks that know nothing about credit data."""
+"""Table-level building blocks that know nothing about credit data.
+
+Columns are given by name, and the names must be plain SQL identifiers.
+"""
