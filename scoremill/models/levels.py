@@ -12,7 +12,7 @@ from scoremill.models.blocks import CLASSES
 
 FEATURES_PER_LEVEL = 8
 _PAIRS = FEATURES_PER_LEVEL // 2
-# Candidates are judged within the nodes of the last few levels, so deep trees need no more sums.
+# Candidates are compared within the nodes of the last few levels, so deep trees need no more sums.
 CONTEXT_LEVELS = 3
 # A random shift moves the cut points, which lie 2 ** _CELL_BITS bins apart.
 _CELL_BITS = 5

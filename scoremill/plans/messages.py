@@ -31,7 +31,7 @@ def parse_calls(calls: DataFrame, check_accept_type: bool = False) -> DataFrame:
     numbers = assign(objects, **{name: number_in(f"json.{name}") for name in FEATURES})
     unreadable = ", ".join(f"IF({name} IS NULL, json.{name}, NULL)" for name in FEATURES)
     accepts_json = f"accept_type <=> {_JSON_TYPE}" if check_accept_type else "true"
-    judged = assign(
+    checked = assign(
         numbers,
         refusal=f"""CASE WHEN NOT content_type <=> {_JSON_TYPE} THEN 'bad_content_type'
                          WHEN NOT is_object THEN 'bad_json'
@@ -41,7 +41,7 @@ def parse_calls(calls: DataFrame, check_accept_type: bool = False) -> DataFrame:
                          WHEN NOT {accepts_json} THEN 'bad_accept_type' END""",
     )
     return select(
-        judged, "call_id", "refusal", *FEATURES, request_body="nvl2(refusal, request_body, NULL)"
+        checked, "call_id", "refusal", *FEATURES, request_body="nvl2(refusal, request_body, NULL)"
     )
 
 
@@ -85,10 +85,10 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         listed, **{p: number_in(f"get(listed, {no})") for no, p in enumerate(PROBABILITY_COLUMNS)}
     )
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PROBABILITY_COLUMNS)
-    judged = assign(shares, usable=f"is_object AND ({complete} OR NOT {has_key('probabilities')})")
+    checked = assign(shares, usable=f"is_object AND ({complete} OR NOT {has_key('probabilities')})")
     category = recode(number_in("json.class_index"), dict(enumerate(CLASS_NAMES)), CLASS_NAMES[0])
     return select(
-        judged,
+        checked,
         "reply_id",
         outcome=f"""CASE WHEN NOT usable THEN 'failed'
                          WHEN {complete} AND {has_key("class_index")} THEN 'complete'
