@@ -1 +1,5 @@
-"""Batch jobs. Each writes its tables into folders of their own below an output folder."""
+"""Batch jobs.
+
+Each writes its tables into folders of their own below an output folder, in place of an earlier
+run's, and returns its main result.
+"""

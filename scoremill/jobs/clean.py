@@ -19,7 +19,7 @@ from scoremill.sources.tables import read_records, write_report, write_table
 def clean_records(
     spark: SparkSession, records_path: str, output_dir: str, report: bool = False
 ) -> DataFrame:
-    """Write the table ``cleaned``, which is returned, and the learned ``statistics``.
+    """Clean raw records into the table ``cleaned``, and keep the learned ``statistics``.
 
     With ``report``, the outliers and missing values that remain are written to ``reports``.
     """

@@ -9,7 +9,7 @@ from scoremill.sources.tables import write_table, write_tables
 
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write the table ``records``, which is returned, and the broken lines to ``quarantine``."""
+    """Load CSV lines into the table ``records``, and write the broken ones to ``quarantine``."""
     classified = deliveries.classify_lines(lines)
     records, _ = write_tables(
         output_dir,
@@ -35,7 +35,7 @@ def list_lines(
 
 
 def merge_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
-    """Upsert delivered lines into the table ``current``, and return it.
+    """Upsert delivered lines into the table ``current``.
 
     The first run fills the table from the raw ``records``. Lines that are broken or have no record
     id go to ``quarantine``. A merge shows only once it is complete, and can be repeated freely.

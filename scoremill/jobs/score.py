@@ -13,14 +13,14 @@ from scoremill.sources.tables import write_table, write_tables
 
 
 def check_calls(calls: DataFrame, output_dir: str) -> DataFrame:
-    """Write the bad calls to ``refused``, and return each call's outcome and features."""
+    """Parse JSON calls, write the bad ones to ``refused``, and return outcomes and features."""
     parsed = stage(messages.parse_calls(calls.dropDuplicates(["call_id"])), "calls")
     refused = write_table(messages.refused_calls(parsed), f"{output_dir}/refused")
     return outcomes(messages.accepted_calls(parsed), refused, "call_id", "accepted")
 
 
 def score_calls(calls: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
-    """Write each call once, to ``responses`` or to ``refused``, and return all outcomes."""
+    """Answer each JSON call once, in ``responses`` or in ``refused``, and return all outcomes."""
     scorer = Scorer.load(calls.sparkSession, model_dir)
     distinct = calls.dropDuplicates(["call_id"])
     parsed = stage(messages.parse_calls(distinct, check_accept_type=True), "calls")
@@ -31,7 +31,7 @@ def score_calls(calls: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
 
 
 def validate_forms(requests: DataFrame, fields: DataFrame, output_dir: str) -> DataFrame:
-    """Write each request once to ``requests``, with its violations.
+    """Check each form request once, and write it to ``requests`` with its violations.
 
     The table is divided by ``verdict``, so the accepted and the rejected get a folder each.
     """

@@ -21,7 +21,7 @@ from scoremill.models.blocks import CLASSES, NO_FOLD, PackedRows, bins_of, each_
 from scoremill.models.rounds import Growth, Order, Trees, softmax
 from scoremill.models.settings import Settings
 from scoremill.session import side_by_side
-from scoremill.sources.scratch import checkpoint
+from scoremill.sources.scratch import cached, checkpoint
 
 LARGEST_TEAM = 16
 PASSES_PER_CHECKPOINT = 16
@@ -110,30 +110,34 @@ def _grow_in_teams(data: PackedRows, growths: Sequence[Growth]) -> None:
 
 def _grow_together(data: PackedRows, team: Sequence[Growth]) -> None:
     """Run the passes. Each block keeps its rows' margins, which catch up at every checkpoint."""
-    state = data.blocks.selectExpr("block", "binary(NULL) AS margins")
     applied = [0] * len(team)
 
     def backlog() -> _Backlog:
         return [(growth.start, growth.trees.between(done)) for growth, done in zip(team, applied)]
 
+    def caught_up(state: DataFrame) -> DataFrame:
+        return state.mapInArrow(partial(_catch_up, data.layout, backlog()), state.schema)
+
+    state = caught_up(data.blocks.selectExpr("block", "binary(NULL) AS margins"))
     while True:
-        state.persist()
-        try:
+        with cached(state):
             for _ in range(PASSES_PER_CHECKPOINT):
-                orders = [growth.order for growth in team]
-                measure = partial(_sum_up, data.layout, backlog(), orders)
-                sums = total(state, data.partitions, measure)
-                ends = np.cumsum([length for growth in team for length in growth.sum_lengths()])
-                sums_per_cohort = iter(np.split(sums, ends))
-                for growth in team:
-                    growth.advance(sums_per_cohort)
+                _run_pass(data, team, state, backlog())
                 if not any(growth.order.cohorts for growth in team):
                     return
-            catch_up = partial(_catch_up, data.layout, backlog())
-            updated = checkpoint(state.mapInArrow(catch_up, state.schema))
-        finally:
-            state.unpersist()
-        state, applied = updated, [len(growth.trees.splits) for growth in team]
+            state = checkpoint(caught_up(state))
+        applied = [len(growth.trees.splits) for growth in team]
+
+
+def _run_pass(
+    data: PackedRows, team: Sequence[Growth], state: DataFrame, backlog: _Backlog
+) -> None:
+    orders = [growth.order for growth in team]
+    sums = total(state, data.partitions, partial(_sum_up, data.layout, backlog, orders))
+    ends = np.cumsum([length for growth in team for length in growth.sum_lengths()])
+    sums_per_cohort = iter(np.split(sums, ends))
+    for growth in team:
+        growth.advance(sums_per_cohort)
 
 
 def _margins(bins: np.ndarray, stored: bytes | None, backlog: _Backlog) -> list[np.ndarray]:

@@ -43,8 +43,8 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
 
 
 def write_report(frame: DataFrame, path: str) -> None:
-    """Write a report of a fixed few rows as one CSV file with a header."""
-    frame.coalesce(1).write.mode("overwrite").csv(path, header=True)
+    """Write a report of a fixed few rows, sorted, as one CSV file with a header."""
+    frame.coalesce(1).sortWithinPartitions(frame.columns).write.csv(path, "overwrite", header=True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.schema import FORM_LIST, FORM_TEXTS, NUMBERS
+from scoremill.sources.scratch import cached
 
 LINES = "line_id bigint, file_name string, line_no int, line_text string"
 TRACKED_RECORDS = """row_id bigint, customer_id string, monthly_inhand_salary double,
@@ -73,12 +74,9 @@ class Stream:
         """
 
         def handle(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
+            with cached(batch):
                 batch.count()
                 write(batch, number)
-            finally:
-                batch.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
