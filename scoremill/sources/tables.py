@@ -31,7 +31,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of an earlier run's, and return it as read from storage."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.selectExpr(*frame.columns) if partition_by else stored
 

@@ -8,7 +8,7 @@ import pytest
 from scoremill.jobs import score
 from scoremill.models.scorer import Scorer
 from scoremill.queries import runs, scoring_sql
-from scoremill.schema import CLASS_NAMES, PROBABILITY_COLUMNS
+from scoremill.schema import CLASS_NAMES, FEATURES, PROBABILITY_COLUMNS
 from scoremill.sources.tables import read_table
 from tests.helpers import by_key, macro_f1, rows_of, sql_rows
 
@@ -78,3 +78,11 @@ def test_scoring_needs_both_model_and_scaler(spark, model_dir, tmp_path, present
     shutil.copytree(f"{model_dir}/{present}", tmp_path / present)
     with pytest.raises(FileNotFoundError, match=f"No {missing} is saved"):
         Scorer.load(spark, str(tmp_path))
+
+
+def test_a_model_is_not_used_with_a_later_scaler(spark, tiny_dir, model_dir, tmp_path):
+    shutil.copytree(f"{model_dir}/model", tmp_path / "model")
+    later = Scaler.fit(read_table(spark, tiny_dir, "feature_rows"), FEATURES)
+    later.save(spark, f"{tmp_path}/scaler")
+    with pytest.raises(ValueError, match="newer than the model"):
+        Scorer.load(spark, str(tmp_path))
