@@ -1,5 +1,6 @@
 """The whole exploration of the raw table as a folder of summary and chart tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from scoremill.schema import CATEGORIES, NUMBERS
 from scoremill.session import side_by_side
 from scoremill.sources.tables import read_records, small_table, write_table
 
+# By name, what a table shows and how it is computed.
+_Tables = dict[str, tuple[str, Callable[[], DataFrame]]]
+
 
 def explore(spark: SparkSession, records_path: str, output_dir: str) -> DataFrame:
     """Profile the raw records, repair them by the exploratory recipe, and profile them again.
@@ -21,21 +25,25 @@ def explore(spark: SparkSession, records_path: str, output_dir: str) -> DataFram
     Returns the table ``contents``, which lists what was written.
     """
     records = read_records(spark, records_path)
-    cleaning = clean(records, EXPLORATORY)
-    stages = {"raw": cleaning.parsed, "repaired": cleaning.cleaned}
-    tables = {
-        "number_profiles": (
-            "Summary and box plot of each numeric column, before and after its repair",
-            partial(exploration.profile_stages, stages),
-        ),
-        "correlations": (
-            "Pearson correlation of the repaired numeric columns",
-            partial(correlation_matrix, cleaning.cleaned, [*NUMBERS, "loan_count"]),
-        ),
-        "category_counts": (
-            "The values of each category column and of the label, by frequency",
-            partial(profile.value_counts, records, CATEGORIES),
-        ),
+
+    def write(name: str, description: str, compute: Callable[[], DataFrame]) -> tuple:
+        return name, description, write_table(compute(), f"{output_dir}/{name}").count()
+
+    def write_all(tables_of: Callable[[DataFrame], _Tables]) -> list[tuple]:
+        tables = tables_of(records)
+        return side_by_side(spark, [partial(write, name, *tables[name]) for name in tables])
+
+    raw, repaired = side_by_side(
+        spark, [partial(write_all, _raw_tables), partial(write_all, _repaired_tables)]
+    )
+    schema = "table_name string, description string, row_count bigint"
+    contents = small_table(spark, raw + repaired, schema)
+    return write_table(contents.coalesce(1), f"{output_dir}/contents")
+
+
+def _raw_tables(records: DataFrame) -> _Tables:
+    return {
+        "preview": ("Text columns of the first records", partial(exploration.preview, records)),
         "columns": (
             "Kind, missing and distinct values of each raw column",
             partial(profile.overview, records),
@@ -44,10 +52,19 @@ def explore(spark: SparkSession, records_path: str, output_dir: str) -> DataFram
             "Distinct values and the commonest value of each text column",
             partial(profile.text_profile, records, profile.text_columns(records)),
         ),
+        "category_counts": (
+            "The values of each category column and of the label, by frequency",
+            partial(profile.value_counts, records, CATEGORIES),
+        ),
+        "loan_types": (
+            "How often each loan type is named",
+            partial(exploration.loan_type_counts, records),
+        ),
         "duplicates": (
             "Records that repeat an earlier one in full",
             partial(profile.duplicates, records, "row_id"),
         ),
+        "rule_breaks": ("Values that break a range rule", partial(count_rule_breaks, records)),
         "income_histogram": (
             "Histogram of annual income, in full and zoomed in",
             partial(exploration.income_histogram, records),
@@ -64,23 +81,24 @@ def explore(spark: SparkSession, records_path: str, output_dir: str) -> DataFram
             "The fences of salary and income, side by side",
             partial(exploration.salary_against_income, records),
         ),
-        "loan_types": (
-            "How often each loan type is named",
-            partial(exploration.loan_type_counts, records),
-        ),
-        "rule_breaks": ("Values that break a range rule", partial(count_rule_breaks, records)),
-        "outliers": ("Values above each fence, before and after repair", cleaning.outlier_report),
         "top_interest_rates": (
             "The highest distinct interest rates",
             partial(exploration.top_interest_rates, records),
         ),
-        "preview": ("Text columns of the first records", partial(exploration.preview, records)),
     }
 
-    def write(name: str) -> tuple[str, str, int]:
-        description, compute = tables[name]
-        return name, description, write_table(compute(), f"{output_dir}/{name}").count()
 
-    written = side_by_side(spark, [partial(write, name) for name in tables], at_once=6)
-    schema = "table_name string, description string, row_count bigint"
-    return write_table(small_table(spark, written, schema).coalesce(1), f"{output_dir}/contents")
+def _repaired_tables(records: DataFrame) -> _Tables:
+    cleaning = clean(records, EXPLORATORY)
+    stages = {"raw": cleaning.parsed, "repaired": cleaning.cleaned}
+    return {
+        "number_profiles": (
+            "Summary and box plot of each numeric column, before and after its repair",
+            partial(exploration.profile_stages, stages),
+        ),
+        "outliers": ("Values above each fence, before and after repair", cleaning.outlier_report),
+        "correlations": (
+            "Pearson correlation of the repaired numeric columns",
+            partial(correlation_matrix, cleaning.cleaned, [*NUMBERS, "loan_count"]),
+        ),
+    }

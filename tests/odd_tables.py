@@ -44,6 +44,7 @@ CSV_LINES = (
     "", "   ", "\t", ",", "," * 28, "," * 29, '1,"R1"', '1,"R""1",""', '1,R1,"a,b", c ,"NA",null',
     '1,R2,"open', '1,R2,a"b', '1,R2,"a"b', '1,R2, "a"', '1,R3,back\\slash,"end\\",x', '#1,R4,""""',
     "1,R5,C1,May,Name, 7 ,s,o,1e5,INF,-3", '1,R6,"' + "," * 5000 + '"',
+    '\ufeff1,R7,a\rb,"c\r",\u2028\x85,\'d,e\',f\r',
 )
 
 
