@@ -25,7 +25,7 @@ NO_FOLD = -1
 # Idle cores get a partition of their own from the first size on; none grows beyond the second.
 WORTHWHILE_ROWS = 16_000
 PARTITION_ROWS = 500_000
-FAN_IN = 32
+FAN_IN = 16
 
 
 def row_type(width: int) -> np.dtype:

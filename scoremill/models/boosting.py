@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -103,8 +104,10 @@ def _growth(data: PackedRows, settings: Settings, held_out: int) -> Growth:
 def _grow_in_teams(data: PackedRows, growths: Sequence[Growth]) -> None:
     """Finish all models, running as many teams at once as it takes to keep the cores busy."""
     spark = data.blocks.sparkSession
-    teams = math.ceil(len(growths) / LARGEST_TEAM)
-    work = [partial(_grow_together, data, growths[team::teams]) for team in range(teams)]
+    # Models with the same learning rate need about the same number of passes.
+    by_rate = sorted(growths, key=lambda growth: -growth.settings.learning_rate)
+    size = math.ceil(len(growths) / math.ceil(len(growths) / LARGEST_TEAM))
+    work = [partial(_grow_together, data, team) for team in batched(by_rate, size)]
     side_by_side(spark, work, max(spark.sparkContext.defaultParallelism // data.partitions, 2))
 
 

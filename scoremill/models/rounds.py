@@ -18,8 +18,10 @@ from scoremill.models.levels import CandidateSums, leaf_numbers, leaf_sums, summ
 from scoremill.models.settings import Settings
 
 # A cohort is kept so small that its learning rates add up to at most COHORT_STEP.
-LARGEST_COHORT = 5
+LARGEST_COHORT = 10
 COHORT_STEP = 0.5
+# What is left to learn changes fastest at first, so a cohort adds only this share to the trees.
+COHORT_SHARE = 0.2
 LEAF_PENALTY = 3.0
 
 
@@ -125,8 +127,7 @@ class Growth:
 
     def _start_cohort(self) -> None:
         if self._started < self.settings.n_estimators:
-            # What is left to learn changes fastest at first, so the first cohorts are smaller.
-            by_age = 1 + self._started // LARGEST_COHORT
+            by_age = 1 + int(COHORT_SHARE * self._started)
             by_rate = max(int(COHORT_STEP / self.settings.learning_rate), 1)
             size = min(by_age, by_rate, LARGEST_COHORT)
             self.order.cohorts.append(self._cohort(levels.seedlings(size)))
