@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix uses it, under its own id; one without words never."""
+    """Return each document as often as the mix uses it, under its own id; a wordless one never."""
     return queries.standard_mix(docs).documents(docs)
 
 

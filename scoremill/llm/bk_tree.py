@@ -32,9 +32,13 @@ def grow(fingerprints: np.ndarray, roots: np.ndarray) -> np.ndarray:
 
 
 def within(
-    fingerprints: np.ndarray, parents: np.ndarray, probes: np.ndarray, roots: np.ndarray, radius: int
+    fingerprints: np.ndarray,
+    parents: np.ndarray,
+    probes: np.ndarray,
+    roots: np.ndarray,
+    radius: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Search each probe's tree for earlier nodes within the radius, giving a few pairs at a time."""
+    """Search each probe's tree for earlier nodes within the radius, a few pairs at a time."""
     children = np.flatnonzero(parents != np.arange(len(parents)))
     keys = _edge_keys(fingerprints, parents[children], children)
     order = np.argsort(keys)
@@ -49,7 +53,7 @@ def within(
         is_earlier = nodes < probes
         probes, nodes = probes[is_earlier], nodes[is_earlier]
         if len(probes):
-            distances = np.bitwise_count(fingerprints[probes] ^ fingerprints[nodes]).astype(np.int64)
+            distances = _distances(fingerprints, probes, nodes)
             yield probes[distances <= radius], nodes[distances <= radius]
             own_keys = nodes * _KEYS_PER_NODE
             first = np.searchsorted(keys, own_keys + np.maximum(distances - radius, 0))
@@ -58,4 +62,8 @@ def within(
 
 
 def _edge_keys(fingerprints: np.ndarray, parents: np.ndarray, children: np.ndarray) -> np.ndarray:
-    return parents * _KEYS_PER_NODE + np.bitwise_count(fingerprints[parents] ^ fingerprints[children])
+    return parents * _KEYS_PER_NODE + _distances(fingerprints, parents, children)
+
+
+def _distances(fingerprints: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(fingerprints[one] ^ fingerprints[other]).astype(np.int64)

@@ -19,7 +19,7 @@ _REWIRED = "node long, target long, root long, is_own boolean, has_moved boolean
 
 
 def connected_components(edges: DataFrame, edges_per_part: int = 250_000) -> DataFrame:
-    """For each ``node`` of the edges (two non-null long columns), the least one it reaches: ``root``."""
+    """For each ``node`` of the edges (two non-null longs), the least one it reaches: ``root``."""
     edges = checkpoint(edges.toDF("node", "target").distinct())
     cores = edges.sparkSession.sparkContext.defaultParallelism
     parts = max(math.ceil(edges.count() / edges_per_part), cores)

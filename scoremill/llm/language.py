@@ -70,7 +70,8 @@ class LanguageIdentifier:
         for order in range(1, ORDER + 1):
             suffixes = grams & np.uint64((1 << _SYMBOL_BITS * order) - 1)
             gram_hashes, gram = np.unique(_hash(suffixes), return_inverse=True)
-            context_hashes, context = np.unique(_hash(suffixes >> _SYMBOL_BITS), return_inverse=True)
+            contexts = suffixes >> _SYMBOL_BITS
+            context_hashes, context = np.unique(_hash(contexts), return_inverse=True)
             for shorter, model in zip(found, self.models):
                 shares, passed_down = model[order - 1]
                 shorter *= passed_down.get(context_hashes, 1.0)[context]
@@ -215,7 +216,8 @@ def _counts(rows: DataFrame, languages: list[str]) -> DataFrame:
     levels = [assign(longest, order=str(ORDER))]
     for order in range(ORDER - 1, 0, -1):
         suffixes = select(levels[-1], "language", gram=f"gram & {(1 << _SYMBOL_BITS * order) - 1}L")
-        levels.append(aggregate(suffixes.groupBy("language", "gram"), n="count(*)", order=str(order)))
+        preceded = aggregate(suffixes.groupBy("language", "gram"), n="count(*)")
+        levels.append(assign(preceded, order=str(order)))
     context = f"shiftrightunsigned(gram, {_SYMBOL_BITS})"
     return assign(
         reduce(DataFrame.union, levels),

@@ -118,7 +118,8 @@ def mix_sources(
         words = aggregate(sources, words="coalesce(sum(quota), 0)").first().words
         shards = max(math.ceil(words / SHARD_WORDS), FEWEST_SHARDS)
 
-    laid_out = assign(sizes.where("size > 0"), epoch=f"explode(sequence(1, {math.ceil(max_epochs)}))")
+    epochs = f"sequence(1, {math.ceil(max_epochs)})"
+    laid_out = assign(sizes.where("size > 0"), epoch=f"explode({epochs})")
     laid_out = assign(laid_out, draw=f"epoch + {uniform(str(seed), 'epoch', 'row_hash')}")
     quotas = sources.select("source", "quota", "blocks")
     laid_out = with_running_total(laid_out, "source", "size", ["row_hash", "row_no"], quotas)

@@ -33,7 +33,9 @@ def archive_pages(
     always a response. An empty table leaves a folder without archives.
     """
     pages = pages.select(
-        column(id_column).cast("long"), column(url_column), text_or_empty(html_column).cast("binary")
+        column(id_column).cast("long"),
+        column(url_column),
+        text_or_empty(html_column).cast("binary"),
     ).toDF("page_id", "url", "payload")
     pages = assign(pages, digest="sha2(payload, 256)", size="length(payload)")
     shareable = pages.where(f"page_id IS NOT NULL AND size >= {least_shared_bytes}")
@@ -85,7 +87,7 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _record_id(page: str) -> str:
-    """A name-based UUID of a page and its payload, so that a revisit can work out its original's."""
+    """A name-based UUID of a page and its payload, so a revisit can work out its original's."""
     digits = f"md5(concat({page}, ' ', digest))"
     layout = literal("<urn:uuid:$1-$2-3$3-8$4-$5>")
     return f"regexp_replace({digits}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})', {layout})"

@@ -114,7 +114,8 @@ def _latent_axes(terms: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndar
             matrix = _as_matrix(batch["terms"], TERMS)
             # A last column of ones makes the same product give the sums and the count.
             matrix = np.hstack([matrix, np.ones((len(matrix), 1))])
-            yield pa.record_batch({"term": np.arange(TERMS + 1), "row": _as_lists(matrix.T @ matrix)})
+            rows = _as_lists(matrix.T @ matrix)
+            yield pa.record_batch({"term": np.arange(TERMS + 1), "row": rows})
 
     zeros, plus = f"array_repeat(0D, {TERMS + 1})", "(a, b) -> zip_with(a, b, (x, y) -> x + y)"
     by_term = terms.mapInArrow(products, "term long, row array<double>").groupBy("term")

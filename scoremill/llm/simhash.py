@@ -141,7 +141,7 @@ def _grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Search each row's first tree for its probes. A node gives at most one pair, not all it finds."""
+    """Search each row's first tree for its probes. A node gives at most one pair of its finds."""
     for rows, sizes, nodes, roots in _forests(batches):
         labels = places = np.arange(len(nodes))
         parents = places - rows["steps"].flatten().to_numpy()

@@ -47,7 +47,7 @@ def search(
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables are as ``quantize`` gives them. A candidate with the query's own id is skipped, ties
-    go to the smaller id, and a query with fewer than ``k`` candidates gets them all. Shorter vectors
+    go to the smaller id, and a query with under ``k`` candidates gets them all. Shorter vectors
     count as padded with zeros. If either table is empty, so is the result. The sizes of shards and
     blocks bound a task's memory and do not change the result.
     """
@@ -97,7 +97,8 @@ class SortedLists:
             met_ids = np.hstack([best_ids[active], self.ids[rows][places]])
             met = np.hstack([best[active], np.take_along_axis(scores, places, 1)])
             order = np.lexsort((met_ids, -met))[:, :k]
-            best_ids[active], best[active] = (np.take_along_axis(x, order, 1) for x in (met_ids, met))
+            best_ids[active] = np.take_along_axis(met_ids, order, 1)
+            best[active] = np.take_along_axis(met, order, 1)
 
             bounds = np.maximum(queries[active] * lowest, queries[active] * highest)
             threshold = bounds.sum(axis=1, dtype=np.int64 if is_small else object)

@@ -84,7 +84,8 @@ def write_warc(
     are left out, line breaks in headers are percent-encoded, and a null payload is empty.
     """
     _register(records.sparkSession)
-    known = [c for c in (*HEADER_COLUMNS, "headers", "http_head", "payload") if c in records.columns]
+    understood = *HEADER_COLUMNS, "headers", "http_head", "payload"
+    known = [name for name in understood if name in records.columns]
     writer = records.select(known).write.format(WarcSource.name()).mode("append")
     writer.options(compression=str(compression), file_bytes=file_bytes).save(path)
 

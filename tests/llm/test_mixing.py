@@ -63,8 +63,8 @@ def test_query_meets_the_targets_without_python(spark, sample_dir):
 
 def test_tree_deals_every_block_once_by_the_hypergeometric_law(spark):
     quotas, shards = {"a": 9000, "b": 2997, "c": 18_000, "d": 3, "e": 0}, 3000
-    dealt = split_quotas(small_table(spark, quotas.items(), "source string, blocks long"), shards, 1)
-    dealt = dealt.toPandas()
+    table = small_table(spark, quotas.items(), "source string, blocks long")
+    dealt = split_quotas(table, shards, 1).toPandas()
     assert dealt.groupby("shard")["blocks"].sum().to_dict() == dict.fromkeys(range(shards), 10)
     for source, own in dealt.sort_values("first").groupby("source"):
         assert [*own["first"], quotas[source]] == [0, *own["blocks"].cumsum()]

@@ -96,7 +96,7 @@ def test_sequences_hold_the_ids_of_odd_rows(spark):
 def test_no_rows_and_unfit_pieces(spark):
     assert queries.standard_packing(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):
-        pack(small_table(spark, [(1, 0, 9), (2, 0, None)], "doc_id long, piece int, length long"), 8)
+        pack(small_table(spark, [(1, 0, 9), (2, 0, None)], "doc_id int, piece int, length int"), 8)
 
 
 def test_query_comes_within_a_sequence_of_the_bound(spark, sample_dir):

@@ -65,7 +65,8 @@ def test_too_few_labels_give_their_mean(spark, labels, score):
 
 
 def test_query_is_accurate_and_blind_to_held_out_labels(spark, sample_dir):
-    labels, found = read_table(spark, sample_dir, "labels"), queries.score_quality(spark, sample_dir)
+    labels = read_table(spark, sample_dir, "labels")
+    found = queries.score_quality(spark, sample_dir)
     both = found.join(labels, "doc_id").toPandas()
     assert list(both["held_out"]) == [zlib.crc32(b"%d" % n) % 3 == 1 for n in both["doc_id"]]
     held_out = both[both["held_out"]]

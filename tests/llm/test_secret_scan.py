@@ -17,7 +17,11 @@ from tests.helpers import by_key
 from tests.llm.corpus import documents, odd_rows, ordered, prose, tuples
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PATTERNS = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def rule_spans(text: str | None) -> list[tuple]:
@@ -100,7 +104,8 @@ def test_a_format_is_learned_from_what_the_rules_label(spark, scanner):
 
 def test_given_credentials_may_hold_nulls_and_repeats(spark):
     rows = [("ticket", ticket(n % 80)) for n in range(99)] + [(None, "x"), ("a", None), ("b", "")]
-    fitted = fit_scanner(documents(spark, []), small_table(spark, rows, "kind string, value string"))
+    credentials = small_table(spark, rows, "kind string, value string")
+    fitted = fit_scanner(documents(spark, []), credentials)
     assert fitted.judge(ticket(500))[0] == "ticket"
     assert not {"a", "b", None} & fitted.formats.keys()
 

@@ -43,7 +43,8 @@ def test_equal_payloads_are_stored_once(spark, archive):
     for page_id, _, html in PAGES:
         payload, original = (html or "").encode(), ORIGINALS.get(page_id)
         kind = "revisit" if original else "response"
-        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original))
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page_id, len(payload), digest, kind, original))
     assert tuples(list_pages(spark, str(archive)), "*") == ordered(expected)
 
 
@@ -78,7 +79,8 @@ def test_pushed_conditions_select_what_spark_would(spark, archive, condition):
 
 def test_one_table_can_be_filtered_in_several_ways(spark, archive):
     records = read_warc(spark, str(archive))
-    revisits, responses = (records.where(F.col("record_type") == t) for t in ("revisit", "response"))
+    revisits = records.where(F.col("record_type") == "revisit")
+    responses = records.where(F.col("record_type") == "response")
     assert revisits.count() == 4
     assert records.count() == revisits.union(responses).count() == len(PAGES)
 
