@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 
 from scoremill.functions.sql import aggregate, assign, literal
 from scoremill.operators.cells import cells, per_column
+from scoremill.sources.tables import small_table
 
 SLICES = 32_768
+_SLICES_PER_RANK = 128
 FENCE_REACH = 1.5
 _QUARTERS = (0.25, 0.5, 0.75)
 
@@ -39,6 +41,10 @@ class _Span(NamedTuple):
     before: int
     ranks: list[int]
 
+    @property
+    def is_crowded(self) -> bool:
+        return self.low < self.high and len(self.ranks) > 1
+
 
 class _Histogram(NamedTuple):
     """The occupied slots, in rising order."""
@@ -103,6 +109,10 @@ def _narrow(frame: DataFrame, columns: Sequence[str], spans: Sequence[_Span]) ->
     values = cells(frame, [columns[column_no] for column_no in needed])
     inside = assign(values, part=f"CASE {' '.join(parts)} END").where("part IS NOT NULL")
     histograms = _histograms(assign(inside, slot=f"CASE part {' '.join(slots)} END"), len(spans))
+    return _narrower(spans, histograms)
+
+
+def _narrower(spans: Sequence[_Span], histograms: Sequence[_Histogram]) -> list[_Span]:
     return [
         narrower
         for span, histogram in zip(spans, histograms)
@@ -117,19 +127,47 @@ def _histograms(values: DataFrame, parts: int) -> list[_Histogram]:
 
 
 def quantile_grid(frame: DataFrame, columns: Sequence[str], steps: int) -> list[list[float]]:
-    """Per double column, values of it within 0.4% of its quantiles 0, 1/steps, 2/steps and so on.
+    """Per double column, values of it near its quantiles 0, 1/steps, 2/steps and so on.
 
-    It takes one pass, and unlike a sketch it does not depend on the order of the rows. A column
-    without values gets an empty list.
+    Each is within 0.4% of its quantile, and not beyond the next one. Further passes are made only
+    while several quantiles crowd into one slot. Unlike a sketch, the result does not depend on the
+    order of the rows. A column without values gets an empty list.
     """
-    grids = []
-    for histogram in _magnitude_histograms(frame, columns):
+    spans, settled = [], []
+    for column_no, histogram in enumerate(_magnitude_histograms(frame, columns)):
         count = int(histogram.size.sum())
         ranks = [count * step // steps for step in range(steps if count else 0)]
-        grids.append(histogram.high[histogram.slots_at(ranks)].tolist())
+        spans += histogram.spans_at(column_no, ranks)
+    while spans:
+        settled += [span for span in spans if not span.is_crowded]
+        spans = _spread(frame, columns, [span for span in spans if span.is_crowded])
+    grids = [[] for _ in columns]
+    for span in sorted(settled):
+        grids[span.column_no] += [span.high] * len(span.ranks)
     return grids
 
 
+def _spread(frame: DataFrame, columns: Sequence[str], spans: Sequence[_Span]) -> list[_Span]:
+    """Cut up spans that are too many for one expression: at most one per column and two ranks."""
+    if not spans:
+        return []
+    needed = sorted({span.column_no for span in spans})
+    listed = small_table(
+        frame.sparkSession,
+        [
+            (part, needed.index(s.column_no), s.low, s.high, _SLICES_PER_RANK * len(s.ranks))
+            for part, s in enumerate(spans)
+        ],
+        "part int, column_no int, value double, top double, slices int",
+    )
+    listed = assign(listed, magnitude=MAGNITUDE_SLOT).withColumnRenamed("value", "bottom")
+    values = assign(cells(frame, [columns[no] for no in needed]), magnitude=MAGNITUDE_SLOT)
+    inside = values.join(listed.hint("broadcast"), ["column_no", "magnitude"])
+    slot = "floor((value - bottom) / (top - bottom) * slices)"
+    slots = assign(inside.where("value BETWEEN bottom AND top"), slot=slot)
+    return _narrower(spans, _histograms(slots, len(spans)))
+
+
 @dataclass(frozen=True)
 class Quartiles:
     """The quartiles of a column; None if it has no values."""

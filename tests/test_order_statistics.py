@@ -111,3 +111,10 @@ def test_density_equals_the_sum_over_all_values(spark, data_dir):
         np.testing.assert_allclose(curve.income, points)
         np.testing.assert_allclose(curve.bandwidth, bandwidth)
         np.testing.assert_allclose(curve.density, expected, atol=expected.max() / 1000)
+
+
+def test_quantile_grid_follows_ranks_however_crowded_the_values(spark):
+    table = spark.range(10_000).selectExpr("1e9 + id / 1000 shifted", "double(id DIV 5000) two")
+    shifted, two = quantiles.quantile_grid(table, ["shifted", "two"], 100)
+    assert [int((value - 1e9) * 10 + 1e-3) for value in shifted] == list(range(100))
+    assert two == [0] * 50 + [1] * 50
