@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from scoremill.functions.sql import aggregate, assign, select
 from scoremill.operators.cells import cells, per_column
+from scoremill.sources.scratch import checkpoint
 
 MAX_BLOCK_BITS = 18
 
@@ -33,11 +34,16 @@ def fill_forward_then_back(
 ) -> DataFrame:
     """Fill forward, then give each remaining gap the next value in the table, of whichever key."""
     blocks = _Blocks(rows, columns, keys, order)
-    from_before = blocks.inflow(blocks.rows, keys)
-    # After the forward fill, an inflowing value first shows at its key's first row in the block,
-    # unless that row has a value of its own: so the edge row ranks just behind that row.
-    forward = assign(_stack(blocks.rows, from_before), _place="2 * _place - _edge")
-    gathered = blocks.gather(from_before, blocks.inflow(forward, [], backward=True))
+    # A key's first value in a block: its own, unless one flows in at a first row that has none.
+    own = {f"_own_{c}": last_known(c, "-_place") for c in columns}
+    own |= {f"_at_{c}": f"min(nvl2({c}, _place, NULL))" for c in columns}
+    arrivals = checkpoint(blocks.arrivals(blocks.rows, keys, False, 1, **own))
+    heads = {}
+    for c in columns:
+        flows_in = f"{c} IS NOT NULL AND NOT _at_{c} <=> _first"
+        heads[c] = f"min_by(IF({flows_in}, {c}, _own_{c}), IF({flows_in}, _first, _at_{c}))"
+    from_after = blocks.inflow(aggregate(arrivals.groupBy("_block"), _place="0", **heads), [], True)
+    gathered = blocks.gather(blocks.edges(arrivals, keys, False), from_after)
     return blocks.finish(blocks.carry(blocks.carry(gathered, keys), [], backward=True))
 
 
@@ -114,7 +120,13 @@ class _Blocks:
     def inflow(
         self, rows: DataFrame, keys: Sequence[str], backward: bool = False, level: int = 1
     ) -> DataFrame:
-        """Edge rows with the nearest values that each key has in earlier (or later) blocks.
+        """Edge rows with the nearest values that each key has in earlier (or later) blocks."""
+        return self.edges(self.arrivals(rows, keys, backward, level), keys, backward)
+
+    def arrivals(
+        self, rows: DataFrame, keys: Sequence[str], backward: bool, level: int, **figures: str
+    ) -> DataFrame:
+        """Per key and block: the values that flow in, its ``_first`` place, and further aggregates.
 
         Passing values from block to block is itself a fill, over one row per key and block. If
         there are too many blocks for one window, it is solved the same way one level up.
@@ -124,6 +136,7 @@ class _Blocks:
             rows.groupBy(*keys, "_block"),
             _first="min(_place)",
             **{column: last_known(column, towards_exit) for column in self.columns},
+            **figures,
         )
         upper = assign(
             exits, _place="_block", _block=f"shiftright(_block, {MAX_BLOCK_BITS})", _edge="0"
@@ -131,10 +144,14 @@ class _Blocks:
         if self.last_block >> (level * MAX_BLOCK_BITS):
             upper = _stack(upper, self.inflow(upper, keys, backward, level + 1))
         arriving = {c: _nearest(c, keys, backward, up_to="1 PRECEDING") for c in self.columns}
-        brings_something = " OR ".join(f"{column} IS NOT NULL" for column in self.columns)
-        edges = assign(upper, **arriving).where(f"_edge = 0 AND ({brings_something})")
+        arrived = assign(upper, **arriving).where("_edge = 0")
+        return select(arrived, *keys, *self.columns, "_first", *figures, _block="_place")
+
+    def edges(self, arrivals: DataFrame, keys: Sequence[str], backward: bool) -> DataFrame:
+        """The arrivals that bring any value, as edge rows."""
+        bringing = arrivals.where(" OR ".join(f"{column} IS NOT NULL" for column in self.columns))
         side = "1" if backward else "-1"
-        return select(edges, *keys, *self.columns, _block="_place", _place="_first", _edge=side)
+        return select(bringing, *keys, *self.columns, "_block", _place="_first", _edge=side)
 
     def gather(self, *edges: DataFrame) -> DataFrame:
         """Bring each block's rows and edge rows together; all later windows reuse this."""

@@ -60,6 +60,13 @@ def test_no_window_spans_a_whole_key_or_the_table(spark, capsys):
     assert plan.count("windowspecdefinition(") == plan.count("windowspecdefinition(_block") > 0
 
 
+def test_the_fill_itself_scans_the_table_once(spark, tmp_path, capsys):
+    gappy_table(1000).to_parquet(tmp_path / "rows.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    fill.fill_forward_then_back(rows, COLUMNS, ["key"], "id").explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_empty_table_stays_empty(spark):
     rows = spark.createDataFrame(pa.Table.from_pandas(gappy_table(1000))).limit(0)
     assert fill.fill_forward_then_back(rows, COLUMNS, ["key"], "id").isEmpty()
