@@ -17,7 +17,7 @@ from scoremill.plans.recipes import STANDARD
 from scoremill.plans.records import read_numbers, without_placeholder
 from scoremill.schema import MEASURES, NUMBERS
 from scoremill.session import side_by_side
-from scoremill.sources.scratch import checkpoint
+from scoremill.sources.scratch import checkpoint, stage
 
 FENCED = tuple(column for column, repair in STANDARD.repairs.items() if repair.fence_from)
 _INCOME, _SALARY = "annual_income", "monthly_inhand_salary"
@@ -32,7 +32,7 @@ def preview(records: DataFrame, shown: int = 10) -> DataFrame:
 
 def measure_profile(records: DataFrame, exact: bool = True) -> DataFrame:
     """The ``numeric_profile`` of every raw measure, with exact or estimated quartiles."""
-    numbers = read_numbers(records, MEASURES)
+    numbers = stage(read_numbers(records, MEASURES), "measures")
     quartiles = (exact_quartiles if exact else approx_quartiles)(numbers, MEASURES)
     return numeric_profile(numbers, MEASURES, quartiles)
 

@@ -27,7 +27,8 @@ def parse_calls(calls: DataFrame, check_accept_type: bool = False) -> DataFrame:
     A good call is declared as JSON, and its body is one object that has exactly the model's
     features as keys, each with a finite number or null.
     """
-    objects = read_objects(calls, "request_body", FEATURES)
+    declared = assign(calls, json_body=f"IF(content_type = {_JSON_TYPE}, request_body, NULL)")
+    objects = read_objects(declared, "json_body", FEATURES)
     numbers = assign(objects, **{name: number_in(f"json.{name}") for name in FEATURES})
     unreadable = ", ".join(f"IF({name} IS NULL, json.{name}, NULL)" for name in FEATURES)
     accepts_json = f"accept_type <=> {_JSON_TYPE}" if check_accept_type else "true"

@@ -1,10 +1,8 @@
 """What all streams share: their sources' schemas, and the way they are run."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.schema import FORM_LIST, FORM_TEXTS, NUMBERS
@@ -56,15 +54,9 @@ class Stream:
     def read_once(self, schema: str, key: str) -> DataFrame:
         """The source with only the first row of each integer ``key``, however late a copy comes.
 
-        That rules out a watermark, so the keys stay in the state. Copies that arrive together are
-        dropped before the shuffle, so that a flood of them does not land on one task.
+        That rules out a watermark, so the keys stay in the state.
         """
-
-        def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-        return self.read(schema).mapInArrow(drop_near_copies, schema).dropDuplicates([key])
+        return self.read(schema).dropDuplicates([key])
 
     def run(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch of new or changed ``rows`` to ``write``, with the batch's number.
