@@ -1,7 +1,7 @@
 """Random forests and boosted trees for the three credit classes, with tuning and evaluation.
 
-Spark partitions the rows, shuffles them and adds up the partial results; NumPy only does the
-arithmetic within one block of rows. A whole grid of settings and folds shares the same passes.
+Spark bins, merges and partitions the rows, draws the samples and adds up the partial results; NumPy
+does the arithmetic on a bounded number of rows at a time. No model depends on how that is arranged.
 """
 
 import sys

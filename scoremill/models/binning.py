@@ -19,25 +19,37 @@ class Binning:
     """Per feature, the ``edges`` that cut the training values into equally full bins.
 
     Bin 0 is for missing values, so a split can set them apart and no row has to be dropped.
+    Features are the columns of their names, or else the elements of the column ``array_column``.
     """
 
-    def __init__(self, features: Sequence[str], edges: Sequence[Sequence[float]]):
+    def __init__(
+        self,
+        features: Sequence[str],
+        edges: Sequence[Sequence[float]],
+        array_column: str | None = None,
+    ):
         self.features = list(features)
         self.edges = edges
+        self.array_column = array_column
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> Self:
-        """Find the edges in one pass over ``rows``."""
-        values = [finite(quoted(feature)) for feature in features]
-        return cls(features, quantile_grid(rows, values, TOP_BIN - 1))
+        """Find the edges by rank, so that shifting or stretching a feature loses no detail."""
+        grids = quantile_grid(rows, [finite(quoted(name)) for name in features], TOP_BIN - 1)
+        return cls(features, [sorted(set(grid)) for grid in grids])
+
+    @property
+    def bin_counts(self) -> list[int]:
+        """Each feature's number of bins."""
+        return [len(edges) + 2 for edges in self.edges]
 
     def as_bytes(self) -> Column:
         """Each row's bins as a binary value."""
-        return self._apply(lambda bins: binary_cells(bins.T), "binary")
+        return self._apply(binary_cells, "binary")
 
     def compute(self, function: Callable[[np.ndarray], np.ndarray]) -> Column:
-        """An array of doubles per row, from a function of the bins; both have a column per row."""
-        return self._apply(lambda bins: list_cells(function(bins).T), "array<double>")
+        """An array of doubles per row, from a function between matrices with a row for each."""
+        return self._apply(lambda bins: list_cells(function(bins)), "array<double>")
 
     def _apply(self, function: Callable[[np.ndarray], pa.Array], data_type: str) -> Column:
         edges = [np.array(of_feature) for of_feature in self.edges]
@@ -46,10 +58,10 @@ class Binning:
         def from_bins(rows: pa.Array) -> pa.Array:
             values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges)).T
             bins = np.array([np.searchsorted(*pair) + 1 for pair in zip(edges, values)], np.uint8)
-            return function(bins * np.isfinite(values))
+            return function(np.ascontiguousarray((bins * np.isfinite(values)).T))
 
         doubles = ", ".join(f"double({quoted(feature)})" for feature in self.features)
-        return from_bins(F.expr(f"array({doubles})"))
+        return from_bins(F.expr(self.array_column or f"array({doubles})"))
 
 
 def binary_cells(matrix: np.ndarray) -> pa.Array:

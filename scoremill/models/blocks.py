@@ -6,19 +6,20 @@ reads as a NumPy array without any work per row.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.models.binning import Binning
+from scoremill.operators.lookup import Lookup
 from scoremill.schema import CLASS_NAMES, LABEL
-from scoremill.sources.scratch import checkpoint
 
 CLASSES = len(CLASS_NAMES)
 NO_FOLD = -1
@@ -28,19 +29,19 @@ PARTITION_ROWS = 500_000
 FAN_IN = 16
 
 
-def row_type(width: int) -> np.dtype:
-    """The layout of a packed row with ``width`` features."""
-    return np.dtype([("bins", "u1", (width,)), ("label", "u1"), ("fold", "i1"), ("copies", "<i8")])
+def row_type(width: int, folds: int) -> np.dtype:
+    """The layout of a packed row with ``width`` features and its number of copies in each fold."""
+    return np.dtype([("bins", "u1", (width,)), ("label", "u1"), ("copies", "<i8", (folds,))])
 
 
-def bins_of(rows: np.ndarray) -> np.ndarray:
-    """The bins of packed rows, feature by feature."""
-    return np.ascontiguousarray(rows["bins"].T)
+def copies_outside(rows: np.ndarray, held_out: int) -> np.ndarray:
+    """How often each packed row occurs outside the fold ``held_out``, which may be ``NO_FOLD``."""
+    return rows["copies"] @ (np.arange(rows["copies"].shape[1]) != held_out)
 
 
-def one_hot(labels: np.ndarray) -> np.ndarray:
-    """Per class, whether each label is that class."""
-    return labels == np.arange(CLASSES)[:, None]
+def confusion(rows: np.ndarray, fold: int, predicted: np.ndarray) -> np.ndarray:
+    """The rows of a fold by true and predicted class, flattened."""
+    return np.bincount(rows["label"] * CLASSES + predicted, rows["copies"][:, fold], CLASSES**2)
 
 
 def balancing_weights(class_sizes: np.ndarray) -> np.ndarray:
@@ -50,44 +51,49 @@ def balancing_weights(class_sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PackedRows:
-    """A table with one ``block`` per row, and the number of training rows per fold and class."""
+    """A table with one ``block`` per row, and the number of training rows per fold and class.
+
+    If the blocks were measured to be small enough, ``everywhere`` is a broadcast of them all. That
+    changes where the work is done, but never the model.
+    """
 
     binning: Binning
     blocks: DataFrame
     partitions: int
     sizes: np.ndarray
+    everywhere: Broadcast | None
 
     @classmethod
     def pack(cls, train: DataFrame, binning: Binning, count: int, folds: int, fold_no: str) -> Self:
         """Pack ``count`` labelled rows, each in the fold that the expression ``fold_no`` gives."""
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(math.ceil(count / WORTHWHILE_ROWS), cores)
+        context = train.sparkSession.sparkContext
+        busy_cores = min(math.ceil(count / WORTHWHILE_ROWS), context.defaultParallelism)
         partitions = max(2, busy_cores, math.ceil(count / PARTITION_ROWS))
-        layout = row_type(len(binning.features))
+        copies = [F.count_if(F.col("fold") == fold) for fold in range(folds)]
         distinct = (
             train.select(
                 binning.as_bytes().alias("bins"),
                 F.col(LABEL).alias("label"),
                 F.expr(fold_no).alias("fold"),
             )
-            .groupBy("bins", "label", "fold")
-            .agg(F.count("*").alias("copies"))
+            .groupBy("bins", "label")
+            .agg(F.array(copies).alias("copies"))
             .repartition(partitions, "bins")
         )
-        blocks = checkpoint(distinct.mapInArrow(partial(_pack, layout), "block binary"))
-
-        def count_rows(block: bytes) -> np.ndarray:
-            rows = np.frombuffer(block, layout)
-            cell = rows["fold"].astype(np.intp) * CLASSES + rows["label"]
-            return np.bincount(cell, rows["copies"], folds * CLASSES)
-
-        sizes = total(blocks, partitions, count_rows).reshape(folds, CLASSES)
-        return cls(binning, blocks, partitions, sizes)
+        layout = row_type(len(binning.features), folds)
+        packed = distinct.mapInArrow(partial(_pack, layout), "block binary, sizes array<long>")
+        totals = {f"size_{cell}": f"sum(sizes[{cell}])" for cell in range(folds * CLASSES)}
+        stored = Lookup(packed, [], **totals)
+        sizes = np.reshape([stored.observed[name] for name in totals], (folds, CLASSES))
+        blocks, everywhere = stored.table.select("block"), None
+        if stored.is_small:
+            everywhere = context.broadcast(b"".join(blocks.toArrow()["block"].to_pylist()))
+        return cls(binning, blocks, partitions, sizes, everywhere)
 
     @property
     def layout(self) -> np.dtype:
         """How to read a block."""
-        return row_type(len(self.binning.features))
+        return row_type(len(self.binning.features), len(self.sizes))
 
     @property
     def folds(self) -> range:
@@ -98,20 +104,39 @@ class PackedRows:
         """The rows per class outside the fold ``held_out``, which may be ``NO_FOLD``."""
         return self.sizes[np.array(self.folds) != held_out].sum(axis=0)
 
+    def share_out(self, work: Callable[..., bytes], items: Sequence, tasks: int) -> DataFrame:
+        """Each item's ``number``, and the ``result`` of ``work`` on the broadcast rows and it."""
+        everywhere, layout = self.everywhere, self.layout
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = np.frombuffer(everywhere.value, layout)
+            for (number,) in each_row(batches):
+                yield pa.record_batch({"number": [number], "result": [work(rows, items[number])]})
+
+        numbers = self.blocks.sparkSession.range(0, len(items), 1, min(tasks, len(items)))
+        return numbers.mapInArrow(run, "number long, result binary")
+
 
 def _pack(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.empty(len(batch), layout)
         rows["bins"] = np.frombuffer(b"".join(batch["bins"].to_pylist()), layout["bins"])
-        for field in ("label", "fold", "copies"):
-            rows[field] = batch[field]
-        yield pa.record_batch({"block": [rows.tobytes()]})
+        rows["label"] = batch["label"]
+        rows["copies"] = batch["copies"].flatten().to_numpy().reshape(len(batch), -1)
+        sizes = rows["copies"].T @ (rows["label"][:, None] == np.arange(CLASSES))
+        yield pa.record_batch({"block": [rows.tobytes()], "sizes": [sizes.ravel()]})
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a partition as tuples."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        for row in zip(*batch.columns):
+            yield tuple(cell.as_py() for cell in row)
+
+
+def in_order(results: DataFrame) -> list[bytes]:
+    """Fetch the ``result`` of each ``number``."""
+    return results.toArrow().sort_by("number")["result"].to_pylist()
 
 
 def total(table: DataFrame, partitions: int, measure: Callable[..., np.ndarray]) -> np.ndarray:
@@ -129,4 +154,4 @@ def total(table: DataFrame, partitions: int, measure: Callable[..., np.ndarray])
 def _add_up(measure: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = sum(measure(*cells) for cells in each_row(batches))
     if isinstance(sums, np.ndarray):
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"sums": [sums.astype(float).tobytes()]})

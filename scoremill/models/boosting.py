@@ -1,11 +1,11 @@
-"""Gradient-boosted trees for several classes, trained on all partitions at once.
+"""Gradient-boosted trees for three classes, fitted on all rows.
 
-Spark ML boosts only two classes, and runs a job for each level of each tree of each model. Here one
-job sums up, block by block, what dozens of trees of a whole team of models need for their next
-step; ``rounds`` says what that is. The rows stay where they are, and only the sums travel.
+Spark ML boosts only two classes. Here the rows stay cached with their margins, and one pass sums up
+the histograms that a whole team of models needs for the next level of its trees. If the rows are
+small enough to broadcast, the models are shared out instead, since a pass would then take longer
+to start than to run. All sums are exact, so both ways give the same trees to the last bit.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,167 +15,207 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from scoremill.models.binning import Binning
-from scoremill.models.blocks import CLASSES, NO_FOLD, PackedRows, bins_of, each_row, total
-from scoremill.models.rounds import Growth, Order, Trees, softmax
+from scoremill.models.blocks import (
+    CLASSES,
+    PackedRows,
+    balancing_weights,
+    confusion,
+    copies_outside,
+    each_row,
+    in_order,
+    total,
+)
+from scoremill.models.gradient_trees import (
+    Cells,
+    Sapling,
+    descend,
+    margins_of,
+    slopes_of,
+    softmax,
+    tree_type,
+)
 from scoremill.models.settings import Settings
-from scoremill.session import side_by_side
-from scoremill.sources.scratch import cached, checkpoint
+from scoremill.sources.scratch import checkpoint
 
-LARGEST_TEAM = 16
-PASSES_PER_CHECKPOINT = 16
-_COUNTS = ("setting_no", "fold_no", "true_class", "predicted_class", "row_count")
-
-# Per model, the margins it starts from, and the trees that the stored margins do not include yet.
-_Backlog = Sequence[tuple[np.ndarray, Trees]]
+TEAM_BYTES = 32 << 20
+ROUNDS_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: the margins that the classes' base rates give, and one tree per round."""
+    """A fitted model. Its first tree gives the classes' base rates, and each other one a round."""
 
     settings: Settings
     binning: Binning
-    start: np.ndarray
-    trees: Trees
+    trees: np.ndarray
 
     def after(self, rounds: int) -> Self:
         """The model as it was after its first ``rounds`` rounds."""
         settings = replace(self.settings, n_estimators=rounds)
-        return replace(self, settings=settings, trees=self.trees.between(0, rounds))
+        return replace(self, settings=settings, trees=self.trees[: rounds + 1])
 
     def add_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probabilities``, in class order."""
-        start, trees = self.start, self.trees
+        trees = self.trees
 
         def chances(bins: np.ndarray) -> np.ndarray:
-            return softmax(trees.add_to(start, bins).astype(float))
+            return softmax(margins_of(trees, bins).astype(float)).T
 
         return rows.withColumn("probabilities", self.binning.compute(chances))
 
-    def export(self, path: str) -> list:
-        """What ``restore`` needs. It is small, so nothing has to be written below ``path``."""
-        return [array.tolist() for array in (self.start, *self.trees)]
+    def export(self) -> list[bytes]:
+        """What ``restore`` needs."""
+        return [self.trees.tobytes()]
 
     @classmethod
-    def restore(
-        cls, spark: SparkSession, path: str, settings: Settings, binning: Binning, exported: list
-    ) -> Self:
+    def restore(cls, settings: Settings, binning: Binning, exported: list[bytes]) -> Self:
         """Rebuild an exported model."""
-        start, splits, leaves = exported
-        trees = Trees(np.uint16(splits), np.float32(leaves))
-        return cls(settings, binning, np.float32(start), trees)
-
+        return cls(settings, binning, np.frombuffer(exported[0], tree_type(settings.max_depth)))
 
-def fit(data: PackedRows, settings: Settings) -> BoostedTrees:
-    """Fit a model on all rows."""
-    growth = _growth(data, settings, NO_FOLD)
-    _grow_together(data, [growth])
-    return BoostedTrees(settings, data.binning, growth.start, growth.trees)
 
+@dataclass(frozen=True, eq=False)
+class _Learner:
+    """One model to fit, on the rows outside a fold."""
 
-def cross_validate(data: PackedRows, candidates: dict[int, Settings]) -> DataFrame:
-    """Predict each fold with models fitted on the other folds.
-
-    Returns ``setting_no``, ``fold_no``, ``true_class``, ``predicted_class`` and partial sums of
-    ``row_count``. Settings that differ only in their number of rounds are stages of one model.
+    settings: Settings
+    held_out: int
+    class_sizes: np.ndarray
+
+    @property
+    def class_weights(self) -> np.ndarray:
+        is_balanced = self.settings.class_weight is not None
+        return balancing_weights(self.class_sizes) if is_balanced else np.ones(CLASSES)
+
+    def base_rates(self) -> np.ndarray:
+        tree = np.zeros((), tree_type(self.settings.max_depth))
+        log_rates = np.log1p(self.class_sizes * self.class_weights)
+        tree["leaves"] = (log_rates - log_rates.mean())[:, None]
+        return tree
+
+    def sapling(self, starts: np.ndarray) -> Sapling:
+        return Sapling(self.settings.max_depth, self.settings.learning_rate, starts)
+
+
+def fit(data: PackedRows, wanted: Sequence[tuple[Settings, int]]) -> list[BoostedTrees]:
+    """Fit a model for each pair of settings and fold to leave out."""
+    learners = [_Learner(settings, fold, data.class_sizes(fold)) for settings, fold in wanted]
+    starts = np.cumsum([0, *data.binning.bin_counts])
+    slowest_first = sorted(learners, key=lambda learner: -learner.settings.max_depth)
+    if data.everywhere:
+        results = data.share_out(partial(_boost_alone, starts), slowest_first, len(learners))
+        trees = dict(zip(slowest_first, in_order(results)))
+    else:
+        trees = {}
+        for team in _teams(learners, starts):
+            trees.update(zip(team, _boost_in_passes(data, starts, team)))
+    return [BoostedTrees.restore(each.settings, data.binning, [trees[each]]) for each in learners]
+
+
+def cross_validate(data: PackedRows, candidates: Sequence[Settings]) -> np.ndarray:
+    """The flattened confusion counts per candidate and fold, by models of the other folds.
+
+    Settings that differ only in their number of rounds are stages of one model.
     """
     stages = defaultdict(list)
-    for number, settings in candidates.items():
+    for number, settings in enumerate(candidates):
         shared = replace(settings, model_type="boost_a", n_estimators=1)
         stages[shared].append((settings.n_estimators, number))
-    stops_of = {
-        _growth(data, replace(shared, n_estimators=max(stops)[0]), fold): sorted(stops)
-        for shared, stops in stages.items()
-        for fold in data.folds
-    }
-    _grow_in_teams(data, list(stops_of))
-    models = [(each.order.held_out, each.start, each.trees, stops_of[each]) for each in stops_of]
-    schema = ", ".join(f"{name} long" for name in _COUNTS)
-    return data.blocks.mapInArrow(partial(_count_held_out, data.layout, models), schema)
-
-
-def _growth(data: PackedRows, settings: Settings, held_out: int) -> Growth:
-    return Growth(settings, len(data.binning.features), data.class_sizes(held_out), held_out)
-
-
-def _grow_in_teams(data: PackedRows, growths: Sequence[Growth]) -> None:
-    """Finish all models, running as many teams at once as it takes to keep the cores busy."""
-    spark = data.blocks.sparkSession
-    # Models with the same learning rate need about the same number of passes.
-    by_rate = sorted(growths, key=lambda growth: -growth.settings.learning_rate)
-    size = math.ceil(len(growths) / math.ceil(len(growths) / LARGEST_TEAM))
-    work = [partial(_grow_together, data, team) for team in batched(by_rate, size)]
-    side_by_side(spark, work, max(spark.sparkContext.defaultParallelism // data.partitions, 2))
-
-
-def _grow_together(data: PackedRows, team: Sequence[Growth]) -> None:
-    """Run the passes. Each block keeps its rows' margins, which catch up at every checkpoint."""
-    applied = [0] * len(team)
-
-    def backlog() -> _Backlog:
-        return [(growth.start, growth.trees.between(done)) for growth, done in zip(team, applied)]
-
-    def caught_up(state: DataFrame) -> DataFrame:
-        return state.mapInArrow(partial(_catch_up, data.layout, backlog()), state.schema)
-
-    state = caught_up(data.blocks.selectExpr("block", "binary(NULL) AS margins"))
-    while True:
-        with cached(state):
-            for _ in range(PASSES_PER_CHECKPOINT):
-                _run_pass(data, team, state, backlog())
-                if not any(growth.order.cohorts for growth in team):
-                    return
-            state = checkpoint(caught_up(state))
-        applied = [len(growth.trees.splits) for growth in team]
-
-
-def _run_pass(
-    data: PackedRows, team: Sequence[Growth], state: DataFrame, backlog: _Backlog
-) -> None:
-    orders = [growth.order for growth in team]
-    sums = total(state, data.partitions, partial(_sum_up, data.layout, backlog, orders))
-    ends = np.cumsum([length for growth in team for length in growth.sum_lengths()])
-    sums_per_cohort = iter(np.split(sums, ends))
-    for growth in team:
-        growth.advance(sums_per_cohort)
-
-
-def _margins(bins: np.ndarray, stored: bytes | None, backlog: _Backlog) -> list[np.ndarray]:
-    starts, trees = zip(*backlog)
-    if stored:
-        starts = np.frombuffer(stored, np.float32).reshape(len(backlog), CLASSES, -1)
-    return [recent.add_to(start, bins) for recent, start in zip(trees, starts)]
-
-
-def _catch_up(layout: np.dtype, backlog: _Backlog, batches: Iterator) -> Iterator:
+    runs = [(sorted(stops), fold) for stops in stages.values() for fold in data.folds]
+    models = fit(data, [(candidates[stops[-1][1]], fold) for stops, fold in runs])
+    all_trees, layout = [model.trees for model in models], data.layout
+    shape = len(candidates), len(data.folds), CLASSES**2
+
+    def measure(block: bytes) -> np.ndarray:
+        everything, counts = np.frombuffer(block, layout), np.zeros(shape)
+        for trees, (stops, fold) in zip(all_trees, runs):
+            rows, margins, done = everything[everything["copies"][:, fold] > 0], 0, 0
+            for rounds, number in stops:
+                margins = margins_of(trees[done : rounds + 1], rows["bins"], margins)
+                done = rounds + 1
+                counts[number, fold] = confusion(rows, fold, margins.argmax(axis=0))
+        return counts
+
+    return total(data.blocks, data.partitions, measure).reshape(shape)
+
+
+def _boost_alone(starts: np.ndarray, rows: np.ndarray, learner: _Learner) -> bytes:
+    rows = rows[copies_outside(rows, learner.held_out) > 0]
+    bins, labels = np.ascontiguousarray(rows["bins"]), rows["label"].astype(np.intp)
+    copies = copies_outside(rows, learner.held_out).astype(float)
+    cells = Cells(starts, bins + starts[:-1].astype(np.int32)).thinned()
+    trees = [learner.base_rates()]
+    margins = margins_of(trees, bins)
+    for _ in range(learner.settings.n_estimators):
+        slopes = slopes_of(margins, labels, learner.class_weights, copies)
+        sapling, nodes = learner.sapling(starts), np.ones(len(rows), np.intp)
+        for _ in range(learner.settings.max_depth):
+            sapling.grow(cells.histograms(sapling.places()[nodes], len(sapling.wanted), slopes))
+            nodes = descend(sapling.tree, bins, nodes)
+        margins += sapling.tree["leaves"].take(nodes - len(sapling.tree["feature"]), axis=1)
+        trees.append(sapling.tree)
+    return np.stack(trees).tobytes()
+
+
+def _teams(learners: Sequence[_Learner], starts: np.ndarray) -> Iterator[Sequence[_Learner]]:
+    """Models of one shape, as many together as keep the histograms of a pass within bounds."""
+    alike = defaultdict(list)
+    for learner in learners:
+        alike[learner.settings.max_depth, learner.settings.n_estimators].append(learner)
+    for (depth, _), members in alike.items():
+        widest_level = 8 * CLASSES * int(starts[-1]) << max(depth - 2, 0)
+        yield from batched(members, max(TEAM_BYTES // widest_level, 1))
+
+
+def _boost_in_passes(data: PackedRows, starts: np.ndarray, team: Sequence[_Learner]) -> list[bytes]:
+    """One pass per level. The first pass of a round also brings the cached margins up to date."""
+    settings, rounds = team[0].settings, [[learner.base_rates() for learner in team]]
+    state = data.blocks.selectExpr("block", "binary(NULL) AS margins")
+    while len(rounds) <= settings.n_estimators:
+        earlier = state
+        state = state.mapInArrow(partial(_add_trees, data.layout, rounds[-1]), state.schema)
+        state = (state if len(rounds) % ROUNDS_PER_CHECKPOINT else checkpoint(state)).persist()
+        saplings = [learner.sapling(starts) for learner in team]
+        for level in range(settings.max_depth):
+            orders = [(s.tree, s.places(), len(s.wanted)) for s in saplings]
+            measure = partial(_histograms, data.layout, starts, team, orders, level)
+            sums = total(state, data.partitions, measure).reshape(CLASSES, -1, starts[-1])
+            shares = np.split(sums, np.cumsum([count for *_, count in orders]), axis=1)
+            for sapling, histograms in zip(saplings, shares):
+                sapling.grow(histograms)
+        rounds.append([sapling.tree for sapling in saplings])
+        earlier.unpersist()
+    state.unpersist()
+    return [np.stack(trees).tobytes() for trees in zip(*rounds)]
+
+
+def _add_trees(layout: np.dtype, trees: list, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for block, stored in each_row(batches):
-        margins = _margins(bins_of(np.frombuffer(block, layout)), stored, backlog)
-        yield pa.record_batch({"block": [block], "margins": [np.array(margins).tobytes()]})
-
-
-def _sum_up(
-    layout: np.dtype, backlog: _Backlog, orders: Sequence[Order], block: bytes, stored: bytes | None
+        bins = np.frombuffer(block, layout)["bins"]
+        margins = np.concatenate([margins_of([tree], bins) for tree in trees], axis=None)
+        margins += np.frombuffer(stored, np.float32) if stored else 0
+        yield pa.record_batch({"block": [block], "margins": [margins.tobytes()]})
+
+
+def _histograms(
+    layout: np.dtype,
+    starts: np.ndarray,
+    team: Sequence[_Learner],
+    orders: Sequence[tuple],
+    level: int,
+    block: bytes,
+    stored: bytes,
 ) -> np.ndarray:
-    rows = np.frombuffer(block, layout)
-    bins, sums = bins_of(rows), []
-    for order, margins in zip(orders, _margins(bins, stored, backlog)):
-        sums += order.sums(rows, bins, margins)
-    return np.concatenate(sums)
-
-
-def _count_held_out(layout: np.dtype, models: Sequence, batches: Iterator) -> Iterator:
-    counts = defaultdict(lambda: np.zeros((CLASSES, CLASSES), np.int64))
-    for (block,) in each_row(batches):
-        everything = np.frombuffer(block, layout)
-        for fold, margins, trees, stops in models:
-            rows = everything[everything["fold"] == fold]
-            bins, done = bins_of(rows), 0
-            for rounds, number in stops:
-                margins, done = trees.between(done, rounds).add_to(margins, bins), rounds
-                predicted = margins.argmax(axis=0)
-                np.add.at(counts[number, fold], (rows["label"], predicted), rows["copies"])
-    cells = [(*key, *pair, size) for key in counts for pair, size in np.ndenumerate(counts[key])]
-    yield pa.record_batch(dict(zip(_COUNTS, np.array(cells, np.int64).reshape(-1, len(_COUNTS)).T)))
+    rows, sums = np.frombuffer(block, layout), []
+    bins = np.ascontiguousarray(rows["bins"])
+    cells, all_margins = Cells(starts, bins + starts[:-1]), np.frombuffer(stored, np.float32)
+    for learner, order, margins in zip(team, orders, all_margins.reshape(len(team), CLASSES, -1)):
+        (tree, places, count), nodes = order, np.ones(len(rows), np.intp)
+        for _ in range(level):
+            nodes = descend(tree, bins, nodes)
+        copies = copies_outside(rows, learner.held_out)
+        slopes = slopes_of(margins, rows["label"], learner.class_weights, copies)
+        sums.append(cells.histograms(places[nodes], count, slopes))
+    return np.concatenate(sums, axis=1)

@@ -1,260 +1,178 @@
-"""Random forests of any depth, grown with one shuffle and kept as a table.
+"""Random forests in which every tree has its own bootstrap sample and its own splits.
 
-Spark ML holds a whole forest in one process, and a tree without a depth limit has nodes in
-proportion to the data. Here only the *trunks* are chosen from sums over all rows. They cut the rows
-into small plots, Spark groups the rows by plot, and each group grows the *branches* of its trunk's
-trees (Gieseke and Igel, 2018). Every row can be drawn into every tree, and no task sees them all.
+A tree's sample is bounded by ``Settings.max_samples``. One pass over all blocks draws the samples,
+Spark groups them by tree, and each group grows its tree; so neither shuffle nor forest grows
+with the table. Rows that are small enough to broadcast need no shuffle, and give the same trees.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
-
-from scoremill.functions.sql import aggregate, assign, literal, select
-from scoremill.models.binning import Binning, binary_cells, list_cells
-from scoremill.models.blocks import CLASSES, NO_FOLD, PackedRows, bins_of
-from scoremill.models.branches import NODE, grow, vote
-from scoremill.models.settings import Settings
-from scoremill.models.trunks import (
-    Trunk,
-    grow_trunks,
-    route,
-    row_hashes,
-    sample_weights,
-    trunk_depth,
+from pyspark.sql import DataFrame
+
+from scoremill.models.binning import Binning
+from scoremill.models.blocks import (
+    CLASSES,
+    PackedRows,
+    balancing_weights,
+    confusion,
+    copies_outside,
+    each_row,
+    in_order,
+    total,
 )
-from scoremill.operators.lookup import Lookup
-from scoremill.sources.scratch import checkpoint
-from scoremill.sources.tables import write_table
+from scoremill.models.decision_trees import draw, grow, row_keys, tree_key, vote
+from scoremill.models.settings import Settings
+from scoremill.session import side_by_side
 
-TASKS_PER_CORE = 32
-VOTING_BYTES = 4 << 20
-_PLOT = ["trunk_no", "plot"]
+_ROWS_PER_DRAW = 100_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest: its trunks, and a table with the ``nodes`` of each plot's branches."""
+    """A fitted forest, with each tree as the bytes of its nodes."""
 
     settings: Settings
     binning: Binning
-    trunks: Sequence[Trunk]
-    branches: Lookup
+    trees: list[bytes]
 
     def add_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probabilities``, in class order.
 
-        A small forest is sent to the rows; the distinct rows are sent to a large one. Each class
-        starts with one vote of the smallest size, in case no tree knows the row's region.
+        Each class starts with one vote of the smallest size, in case no tree has drawn a row.
         """
-        if self.branches.is_small:
-            return rows.withColumn("probabilities", self._broadcast_probabilities)
-        binned = checkpoint(rows.withColumn("bins", self.binning.as_bytes()))
-        all_votes = f"aggregate(votes, {CLASSES}L, (so_far, more) -> so_far + more)"
-        shares = select(
-            self._shuffled_votes(binned.select("bins").distinct()),
-            "bins",
-            probabilities=f"transform(votes, own -> (own + 1) / {all_votes})",
-        )
-        return Lookup(shares, ["bins"]).attach(binned).drop("bins")
-
-    @cached_property
-    def _broadcast_probabilities(self) -> Column:
-        table, settings, trunks = self.branches.table, self.settings, self.trunks
-        nodes = {(row.trunk_no, row.plot): bytes(row.nodes) for row in table.collect()}
-        shared = table.sparkSession.sparkContext.broadcast(nodes)
+        trees = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         def shares(bins: np.ndarray) -> np.ndarray:
-            votes, hashes = np.ones((bins.shape[1], CLASSES), np.int64), row_hashes(bins)
-            for trunk_no, trunk in enumerate(trunks):
-                for plot, places in trunk.divide(bins, hashes):
-                    stored = shared.value.get((trunk_no, plot), b"")
-                    votes[places] += _stored_votes(settings, trunk, stored, bins[:, places])
-            return votes.T / votes.sum(axis=1)
-
-        return self.binning.compute(shares)
-
-    def _shuffled_votes(self, distinct: DataFrame) -> DataFrame:
-        """Bring rows and branches together by plot; a crowded plot is shared by several tasks."""
-        settings, trunks = self.settings, self.trunks
-        layout = np.dtype([("bins", "u1", (len(self.binning.features),))])
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"block": [b"".join(batch["bins"].to_pylist())]})
-
-        def ballot(key: tuple, visitors: pa.Table, branches: pa.Table) -> pa.Table:
-            rows = _rows_of(visitors, layout)
-            stored = b"".join(branches["nodes"].to_pylist())
-            votes = _stored_votes(settings, trunks[key[0].as_py()], stored, bins_of(rows))
-            return pa.table({"bins": binary_cells(rows["bins"]), "votes": list_cells(votes)})
-
-        routed = checkpoint(route(distinct.mapInArrow(pack, "block binary"), layout, trunks))
-        needed = f"ceil(sum(length(block)) / {VOTING_BYTES})"
-        tasks = Lookup(aggregate(routed.groupBy(_PLOT), tasks=needed), _PLOT)
-        visitors = assign(tasks.attach(routed), task="pmod(xxhash64(block), tasks)")
-        copies = assign(
-            tasks.attach(self.branches.table, "inner"), task="explode(sequence(0, tasks - 1))"
-        )
-        together = visitors.groupBy(*_PLOT, "task").cogroup(copies.groupBy(*_PLOT, "task"))
-        return _add_votes(together.applyInArrow(ballot, "bins binary, votes array<long>"))
+            votes = 1 + vote(trees.value, bins, math.inf, 0)
+            return votes / votes.sum(axis=1, keepdims=True)
 
-    def export(self, path: str) -> object:
-        """Write the branches below ``path``, and return what else ``restore`` needs."""
-        write_table(self.branches.table, f"{path}/branches")
-        return self.trunks
+        return rows.withColumn("probabilities", self.binning.compute(shares))
+
+    def export(self) -> list[bytes]:
+        """What ``restore`` needs."""
+        return self.trees
 
     @classmethod
-    def restore(
-        cls, spark: SparkSession, path: str, settings: Settings, binning: Binning, exported: list
-    ) -> Self:
+    def restore(cls, settings: Settings, binning: Binning, exported: list[bytes]) -> Self:
         """Rebuild an exported forest."""
-        branches = Lookup(spark.read.parquet(f"{path}/branches"), _PLOT)
-        return cls(settings, binning, [Trunk(*fields) for fields in exported], branches)
+        return cls(settings, binning, exported)
 
 
-def fit(data: PackedRows, settings: Settings) -> Forest:
-    """Fit a forest on all rows."""
-    trunks = grow_trunks(data, [NO_FOLD], settings.n_estimators, *_trunk_plan(data, settings))
-    layout = data.layout
+@dataclass(frozen=True)
+class _Bootstrap:
+    """How the trees of one forest draw and weigh the rows outside a fold."""
 
-    def grow_plot(key: tuple, group: pa.Table) -> pa.Table:
-        trunk_no, plot = (part.as_py() for part in key)
-        nodes = _grow_branches([settings], trunks[trunk_no], plot, _rows_of(group, layout))
-        return pa.table({"trunk_no": [trunk_no], "plot": [plot], "nodes": [nodes.tobytes()]})
+    settings: Settings
+    held_out: int
+    class_sizes: np.ndarray
+
+    def means(self, rows: np.ndarray) -> np.ndarray:
+        rate = min(self.settings.max_samples / max(self.class_sizes.sum(), 1), 1.0)
+        return rate * copies_outside(rows, self.held_out)
+
+    def samples(self, layout: np.dtype, batches: Iterator) -> Iterator[pa.RecordBatch]:
+        numbers = range(self.settings.n_estimators)
+        for rows in _in_larger_blocks(layout, batches):
+            keys, means = row_keys(rows), self.means(rows)
+            drawn = (rows[draw(keys ^ tree_key(self.settings.seed, n), means) > 0] for n in numbers)
+            for number, sample in zip(numbers, drawn):
+                yield pa.record_batch({"number": [number], "block": [sample.tobytes()]})
+
+    def tree(self, rows: np.ndarray, number: int) -> bytes:
+        settings, key = self.settings, tree_key(self.settings.seed, number)
+        draws = draw(row_keys(rows) ^ key, self.means(rows))
+        rows, draws = rows[draws > 0], draws[draws > 0]
+        weights = {
+            None: np.ones(CLASSES),
+            "balanced": balancing_weights(self.class_sizes),
+            "balanced_subsample": balancing_weights(np.bincount(rows["label"], draws, CLASSES)),
+        }[settings.class_weight]
+        return grow(rows, draws, weights, *_limits(settings), key).tobytes()
+
+
+def fit(data: PackedRows, wanted: Sequence[tuple[Settings, int]]) -> list[Forest]:
+    """Fit a forest for each pair of settings and fold to leave out."""
+    return [Forest(s, data.binning, _grow_trees(data, s, held_out)) for s, held_out in wanted]
+
+
+def cross_validate(data: PackedRows, candidates: Sequence[Settings]) -> np.ndarray:
+    """The flattened confusion counts per candidate and fold, by forests of the other folds.
+
+    A forest with fewer, shallower or less finely split trees is a part of the largest one, so only
+    that is grown. It goes to the held-out rows, which stay where they are.
+    """
+    spark, families = data.blocks.sparkSession, defaultdict(list)
+    for number, s in enumerate(candidates):
+        families[s.class_weight, s.max_samples, s.seed].append(number)
+    counts = np.zeros((len(candidates), len(data.folds), CLASSES**2))
+
+    def count(numbers: list[int], fold: int) -> None:
+        family = [candidates[number] for number in numbers]
+        largest = replace(
+            max(family, key=_limits),
+            n_estimators=max(settings.n_estimators for settings in family),
+            min_samples_split=min(settings.min_samples_split for settings in family),
+        )
+        trees, layout = spark.sparkContext.broadcast(_grow_trees(data, largest, fold)), data.layout
 
-    table = _by_plot(data, trunks).applyInArrow(grow_plot, "trunk_no long, plot long, nodes binary")
-    return Forest(settings, data.binning, trunks, Lookup(table, _PLOT))
+        def measure(block: bytes) -> np.ndarray:
+            return _confusions(trees.value, family, fold, np.frombuffer(block, layout))
 
+        sums = total(data.blocks, data.partitions, measure)
+        counts[numbers, fold] = sums.reshape(len(family), -1)
+        trees.destroy()
 
-def cross_validate(data: PackedRows, candidates: dict[int, Settings]) -> DataFrame:
-    """Predict each fold with forests fitted on the other folds.
+    work = [partial(count, numbers, fold) for numbers in families.values() for fold in data.folds]
+    side_by_side(spark, work, at_once=2)
+    return counts
 
-    Returns ``setting_no``, ``fold_no``, ``true_class``, ``predicted_class`` and partial sums of
-    ``row_count``. A forest with fewer, shallower or less finely split trees is a part of the
-    largest one, so only that is grown. Held-out rows travel to their plots with the training rows.
-    """
-    sharing_trunks = defaultdict(dict)
-    for number, settings in candidates.items():
-        sharing_trunks[_trunk_plan(data, settings)][number] = settings
-    parts = [_cross_validate(data, group, plan) for plan, group in sharing_trunks.items()]
-    return reduce(DataFrame.union, parts)
-
-
-def _trunk_plan(data: PackedRows, settings: Settings) -> tuple[int, int, bool]:
-    return trunk_depth(data, settings.max_depth), settings.seed, settings.class_weight is not None
-
-
-def _cross_validate(data: PackedRows, candidates: dict[int, Settings], plan: tuple) -> DataFrame:
-    largest = max(settings.n_estimators for settings in candidates.values())
-    trunks = grow_trunks(data, data.folds, largest, *plan)
-    layout, tried = data.layout, list(candidates.values())
-
-    def try_plot(key: tuple, group: pa.Table) -> pa.Table:
-        trunk_no, plot = (part.as_py() for part in key)
-        return _held_out_votes(tried, trunks[trunk_no], plot, _rows_of(group, layout))
-
-    ballots = _by_plot(data, trunks).applyInArrow(
-        try_plot, "fold_no long, true_class long, row_count long, bins binary, votes array<long>"
-    )
-    numbered = _add_votes(ballots).selectExpr(
-        "*", f"posexplode({literal(list(candidates))}) AS (place, setting_no)"
-    )
-    return select(
-        assign(numbered, own=f"slice(votes, place * {CLASSES} + 1, {CLASSES})"),
-        "setting_no",
-        "fold_no",
-        "true_class",
-        predicted_class="array_position(own, array_max(own)) - 1",
-        row_count="row_count",
-    )
-
-
-def _by_plot(data: PackedRows, trunks: Sequence[Trunk]) -> GroupedData:
-    """Group the rows by plot. Growing costs far more than the bytes suggest, hence many tasks."""
-    cores = data.blocks.sparkSession.sparkContext.defaultParallelism
-    plots = sum(sum(trunk.plots) for trunk in trunks)
-    routed = route(data.blocks, data.layout, trunks)
-    return routed.repartition(min(plots, TASKS_PER_CORE * cores), *_PLOT).groupBy(_PLOT)
-
-
-def _add_votes(ballots: DataFrame) -> DataFrame:
-    """Add up the ``votes`` of rows that agree in all else; there is one such row per trunk."""
-    keys = [column for column in ballots.columns if column != "votes"]
-    return select(
-        aggregate(ballots.groupBy(keys), ballots="collect_list(votes)"),
-        *keys,
-        votes="""aggregate(slice(ballots, 2, size(ballots)), ballots[0],
-                           (so_far, more) -> zip_with(so_far, more, (a, b) -> a + b))""",
-    )
-
-
-def _rows_of(group: pa.Table, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(group["block"].to_pylist()), layout)
-
-
-def _in_standard_form(rows: np.ndarray) -> np.ndarray:
-    """The rows merged across folds and sorted, so that nothing depends on how they arrived."""
-    plain = rows.copy()
-    plain["fold"] = plain["copies"] = 0
-    distinct, places = np.unique(plain.view(f"S{rows.itemsize}"), return_inverse=True)
-    merged = distinct.view(rows.dtype)
-    merged["copies"] = np.bincount(places, rows["copies"])
-    return merged
-
-
-def _limits(settings: Settings, trunk: Trunk) -> tuple[int, float, int]:
-    """The number of a trunk's trees, the levels left for their branches, and the size to split."""
-    levels_left = (settings.max_depth or math.inf) - len(trunk.splits)
-    return trunk.trees_of(settings.n_estimators), levels_left, settings.min_samples_split
-
-
-def _grow_branches(
-    candidates: Sequence[Settings], trunk: Trunk, plot: int, rows: np.ndarray
+
+def _limits(settings: Settings) -> tuple[float, int]:
+    return settings.max_depth or math.inf, settings.min_samples_split
+
+
+def _grow_trees(data: PackedRows, settings: Settings, held_out: int) -> list[bytes]:
+    bootstrap, layout = _Bootstrap(settings, held_out, data.class_sizes(held_out)), data.layout
+    if data.everywhere:
+        cores = data.blocks.sparkSession.sparkContext.defaultParallelism
+        return in_order(data.share_out(bootstrap.tree, range(settings.n_estimators), cores))
+
+    def grow_tree(key: tuple, sample: pa.Table) -> pa.Table:
+        rows, number = np.frombuffer(b"".join(sample["block"].to_pylist()), layout), key[0].as_py()
+        return pa.table({"number": [number], "result": [bootstrap.tree(rows, number)]})
+
+    draw_samples = partial(bootstrap.samples, layout)
+    samples = data.blocks.mapInArrow(draw_samples, "number long, block binary")
+    by_tree = samples.repartition(settings.n_estimators, "number").groupBy("number")
+    return in_order(by_tree.applyInArrow(grow_tree, "number long, result binary"))
+
+
+def _in_larger_blocks(layout: np.dtype, batches: Iterator) -> Iterator[np.ndarray]:
+    gathered = bytearray()
+    for (block,) in each_row(batches):
+        gathered += block
+        if len(gathered) >= _ROWS_PER_DRAW * layout.itemsize:
+            yield np.frombuffer(gathered, layout)
+            gathered = bytearray()
+    if gathered:
+        yield np.frombuffer(gathered, layout)
+
+
+def _confusions(
+    trees: list[bytes], family: Sequence[Settings], fold: int, rows: np.ndarray
 ) -> np.ndarray:
-    """Branches that contain those of all ``candidates``, which share seed and class weights."""
-    trees, depths, min_sizes = zip(*(_limits(settings, trunk) for settings in candidates))
-    class_weight, seed = candidates[0].class_weight, candidates[0].seed
-    rows = _in_standard_form(rows)
-    weights = sample_weights(trunk, plot, rows, max(trees), class_weight, seed)
-    random = np.random.default_rng([seed, trunk.number, plot, 1])
-    return grow(bins_of(rows), rows["label"], weights, max(depths), min(min_sizes), random)
-
-
-def _stored_votes(settings: Settings, trunk: Trunk, stored: bytes, bins: np.ndarray) -> np.ndarray:
-    trees, depth, min_size = _limits(settings, trunk)
-    return vote(np.frombuffer(stored, NODE), trees, bins, depth, min_size)
-
-
-def _held_out_votes(
-    candidates: Sequence[Settings], trunk: Trunk, plot: int, rows: np.ndarray
-) -> pa.Table:
-    training, tried = rows[rows["fold"] != trunk.held_out], rows[rows["fold"] == trunk.held_out]
-    bins = bins_of(tried)
-
-    @cache
-    def branches(class_weight: str | None) -> np.ndarray:
-        alike = [settings for settings in candidates if settings.class_weight == class_weight]
-        return _grow_branches(alike, trunk, plot, training)
-
-    @cache
-    def votes(class_weight: str | None, trees: int, depth: float, min_size: int) -> np.ndarray:
-        return vote(branches(class_weight), trees, bins, depth, min_size)
-
-    cast = [votes(settings.class_weight, *_limits(settings, trunk)) for settings in candidates]
-    return pa.table(
-        {
-            "fold_no": tried["fold"].astype(np.int64),
-            "true_class": tried["label"].astype(np.int64),
-            "row_count": tried["copies"].astype(np.int64),
-            "bins": binary_cells(tried["bins"]),
-            "votes": list_cells(np.hstack(cast)),
-        }
-    )
+    rows = rows[rows["copies"][:, fold] > 0]
+    counts, so_far = {}, {}
+    for settings in sorted(family, key=lambda settings: settings.n_estimators):
+        done, votes = so_far.get(_limits(settings), (0, 0))
+        votes = votes + vote(trees[done : settings.n_estimators], rows["bins"], *_limits(settings))
+        so_far[_limits(settings)] = settings.n_estimators, votes
+        counts[settings] = confusion(rows, fold, votes.argmax(axis=1))
+    return np.concatenate([counts[settings] for settings in family])

@@ -21,9 +21,11 @@ class Settings:
         n_estimators: The number of trees or boosting rounds.
         max_depth: The deepest level of a tree; None leaves a forest's trees unlimited.
         learning_rate: The share of each boosting round's step that is taken.
-        min_samples_split: The distinct rows that a node of a forest needs to be split.
+        min_samples_split: The rows of its tree's sample that a node of a forest needs to be split.
         class_weight: None weighs all rows alike, and 'balanced' all classes. A forest also knows
             'balanced_subsample', which balances the classes within each tree's own sample.
+        max_samples: A forest's trees each draw, on average, as many rows as there are, but at most
+            this many. It bounds a task's memory and the forest's size. Boosting uses all rows.
     """
 
     model_type: str
@@ -33,6 +35,7 @@ class Settings:
     min_samples_split: int | None = None
     class_weight: str | None = None
     seed: int = SEED
+    max_samples: int = 100_000
 
     def __post_init__(self):
         check_family(self.model_type)
@@ -42,6 +45,7 @@ class Settings:
                 "learning_rate": self.learning_rate is None,
                 "min_samples_split": (self.min_samples_split or 0) >= 2,
                 "class_weight": self.class_weight in (None, "balanced", "balanced_subsample"),
+                "max_samples": self.max_samples >= 1,
             }
         else:
             valid = {

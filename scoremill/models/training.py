@@ -1,31 +1,38 @@
 """Fitting, cross-validating, applying and storing models of any family."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import cache, partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.functions.sql import aggregate, assign, one_of
+from scoremill.functions.sql import assign, one_of
 from scoremill.models import boosting, forest
 from scoremill.models.binning import Binning
-from scoremill.models.blocks import PackedRows
+from scoremill.models.blocks import CLASSES, NO_FOLD, PackedRows, in_order
 from scoremill.models.settings import Settings
 from scoremill.operators.splitting import Strata
 from scoremill.schema import CLASS_NUMBERS, FEATURES, FOLDS, LABEL
 from scoremill.session import side_by_side
 from scoremill.sources import files
-from scoremill.sources.scratch import checkpoint
-from scoremill.sources.tables import require_columns
+from scoremill.sources.tables import require_columns, small_table
 
 Model = forest.Forest | boosting.BoostedTrees
+_TREES = "number bigint, result binary"
 
 
 class Examples:
-    """The labelled rows of a table with ``example_id``, ``split_name``, features and label."""
+    """The labelled rows of a table with ``example_id``, ``split_name``, features and label.
 
-    def __init__(self, sets: DataFrame, features: Sequence[str] = FEATURES):
-        require_columns(sets, ["example_id", "split_name", *features, LABEL], "the training sets")
+    The features are given by name, or as a ``Binning`` already learned from the train rows.
+    """
+
+    def __init__(self, sets: DataFrame, features: Sequence[str] | Binning = FEATURES):
+        names = () if isinstance(features, Binning) else features
+        require_columns(sets, ["example_id", "split_name", *names, LABEL], "the training sets")
         labelled = sets.where(one_of(LABEL, CLASS_NUMBERS))
         self.spark = sets.sparkSession
         self.train = labelled.where("split_name = 'train'")
@@ -34,10 +41,11 @@ class Examples:
             self.spark,
             [
                 partial(Strata, self.train, LABEL, CLASS_NUMBERS, "example_id"),
-                partial(Binning.learn, self.train, features),
+                lambda: Binning.learn(self.train, names) if names else features,
                 self.test.count,
             ],
         )
+        self.fold_no = cache(self._strata.fold_no)
         self.train_rows = sum(self._strata.sizes.values())
         if not self.train_rows:
             raise ValueError("There are no labelled 'train' rows to learn from.")
@@ -48,7 +56,7 @@ class Examples:
 
     def in_folds(self, seed: int | None, folds: int = FOLDS) -> PackedRows:
         """The train rows in stratified folds: shuffled with a seed, else in order of their id."""
-        fold_no = self._strata.fold_no(folds, seed)
+        fold_no = self.fold_no(folds, seed)
         return PackedRows.pack(self.train, self._binning, self.train_rows, folds, fold_no)
 
     def with_sizes(self, summary: DataFrame) -> DataFrame:
@@ -58,22 +66,30 @@ class Examples:
 
 def fit(data: PackedRows, settings: Settings) -> Model:
     """Fit a model on all packed rows, whatever their fold."""
-    return (forest if settings.is_forest else boosting).fit(data, settings)
+    return fit_without(data, settings, [NO_FOLD])[0]
+
+
+def fit_without(data: PackedRows, settings: Settings, folds: Sequence[int]) -> list[Model]:
+    """For each of the folds, fit a model on the rows outside it."""
+    learner = forest if settings.is_forest else boosting
+    return learner.fit(data, [(settings, fold) for fold in folds])
 
 
 def cross_validate(data: PackedRows, candidates: Sequence[Settings]) -> DataFrame:
     """The confusion counts per ``fold_no`` and ``setting_no``, the place among ``candidates``."""
+    spark = data.blocks.sparkSession
+    counts = np.zeros((len(candidates), len(data.folds), CLASSES**2), np.int64)
 
-    def count(learner, own: dict[int, Settings]) -> DataFrame:
-        cells = learner.cross_validate(data, own).where("row_count > 0")
-        groups = cells.groupBy("setting_no", "fold_no", "true_class", "predicted_class")
-        return checkpoint(aggregate(groups, row_count="sum(row_count)"))
+    def count(learner, numbers: list[int]) -> None:
+        counts[numbers] = learner.cross_validate(data, [candidates[number] for number in numbers])
 
-    shares = {forest: {}, boosting: {}}
+    shares = defaultdict(list)
     for number, settings in enumerate(candidates):
-        shares[forest if settings.is_forest else boosting][number] = settings
-    work = [partial(count, learner, own) for learner, own in shares.items() if own]
-    return reduce(DataFrame.union, side_by_side(data.blocks.sparkSession, work))
+        shares[forest if settings.is_forest else boosting].append(number)
+    side_by_side(spark, [partial(count, *share) for share in shares.items()])
+    cells = [(*at, *divmod(pair, CLASSES), n) for (*at, pair), n in np.ndenumerate(counts) if n]
+    names = "setting_no", "fold_no", "true_class", "predicted_class", "row_count"
+    return small_table(spark, cells, ", ".join(f"{name} bigint" for name in names))
 
 
 def predict(model: Model, rows: DataFrame) -> DataFrame:
@@ -82,21 +98,37 @@ def predict(model: Model, rows: DataFrame) -> DataFrame:
     return assign(model.add_probabilities(rows), predicted_class=likeliest)
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write a model into the folder ``path``, in place of an earlier one."""
+def save_model(
+    spark: SparkSession, model: Model, path: str, scaler_digest: str | None = None
+) -> None:
+    """Write a model into the folder ``path``, in place of an earlier one.
+
+    The trees go into a new folder, and only then does ``model.json`` name it. If the save stops
+    halfway, the earlier model is still whole.
+    """
+    trees = f"trees-{uuid.uuid4().hex[:12]}"
+    table = small_table(spark, enumerate(model.export()), _TREES)
+    table.write.parquet(f"{path}/{trees}")
     content = {
         "settings": asdict(model.settings),
         "binning": vars(model.binning),
-        "trees": model.export(path),
+        "trees": trees,
+        "scaler_digest": scaler_digest,
     }
     files.write_json(spark, f"{path}/model.json", content)
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Read a model that ``save_model`` wrote."""
+def describe_model(spark: SparkSession, path: str) -> dict:
+    """All that ``save_model`` noted about a model, without its trees."""
     if not files.exists(spark, f"{path}/model.json"):
         raise FileNotFoundError(f"No model is saved at {path}. Run the training job first.")
-    content = files.read_json(spark, f"{path}/model.json")
+    return files.read_json(spark, f"{path}/model.json")
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Read a model that ``save_model`` wrote."""
+    content = describe_model(spark, path)
     settings, binning = Settings(**content["settings"]), Binning(**content["binning"])
+    trees = in_order(spark.read.schema(_TREES).parquet(f"{path}/{content['trees']}"))
     kind = forest.Forest if settings.is_forest else boosting.BoostedTrees
-    return kind.restore(spark, path, settings, binning, content["trees"])
+    return kind.restore(settings, binning, trees)

@@ -3,12 +3,11 @@
 from pyspark.sql import SparkSession
 
 from scoremill.models.scorer import Scorer
-from scoremill.models.settings import Settings
+from scoremill.models.settings import BASELINES
 from scoremill.sources.scratch import new_folder
 from scoremill.sources.tables import read_table
 
-# Unlike a deep forest, boosted trees do not grow with the training data.
-SCORING_MODEL = Settings("boost_b", 20, max_depth=4, learning_rate=0.4, class_weight="balanced")
+SCORING_MODEL = BASELINES["boost_b"]
 
 
 def saved_scorer(spark: SparkSession, data_dir: str) -> str:

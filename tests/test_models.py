@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoremill.models import blocks, boosting, branches, forest, rounds, trunks
+from scoremill.models import blocks, boosting, decision_trees, gradient_trees
 from scoremill.models.evaluation import predict_labelled, round_curve
-from scoremill.models.levels import leaf_numbers
 from scoremill.models.settings import GRIDS, Settings, expand
 from scoremill.models.training import Examples, cross_validate, fit, load_model, save_model
 from scoremill.operators import lookup
-from tests.helpers import assert_same_rows
+from scoremill.operators.scaling import Scaler
+from tests.helpers import assert_same_rows, macro_f1, stopping_before
 
 FEATURES = ["x", "y", "flag", "noise", "constant", "unknown"]
 FOREST = Settings("forest", 30, min_samples_split=2, class_weight="balanced_subsample")
@@ -74,105 +74,182 @@ def test_model_learns_and_survives_saving(spark, examples, data, settings, tmp_p
 
 
 @both_learners
-def test_ids_partitions_and_test_rows_do_not_matter(sets, examples, data, settings, monkeypatch):
-    expected = predict_labelled(fit(data, settings), examples.test).collect()
+def test_a_stopped_save_leaves_the_earlier_model(spark, data, settings, tmp_path):
+    earlier = fit(data, settings)
+    save_model(spark, earlier, str(tmp_path))
+    with stopping_before("model.json"):
+        save_model(spark, fit(data, replace(settings, n_estimators=3)), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).export() == earlier.export()
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [FOREST, replace(FOREST, max_samples=300), replace(BOOSTED, n_estimators=5)],
+    ids=["forest", "bounded forest", "boosted"],
+)
+def test_ids_sizes_and_test_rows_change_no_tree(sets, data, settings, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(blocks, "PARTITION_ROWS", 200)
     monkeypatch.setattr(blocks, "FAN_IN", 4)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     train = sets.where("split_name = 'train'").repartition(5)
     other = Examples(train.withColumn("example_id", -train.example_id), FEATURES).packed()
-    assert other.partitions == 7
-    assert predict_labelled(fit(other, settings), examples.test).collect() == expected
+    assert other.partitions == 7 and data.everywhere and not other.everywhere
+    assert fit(other, settings).export() == fit(data, settings).export()
+
 
+def test_a_team_in_passes_scores_as_single_models_do(data):
+    short = replace(BOOSTED, n_estimators=3, learning_rate=1.0)
+    candidates = [short, replace(short, class_weight="balanced"), replace(short, max_depth=1)]
+    in_passes = cross_validate(replace(data, everywhere=None), candidates)
+    assert_same_rows(in_passes, cross_validate(data, candidates))
 
-def test_boosted_leaves_are_newton_steps_on_all_rows(data):
+
+def test_every_boosted_node_takes_the_best_of_all_splits(data):
     settings = replace(BOOSTED, n_estimators=4, learning_rate=0.5, class_weight="balanced")
-    model, rows = fit(data, settings), unpacked(data)
-    truth = np.eye(3)[rows["label"]]
-    class_sizes = rows["copies"] @ truth
-    weights = rows["copies"] * (class_sizes.sum() / (3 * class_sizes))[rows["label"]]
+    trees, rows = fit(data, settings).trees, unpacked(data)
+    bins, truth, copies = rows["bins"], np.eye(3)[rows["label"]], rows["copies"].sum(axis=1)
+    weights = copies * (copies.sum() / (3 * copies @ truth))[rows["label"]]
     margins = np.zeros_like(truth)
-    assert len(model.trees.leaves) == 4
-    for leaves, leaf in zip(model.trees.leaves, leaf_numbers(rows["bins"].T, model.trees.splits)):
+
+    def step_and_merit(inside):
+        residual = (weights * inside) @ (truth - chances)
+        curvature = (weights * inside) @ (chances * (1 - chances)).sum(axis=1) / 2
+        step = residual / (curvature + gradient_trees.LEAF_PENALTY)
+        return step, step @ residual
+
+    def merit(inside, feature, threshold):
+        is_left = bins[:, feature] <= threshold
+        return step_and_merit(inside & is_left)[1] + step_and_merit(inside & ~is_left)[1]
+
+    assert len(trees) == 5
+    for tree in trees[1:]:
         chances = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
-        for number in range(8):
-            inside = weights * (leaf == number)
-            curvature = inside @ (chances * (1 - chances)) + rounds.LEAF_PENALTY
-            step = 0.5 * 2 / 3 * (inside @ (truth - chances)) / curvature
-            np.testing.assert_allclose(leaves[:, number], step, atol=2e-3)
-        margins += leaves.T[leaf]
+        nodes = np.ones(len(rows), int)
+        for node in range(1, 8):
+            inside = nodes == node
+            feature, threshold = tree["feature"][node], tree["threshold"][node]
+            best = max(merit(inside, f, cut) for f in range(6) for cut in {255, *bins[inside, f]})
+            assert merit(inside, feature, threshold) == pytest.approx(best, rel=1e-4)
+            nodes[inside] = 2 * node + (bins[inside, feature] > threshold)
+        steps = np.array([0.5 * step_and_merit(nodes == leaf)[0] for leaf in range(8, 16)])
+        reached = np.unique(nodes - 8)
+        np.testing.assert_allclose(tree["leaves"].T[reached], steps[reached], atol=2e-3)
+        margins += tree["leaves"].T[nodes - 8]
 
 
-def test_cohorts_learn_as_fast_as_single_rounds(examples, data, monkeypatch):
-    def losses():
-        curve = round_curve(examples, fit(data, replace(BOOSTED, n_estimators=60)), [20, 40, 60])
-        return [row.train_log_loss for row in curve.orderBy("rounds_done").collect()]
+def test_more_rounds_lower_the_loss(examples, data):
+    curve = round_curve(examples, fit(data, replace(BOOSTED, n_estimators=60)), [20, 40, 60])
+    losses = [row.train_log_loss for row in curve.orderBy("rounds_done").collect()]
+    assert math.log(3) > losses[0] > losses[1] > losses[2]
 
-    in_cohorts = losses()
-    assert math.log(3) > in_cohorts[0] > in_cohorts[1] > in_cohorts[2]
-    monkeypatch.setattr(rounds, "LARGEST_COHORT", 1)
-    assert in_cohorts == pytest.approx(losses(), abs=0.02)
 
+def grown(bins, labels, draws, depth=math.inf, min_size=2, tree_no=0):
+    rows = np.zeros(len(bins), blocks.row_type(bins.shape[1], 1))
+    rows["bins"], rows["label"] = bins, labels
+    key = decision_trees.tree_key(1, tree_no)
+    return decision_trees.grow(rows, draws, np.array([1.0, 2.0, 0.7]), depth, min_size, key)
 
-def test_branches_take_the_best_gini_split_and_grow_until_pure():
+
+def test_a_tree_takes_the_best_gini_split_and_grows_until_pure():
     rng = np.random.default_rng(6)
     values, labels = rng.permutation(200).astype(np.uint8), rng.integers(3, size=200)
-    weights = rng.random((2, 200))
-    nodes = branches.grow(values[None], labels, weights, math.inf, 2, rng)
+    draws = rng.integers(1, 9, 200)
+    nodes = grown(values[:, None], labels, draws)
 
-    def impurity(tree, threshold):
+    def impurity(threshold):
         is_left = values <= threshold
-        sides = [np.bincount(labels, weights[tree] * side) for side in (is_left, ~is_left)]
+        sides = [np.bincount(labels, draws * s, 3) * [1, 2, 0.7] for s in (is_left, ~is_left)]
         return sum(side.sum() * (1 - ((side / side.sum()) ** 2).sum()) for side in sides)
 
-    for tree in range(2):
-        assert nodes["threshold"][tree] == np.argmin([impurity(tree, cut) for cut in range(199)])
-    votes = branches.vote(nodes, 2, values[None], math.inf, 2)
+    assert nodes["threshold"][0] == np.argmin([impurity(cut) for cut in range(199)])
+    votes = decision_trees.vote([nodes.tobytes()], values[:, None], math.inf, 2)
     np.testing.assert_array_equal(votes.argmax(axis=1), labels)
 
 
+def test_a_node_draws_features_until_one_can_split():
+    bins = np.zeros((2, 47), np.uint8)
+    bins[1, 30] = 9
+    for tree_no in range(50):
+        root = grown(bins, [0, 1], np.array([1, 1]), tree_no=tree_no)[0]
+        assert (root["feature"], root["threshold"], root["left"]) == (30, 4, 1)
+
+
 @pytest.mark.parametrize(("depth", "min_size"), [(3, 2), (math.inf, 5)])
 def test_voting_within_limits_equals_growing_within_them(depth, min_size):
     rng = np.random.default_rng(7)
-    bins, labels = rng.integers(224, size=(1, 300), dtype=np.uint8), rng.integers(3, size=300)
-    weights = rng.random((4, 300))
-    full = branches.grow(bins, labels, weights, math.inf, 2, rng)
-    limited = branches.grow(bins, labels, weights[:3], depth, min_size, rng)
-    np.testing.assert_allclose(
-        branches.vote(full, 3, bins, depth, min_size), branches.vote(limited, 3, bins, math.inf, 2)
+    bins, labels = rng.integers(224, size=(300, 9), dtype=np.uint8), rng.integers(3, size=300)
+    sample = bins, labels, rng.integers(1, 3, 300)
+    full = [grown(*sample, tree_no=no).tobytes() for no in range(3)]
+    limited = [grown(*sample, depth, min_size, no).tobytes() for no in range(3)]
+    np.testing.assert_array_equal(
+        decision_trees.vote(full, bins, depth, min_size),
+        decision_trees.vote(limited, bins, math.inf, 2),
     )
 
 
+@pytest.mark.parametrize("mean", [0.01, 1.0, 40.0, 5000.0])
+def test_draws_have_the_mean_and_variance_of_a_bootstrap(mean):
+    draws = decision_trees.draw(np.arange(400_000, dtype=np.uint64), np.full(400_000, mean))
+    assert (draws.mean(), draws.var()) == pytest.approx((mean, mean), rel=0.05)
+
+
+def nodes_of(model):
+    return [np.frombuffer(tree, decision_trees.NODE) for tree in model.trees]
+
+
 def test_each_tree_balances_its_own_bootstrap_sample(data):
-    (trunk,) = trunks.grow_trunks(data, [blocks.NO_FOLD], 4, 2, 42, True)
-    rows = unpacked(data)
-    bins = blocks.bins_of(rows)
-    plots = list(trunk.divide(bins, trunks.row_hashes(bins)))
-
-    def class_totals(class_weight):
-        return sum(
-            trunks.sample_weights(trunk, plot, rows[places], 4, class_weight, 42)
-            @ np.eye(3)[rows["label"][places]]
-            for plot, places in plots
-        )
-
-    np.testing.assert_allclose(class_totals(None).sum(axis=1), 1250)
-    np.testing.assert_allclose(class_totals("balanced_subsample"), 1250 / 3)
-    assert 0 < np.abs(class_totals("balanced") / (1250 / 3) - 1).max() < 0.4
-
-
-def test_large_forest_has_small_plots_and_is_not_broadcast(examples, data, monkeypatch):
-    monkeypatch.setattr(trunks, "PLOT_ROWS", 80)
-    model = fit(data, FOREST)
-    bins = blocks.bins_of(unpacked(data))
-    for trunk in model.trunks:
-        assert max(len(places) for _, places in trunk.divide(bins, trunks.row_hashes(bins))) < 110
-    expected = predict_labelled(model, examples.test).toArrow().to_pylist()
-    assert np.mean([row["true_class"] == row["predicted_class"] for row in expected]) > 0.85
+    def roots(**changes):
+        return np.array([nodes[0] for nodes in nodes_of(fit(data, replace(FOREST, **changes)))])
 
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(forest, "VOTING_BYTES", 60)
-    assert_same_rows(predict_labelled(model, examples.test), expected)
+    assert roots(class_weight=None)["size"].mean() == pytest.approx(1250, rel=0.03)
+    assert roots(max_samples=300)["size"].mean() == pytest.approx(300, rel=0.05)
+    assert not np.ptp(roots(class_weight="balanced_subsample")["votes"])
+    balanced = roots(class_weight="balanced")["votes"]
+    assert 0 < np.abs(balanced / balanced.mean() - 1).max() < 0.4
+
+
+def generated(spark, count, label, *features):
+    """Rows made from their ``id``, of which every fifth is a test row."""
+    split_name = "IF(id % 5 = 0, 'test', 'train') AS split_name"
+    rows = spark.range(count).selectExpr("id", "id AS example_id", split_name, *features)
+    return rows.selectExpr("*", f"int({label}) AS credit_score")
+
+
+def score_of(sets, features, settings):
+    examples = Examples(sets, features)
+    rows = predict_labelled(fit(examples.packed(), settings), examples.test).toPandas()
+    return macro_f1(rows.true_class, rows.predicted_class)
+
+
+def test_shallow_trees_on_many_rows_all_differ(spark, no_broadcast):
+    names = [f"x{no}" for no in range(9)]
+    columns = [f"pmod(hash(id, '{name}'), 1000) AS {name}" for name in names]
+    examples = Examples(generated(spark, 500_000, "(x0 + x1 + x2) DIV 1000", *columns), names)
+    trees = nodes_of(fit(examples.packed(), replace(FOREST, max_depth=4)))
+    assert examples.train_rows == 400_000
+    assert len({tuple(nodes["feature"]) for nodes in trees}) == len(trees) == 30
+    assert {np.count_nonzero(nodes["left"] == 0) for nodes in trees} == {16}
+
+
+def test_copies_count_towards_the_rows_needed_to_split(spark):
+    bits = [f"getbit(id, {no}) AS {name}" for no, name in enumerate("abc")]
+    patterns = generated(spark, 3000, "(a + b + c) % 2", *bits)
+    assert score_of(patterns, list("abc"), replace(FOREST, min_samples_split=5)) == 1.0
+
+
+@both_learners
+def test_a_shift_or_one_huge_value_costs_no_accuracy(spark, settings):
+    def score(feature, standardised=False):
+        columns = "pmod(hash(id), 3000) / 1000 AS plain", f"{feature} AS x"
+        sets = generated(spark, 4000, "plain", *columns)
+        sets = Scaler.fit(sets, ["x"]).transform(sets) if standardised else sets
+        return score_of(sets, ["x"], settings)
+
+    plain = score("plain")
+    assert plain > 0.98
+    assert score("plain + 10000") == pytest.approx(plain, abs=0.01)
+    assert score("IF(id = 1, 1e12, plain)", standardised=True) == pytest.approx(plain, abs=0.01)
 
 
 def test_cross_validation_predicts_each_row_without_having_seen_it(sets):
