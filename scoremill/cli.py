@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.jobs import (
+    audit,
     clean,
     evaluate,
     explore,
@@ -17,11 +18,12 @@ from scoremill.jobs import (
     prepare,
     run_reports,
     score,
+    track,
     train,
 )
 from scoremill.queries.catalog import run_query
 from scoremill.session import start_session
-from scoremill.sources.scratch import remove_staged
+from scoremill.sources.scratch import removing_staged
 from scoremill.sources.tables import read_records
 from scoremill.sources.training_sets import export_csv
 from scoremill.streaming import records, service
@@ -39,8 +41,12 @@ COMMANDS = {
     "export-csv": export_csv,
     "tune": train.tune_and_refit,
     "train": train.train_and_select,
+    "train-learned": train.train_on_learned_flags,
+    "track": track.track_run,
     "evaluate": evaluate.evaluate_saved_model,
     "run": full_run.raw_to_model,
+    "test-cases": audit.pick_test_cases,
+    "form-cost": audit.compare_form_encodings,
     "log-runs": run_reports.log_runs,
     "fold-reports": run_reports.write_fold_reports,
     "format-responses": run_reports.write_responses,
@@ -65,12 +71,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scoremill").setLevel(logging.INFO)
     spark, job = start_session(), COMMANDS[options.command]
-    try:
+    with removing_staged():
         result = job(*(_value(spark, parameter, options) for parameter in _parameters(job)))
         if result is not None:
             result.show()
-    finally:
-        remove_staged(spark)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -96,8 +100,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     elif kind is DataFrame:
         command.add_argument(flag, required=True, help="the path of a Parquet table")
-    elif kind is str:
-        command.add_argument(flag, required=True)
+    elif kind in (str, str | None):
+        is_required = parameter.default is parameter.empty
+        command.add_argument(flag, required=is_required, default=parameter.default)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind is not SparkSession:

@@ -33,6 +33,13 @@ def split_fields(line: str, names: Sequence[str]) -> str:
     return f"from_csv({line}, {literal(schema)}, {_ONLY_QUOTES_ESCAPE})"
 
 
+def field_list(line: str) -> str:
+    """A well-quoted line as an array of untrimmed texts, however many fields it has."""
+    fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
+    unquoted = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    return f"""transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
+
+
 def null_if_missing(text: str) -> str:
     """Null for a missing-value token, else the text as it is."""
     return f"IF({one_of(text, MISSING_TOKENS)}, NULL, {text})"

@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.functions.sql import aggregate, assign, select
 from scoremill.operators.lookup import Lookup
-from scoremill.operators.profile import overview
+from scoremill.operators.profile import overview, text_columns, text_profile
 from scoremill.operators.vocabulary import Vocabulary
 from scoremill.plans import deliveries, features
 from scoremill.plans.cleaning import Statistics, clean, clean_later
 from scoremill.plans.recipes import STANDARD, Recipe
 from scoremill.session import side_by_side
 from scoremill.sources.batches import BatchTable, KeyedTable
+from scoremill.sources.scratch import removing_staged, stage
 from scoremill.sources.tables import read_records, write_report, write_table
 
 
+@removing_staged()
 def clean_records(
     spark: SparkSession, records_path: str, output_dir: str, report: bool = False
 ) -> DataFrame:
     """Clean raw records into the table ``cleaned``, and keep the learned ``statistics``.
 
-    With ``report``, the outliers and missing values that remain are written to ``reports``.
+    With ``report``, the outliers and missing values that remain, and a description of the text
+    columns, are written to ``reports``.
     """
     cleaning = clean(read_records(spark, records_path))
     cleaning.statistics.save(f"{output_dir}/statistics")
@@ -29,6 +32,7 @@ def clean_records(
     if report:
         write_report(cleaning.outlier_report(), f"{output_dir}/reports/remaining_outliers")
         write_report(overview(cleaned), f"{output_dir}/reports/missing_values")
+        write_report(text_profile(cleaned, text_columns(cleaned)), f"{output_dir}/reports/texts")
     return cleaned
 
 
@@ -37,7 +41,7 @@ class GrowingCleanTable:
 
     Its rows also have ``loan_flags`` and ``occupation_flags`` by the first run's vocabularies. Each
     run is one batch of every table in the folder. The list of ``files`` is written last, so a run
-    that stops is done again, and a file that was taken on is never taken again.
+    that stops is done again, and a line that was taken on is never taken again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, recipe: Recipe = STANDARD):
@@ -49,6 +53,7 @@ class GrowingCleanTable:
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
         self.history = KeyedTable(spark, f"{folder}/history", recipe.customer_keys)
 
+    @removing_staged()
     def start(self, records: DataFrame) -> None:
         """Clean the raw table and save what later runs need, unless that has been done."""
         if self.files.next_batch():
@@ -70,12 +75,15 @@ class GrowingCleanTable:
             ],
         )
         self.cleaned.write(features.with_flag_lists(cleaning.cleaned, loan_types, occupations), 0)
-        self.files.write(aggregate(records, file_name="string(NULL)", last_row="max(row_id)"), 0)
+        no_file = {"file_name": "string(NULL)", "last_line": "bigint(NULL)"}
+        self.files.write(aggregate(records, **no_file, last_row="max(row_id)"), 0)
 
+    @removing_staged()
     def add(self, lines: DataFrame) -> DataFrame:
-        """Clean the records of the files that are new among ``lines``; add and return them.
+        """Clean the records among ``lines`` that are new; add and return them.
 
-        Their ``row_id`` continues the table's, in order of ``line_id``.
+        A line is new if its ``line_id`` is above the last one taken from a file of its name. The
+        records' ``row_id`` continues the table's, in order of ``line_id``.
         """
         batch = self.files.next_batch()
         statistics, loan_types, occupations, new_files, (last_row,) = side_by_side(
@@ -89,7 +97,8 @@ class GrowingCleanTable:
             ],
         )
         shift = f"{last_row + 1 - new_files.observed['first_line']}L"
-        classified = deliveries.classify_lines(new_files.attach(lines, "inner"))
+        chosen = new_files.attach(lines, "inner").where("line_id BETWEEN first_line AND last_line")
+        classified = stage(deliveries.classify_lines(chosen), "classified-lines")
         records = assign(deliveries.loaded_records(classified), row_id=f"line_id + {shift}")
         cleaned, known = clean_later(records, self.recipe, statistics, self.history.read(batch))
         flagged = features.with_flag_lists(cleaned, loan_types, occupations)
@@ -101,17 +110,22 @@ class GrowingCleanTable:
                 partial(self.history.write, known, batch),
             ],
         )
-        taken_on = select(new_files.table, "file_name", last_row=f"last_line + {shift}")
+        last_row = f"last_line + {shift}"
+        taken_on = select(new_files.table, "file_name", "last_line", last_row=last_row)
         self.files.write(taken_on, batch)
         return self.cleaned.read_batch(batch)
 
     def _choose_files(self, lines: DataFrame, batch: int) -> Lookup:
-        """The batch's files. The choice is stored, so a repeated run finishes the same batch."""
-        offered = aggregate(
-            lines.groupBy("file_name"), first_line="min(line_id)", last_line="max(line_id)"
+        """Per file, the range of its new lines. It is stored, so a repeated run takes the same."""
+        taken = aggregate(self.files.read().groupBy("file_name"), taken="max(last_line)")
+        new = Lookup(taken, ["file_name"]).attach(lines.select("file_name", "line_id"))
+        ranges = aggregate(
+            new.where("taken IS NULL OR line_id > taken").groupBy("file_name"),
+            first_line="min(line_id)",
+            last_line="max(line_id)",
         )
         chosen = BatchTable(self.spark, f"{self.folder}/chosen_files")
-        chosen.write(offered.join(self.files.read(), "file_name", "left_anti"), batch)
+        chosen.write(ranges, batch)
         first_line = "coalesce(min(first_line), 0)"
         return Lookup(chosen.read_batch(batch), ["file_name"], first_line=first_line)
 

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.plans import deliveries
+from scoremill.operators.lookup import Lookup
+from scoremill.plans import deliveries, headers
 from scoremill.sources.batches import KeyedTable
 from scoremill.sources.csv_folder import read_lines
+from scoremill.sources.scratch import removing_staged, stage
 from scoremill.sources.tables import write_table, write_tables
 
 
+@removing_staged()
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Load CSV lines into the table ``records``, and write the broken ones to ``quarantine``."""
-    classified = deliveries.classify_lines(lines)
+    classified = stage(deliveries.classify_lines(lines), "classified-lines")
     records, _ = write_tables(
         output_dir,
         records=deliveries.loaded_records(classified),
@@ -19,21 +22,48 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     return records
 
 
-def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder of CSV files, in order of their names, into ``records`` and ``quarantine``."""
-    return ingest_lines(read_lines(spark, csv_dir), output_dir)
+@removing_staged()
+def ingest_folder(
+    spark: SparkSession, csv_dir: str, output_dir: str, id_column: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV files into ``records``, matching columns by each file's own header.
+
+    Broken lines, and all records of a file that lacks a needed column, go to ``quarantine``; the
+    table ``files`` says what each file lacks. Lines are numbered in order of file name, or by
+    their column ``id_column``.
+    """
+    lines = read_lines(spark, csv_dir)
+    layouts = Lookup(headers.file_layouts(lines, id_column), ["file_name"])
+    split = stage(headers.split_by_header(lines, layouts), "split-lines")
+    records, *_ = write_tables(
+        output_dir,
+        records=headers.usable_records(split),
+        quarantine=headers.unusable_lines(split),
+        files=layouts.table.select("file_name", "outcome", "missing_columns"),
+    )
+    return records
 
 
+@removing_staged()
 def list_lines(
     spark: SparkSession, csv_dir: str, output_dir: str, first_line_id: int = 0
 ) -> DataFrame:
     """Write a folder of CSV files as the table ``lines``, which the jobs on deliveries take.
 
-    For a later delivery, choose a ``first_line_id`` above all ids so far.
+    Those jobs read fields by their place, so the files whose header is not the standard one go to
+    ``other_layouts``. For a later delivery, choose a ``first_line_id`` above all ids so far.
     """
-    return write_table(read_lines(spark, csv_dir, first_line_id), f"{output_dir}/lines")
+    lines = read_lines(spark, csv_dir, first_line_id)
+    checked = Lookup(headers.file_layouts(lines), ["file_name"]).attach(lines)
+    standard, _ = write_tables(
+        output_dir,
+        lines=checked.where("is_standard").select(lines.columns),
+        other_layouts=checked.where("NOT is_standard").select(lines.columns),
+    )
+    return standard
 
 
+@removing_staged()
 def merge_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
     """Upsert delivered lines into the table ``current``.
 
@@ -44,7 +74,7 @@ def merge_deliveries(lines: DataFrame, records: DataFrame, output_dir: str) -> D
     current = _merged_table(spark, output_dir)
     if not current.next_batch():
         current.write(deliveries.first_versions(records))
-    classified = deliveries.classify_lines(lines)
+    classified = stage(deliveries.classify_lines(lines), "classified-lines")
     unusable = deliveries.broken_lines(classified).union(deliveries.lines_without_id(classified))
     KeyedTable(spark, f"{output_dir}/quarantine", ["line_id"]).write(unusable)
     current.write(deliveries.newer_versions(deliveries.loaded_records(classified), current.read()))

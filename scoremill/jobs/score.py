@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from scoremill.functions.sql import assign, literal, select
 from scoremill.models.scorer import Scorer
+from scoremill.models.training import predict
 from scoremill.plans import forms, messages
 from scoremill.plans.cleaning import clean
 from scoremill.plans.features import HAS_LABEL, MODEL_FEATURES
+from scoremill.plans.learned_flags import LearnedFlags, standardise
 from scoremill.schema import FEATURES, LABEL
-from scoremill.sources.scratch import stage
+from scoremill.sources.scratch import removing_staged, stage
 from scoremill.sources.tables import write_table, write_tables
 
 
@@ -19,6 +21,7 @@ def check_calls(calls: DataFrame, output_dir: str) -> DataFrame:
     return outcomes(messages.accepted_calls(parsed), refused, "call_id", "accepted")
 
 
+@removing_staged()
 def score_calls(calls: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Answer each JSON call once, in ``responses`` or in ``refused``, and return all outcomes."""
     scorer = Scorer.load(calls.sparkSession, model_dir)
@@ -64,13 +67,21 @@ def score_forms(
     return outcomes(scores, rejected, "request_id", "scored")
 
 
+@removing_staged()
 def score_records(records: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
-    """Clean and classify all raw records, labelled or not, into the table ``scores``."""
+    """Clean and classify all raw records, labelled or not, into the table ``scores``.
+
+    A model that was trained on learned flags brings its own vocabularies.
+    """
     scorer = Scorer.load(records.sparkSession, model_dir)
     cleaned = clean(records, keep=["customer_id"]).cleaned
     labelled = assign(cleaned, known_score=f"IF({HAS_LABEL}, {LABEL}, NULL)")
     kept = "row_id", "customer_id", "known_score"
-    predictions = scorer.score(select(labelled, *kept, **MODEL_FEATURES))
+    if scorer.model.binning.array_column:
+        encoded = LearnedFlags.load(records.sparkSession, model_dir).encode(labelled, *kept[1:])
+        predictions = predict(scorer.model, standardise(encoded, scorer.scaler))
+    else:
+        predictions = scorer.score(select(labelled, *kept, **MODEL_FEATURES))
     return write_table(select(predictions, *kept, **messages.ANSWER), f"{output_dir}/scores")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoremill.functions.sql import named, one_of, select
-from scoremill.sources.scratch import checkpoint
+from scoremill.sources.scratch import checkpoint, stage
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
@@ -31,14 +31,16 @@ class Lookup:
         """Whether every executor can hold a copy."""
         return self.observed["bytes"] <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "left", is_stored: bool = False) -> DataFrame:
         """Join the table to ``rows`` on its keys.
 
         A small table is broadcast. Of a large one, only the part for the commonest keys is, as many
         as fit up to ``HOT_KEYS``. The other rows are shuffled, and none of their keys is common.
+        That takes three passes, so the rows are staged first unless ``is_stored`` says they are.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        rows = rows if is_stored else stage(rows, "lookup-rows")
         key_hash = f"xxhash64({', '.join(self.keys)})"
         fitting = min(max(BROADCAST_BYTES // self.observed["largest_row"], 1), HOT_KEYS)
         sizes = select(rows, key_hash=key_hash).groupBy("key_hash").count()

@@ -84,14 +84,16 @@ def _frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def text_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column its count, distinct count and commonest value; ties go to the smallest."""
+    """Per text column its values, gaps, distinct values and commonest one; ties go to the least."""
+    frequencies = assign(_frequencies(frame, columns), filled="nvl2(value, row_count, 0)")
     return per_column(
-        _frequencies(frame, columns).where("value IS NOT NULL"),
+        frequencies,
         columns,
-        value_count="coalesce(sum(row_count), 0)",
+        value_count="coalesce(sum(filled), 0)",
+        missing_count="coalesce(sum(row_count - filled), 0)",
         distinct_count="count(value)",
         top_value="min(IF(value IS NULL, NULL, struct(-row_count, value))).value",
-        top_count="coalesce(max(row_count), 0)",
+        top_count="coalesce(max(filled), 0)",
     ).drop("column_no")
 
 

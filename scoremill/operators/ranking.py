@@ -24,7 +24,7 @@ def number_rows(
     so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
     offsets = sizes.select(*keys, "_range", (so_far - F.col("_rows")).alias("_offset"))
     within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    numbered = Lookup(offsets, [*keys, "_range"]).attach(ranges)
+    numbered = Lookup(offsets, [*keys, "_range"]).attach(ranges, is_stored=True)
     return numbered.withColumn(name, F.col("_offset") + within).drop("_range", "_offset")
 
 

@@ -14,23 +14,27 @@ from scoremill.operators.ranking import latest_per_key
 from scoremill.schema import RECORD_COLUMNS
 
 _FIELDS = ("counter", *RECORD_COLUMNS)
-_LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
-_IS_LOADED = one_of("kind", ["complete", "short"])
-_IS_BROKEN = one_of("kind", ["broken_quoting", "too_many_fields"])
+LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+IS_LOADED = one_of("kind", ["complete", "short"])
+IS_BROKEN = one_of("kind", ["broken_quoting", "too_many_fields"])
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind``: skipped, broken_quoting, too_many_fields, short or complete."""
-    by_width = f"""elt(2 + int(signum({field_count("line_text")} - {len(_FIELDS)})),
+def line_kind(width: str) -> str:
+    """Whether a line is skipped, broken_quoting, too_many_fields, short or complete."""
+    by_width = f"""elt(2 + int(signum({field_count("line_text")} - {width})),
                        'short', 'complete', 'too_many_fields')"""
-    kind = f"""CASE WHEN line_no = 1 OR trim(line_text) = '' THEN 'skipped'
+    return f"""CASE WHEN line_no = 1 OR trim(line_text) = '' THEN 'skipped'
                     WHEN NOT {is_well_quoted("line_text")} THEN 'broken_quoting'
                     ELSE {by_width} END"""
-    return assign(lines, kind=once(kind))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``kind`` of each line of files in the standard layout."""
+    return assign(lines, kind=once(line_kind(str(len(_FIELDS)))))
 
 
 def _fields_of(classified: DataFrame, *kept: str) -> DataFrame:
-    split = assign(classified.where(_IS_LOADED), fields=once(split_fields("line_text", _FIELDS)))
+    split = assign(classified.where(IS_LOADED), fields=once(split_fields("line_text", _FIELDS)))
     return select(split, *kept, **{c: null_if_missing(f"fields.{c}") for c in RECORD_COLUMNS})
 
 
@@ -41,13 +45,13 @@ def loaded_records(classified: DataFrame) -> DataFrame:
 
 def broken_lines(classified: DataFrame) -> DataFrame:
     """The lines that cannot be read, with the ``reason``."""
-    return select(classified.where(_IS_BROKEN), *_LINE_COLUMNS, reason="kind")
+    return select(classified.where(IS_BROKEN), *LINE_COLUMNS, reason="kind")
 
 
 def lines_without_id(classified: DataFrame) -> DataFrame:
     """The readable lines whose record has no id, in the form of ``broken_lines``."""
-    anonymous = _fields_of(classified, *_LINE_COLUMNS).where("record_id IS NULL")
-    return select(anonymous, *_LINE_COLUMNS, reason="'no_record_id'")
+    anonymous = _fields_of(classified, *LINE_COLUMNS).where("record_id IS NULL")
+    return select(anonymous, *LINE_COLUMNS, reason="'no_record_id'")
 
 
 def file_account(classified: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def file_account(classified: DataFrame) -> DataFrame:
         classified.groupBy("file_name"),
         line_count="count(*)",
         skipped_lines="count_if(kind = 'skipped')",
-        quarantined_lines=f"count_if({_IS_BROKEN})",
+        quarantined_lines=f"count_if({IS_BROKEN})",
         short_lines="count_if(kind = 'short')",
         complete_lines="count_if(kind = 'complete')",
     )

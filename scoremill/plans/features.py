@@ -4,7 +4,6 @@ Training and every way of scoring use ``MODEL_FEATURES``, so their codes cannot
 """
 
 import string
-from collections import Counter
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +23,6 @@ from scoremill.schema import (
 )
 from scoremill.sources.tables import small_table
 
-MOST_FLAG_COLUMNS = 500
-
 # The codes of the ordered categories; the last argument is the code of anything else.
 CATEGORY_CODES = {
     "month_index": recode("month_name", positions(MONTHS), 1.0),
@@ -102,27 +99,6 @@ def with_flag_lists(
     return select(both, *cleaned.columns, "loan_flags", occupation_flags="flags")
 
 
-def encode_with_learned_flags(
-    cleaned: DataFrame, loan_types: Vocabulary, occupations: Vocabulary
-) -> DataFrame:
-    """Encode cleaned records with one flag column per learned entry, in place of the fixed list."""
-    flags = [
-        (name, make_flag(entry))
-        for vocabulary, make_flag in ((loan_types, _loan_flag), (occupations, _occupation_flag))
-        for entry, name in vocabulary.flag_columns(MOST_FLAG_COLUMNS)
-    ]
-    columns = {name: MODEL_FEATURES[name] for name in NUMERIC_FEATURES}
-    # Spark ignores case in column names, so names that differ only in case are numbered.
-    taken = Counter(columns.keys())
-    for name, expression in flags:
-        while taken[name.lower()]:
-            taken[name.lower()] += 1
-            name = f"{name}_{taken[name.lower()]}"
-        taken[name.lower()] = 1
-        columns[name] = expression
-    return select(cleaned, "row_id", **columns, credit_score=CLASS_NUMBER)
-
-
 def compare_with_fixed_flags(rows: DataFrame) -> DataFrame:
     """Set the flags that ``flag_sources`` rows would yield against the ones that scoring sends."""
     baseline = aggregate(rows, first="min(occupation)").first().first

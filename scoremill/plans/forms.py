@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 
 from scoremill.functions.codes import flag, recode, recode_contained
-from scoremill.functions.sql import aggregate, assign, literal, one_of, select
+from scoremill.functions.sql import aggregate, assign, literal, named, one_of, select
 from scoremill.functions.text import with_underscores
 from scoremill.operators.cells import cells, of_column
 from scoremill.plans.features import MODEL_FEATURES
@@ -33,6 +33,7 @@ _AS_SENT = MODEL_FEATURES | {
         for name, loan in LOAN_FLAGS.items()
     },
 }
+_AT_ODDS = [name for name in _AS_SENT if _AS_SENT[name] != _AS_TRAINED[name]]
 
 
 class FormRules:
@@ -92,16 +93,27 @@ def encode_as_sent(requests: DataFrame, *kept: str) -> DataFrame:
     return select(_like_cleaned_records(requests), *kept, **_AS_SENT)
 
 
+def encode_both_ways(requests: DataFrame, *kept: str) -> DataFrame:
+    """The features as the structs ``sent`` and ``trained``, and the ``changed_features``."""
+    changed = [f"IF(({_AS_SENT[n]}) <=> ({_AS_TRAINED[n]}), NULL, {literal(n)})" for n in _AT_ODDS]
+    return select(
+        _like_cleaned_records(requests),
+        *kept,
+        sent=f"struct({', '.join(named(_AS_SENT))})",
+        trained=f"struct({', '.join(named(_AS_TRAINED))})",
+        changed_features=f"array_compact(array({', '.join(changed)}))",
+    )
+
+
 def code_mismatches(requests: DataFrame) -> DataFrame:
     """Per feature, sent value and trained value, the requests in which the two differ."""
-    at_odds = [name for name in _AS_SENT if _AS_SENT[name] != _AS_TRAINED[name]]
     pairs = [
         f"struct(double({_AS_SENT[name]}) AS sent, double({_AS_TRAINED[name]}) AS trained)"
-        for name in at_odds
+        for name in _AT_ODDS
     ]
     differing = select(
         cells(_like_cleaned_records(requests), pairs).where("value.sent != value.trained"),
-        feature_name=of_column(at_odds, "string"),
+        feature_name=of_column(_AT_ODDS, "string"),
         sent_value="value.sent",
         trained_value="value.trained",
     )

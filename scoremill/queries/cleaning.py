@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.jobs.clean import clean_records
 from scoremill.operators import fill
-from scoremill.operators.profile import DESCRIPTION
+from scoremill.operators.profile import DESCRIPTION, text_columns, text_profile
 from scoremill.plans import records, repairs
 from scoremill.plans.cleaning import clean
 from scoremill.plans.exploration import profile_stages
@@ -39,6 +39,12 @@ def outlier_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(_raw(spark, data_dir)).outlier_report()
 
 
+def describe_cleaned_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the cleaned text columns: their values, gaps, distinct values and commonest value."""
+    cleaned = clean(_raw(spark, data_dir)).cleaned
+    return text_profile(cleaned, text_columns(cleaned))
+
+
 def profile_before_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the cleaning does to each numeric column's gaps and distribution."""
     cleaning = clean(_raw(spark, data_dir))

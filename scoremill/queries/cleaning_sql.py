@@ -102,6 +102,18 @@ SELECT cleaned.*, month_name, payment_of_min_amount, credit_score, {OCCUPATION}
        {LOAN_ENTRIES} AS loan_types, len(loan_types)::INT AS loan_count
 FROM cleaned JOIN credit_records USING (row_id)"""
 
+DESCRIBE_CLEANED_TEXT = f"""
+WITH frequencies AS (
+    SELECT column_name, cell, count(cell) AS filled, count(*) - count(cell) AS missing
+    FROM ({CLEAN_CREDIT_RECORDS}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
+        month_name, occupation, credit_mix, payment_of_min_amount, credit_score, spending_level,
+        payment_size))
+    GROUP BY ALL)
+SELECT column_name, sum(filled)::BIGINT AS value_count, sum(missing)::BIGINT AS missing_count,
+       count(cell) AS distinct_count, first(cell ORDER BY filled DESC, cell) AS top_value,
+       max(filled) AS top_count
+FROM frequencies GROUP BY ALL"""
+
 CLEAN_EXPLORATORY_VARIANT = f"WITH {PARSED} {_side_by_side(_EXPLORATORY)}"
 
 # How many of a column's steps come before its fence is learned.

@@ -59,7 +59,7 @@ def approx_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each raw text column by count, distinct values and commonest value."""
-    return profile.text_profile(_raw(spark, data_dir), TEXT_COLUMNS)
+    return profile.text_profile(_raw(spark, data_dir), TEXT_COLUMNS).drop("missing_count")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from scoremill.operators.profile import extents_by_group
 from scoremill.operators.scaling import Scaler
 from scoremill.plans import features
 from scoremill.plans.cleaning import clean
+from scoremill.plans.learned_flags import LearnedFlags
 from scoremill.schema import CLASS_NUMBERS, FEATURES, FOLDS, LABEL, SEED
 from scoremill.sources.scratch import new_folder
 from scoremill.sources.tables import read_table, table_path
@@ -69,10 +70,11 @@ def occupation_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_with_learned_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and encode the records with the flag columns that this data calls for."""
+    """Clean and encode the records, listing which of the flags learned from them each one sets."""
     cleaned = clean(_raw(spark, data_dir)).cleaned
-    vocabularies = features.learn_loan_types(cleaned), features.learn_occupations(cleaned)
-    return features.encode_with_learned_flags(cleaned, *vocabularies)
+    flags = LearnedFlags.learn(cleaned)
+    flags.save(new_folder(spark, "vocabularies"))
+    return flags.encode(cleaned)
 
 
 def feature_list_check(spark: SparkSession, data_dir: str) -> DataFrame:

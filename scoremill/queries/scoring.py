@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.jobs import score
+from scoremill.jobs import audit, score
 from scoremill.plans import forms, messages
 from scoremill.queries.scoring_model import saved_scorer
 from scoremill.sources.scratch import new_folder
@@ -43,6 +43,12 @@ def form_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.code_mismatches(_requests(spark, data_dir))
 
 
+def form_encoding_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who gets another rating because of the application's own codes and reversed classes."""
+    folders = saved_scorer(spark, data_dir), new_folder(spark, "form-cost")
+    return audit.compare_form_encodings(*_form(spark, data_dir), *folders)
+
+
 def parse_endpoint_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn JSON calls into typed features; a bad call is stored with its reason, and gets none."""
     return score.check_calls(_calls(spark, data_dir), new_folder(spark, "calls"))

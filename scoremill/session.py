@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,5 +36,6 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def side_by_side(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:
     """Run independent actions concurrently and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in running]

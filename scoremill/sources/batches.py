@@ -28,6 +28,7 @@ class BatchTable:
         self.path = path
         self.file_format = file_format
         self.schema = schema
+        self._written: list[tuple[str, int]] = []
 
     def next_batch(self) -> int:
         """The number that the next batch gets; 0 if the table does not exist yet."""
@@ -59,6 +60,7 @@ class BatchTable:
         if not files.exists(self.spark, marker):
             rows.write.save(f"{self.path}/{kind}={number}", self.file_format, "overwrite")
             files.write_json(self.spark, marker, {})
+            self._written.append((kind, number))
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
@@ -71,7 +73,8 @@ class KeyedTable(BatchTable):
     """A table in which a later batch's row replaces an earlier one with the same non-null key.
 
     An upsert writes only the changed rows. Reading strikes their keys from the last full version,
-    and after ``compact_every`` batches a new full version is written to keep that cheap.
+    and after ``compact_every`` batches a new full version is written to keep that cheap. A writer
+    then removes what it wrote itself before the previous full version, which readers may still use.
     """
 
     def __init__(
@@ -87,6 +90,7 @@ class KeyedTable(BatchTable):
         super().write(rows, batch)
         if batch and batch % self.compact_every == 0:
             self._commit(self.read(before=batch + 1), "snapshot", batch)
+            self._remove_superseded()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, or what it was before the batch ``before`` was written."""
@@ -100,3 +104,11 @@ class KeyedTable(BatchTable):
         changed = self._read("batch", later)
         newest = latest_per_key(changed, self.keys, "batch").drop("batch")
         return full.join(changed, self.keys, "left_anti").unionByName(newest).select(full.columns)
+
+    def _remove_superseded(self) -> None:
+        previous = max(self._committed("snapshot")[:-1], default=0)
+        for kind, number in self._written:
+            if number < previous:
+                files.remove(self.spark, f"{self.path}/_committed/{kind}/{number}")
+                files.remove(self.spark, f"{self.path}/{kind}={number}")
+        self._written = [entry for entry in self._written if entry[1] >= previous]

@@ -14,13 +14,14 @@ def read_lines(spark: SparkSession, folder: str, first_line_id: int = 0) -> Data
 
     Spark reads a large file in pieces. Lines are numbered within their piece and shifted by the
     lines of the pieces before it, so no line is shuffled. The only table that is sorted has one row
-    per piece, like the list of splits that Spark plans the scan with.
+    per piece, like the list of splits that Spark plans the scan with. Lines end with LF or CR LF; a
+    lone CR is part of its field.
     """
-    read = spark.read.text(folder).selectExpr(
+    read = spark.read.text(folder, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS piece_start",
         "monotonically_increasing_id() AS serial",
-        "value AS line_text",
+        r"left(value, length(value) - int(endswith(value, '\r'))) AS line_text",
     )
     lines = stage(read, "lines")
     pieces = aggregate(lines.groupBy(_PIECE), size="count(*)", last="max(serial)")
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, folder: str, first_line_id: int = 0) -> Data
         in_file="sum(size) OVER (PARTITION BY file_name ORDER BY piece_start) - last",
     )
     return select(
-        Lookup(shifts, _PIECE).attach(lines),
+        Lookup(shifts, _PIECE).attach(lines, is_stored=True),
         line_id=f"{first_line_id}L + serial + in_folder - 1",
         file_name="file_name",
         line_no="int(serial + in_file)",

@@ -28,6 +28,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(".")]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Use it only on what this process has written itself."""
+    file_system, location = resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Write one small JSON file. It gets its name only when it is complete."""
     file_system, location = resolve(spark, path)

@@ -5,13 +5,14 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.sources import files
 
 _choosing_folder = threading.Lock()
-_staged_paths: list[str] = []
+_staged: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,12 +56,20 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
-    _staged_paths.append(path)
+    _staged.get([]).append((spark, path))
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def remove_staged(spark: SparkSession) -> None:
-    """Remove the tables that ``stage`` has written in this process. Call it between jobs."""
-    while _staged_paths:
-        file_system, location = files.resolve(spark, _staged_paths.pop())
-        file_system.delete(location, True)
+@contextmanager
+def removing_staged() -> Iterator[None]:
+    """Remove, at the end of a block or decorated job, the tables that ``stage`` wrote within it.
+
+    Whatever is used afterwards must have been written elsewhere. Other threads' tables are left.
+    """
+    token = _staged.set(own := [])
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for spark, path in own:
+            files.remove(spark, path)

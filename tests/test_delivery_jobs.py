@@ -11,7 +11,9 @@ from scoremill.sources.batches import KeyedTable
 from scoremill.sources.csv_folder import read_lines
 from scoremill.sources.tables import read_table, small_table
 from scoremill.streaming.runner import LINES
-from tests.helpers import assert_same_rows, by_key, sql_rows, stopping_before
+from tests.helpers import assert_same_rows, by_key, rows_of, sql_rows, stopping_before
+
+HEADER = ",".join(["", *RECORD_COLUMNS])
 
 
 @pytest.fixture
@@ -41,7 +43,7 @@ def test_loading_a_folder_twice_leaves_the_same_tables(spark, tiny_dir, lines, t
     for line in lines.orderBy("line_id").collect():
         with (tmp_path / "in" / line.file_name).open("a", encoding="utf-8") as file:
             print(line.line_text, file=file)
-    (tmp_path / "in" / "z.csv").write_text('header\n1,"open\n' + "," * 29)
+    (tmp_path / "in" / "z.csv").write_text(f'{HEADER}\n1,"open\n' + "," * 29)
     for _ in range(2):
         loaded = ingest.ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     sql = f"SELECT * EXCLUDE (line_id) FROM ({deliveries_sql.INGEST_CREDIT_FILES})"
@@ -51,6 +53,32 @@ def test_loading_a_folder_twice_leaves_the_same_tables(spark, tiny_dir, lines, t
     assert reasons == {2: "broken_quoting", 3: "too_many_fields"}
 
 
+def test_columns_are_matched_by_each_files_header(spark, tmp_path):
+    layouts = {
+        "standard": ["", *RECORD_COLUMNS],
+        "reversed": RECORD_COLUMNS[::-1],
+        "odd": ["branch", *(name for name in RECORD_COLUMNS if name != "ssn"), "age"],
+        "unusable": [name.replace("age", "Age") for name in RECORD_COLUMNS],
+    }
+    (tmp_path / "in").mkdir()
+    for file, names in layouts.items():
+        cells = [f'"{name}, ""{names.index(name) == no}"""' for no, name in enumerate(names)]
+        (tmp_path / "in" / file).write_text(f"{','.join(names)}\n{','.join(cells)}\n\nNA,NA\n")
+    loaded = ingest.ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out").drop("line_id")
+    full, expected = {name: f'{name}, "True"' for name in RECORD_COLUMNS}, []
+    for file, fields in {"standard": full, "reversed": full, "odd": full | {"ssn": None}}.items():
+        expected += [row | {"file_name": file} for row in (fields, dict.fromkeys(fields))]
+    assert_same_rows(loaded, expected)
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "reason")
+    assert refused.collect() == [("unusable", "missing_columns")] * 2
+    listed = by_key(spark.read.parquet(f"{tmp_path}/out/files"), "file_name")
+    assert listed["unusable"]["missing_columns"] == ["age", "credit_history_age"]
+
+    positional = ingest.list_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert {line.file_name for line in positional.collect()} == {"standard"}
+    assert spark.read.parquet(f"{tmp_path}/out/other_layouts").count() == 12
+
+
 def test_merges_can_be_reordered_repeated_and_stopped(spark, tiny_dir, lines, records, tmp_path):
     folder = str(tmp_path)
     halfway = ingest.merge_deliveries(lines.where("line_id >= 50"), records, folder).collect()
@@ -75,6 +103,9 @@ def test_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
         table.write(small_table(spark, changes.items(), "key int, value int"))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert not (tmp_path / "batch=1").exists() and (tmp_path / "snapshot=2").exists()
+    KeyedTable(spark, str(tmp_path), ["key"], compact_every=2).write(table.read())
+    assert (tmp_path / "snapshot=2").exists(), "another writer's folders are not removed"
 
 
 def delivered(spark, name, first_line_id, *cells):
@@ -109,3 +140,16 @@ def test_deliveries_continue_histories_with_saved_statistics(spark, tiny_dir, re
     assert second[1].monthly_balance == latest["monthly_balance"]
     assert table.add(both_files).isEmpty()
     assert len(by_key(table.cleaned.read(), "row_id")) == records.count() + 5
+
+
+def test_files_offered_in_two_parts_give_the_same_table(spark, lines, records, tmp_path):
+    def cleaned(name, *offers):
+        table = GrowingCleanTable(spark, f"{tmp_path}/{name}")
+        table.start(records)
+        return [row for offer in offers for row in rows_of(table.add(offer))]
+
+    within_a_file = lines.where("line_no = 10").first().line_id
+    in_parts = cleaned("parts", lines.where(lines.line_id <= within_a_file), lines)
+    assert_same_rows(in_parts, cleaned("whole", lines))
+    heads_first = cleaned("heads", lines.where("line_no <= 10"), lines)
+    assert len(by_key(heads_first, "row_id")) == len(in_parts)

@@ -19,7 +19,7 @@ from scoremill.queries import cleaning_sql, features, features_sql
 from scoremill.schema import FEATURES, LOAN_FLAGS, NUMBERS, OCCUPATION_FLAGS
 from scoremill.sources.tables import read_table, table_path
 from scoremill.sources.training_sets import export_csv, read_sets
-from tests.helpers import csv_rows, sql_rows
+from tests.helpers import by_key, csv_rows, sql_rows
 
 
 def encoded_by_sql(data_dir):
@@ -72,13 +72,17 @@ def test_train_statistics_keep_test_records_out_of_train_rows(spark, tiny_dir, t
     assert after.loc["test"].age.min() > before.loc["test"].age.max()
 
 
-def test_learned_flags_get_distinct_columns(spark, odd_dir):
-    encoded = features.encode_with_learned_flags(spark, odd_dir)
-    assert len({name.lower() for name in encoded.columns}) == len(encoded.columns)
-    assert {"Loan_A_B", "Loan_A_B_2", "Loan_Count_2", "Occ_Unknown"} < set(encoded.columns)
-    assert not {"Loan_Unknown", "Occ_"} & set(encoded.columns)
-    flags = dict(encoded.select("row_id", "Loan_Auto_Loan").collect())
-    assert flags == encoded_by_sql(odd_dir).loan_auto_loan.to_dict()
+def test_learned_flags_get_distinct_positions(spark, odd_dir):
+    encoded = by_key(features.encode_with_learned_flags(spark, odd_dir), "row_id")
+    loans, occupations = (
+        by_key(sql_rows(odd_dir, sql), "row_id")
+        for sql in (features_sql.LOAN_MULTI_HOT, features_sql.OCCUPATION_ONE_HOT)
+    )
+    assert encoded.keys() == loans.keys()
+    for row_id, row in encoded.items():
+        flags = [0] * 23 + loans[row_id]["flags"] + occupations[row_id]["flags"]
+        assert row["feature_count"] == len(flags)
+        assert row["flag_positions"] == np.flatnonzero(flags).tolist()
 
 
 def test_cleaning_from_the_command_line_reports_what_remains(spark, tiny_dir, tmp_path):

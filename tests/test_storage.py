@@ -1,13 +1,20 @@
 """Scratch space and small files."""
 
+from scoremill.session import side_by_side
 from scoremill.sources import files, scratch
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_removed(spark):
-    (file,) = scratch.stage(spark.range(0, 3, 1, 1), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir", "scoremill-") in file
-    scratch.remove_staged(spark)
-    assert not files.exists(spark, file)
+    def staged_file():
+        return scratch.stage(spark.range(0, 3, 1, 1), "numbers").inputFiles()[0]
+
+    with scratch.removing_staged():
+        outer = staged_file()
+        with scratch.removing_staged():
+            (inner,) = side_by_side(spark, [staged_file])
+        assert spark.conf.get("spark.checkpoint.dir", "scoremill-") in inner
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+    assert not files.exists(spark, outer)
     assert files.exists(spark, scratch.shared_folder(spark))
 
 
