@@ -1,9 +1,9 @@
 """Near duplicates by SimHash fingerprints (Charikar, 2002), linked through BK-trees.
 
 Fingerprints that differ in few bits agree on whole blocks of bits, so they are dealt into shards by
-such blocks and only searched within a shard. Each shard becomes one or more BK-trees of bounded
-size, and each tree is sent to all slices of its shard. The trees go from executor to executor:
-a broadcast by way of the submitting process would gather every fingerprint there.
+such blocks and only searched within a shard. A shard becomes one BK-tree, searched where it grew.
+A crowded shard becomes several trees of bounded size, which are broadcast to its other slices if
+they measure small enough, and shuffled there if not. No process ever holds all fingerprints.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +21,8 @@ from scoremill.llm import bk_tree
 from scoremill.llm.components import connected_components, least_reachable
 from scoremill.llm.groups import row_hash, salt, with_group_figures
 from scoremill.llm.texts import bounds_of, column, map_texts
-from scoremill.sources.scratch import stage
+from scoremill.operators.lookup import Lookup
+from scoremill.sources.scratch import checkpoint, stage
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE, _TREES_AT_ONCE = 1 << 16, 256
@@ -52,13 +53,15 @@ def find_near_copies(
     text_column: str = "text",
     tree_size: int = 2048,
 ) -> DataFrame:
-    """Per row: ``doc_id``, its signed ``fingerprint``, ``component_id`` and ``row_hash``.
+    """Per row: ``doc_id``, ``row_hash``, a signed ``fingerprint``, ``component_id``, ``is_first``.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the least
     id that a row reaches by links, its own included; it is null only if all those ids are. Null,
     empty and blank texts have the fingerprint 0 and link like any other. Texts of any length are
     read whole, repeated rows each get the same result, and an empty table gives an empty one.
-    ``tree_size`` bounds a task's work and does not change the result.
+    ``is_first`` marks one document of each component, even among those that share its least id.
+    ``tree_size`` bounds a task's work and does not change the result. Other columns are ignored,
+    whatever their names.
     """
 
     def fingerprints(texts: pa.Array) -> dict:
@@ -73,12 +76,16 @@ def find_near_copies(
     distinct = stage(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     roots = connected_components(spanning_links(distinct, max_distance, tree_size))
 
-    slices = aggregate(rows.groupBy("fingerprint", "slice"), first_id="min(doc_id)")
+    first = "min(struct(isnull(doc_id) AS lacks_id, doc_id, row_hash))"
+    slices = aggregate(rows.groupBy("fingerprint", "slice"), first_row=first)
     slices = slices.join(roots.toDF("fingerprint", "root").hint("merge"), "fingerprint", "left")
     slices = slices.withColumn("root", F.coalesce("root", "fingerprint"))
-    slices = with_group_figures(slices, ["root"], "first_id")
-    return rows.join(slices.hint("merge"), ["fingerprint", "slice"]).select(
-        "doc_id", "fingerprint", F.col("group_first").alias("component_id"), "row_hash"
+    slices = with_group_figures(slices, ["root"], "first_row")
+    return select(
+        rows.join(slices.hint("merge"), ["fingerprint", "slice"]),
+        *("doc_id", "row_hash", "fingerprint"),
+        component_id="group_first.doc_id",
+        is_first="row_hash = group_first.row_hash",
     )
 
 
@@ -92,20 +99,26 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tree_size: int) -
     dealt = select(
         dealt, "shard", "fingerprint", slices=slices, slice=f"pmod(hash(fingerprint), {slices})"
     )
-    trees = aggregate(
-        dealt.groupBy("shard", "slices", "slice"), nodes="sort_array(collect_list(fingerprint))"
-    ).mapInArrow(_grow, "shard long, slices long, slice long, nodes array<long>, steps array<int>")
-
-    sent = trees.selectExpr("*", "explode(sequence(0, slices - 1)) AS partner")
-    meeting = ["shard", F.least("slice", "partner"), F.greatest("slice", "partner")]
-    met = aggregate(sent.groupBy(meeting), trees="collect_list(struct(nodes, steps))")
-    met = select(
-        met,
-        nodes="flatten(trees.nodes)",
-        steps="flatten(trees.steps)",
-        first_probe="IF(size(trees) = 1, 0, size(trees[0].nodes))",
+    nodes = "sort_array(collect_list(fingerprint))"
+    grouped = aggregate(dealt.groupBy("shard", "slices", "slice"), nodes=nodes)
+    trees = checkpoint(grouped.mapInArrow(_grow, f"{grouped.schema.toDDL()}, steps array<int>"))
+
+    # Every slice probes its own tree, and those of the earlier slices of its shard.
+    earlier = Lookup(trees.where("slice < slices - 1"), ["shard", "slice"])
+    visits = select(
+        trees.where("slice > 0"), "shard", slice="explode(sequence(0, slice - 1))", probes="nodes"
     )
-    return met.mapInArrow(partial(_link, radius=max_distance), "node long, target long")
+    cores = trees.sparkSession.sparkContext.defaultParallelism
+    met = earlier.attach(visits.repartition(cores, "shard", "slice", F.col("probes")[0]))
+    searches = select(trees, "nodes", "steps", first_probe="0").union(
+        select(
+            met,
+            nodes="concat(nodes, probes)",
+            steps="concat(steps, array_repeat(0, size(probes)))",
+            first_probe="size(nodes)",
+        )
+    )
+    return searches.mapInArrow(partial(_link, radius=max_distance), "node long, target long")
 
 
 def shard_masks(count: int, max_distance: int) -> list[int]:
@@ -141,7 +154,7 @@ def _grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Search each row's first tree for its probes. A node gives at most one pair of its finds."""
+    """Search each row's tree for its probes. A node gives at most one pair, whatever it finds."""
     for rows, sizes, nodes, roots in _forests(batches):
         labels = places = np.arange(len(nodes))
         parents = places - rows["steps"].flatten().to_numpy()

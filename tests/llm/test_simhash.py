@@ -71,8 +71,10 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark):
     assert tuples(found, "node", "root") == ordered(least_by_flooding(neighbours).items())
 
 
-@pytest.mark.parametrize("tree_size", [16, 2048])
-def test_a_large_family_of_near_copies_and_odd_rows(spark, tree_size):
+@pytest.mark.parametrize("tree_size, broadcast", [(16, True), (16, False), (2048, True)])
+def test_a_large_family_of_near_copies_and_odd_rows(spark, request, tree_size, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
     words = prose(5, 400).split()
     edited = [" ".join([*words[:n], prose(n, n % 6), *words[n + 1 :]]) for n in range(400)]
     rows = [*odd_rows(), *enumerate(edited, 100), (50, "TWO \n WORDS")]
@@ -81,6 +83,12 @@ def test_a_large_family_of_near_copies_and_odd_rows(spark, tree_size):
     assert ordered(found) == brute_force(rows)
 
 
+def test_one_row_is_first_even_among_equal_or_missing_ids(spark):
+    rows = [(1, "a b"), (1, "A B"), (None, "a  b"), (None, "c"), (None, "C")]
+    found = find_near_copies(documents(spark, rows)).where("is_first")
+    assert tuples(found, "doc_id", "component_id") == [(1, 1), (None, None)]
+
+
 def test_no_rows(spark):
     assert find_near_copies(documents(spark, [])).isEmpty()
 
