@@ -18,15 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.sql import aggregate, assign, literal, one_of, select
+from scoremill.functions.sql import aggregate, assign, literal, select
 from scoremill.llm.texts import bounds_of, chunks, column, map_texts, text_or_empty
-from scoremill.sources.scratch import stage
+from scoremill.sources.scratch import removing_staged, stage
 
 UNDETERMINED = "und"
 ORDER = 4
 # An n-gram is one 64-bit number: 16 bits per symbol, the last symbol lowest, 0 before a text.
 _SYMBOL_BITS, _SPACE = 16, ord(" ")
-_CALIBRATION_STRIDE, _FEWEST_TO_CALIBRATE = 10, 200
+_IS_HELD_BACK = "pmod(xxhash64(text), 10) = 0"
 _SHORT_TEXT = 200
 _RESULT = "language string, score double, bits double, letters long, rejected boolean"
 
@@ -106,6 +106,7 @@ class LanguageIdentifier:
         }
 
 
+@removing_staged()
 def fit_identifier(
     documents: DataFrame,
     text_column: str = "text",
@@ -115,20 +116,22 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from all rows that have a language; a repeated row counts each time.
 
-    Of a language with at least 200 texts, a tenth by hash is held back to place its rejection
-    limit at ``rejection_rate``; a rarer language never rejects. The models hold at most
-    ``max_ngrams`` entries: beyond that, the rarest leave their share to the shorter contexts.
+    A second set of models leaves out a tenth of the texts, by hash. Their scores on that tenth give
+    each language the limit that at most ``rejection_rate`` of its new texts exceed; where they are
+    too few to vouch for any limit, there is none. Each set holds at most ``max_ngrams`` entries:
+    beyond that, the rarest leave their share to the shorter contexts.
     """
     rows = documents.select(column(language_column).cast("string"), text_or_empty(text_column))
     rows = rows.toDF("label", "text").where("label IS NOT NULL")
-    sizes = dict(rows.groupBy("label").count().collect())
-    languages = sorted(sizes)
-    common = [name for name in languages if sizes[name] >= _FEWEST_TO_CALIBRATE]
-    is_held = f"{one_of('label', common)} AND pmod(xxhash64(text), {_CALIBRATION_STRIDE}) = 0"
-    models = _estimate(rows.where(f"NOT ({is_held})"), languages, max_ngrams) if sizes else []
-    usual, no_limit = np.zeros(len(languages)), np.full(len(languages), np.inf)
-    fitted = LanguageIdentifier(languages, models, usual, no_limit, _symbol_table())
-    return _calibrated(fitted, rows.where(is_held), rejection_rate) if common else fitted
+    languages = sorted(row.label for row in rows.select("label").distinct().collect())
+    count = len(languages)
+    blank = LanguageIdentifier(languages, [], np.zeros(count), np.zeros(count), _symbol_table())
+    if not languages:
+        return blank
+    models = _estimate(rows, languages, max_ngrams)
+    trial = replace(blank, models=models[count:])
+    usual, allowed = _limits(trial, rows.where(_IS_HELD_BACK), rejection_rate)
+    return replace(blank, models=models[:count], usual=usual, allowed=allowed)
 
 
 def identify(
@@ -139,10 +142,11 @@ def identify(
 ) -> DataFrame:
     """Each row's best ``language``, its ``score`` from 0 to 1, and whether it is ``rejected``.
 
-    ``bits`` is that language's cross-entropy per character, over ``letters`` characters. Ties go
-    to the first language by name. A text that is null or has no letter is ``und``, rejected and
-    scored 0, as is every text if no language was learned. Texts of any length are read whole,
-    repeated rows get equal results, and an empty table gives an empty one.
+    ``bits`` is that language's cross-entropy per character, over ``letters`` characters. Ties go to
+    the first language by name. A text that is null or has no letter is ``und``, rejected and scored
+    0, as is every text if no language was learned. Texts of any length are read whole, repeated
+    rows get equal results, and an empty table gives an empty one. Of other columns, those in
+    ``keep`` are returned unless a result has their name.
     """
     return map_texts(documents, identifier.verdicts, _RESULT, text_column, keep)
 
@@ -180,49 +184,55 @@ def _hash(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _calibrated(
-    fitted: LanguageIdentifier, held_back: DataFrame, rejection_rate: float
-) -> LanguageIdentifier:
-    scored = identify(held_back, fitted, keep=["label"]).where("language = label AND letters > 0")
+def _limits(
+    trial: LanguageIdentifier, held_back: DataFrame, rejection_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's usual bits, and the conformal quantile of its texts' excess over them."""
+    scored = identify(held_back, trial, keep=["label"]).where("language = label AND letters > 0")
     scored = stage(scored.select("language", "bits", "letters"), "held-back-texts")
     means = aggregate(scored.groupBy("language"), usual="round(avg(bits), 6)")
-    excess = f"(bits - usual) / sqrt(1 + {_SHORT_TEXT} / letters)"
-    limits = aggregate(
-        scored.join(F.broadcast(means), "language").groupBy("language", "usual"),
-        allowed=f"percentile(ceil({excess} * 1000), {1 - rejection_rate}) / 1000",
-    )
-    usual, allowed = fitted.usual.copy(), fitted.allowed.copy()
-    for row in limits.collect():
-        place = fitted.languages.index(row.language)
-        usual[place], allowed[place] = row.usual, row.allowed
-    return replace(fitted, usual=usual, allowed=allowed)
+    excess = f"ceil((bits - usual) / sqrt(1 + {_SHORT_TEXT} / letters) * 100) / 100"
+    steps = select(scored.join(F.broadcast(means), "language"), "language", "usual", excess=excess)
+    histogram = steps.groupBy(steps.columns).count().toArrow().sort_by("excess").to_pandas()
+    usual, allowed = np.zeros(len(trial.languages)), np.full(len(trial.languages), np.inf)
+    for language, own in histogram.groupby("language"):
+        is_enough = own["count"].cumsum() >= (own["count"].sum() + 1) * (1 - rejection_rate)
+        place = trial.languages.index(language)
+        usual[place] = own["usual"].iloc[0]
+        allowed[place] = min(own["excess"][is_enough], default=np.inf)
+    return usual, allowed
 
 
 def _counts(rows: DataFrame, languages: list[str]) -> DataFrame:
-    """The longest n-grams by occurrences, and shorter ones by how many symbols precede them."""
-    table = _symbol_table()
+    """The longest n-grams by occurrences, and shorter ones by how many symbols precede them.
+
+    The ``model`` numbers run through the languages twice: with all texts, then with none held back.
+    """
+    table, size = _symbol_table(), len(languages)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language in batch["language"].unique():
-                for chunk in chunks([batch.filter(pc.equal(batch["language"], language))]):
+            for model in batch["model"].unique():
+                for chunk in chunks([batch.filter(pc.equal(batch["model"], model))]):
                     grams, n = np.unique(ngrams(chunk["text"], table)[0], return_counts=True)
-                    columns = [pa.repeat(language, len(n)), grams.view(np.int64), n]
-                    yield pa.record_batch(columns, ["language", "gram", "n"])
-
-    numbered = rows.selectExpr(f"array_position({literal(languages)}, label) - 1 language", "text")
-    partial_counts = numbered.mapInArrow(count, "language long, gram long, n long")
-    longest = stage(aggregate(partial_counts.groupBy("language", "gram"), n="sum(n)"), "n-grams")
+                    columns = [pa.repeat(model, len(n)), grams.view(np.int64), n]
+                    yield pa.record_batch(columns, ["model", "gram", "n"])
+
+    model = f"array_position({literal(languages)}, label) - 1 + IF({_IS_HELD_BACK}, 0, {size})"
+    numbered = select(rows, model=model, text="text")
+    parts = numbered.mapInArrow(count, "model long, gram long, n long")
+    parts = assign(parts, model=f"explode(array_distinct(array(model, model % {size})))")
+    longest = stage(aggregate(parts.groupBy("model", "gram"), n="sum(n)"), "n-grams")
     levels = [assign(longest, order=str(ORDER))]
     for order in range(ORDER - 1, 0, -1):
-        suffixes = select(levels[-1], "language", gram=f"gram & {(1 << _SYMBOL_BITS * order) - 1}L")
-        preceded = aggregate(suffixes.groupBy("language", "gram"), n="count(*)")
+        suffixes = select(levels[-1], "model", gram=f"gram & {(1 << _SYMBOL_BITS * order) - 1}L")
+        preceded = aggregate(suffixes.groupBy("model", "gram"), n="count(*)")
         levels.append(assign(preceded, order=str(order)))
     context = f"shiftrightunsigned(gram, {_SYMBOL_BITS})"
     return assign(
         reduce(DataFrame.union, levels),
         context=context,
-        total=f"sum(n) OVER (PARTITION BY language, order, {context})",
+        total=f"sum(n) OVER (PARTITION BY model, order, {context})",
         band="length(bin(n - 1)) - int(n = 1)",
     )
 
@@ -230,23 +240,24 @@ def _counts(rows: DataFrame, languages: list[str]) -> DataFrame:
 def _estimate(rows: DataFrame, languages: list[str], max_ngrams: int) -> list[list[tuple]]:
     counts = stage(_counts(rows, languages), "n-gram-counts")
     # Bands hold the counts 1, 2, 3-4, 5-8 and so on. Whole bands are kept, the highest first.
-    bands = counts.groupBy("language", "order", "band").count().toArrow().to_pandas()
-    from_top = bands.groupby("band")["count"].sum()[::-1].cumsum()
+    bands = counts.groupBy("model", "order", "band").count().toArrow().to_pandas()
+    from_top = bands[bands["model"] < len(languages)].groupby("band")["count"].sum()[::-1].cumsum()
     too_rare = max(from_top.index[from_top > max_ngrams], default=-1)
-    kept = counts.where(f"band > {too_rare}").toArrow().to_pandas()
+    kept = counts.where(f"band > {too_rare}").drop("band", "context").toArrow().to_pandas()
 
-    def tables(language: int, order: int) -> tuple[HashArray, HashArray]:
+    def tables(model: int, order: int) -> tuple[HashArray, HashArray]:
         def own(frame: pd.DataFrame) -> pd.DataFrame:
-            return frame[(frame["language"] == language) & (frame["order"] == order)]
+            return frame[(frame["model"] == model) & (frame["order"] == order)]
 
         grams, sizes = own(kept), own(bands).set_index("band")["count"]
         once, twice = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
         shares = (grams["n"] - once / (once + 2 * twice)) / grams["total"]
-        passed_down = 1 - shares.groupby(grams["context"]).sum()
+        contexts = grams["gram"].to_numpy().view(np.uint64) >> _SYMBOL_BITS
+        passed_down = 1 - shares.groupby(contexts).sum()
         return (
             HashArray.of(grams["gram"].to_numpy(), shares.to_numpy()),
             HashArray.of(passed_down.index.to_numpy(), passed_down.clip(lower=1e-15).to_numpy()),
         )
 
     orders = range(1, ORDER + 1)
-    return [[tables(language, order) for order in orders] for language in range(len(languages))]
+    return [[tables(model, order) for order in orders] for model in range(2 * len(languages))]

@@ -38,7 +38,7 @@ def kneser_ney(texts: list[str], gram: str) -> float:
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    return fit_identifier(labelled(spark, 1500).union(documents(spark, odd_rows())))
+    return fit_identifier(labelled(spark, 3000).union(documents(spark, odd_rows())))
 
 
 def test_probabilities_follow_the_definition(spark):
@@ -67,7 +67,7 @@ def test_known_languages_are_named_and_foreign_ones_rejected(spark, identifier):
 
 
 def test_odd_rows(spark, identifier):
-    rows = [*odd_rows(), (20, "12 + 3 😀 ́")]
+    rows = [*odd_rows(), (20, "12 + 3 😀 \u0301")]
     found = identify(documents(spark, rows), identifier).collect()
     assert len(found) == len(rows) and len({row for row in found if row.doc_id == 5}) == 1
     assert {row.doc_id for row in found if row.language not in SYLLABLES} == {0, 1, 2, 3, 20}
