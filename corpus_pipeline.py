@@ -5,14 +5,18 @@ columns, whatever they are named, and an empty table stays empty. The operators
 state how null, empty and very long texts are read.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.llm import queries
+from scoremill.llm import packing, queries
 from scoremill.llm.exact_dedup import find_copies
 from scoremill.llm.groups import chosen_documents
 from scoremill.llm.simhash import find_near_copies
-from scoremill.sources.scratch import stage
+from scoremill.session import start_session
+from scoremill.sources.scratch import removing_staged, stage
 from scoremill.sources.tables import read_table
 
 
@@ -32,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of linked fingerprints, and that only once."""
     groups = find_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
-    kept = groups.where("doc_id <=> component_id").select("doc_id", "row_hash").distinct()
+    kept = groups.where("is_first").select("doc_id", "row_hash").distinct()
     return chosen_documents(docs, kept).select("document.*")
 
 
@@ -57,7 +61,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each result stored as Parquet in the shared folder."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+@removing_staged()
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the pipeline, and write the sequences with their token ids as a new table."""
+    pieces = queries.standard_pieces(_apply(STAGES[:-1], spark, sf_dir))
+    packing.sequences(packing.pack(pieces, queries.SEQUENCE_TOKENS)).write.parquet(output)
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
+    for name, function in stages:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args()
+    write_sequences(start_session(), options.data_dir, options.output)

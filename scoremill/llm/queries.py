@@ -119,9 +119,14 @@ def standard_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, weights=(3, 1, 2), volume=1.5, max_epochs=2)
 
 
+def standard_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids, each followed by the end id, in pieces that fit a sequence."""
+    tokenizer = load_tokenizer("word_bpe_49k.json")
+    return packing.cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID)
+
+
 def standard_packing(documents: DataFrame) -> DataFrame:
     """The places of all pieces, each with a checksum in place of its ids."""
-    tokenizer = load_tokenizer("word_bpe_49k.json")
-    pieces = packing.cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID)
+    pieces = standard_pieces(documents)
     summed = select(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(ids)")
     return packing.pack(summed, SEQUENCE_TOKENS)

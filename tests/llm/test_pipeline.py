@@ -1,10 +1,12 @@
 """Each stage's decisions take effect, on a corpus with planted junk and copies."""
 
+import zlib
 from collections import Counter
 
 import corpus_pipeline
 from scoremill.sources.scratch import stage
 from scoremill.sources.tables import small_table
+from tests.helpers import by_key
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, tuples
 from tests.llm.test_packing import assert_gapless
 
@@ -44,6 +46,16 @@ def test_odd_rows_pass_through_without_labels(spark, tmp_path):
     assert_gapless(packed.collect(), 4096)
 
 
+def test_written_sequences_hold_the_placed_pieces(spark, tiny_dir, tmp_path):
+    corpus_pipeline.write_sequences(spark, tiny_dir, f"{tmp_path}/sequences")
+    written = by_key(spark.read.parquet(f"{tmp_path}/sequences"), "sequence_id")
+    placed = corpus_pipeline.run(spark, tiny_dir).collect()
+    assert assert_gapless(placed, 4096) == len(written)
+    for piece in placed:
+        ids = written[piece.sequence_id]["ids"][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, write_labels(spark, tmp_path, [(1, 1)])).isEmpty()

@@ -3,6 +3,7 @@
 import pytest
 
 from scoremill.llm import queries, queries_sql
+from scoremill.llm.__main__ import main
 from tests.helpers import assert_same_rows, sql_rows
 
 
@@ -10,3 +11,9 @@ from tests.helpers import assert_same_rows, sql_rows
 def test_query_equals_its_sql(spark, sample_dir, name):
     result = getattr(queries, name.lower())(spark, sample_dir)
     assert_same_rows(result, sql_rows(sample_dir, getattr(queries_sql, name)))
+
+
+def test_the_command_line_stores_a_result(spark, tiny_dir, tmp_path):
+    main(["exact_copies", "--data-dir", tiny_dir, "--output", f"{tmp_path}/copies"])
+    expected = sql_rows(tiny_dir, queries_sql.EXACT_COPIES)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copies"), expected)
