@@ -30,7 +30,8 @@ def archive_pages(
     Of pages with equal payloads of at least ``least_shared_bytes``, that with the smallest id is a
     response and the others are revisits of it. Null HTML is an empty payload, and a null URL is
     written as ``about:blank``. A repeated row is written each time, and a page without an id is
-    always a response. An empty table leaves a folder without archives.
+    always a response. An empty table leaves a folder without archives. Other columns are ignored,
+    whatever their names.
     """
     pages = pages.select(
         column(id_column).cast("long"),
@@ -41,12 +42,14 @@ def archive_pages(
     shareable = pages.where(f"page_id IS NOT NULL AND size >= {least_shared_bytes}")
     digests = stage(shareable.select("page_id", "digest").distinct(), "payload-digests")
     revisits = with_group_figures(digests, ["digest"], "page_id").where("page_id != group_first")
-    originals = select(revisits, "page_id", "digest", original="group_first")
+    keys = ["page_id", "digest"]
+    originals = Lookup(select(revisits, *keys, original="group_first"), keys)
+    strategy = "broadcast" if originals.is_small else "merge"
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     own_values = "array(string(page_id), string(original), string(size))"
     records = select(
-        Lookup(originals, ["page_id", "digest"]).attach(pages),
+        pages.join(originals.table.hint(strategy), keys, "left"),
         record_type="IF(original IS NULL, 'response', 'revisit')",
         record_id=_record_id("coalesce(string(page_id), url, '')"),
         date=literal(date),

@@ -116,6 +116,13 @@ def test_files_roll_over_and_are_packed_into_partitions(spark, tmp_path):
     assert tuples(read_warc(spark, str(tmp_path)), "record_id", "payload") == tuples(records, "*")
 
 
+def test_many_revisits_need_no_broadcast(spark, no_broadcast, tmp_path):
+    rows = [(n, None, f"{n % 3 and n:0100}") for n in range(900)]
+    archive_pages(pages(spark, rows), str(tmp_path))
+    expected = ordered((n, None if n % 3 or not n else 0) for n in range(900))
+    assert tuples(list_pages(spark, str(tmp_path)), "page_id", "refers_to") == expected
+
+
 def test_no_pages(spark, tmp_path):
     archive_pages(pages(spark, []), str(tmp_path / "new"))
     assert list_pages(spark, str(tmp_path / "new")).isEmpty()
