@@ -2,8 +2,8 @@
 
 Spark partitions and shuffles the rows; NumPy and Arrow work on one bounded batch at a time.
 Operators read only the columns that they are told to, so other columns may have any name.
-Their input should be a stored table, or a projection or filter of one: a task that is run again
-after the loss of an executor must see the same rows.
+Ids are integers. The input should be a stored table, or a projection or filter of one: a task that
+is run again after the loss of an executor must see the same rows in the same order.
 """
 
 import sys

@@ -7,7 +7,6 @@ and not on the number of items.
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Mapping
-from itertools import islice
 from typing import NamedTuple
 
 
@@ -36,10 +35,9 @@ def reduce_by_dominance(counts: Mapping[int, int], capacity: int) -> tuple[list[
     items = [length for length in sorted(remaining) for _ in range(min(remaining[length], 4))]
     for length in sorted(remaining, reverse=True):
         while remaining[length]:
-            others = items[: bisect_right(items, capacity - length)]
-            if 2 * length <= capacity:
-                others.remove(length)
-            companions = _dominant_companions(others, capacity - length)
+            del items[bisect_left(items, length)]
+            companions = _dominant_companions(items, capacity - length)
+            insort(items, length)
             if companions is None:
                 break
             chosen = Counter([length, *companions])
@@ -52,20 +50,21 @@ def reduce_by_dominance(counts: Mapping[int, int], capacity: int) -> tuple[list[
     return fixed, +remaining
 
 
-def _dominant_companions(fitting: list[int], room: int) -> list[int] | None:
-    """Of the rising items that fit the room, a set that dominates all others, if one is evident."""
+def _dominant_companions(items: list[int], room: int) -> list[int] | None:
+    """Of the sets of rising items that fit the room, one that dominates all, if that is evident."""
+    fitting = bisect_right(items, room)
     if not fitting:
         return []
-    largest = fitting[-1]
-    if largest == room or len(fitting) == 1 or fitting[0] + fitting[1] > room:
+    largest = items[fitting - 1]
+    if largest == room or fitting == 1 or sum(items[:2]) > room:
         return [largest]
-    if len(fitting) > 2 and sum(islice(fitting, 3)) <= room:
+    if fitting > 2 and sum(items[:3]) <= room:
         return None
     # At most two items fit. These are the pairs in which the larger item cannot be bettered.
     pairs = [
-        (fitting[partner], small)
-        for place, small in enumerate(fitting[: bisect_right(fitting, room // 2)])
-        if (partner := bisect_right(fitting, room - small) - 1) > place
+        (items[partner], small)
+        for place, small in enumerate(items[: bisect_right(items, room // 2)])
+        if (partner := bisect_right(items, room - small) - 1) > place
     ]
     rivals = [pair for pair in pairs if sum(pair) > largest]
     if not rivals:

@@ -70,7 +70,8 @@ def find_copies(
     as compared) and ``row_hash``. Exactly one row of a group is kept: that with the most code
     points, then the smallest id, null ids last; of a repeated row, only one occurrence. Null, empty
     and blank texts are one group. Texts of any length are compared whole. An empty table gives an
-    empty one. ``memory_bytes`` bounds each task's trie and does not change the result.
+    empty one. ``memory_bytes`` bounds each task's trie and does not change the result. Other
+    columns are ignored, whatever their names.
     """
     rows = documents.select(
         column(id_column).cast("long"), row_hash(id_column, text_column), text_or_empty(text_column)

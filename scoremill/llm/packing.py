@@ -37,7 +37,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length``, and ``ids`` as little-endian 32-bit
     numbers. A null or empty text is the end id alone. All pieces of a long text but the last are
-    full. Rows that are repeated or lack an id each give their own pieces.
+    full. Rows that are repeated or lack an id each give their own pieces. Other columns are
+    ignored, whatever their names.
     """
 
     def encode(texts: pa.Array) -> dict:

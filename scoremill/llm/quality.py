@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoremill.llm.text_terms import TERMS, term_frequencies
 from scoremill.llm.texts import column, map_texts, text_or_empty
-from scoremill.sources.scratch import stage
+from scoremill.sources.scratch import removing_staged, stage
 
 _TEXTS_PER_BLOCK = 256
 # A neighbour weighs its cosine to this power, so that a few close ones outvote many far ones.
@@ -28,6 +28,7 @@ class QualityClassifier:
     neighbours: int
 
     @classmethod
+    @removing_staged()
     def fit(
         cls,
         documents: DataFrame,
@@ -78,7 +79,8 @@ class QualityClassifier:
         Every text is compared with every example, and all that tie for the last place vote. Null is
         read as the empty text. A text like no example gets the mean of all labels, or 0.5 if there
         are none. Texts of any length are read whole, repeated rows get equal scores, and an empty
-        table gives an empty one.
+        table gives an empty one. Of other columns, those in ``keep`` are returned unless a result
+        has their name.
         """
         parts = (self.centre, self.axes, self.vectors, self.labels, self.neighbours)
         model = documents.sparkSession.sparkContext.broadcast(parts)

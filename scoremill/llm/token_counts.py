@@ -30,7 +30,8 @@ def count_tokens(
 
     The proof is made once, before the scan, and nothing is shuffled. Texts of any length are
     counted whole; a null or empty one has no bytes and no tokens. Repeated rows are each counted,
-    and an empty table gives an empty one.
+    and an empty table gives an empty one. Of other columns, those in ``keep`` are returned unless a
+    result has their name.
     """
     proven = whole_tokens(tokenizer)
 

@@ -107,7 +107,7 @@ class PieceTokenizer(Tokenizer):
     @cached_property
     def splits_at_spaces(self) -> bool:
         """Whether the model only adds a first space, and no piece has a space after a non-space."""
-        probe = " a  \t\n ﬁ Å "
+        probe = " a  \t\n\u00a0ﬁ A\u030a "
         keeps_text = self.library.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
         return keeps_text and not any(" " in piece.lstrip(" ") for piece in self._pieces())
 

@@ -29,6 +29,7 @@ def quantize(
 
     Left out are rows with a null id, a null vector, a null or non-finite component, or a vector so
     long that its products could exceed 64 bits. An id that is repeated keeps its greatest vector.
+    Other columns are ignored, whatever their names.
     """
     scaled = F.transform(column(vector_column), lambda x: x.cast("double") * scale)
     rows = vectors.select(column(id_column).cast("long").alias("vec_id"), scaled.alias("scaled"))

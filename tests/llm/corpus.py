@@ -29,7 +29,7 @@ ODD_TEXTS = [
     "a",
     "Two words",
     "  leading and   trailing  \n\n x\r\n",
-    "naïve Ærøskøbing İstanbul ΟΔΟΣ é J̌ ÷×, 日本語 😀 x y\u0085z",
+    "naïve Ærøskøbing İstanbul ΟΔΟΣ e\u0301 J\u030c ÷×, 日本語 😀\u00a0x\u2003y\u0085z",
     "<s> </s> <unk> <|endoftext|>x<|ENDOFTEXT|>. ▁▁mark▁ it's don't.'s 12,345.6 \x00\x1f",
     "x" * 70_000,
     prose(0, 40_000),

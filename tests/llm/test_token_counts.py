@@ -9,16 +9,17 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from scoremill.llm import queries
 from scoremill.llm.token_counts import count_tokens, whole_tokens
 from scoremill.llm.tokenizer import JsonTokenizer, load_tokenizer
 from scoremill.sources.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, ordered, tuples
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, odd_rows, ordered, tuples
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *" \t\n\r▁.,!'\"|<>#1aAeéÉßÿ×sſİΣ日😀́ \u0085 \x1c",
+    *" \t\n\r▁.,!'\"|<>#1aAeéÉßÿ×sſİΣ日😀\u0301\u00a0\u0085\u2028\x1c",
     *("  ", "the", "The", "ing", "aaaa", "'s", "'LL", "<s>", "<|endoftext|>", "<0x0A>"),
 ]
 
@@ -58,6 +59,13 @@ def test_common_words_are_counted_without_merging(spark):
     assert count_tokens(table.limit(0), load_tokenizer(FILES[0])).isEmpty()
 
 
+def test_kept_columns_give_way_to_results_and_broken_bytes_are_replaced(spark):
+    table = documents(spark, [(1, "")]).withColumn("text", F.expr("string(X'61FF')"))
+    counted = count_tokens(table, load_tokenizer(FILES[0]), keep=["n_tokens", CLASHING[-1]])
+    assert counted.columns == [CLASHING[-1], "n_bytes", "n_tokens", "n_whole"]
+    assert counted.first()[:3] == ("extra", 4, len(library_encoder(FILES[0])("a\ufffd")))
+
+
 def test_an_entry_that_the_merges_do_not_reach_is_not_proven(tmp_path):
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     model = {"type": "BPE", "vocab": vocabulary, "merges": ["a b", "b c", "a bc"]}
