@@ -9,6 +9,7 @@ import math
 import numpy as np
 
 from scoremill.models.blocks import CLASSES
+from scoremill.models.settings import LARGEST_SAMPLE
 
 # A node's children lie ``left`` and ``left + 1`` places after it, and a leaf has ``left`` 0.
 # ``size`` counts its drawn rows. ``votes`` are the classes' shares as integers, to add up exactly.
@@ -22,6 +23,7 @@ NODE = np.dtype(
     ]
 )
 _FULL_VOTE = 60_000
+_TALLY_BITS = LARGEST_SAMPLE.bit_length()
 _NEARLY_NORMAL = 100
 _PATHS_AT_ONCE = 100_000
 
@@ -72,88 +74,104 @@ def grow(
     key: np.ndarray,
 ) -> np.ndarray:
     """The nodes of a tree on rows that were each drawn at least once, split by Gini impurity."""
-    bins = np.ascontiguousarray(rows["bins"])
-    mass = (draws * (rows["label"] == np.arange(CLASSES)[:, None])).astype(np.int32)
-    row, node, keys, levels = np.arange(len(rows)), np.zeros(len(rows), np.int64), key, []
+    sample = _Sample(rows, draws, class_weights)
+    row, node, keys, levels = np.arange(len(rows)), np.zeros(len(rows), np.intp), key, []
     while len(keys):
-        sizes = np.array([np.bincount(node, of_class[row], len(keys)) for of_class in mass])
+        sizes = sample.class_sizes(row, node, len(keys))
         weighted = sizes * class_weights[:, None]
         level = np.zeros(len(keys), NODE)
         level["size"] = sizes.sum(axis=0)
         level["votes"] = np.rint(_FULL_VOTE * weighted / weighted.sum(axis=0).clip(1e-300)).T
         is_mixed = np.count_nonzero(sizes, axis=0) > 1
         is_open = is_mixed & (level["size"] >= min_size) & (len(levels) < depth)
-        is_split = _choose_splits(level, is_open, keys, bins, mass, class_weights, row, node)
+        is_split, feature, threshold = _choose_splits(sample, is_open, keys, row, node)
 
         first_child = 2 * (np.cumsum(is_split) - 1)
+        level["feature"], level["threshold"] = feature, threshold
         level["left"] = is_split * (first_child + len(keys) - np.arange(len(keys)))
         levels.append(level)
-        row, node = row[is_split[node]], node[is_split[node]]
-        node = first_child[node] + (bins[row, level["feature"][node]] > level["threshold"][node])
+        row, node = _within(is_split, row, node)
+        node = first_child[node] + (sample.values(row, feature[node]) > threshold[node])
         keys = scramble(~keys[is_split, None] + np.arange(2, dtype=np.uint64)).ravel()
     return np.concatenate(levels)
 
 
+class _Sample:
+    """The drawn rows. Those of one ``kind`` have the same label and were drawn equally often."""
+
+    def __init__(self, rows: np.ndarray, draws: np.ndarray, class_weights: np.ndarray):
+        self.bins, self.labels = np.ascontiguousarray(rows["bins"]), rows["label"].astype(np.intp)
+        self.draws, self.weights = draws.astype(float), class_weights[:, None]
+        # A tally holds a count for each class in one number, so that one running sum does for all.
+        self.tallies, self.kind = np.unique(draws << _TALLY_BITS * self.labels, return_inverse=True)
+
+    def values(self, row: np.ndarray, features: np.ndarray) -> np.ndarray:
+        return self.bins.take(features + row * self.bins.shape[1])
+
+    def class_sizes(self, row: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+        cells = self.labels[row] * nodes + node
+        return np.bincount(cells, self.draws[row], CLASSES * nodes).reshape(CLASSES, nodes)
+
+    def best_cuts(self, tried: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple:
+        """The nodes that one of their ``tried`` features can cut, its place, and the threshold."""
+        trial, value, running = self._line_up(tried, row, node)
+        is_last = np.diff(trial, append=-1) != 0
+        cuts, bounds = np.flatnonzero(~is_last), np.append(0, running[is_last])
+        own = np.cumsum(is_last)[cuts]
+        purity = self._purity(running[cuts] - bounds[own])
+        purity += self._purity(bounds[own + 1] - running[cuts])
+
+        owner, best = trial[cuts] // len(tried), np.zeros(tried.shape[1])
+        np.maximum.at(best, owner, purity)
+        won = np.flatnonzero(purity == best[owner])
+        cuts = cuts[won[np.diff(owner[won], prepend=-1) != 0]]
+        return *np.divmod(trial[cuts], len(tried)), (value[cuts] + value[cuts + 1]) // 2
+
+    def _line_up(self, tried: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple:
+        """By one sort: each trial of a node and feature, its values, and the tally up to each."""
+        kinds = 1 << len(self.tallies).bit_length()
+        narrow = np.int32 if tried.size * 256 * kinds < 2**31 else np.int64
+        line = self.values(row, tried.take(node, axis=1)).astype(narrow)
+        line += np.arange(len(tried), dtype=narrow)[:, None] * 256
+        line *= kinds
+        line += (node * (len(tried) * 256 * kinds) + self.kind[row]).astype(narrow)
+        line = np.sort(line, axis=None)
+        ends = np.flatnonzero(np.append(line[1:] ^ line[:-1] >= kinds, True))
+        cells = line[ends].astype(np.intp) // kinds
+        return cells >> 8, cells & 255, self.tallies.take(line & kinds - 1).cumsum()[ends]
+
+    def _purity(self, tallies: np.ndarray) -> np.ndarray:
+        counts = tallies >> _TALLY_BITS * np.arange(CLASSES)[:, None] & (1 << _TALLY_BITS) - 1
+        mass = counts * self.weights
+        return (mass**2).sum(axis=0) / mass.sum(axis=0)
+
+
 def _choose_splits(
-    level: np.ndarray,
-    is_open: np.ndarray,
-    keys: np.ndarray,
-    bins: np.ndarray,
-    mass: np.ndarray,
-    class_weights: np.ndarray,
-    row: np.ndarray,
-    node: np.ndarray,
-) -> np.ndarray:
-    """Write each open node's best split into ``level``, and say which nodes have one.
+    sample: _Sample, is_open: np.ndarray, keys: np.ndarray, row: np.ndarray, node: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the open nodes can be split, and each one's best feature and threshold.
 
     A node tries the square root of the features, and draws more while all it tried are constant.
     """
-    width, is_waiting = bins.shape[1], is_open.copy()
-    shuffled = np.zeros((len(keys), width), np.int32)
+    width, is_waiting = sample.bins.shape[1], is_open.copy()
+    feature, threshold = np.zeros((2, len(keys)), np.intp)
+    shuffled = np.zeros((width, len(keys)), np.intp)
     lots = scramble(keys[is_open, None] + np.arange(width, dtype=np.uint64))
-    shuffled[is_open] = np.argsort(lots)
-    for tried in np.split(shuffled, range(math.isqrt(width), width, math.isqrt(width)), axis=1):
-        row, node = row[is_waiting[node]], node[is_waiting[node]]
+    shuffled[:, is_open] = np.argsort(lots).T
+    for first in range(0, width, math.isqrt(width)):
+        row, node = _within(is_waiting, row, node)
         if not len(row):
             break
-        values = bins.take(tried[node] + row[:, None] * width)
-        winners, places, thresholds = _best_cuts(values, mass, class_weights, row, node)
-        level["feature"][winners], level["threshold"][winners] = tried[winners, places], thresholds
+        tried = shuffled[first : first + math.isqrt(width)]
+        winners, places, thresholds = sample.best_cuts(tried, row, node)
+        feature[winners], threshold[winners] = tried[places, winners], thresholds
         is_waiting[winners] = False
-    return is_open & ~is_waiting
+    return is_open & ~is_waiting, feature, threshold
 
 
-def _best_cuts(
-    values: np.ndarray,
-    mass: np.ndarray,
-    class_weights: np.ndarray,
-    row: np.ndarray,
-    node: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes that some column of ``values`` can cut, with their best column and threshold."""
-    # One sort lines up the rows of all nodes for all columns: by node, column and value.
-    columns = values.shape[1]
-    trials = (node * columns << 40 | row)[:, None] + (np.arange(columns) << 40)
-    line = np.sort(trials | values.astype(np.int64) << 32, axis=None)
-    run_ends = np.flatnonzero(np.diff(line >> 32, append=-1))
-    running = mass.take(line & 0xFFFFFFFF, axis=1).cumsum(axis=1).take(run_ends, axis=1)
-    trial, value = np.divmod(line[run_ends] >> 32, 256)
-    is_last = np.diff(trial, append=-1) != 0
-    cuts = np.flatnonzero(~is_last)
-    bounds = np.hstack([np.zeros((CLASSES, 1), np.int64), running[:, is_last]])
-    own, at_cut = np.cumsum(is_last)[cuts], running.take(cuts, axis=1)
-    sides = at_cut - bounds.take(own, axis=1), bounds.take(own + 1, axis=1) - at_cut
-    purity = sum(_purity(side * class_weights[:, None]) for side in sides)
-
-    owner, best = trial[cuts] // columns, np.zeros(node.max() + 1)
-    np.maximum.at(best, owner, purity)
-    won = np.flatnonzero(purity == best[owner])
-    cuts = cuts[won[np.diff(owner[won], prepend=-1) != 0]]
-    return *np.divmod(trial[cuts], columns), (value[cuts] + value[cuts + 1]) // 2
-
-
-def _purity(mass: np.ndarray) -> np.ndarray:
-    return (mass**2).sum(axis=0) / mass.sum(axis=0)
+def _within(is_chosen: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple:
+    kept = np.flatnonzero(is_chosen[node])
+    return row[kept], node[kept]
 
 
 def vote(trees: list[bytes], bins: np.ndarray, depth: float, min_size: int) -> np.ndarray:

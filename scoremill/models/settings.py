@@ -8,6 +8,7 @@ from scoremill.schema import FAMILIES, PARAMETER_TYPES, SEED
 
 SETTINGS_SCHEMA = ", ".join(["model_type string", *map(" ".join, PARAMETER_TYPES.items())])
 DEEPEST_BOOSTED_TREE = 12
+LARGEST_SAMPLE = 2_000_000
 
 Grid = Mapping[str, Sequence]
 
@@ -45,7 +46,7 @@ class Settings:
                 "learning_rate": self.learning_rate is None,
                 "min_samples_split": (self.min_samples_split or 0) >= 2,
                 "class_weight": self.class_weight in (None, "balanced", "balanced_subsample"),
-                "max_samples": self.max_samples >= 1,
+                "max_samples": 1 <= self.max_samples <= LARGEST_SAMPLE,
             }
         else:
             valid = {
