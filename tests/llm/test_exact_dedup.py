@@ -55,7 +55,7 @@ def test_spilled_subtrees_come_back_whole(tmp_path, memory_bytes):
 @pytest.mark.parametrize("memory_bytes", [20_000, 64 << 20])
 def test_groups_equal_a_dictionarys_however_little_memory(spark, memory_bytes):
     copies = [(100 + n, prose(n % 3 and n % 400, 20) + " " * (n % 7 == 2)) for n in range(1500)]
-    rows = [*odd_rows(), *copies, (50, "Two\twords"), (51, "Two words"), (None, "a")]
+    rows = [*odd_rows(), *copies, (50, "Two\twords"), (51, "Two\u00a0words"), (None, "a")]
     found = find_copies(documents(spark, rows), memory_bytes=memory_bytes)
     columns = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
     assert tuples(found, *columns) == expected_groups(rows)
