@@ -40,6 +40,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     placements: DataFrame
+    shards: int
 
     def per_document(self) -> DataFrame:
         """Per input row: size, source_size, target, the words taken, and where it first appears."""
@@ -65,14 +66,15 @@ class Mix:
     def documents(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
-        """The mixed rows themselves, once per use, with each shard in order in one partition.
+        """The mixed rows themselves, once per use, with each shard in order as one partition.
 
         Texts are never cut: a source's last use counts if it takes at least half of its document.
         """
         uses = self.placements.where("2 * words >= size")
         uses = uses.select("doc_id", "row_hash", "shard", "position")
-        rows = chosen_documents(documents, uses, id_column, text_column).repartition("shard")
-        return rows.sortWithinPartitions("shard", "position").select("document.*")
+        rows = chosen_documents(documents, uses, id_column, text_column)
+        by_shard = rows.repartitionById(self.shards, "shard")
+        return by_shard.sortWithinPartitions("position").select("document.*")
 
 
 def mix_sources(
@@ -93,9 +95,10 @@ def mix_sources(
     order of their code points, null last. No source is used more than ``max_epochs`` times; what it
     cannot supply goes to the others by weight. Each source gives its target, rounded to a word.
 
-    Null is a source like any other. Null, empty and blank texts have size 0 and are not placed.
-    A document longer than a block belongs to the block in which it starts. Rows that are repeated
-    or lack an id each count as a document. An empty table gives an empty mix.
+    Null is a source like any other. Null, empty and blank texts have size 0 and are not placed. A
+    document longer than a block belongs to the block in which it starts. Rows that are repeated or
+    lack an id each count as a document. An empty table gives an empty mix. Other columns are
+    ignored, whatever their names.
     """
     named = documents.select(
         column(id_column).cast("long"),
@@ -141,7 +144,7 @@ def mix_sources(
         source="source.name",
         position="row_number() OVER (PARTITION BY shard ORDER BY xxhash64(draw), before) - 1L",
     )
-    return Mix(sizes, sources, placements)
+    return Mix(sizes, sources, placements, shards)
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:

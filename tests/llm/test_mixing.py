@@ -96,6 +96,13 @@ def test_mixed_documents_are_whole_rows_of_the_weighted_sources(spark, rows):
     assert tuples(mixed, "doc_id", "text", "source") == ordered(wanted * 3)
 
 
+def test_each_partition_is_one_shard_in_its_order(spark, rows):
+    table = documents(spark, rows)
+    mix = mix_sources(table, (1,), volume=9, shards=5, block_words=200)
+    mixed = mix.documents(table).selectExpr("spark_partition_id()", "doc_id").collect()
+    assert mixed == mix.placements.orderBy("shard", "position").select("shard", "doc_id").collect()
+
+
 def test_no_rows_or_no_words(spark):
     assert queries.standard_mix(documents(spark, [])).per_document().isEmpty()
     wordless = queries.standard_mix(documents(spark, [(1, None)])).per_document()
