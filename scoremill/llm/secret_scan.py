@@ -10,16 +10,20 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.llm.automata import Automaton, learn_automaton
 from scoremill.llm.credential_examples import common_credentials
+from scoremill.llm.groups import uniform
 from scoremill.llm.texts import chunks, look_up, map_texts, runs, text_or_empty, utf8_bytes
+from scoremill.operators.lookup import Lookup
+from scoremill.sources.scratch import removing_staged, stage
 
 # Per kind of span: a pattern whose last group is the secret, and the secret's least length.
 RULES = {
@@ -107,11 +111,10 @@ def fit_scanner(
     if credentials is None:
         credentials = labelled_by_rules(documents, text_column)
     usable = f"kind IS NOT NULL AND length(value) BETWEEN 1 AND {LONGEST_EXAMPLE}"
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value")))
-    ranked = credentials.select("kind", "value").where(usable).distinct().withColumn("n", place)
+    distinct = credentials.select("kind", "value").where(usable).distinct()
     examples = defaultdict(list, common_credentials())
-    for row in ranked.where(F.col("n") <= examples_per_kind).collect():
-        examples[row.kind].append(row.value)
+    for kind, values in _samples(distinct, examples_per_kind).items():
+        examples[kind] += values
     formats = {kind: learn_automaton(examples[kind]) for kind in sorted(examples)}
     return SecretScanner(formats, _pair_bits(documents.select(text_or_empty(text_column))))
 
@@ -124,10 +127,11 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's ``spans`` (kind, start, end, format, evidence), by start and then by kind.
 
-    Places count code points, the end excluded. Spans of different kinds may overlap. Those of
-    the learned kind name their likeliest format and its advantage over ordinary text in bits.
-    Texts of any length are read whole; a null or empty one has no spans. Repeated rows are
-    each scanned, and an empty table gives an empty one.
+    Places count code points, the end excluded. Spans of different kinds may overlap. Those of the
+    learned kind name their likeliest format and its advantage over ordinary text in bits. Texts of
+    any length are read whole; a null or empty one has no spans. Repeated rows are each scanned, and
+    an empty table gives an empty one. Of other columns, those in ``keep`` are returned unless a
+    result has their name.
     """
     return map_texts(documents, scanner.spans, _SPANS, text_column, keep)
 
@@ -145,6 +149,18 @@ def labelled_by_rules(documents: DataFrame, text_column: str = "text") -> DataFr
     return map_texts(documents, find, schema, text_column, keep=()).selectExpr("inline(found)")
 
 
+@removing_staged()
+def _samples(credentials: DataFrame, size: int) -> dict[str, list[str]]:
+    """Each kind's values with the least hashes. A filter first leaves about twice as many."""
+    credentials = stage(credentials, "credentials")
+    sizes = Lookup(credentials.groupBy("kind").count(), ["kind"])
+    drawn = sizes.attach(credentials, is_stored=True).withColumn("draw", F.expr(uniform("value")))
+    samples = defaultdict(list)
+    for row in sorted(drawn.where(f"draw * count < {2 * size}").collect(), key=itemgetter("draw")):
+        samples[row.kind].append(row.value)
+    return {kind: values[:size] for kind, values in samples.items()}
+
+
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
     for kind, (pattern, shortest) in RULES.items():
         rule = re.compile(pattern, re.ASCII)
