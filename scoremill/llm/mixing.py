@@ -100,6 +100,9 @@ def mix_sources(
     lack an id each count as a document. An empty table gives an empty mix. Other columns are
     ignored, whatever their names.
     """
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if min(given, default=-1) < 0 or min(volume, max_epochs, block_words, shards or 1) <= 0:
+        raise ValueError("Give at least one weight, none negative, and only positive sizes.")
     named = documents.select(
         column(id_column).cast("long"),
         row_hash(id_column, text_column),
@@ -117,7 +120,7 @@ def mix_sources(
     sizes = stage(sizes, "document-sizes")
     sources = assign(_targets(sizes, weights, volume, max_epochs), quota="bigint(round(target))")
     sources = stage(assign(sources, blocks=f"ceil(quota / {block_words})"), "source-quotas")
-    if shards is None:
+    if not shards:
         words = aggregate(sources, words="coalesce(sum(quota), 0)").first().words
         shards = max(math.ceil(words / SHARD_WORDS), FEWEST_SHARDS)
 

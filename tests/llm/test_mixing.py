@@ -103,6 +103,12 @@ def test_each_partition_is_one_shard_in_its_order(spark, rows):
     assert mixed == mix.placements.orderBy("shard", "position").select("shard", "doc_id").collect()
 
 
+@pytest.mark.parametrize("weights, volume", [({}, 1), ((1, -1), 1), ((1,), 0)])
+def test_unusable_settings_are_refused(spark, weights, volume):
+    with pytest.raises(ValueError, match="weight"):
+        mix_sources(documents(spark, []), weights, volume)
+
+
 def test_no_rows_or_no_words(spark):
     assert queries.standard_mix(documents(spark, [])).per_document().isEmpty()
     wordless = queries.standard_mix(documents(spark, [(1, None)])).per_document()
