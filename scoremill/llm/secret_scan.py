@@ -76,7 +76,7 @@ class SecretScanner:
         """The column of spans for a batch of texts."""
         spans = [[] for _ in range(len(texts))]
         for row, kind, start, value in _rule_matches(texts):
-            spans[row].append((kind, start, start + len(value), None, None))
+            spans[row].append((kind, start, start + len(value), *self.judge(value)))
         for row, start, end, name, evidence in self._format_matches(texts):
             spans[row].append((LEARNED_KIND, start, end, name, evidence))
         return {"spans": [sorted(s, key=lambda x: (x[1], _KINDS.index(x[0]))) for s in spans]}
@@ -127,11 +127,11 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's ``spans`` (kind, start, end, format, evidence), by start and then by kind.
 
-    Places count code points, the end excluded. Spans of different kinds may overlap. Those of the
-    learned kind name their likeliest format and its advantage over ordinary text in bits. Texts of
-    any length are read whole; a null or empty one has no spans. Repeated rows are each scanned, and
-    an empty table gives an empty one. Of other columns, those in ``keep`` are returned unless a
-    result has their name.
+    Places count code points, the end excluded. Spans of different kinds may overlap. Each names its
+    likeliest format and that format's advantage over ordinary text in bits; where a rule's span
+    fits no format, these are null and minus infinity. Texts of any length are read whole; a null or
+    empty one has no spans. Repeated rows are each scanned, and an empty table gives an empty one.
+    Of other columns, those in ``keep`` are returned unless a result has their name.
     """
     return map_texts(documents, scanner.spans, _SPANS, text_column, keep)
 

@@ -75,6 +75,13 @@ def test_rule_spans_equal_a_plain_search(spark, scanner):
         assert by_rule == rule_spans(text) != []
 
 
+def test_a_rules_span_stays_whatever_its_likelihood(spark, scanner):
+    key = common_credentials(1, seed=3)["code_host_token"][0]
+    (weak,), (strong, _) = spans_by_id(spark, scanner, ["password=another", f"token: {key}"])
+    assert (weak["kind"], weak["format"], weak["evidence"]) == ("assign", None, -math.inf)
+    assert (strong["kind"], strong["format"]) == ("assign", "code_host_token")
+
+
 def test_unseen_credentials_are_found_at_their_code_points(spark, scanner):
     secrets = [value for values in common_credentials(20, seed=7).values() for value in values]
     texts = [f"é😀 {secret} 日本 ({secret})" for secret in secrets]
