@@ -9,7 +9,6 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoremill.llm import packing, queries
 from scoremill.llm.exact_dedup import find_copies
@@ -23,8 +22,7 @@ from scoremill.sources.tables import read_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the classifier passes; without any usable label, that is all of them."""
     classifier = queries.standard_classifier(docs, read_table(spark, sf_dir, "labels"))
-    scored = classifier.score(docs.select(F.struct("*").alias("row"), "text"), keep=["row"])
-    return scored.where(F.col("score") >= queries.PASSING_SCORE).select("row.*")
+    return classifier.passing(docs, queries.PASSING_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

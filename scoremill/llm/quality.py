@@ -1,15 +1,15 @@
 """Scoring texts by a vote of the most similar labelled ones, in a latent semantic space."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.llm.text_terms import TERMS, term_frequencies
-from scoremill.llm.texts import column, map_texts, text_or_empty
+from scoremill.llm.texts import chunks, column, map_texts, text_or_empty
 from scoremill.sources.scratch import removing_staged, stage
 
 _TEXTS_PER_BLOCK = 256
@@ -82,16 +82,35 @@ class QualityClassifier:
         table gives an empty one. Of other columns, those in ``keep`` are returned unless a result
         has their name.
         """
+        score = self._scoring(documents.sparkSession)
+
+        def scored(texts: pa.Array) -> dict:
+            return {"score": score(texts)}
+
+        return map_texts(documents, scored, "score double", text_column, keep)
+
+    def passing(self, documents: DataFrame, least: float, text_column: str = "text") -> DataFrame:
+        """The rows that score at least ``least``, as they are. Only their texts leave the JVM."""
+        score = self._scoring(documents.sparkSession)
+
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            parts = chunks([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([score(part["text"]) for part in parts]))
+
+        return documents.where(scores(text_or_empty(text_column)) >= least)
+
+    def _scoring(self, spark: SparkSession) -> Callable[[pa.Array], np.ndarray]:
         parts = (self.centre, self.axes, self.vectors, self.labels, self.neighbours)
-        model = documents.sparkSession.sparkContext.broadcast(parts)
+        model = spark.sparkContext.broadcast(parts)
 
-        def score(texts: pa.Array) -> dict:
+        def score(texts: pa.Array) -> np.ndarray:
             centre, axes, *voters = model.value
             vectors = _unit_vectors(term_frequencies(texts), centre, axes)
             blocks = np.split(vectors, range(_TEXTS_PER_BLOCK, len(vectors), _TEXTS_PER_BLOCK))
-            return {"score": np.concatenate([vote(block, *voters) for block in blocks])}
+            return np.concatenate([vote(block, *voters) for block in blocks])
 
-        return map_texts(documents, score, "score double", text_column, keep)
+        return score
 
 
 def vote(block: np.ndarray, examples: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
