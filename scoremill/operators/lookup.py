@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from scoremill.functions.sql import named, one_of, select
+from scoremill.functions.sql import named, one_of, quoted, select
 from scoremill.sources.scratch import checkpoint, stage
 
 BROADCAST_BYTES = 32 << 20
@@ -52,11 +53,16 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> str:
-    """A generous size of a row of numbers, texts and arrays of numbers."""
-    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
-    for name, data_type in table.dtypes:
-        if data_type in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif data_type.startswith("array"):
-            sizes.append(f"coalesce(array_size({name}), 0) * {_BYTES_PER_FIELD}L")
-    return " + ".join(sizes)
+    """A generous size of a row of numbers, texts, arrays of numbers, and structs of these."""
+    return " + ".join(_field_bytes(quoted(field.name), field.dataType) for field in table.schema)
+
+
+def _field_bytes(value: str, data_type: DataType) -> str:
+    sizes = [f"{_BYTES_PER_FIELD}L"]
+    if isinstance(data_type, (StringType, BinaryType)):
+        sizes.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(data_type, ArrayType):
+        sizes.append(f"coalesce(array_size({value}), 0) * {_BYTES_PER_FIELD}L")
+    elif isinstance(data_type, StructType):
+        sizes += [_field_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in data_type]
+    return f"({' + '.join(sizes)})"

@@ -24,6 +24,11 @@ def test_attaching_equals_a_plain_join(spark, how):
     assert_same_rows(Lookup(table, ["key"]).attach(rows, how), rows.join(table, "key", how))
 
 
+def test_texts_within_a_struct_count_towards_the_size(spark):
+    table = spark.range(10).selectExpr("struct(concat(id, repeat('x', 999)) AS name) AS key")
+    assert Lookup(table, ["key"]).observed["bytes"] > 10_000
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
