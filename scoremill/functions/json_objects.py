@@ -5,6 +5,9 @@ has read both as text. So the body is prepared in two ways. Every string in it g
 after which only true numbers look like numbers. And it is parsed inside an envelope whose closing
 element is reached only if the body was exactly one value. The envelope's own keys carry no mark,
 so no body can imitate them.
+
+The marks also count a body's strings. If it has a value for every wanted key and no further string,
+its keys are known. Only other bodies are parsed a second time, to list theirs.
 """
 
 from collections.abc import Sequence
@@ -26,23 +29,27 @@ def read_objects(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
     """Parse the JSON text in the column ``body``, adding three columns.
 
     ``is_object`` says whether it is one standard JSON object. If so, ``json_keys`` lists its
-    distinct top-level keys, and the struct ``json`` has the value of each of ``keys``: the last if
-    the key is repeated, null if it is null or absent. Read these values with ``number_in``,
-    ``string_in`` and ``list_in``.
+    distinct top-level keys in any order, and the struct ``json`` has the value of each of ``keys``:
+    the last if the key is repeated, null if it is null or absent. Read these values with
+    ``number_in``, ``string_in`` and ``list_in``.
     """
     marked = f"regexp_replace({body}, {literal(_STRING)}, {literal(chr(34) + _MARK + '$1')})"
-    envelope = f"""concat('{{"items":[', {marked}, ',{{"closed":true}}]}}')"""
+    envelope = f"""concat('{{"items":[', _marked, ',{{"closed":true}}]}}')"""
     marked_fields = ", ".join(f"{_MARK}{key}: string" for key in keys)
     schema = f"items array<struct<{marked_fields}, closed: boolean>>, corrupt string"
     fields = ", ".join(f"{key}: string" for key in keys)
+    frame = assign(frame, _marked=once(marked))
     parsed = assign(frame, _parsed=once(f"from_json({envelope}, {literal(schema)}, {_STRICT})"))
+    strings = f"octet_length(_marked) - octet_length({body})"
+    has_all = " AND ".join(f"get(_parsed.items, 0).{_MARK}{key} IS NOT NULL" for key in keys)
     return assign(
         parsed,
         is_object="""(_parsed.corrupt IS NULL AND get(_parsed.items, 0) IS NOT NULL
                       AND get(_parsed.items, 1).closed) IS TRUE""",
-        json_keys=f"array_distinct(json_object_keys({body}))",
+        json_keys=f"""IF({strings} = {len(keys)} AND {has_all}, {literal(keys)},
+                         array_distinct(json_object_keys({body})))""",
         json=f"CAST(get(_parsed.items, 0) AS struct<{fields}, _closed: boolean>)",
-    ).drop("_parsed")
+    ).drop("_marked", "_parsed")
 
 
 def has_key(key: str) -> str:

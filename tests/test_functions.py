@@ -116,3 +116,18 @@ def test_damaged_json_is_read_as_python_does(spark):
             assert row.json_keys == list(expected), repr(row.body)
             assert row.number == (value if is_number else None), repr(row.body)
             assert row.text == (value if isinstance(value, str) else None), repr(row.body)
+
+
+def test_keys_are_right_whether_or_not_the_count_of_strings_tells_them(spark):
+    bodies = [
+        '{"b": 1, "a": 2}',
+        '{"a": 1, "a": 2}',
+        '{"a": "b"}',
+        '{"a": {"b": 1}}',
+        '{"a": 1, "b": null}',
+        '{"a": 1, "b": 2, "": 3}',
+        '{"a": 1, "c": 2}',
+    ]
+    table = small_table(spark, [(body,) for body in bodies], "body string")
+    for row in read_objects(table, "body", ["a", "b"]).collect():
+        assert sorted(row.json_keys) == sorted(json.loads(row.body))
