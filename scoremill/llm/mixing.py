@@ -7,6 +7,9 @@
 3. A source's documents are laid out in random order, once per epoch, and cut into blocks. The
    blocks are permuted, each shard takes its own range of them, and shuffles its documents.
 
+The tree sees each source as one *lot*. Its nodes hold a bounded number of lots, so where sources
+are as many as web hosts, several share a lot, and their blocks are permuted together in step 3.
+
 All randomness is a hash of the seed and the rows, so reruns agree however the data is partitioned.
 """
 
@@ -15,10 +18,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoremill.functions.sql import aggregate, assign, literal, select
 from scoremill.llm.groups import chosen_documents, row_hash, uniform, with_running_total
 from scoremill.llm.texts import column, text_or_empty
+from scoremill.operators.lookup import Lookup
+from scoremill.operators.ranking import number_rows
 from scoremill.sources.scratch import checkpoint, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,9 +56,9 @@ class Mix:
             uses="count(*)",
             first="min(struct(shard, position))",
         )
-        # Spark broadcasts the sources if it has measured them as small, or splits a hot source.
+        targets = Lookup(self.sources.select("source", "source_size", "target"), ["source"])
         return select(
-            self.sizes.join(used, "row_no", "left").join(self.sources, "source"),
+            targets.attach(self.sizes, is_stored=True).join(used, "row_no", "left"),
             "doc_id",
             "size",
             "source_size",
@@ -88,12 +94,14 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    lots: int = 1024,
 ) -> Mix:
     """Plan a mix of ``volume`` times the corpus's words, shared among the sources by weight.
 
     ``weights`` maps sources to weights (others weigh 0), or is repeated over the sources in the
     order of their code points, null last. No source is used more than ``max_epochs`` times; what it
     cannot supply goes to the others by weight. Each source gives its target, rounded to a word.
+    ``lots`` bounds the tree's nodes; it can change a document's shards, but not how much is taken.
 
     Null is a source like any other. Null, empty and blank texts have size 0 and are not placed. A
     document longer than a block belongs to the block in which it starts. Rows that are repeated or
@@ -101,7 +109,7 @@ def mix_sources(
     ignored, whatever their names.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if min(given, default=-1) < 0 or min(volume, max_epochs, block_words, shards or 1) <= 0:
+    if min(given, default=-1) < 0 or min(volume, max_epochs, block_words, lots, shards or 1) <= 0:
         raise ValueError("Give at least one weight, none negative, and only positive sizes.")
     named = documents.select(
         column(id_column).cast("long"),
@@ -118,8 +126,8 @@ def mix_sources(
         size=f"bigint(regexp_count(text, {literal(WORD)}))",
     )
     sizes = stage(sizes, "document-sizes")
-    sources = assign(_targets(sizes, weights, volume, max_epochs), quota="bigint(round(target))")
-    sources = stage(assign(sources, blocks=f"ceil(quota / {block_words})"), "source-quotas")
+    sources = _with_targets(_weighed_sources(sizes, weights), volume, max_epochs)
+    sources = stage(_with_quotas(sources, block_words, lots), "source-quotas")
     if not shards:
         words = aggregate(sources, words="coalesce(sum(quota), 0)").first().words
         shards = max(math.ceil(words / SHARD_WORDS), FEWEST_SHARDS)
@@ -127,22 +135,22 @@ def mix_sources(
     epochs = f"sequence(1, {math.ceil(max_epochs)})"
     laid_out = assign(sizes.where("size > 0"), epoch=f"explode({epochs})")
     laid_out = assign(laid_out, draw=f"epoch + {uniform(str(seed), 'epoch', 'row_hash')}")
-    quotas = sources.select("source", "quota", "blocks")
+    quotas = sources.select("source", "quota", "lot", "first_block", "lot_blocks")
     laid_out = with_running_total(laid_out, "source", "size", ["row_hash", "row_no"], quotas)
-    block = f"CAST(before DIV {block_words} AS DECIMAL(18))"
+    block = f"CAST(first_block + before DIV {block_words} AS DECIMAL(18))"
     used = assign(
         laid_out.where("before < quota"),
         words="least(size, quota - before)",
-        slot=f"bigint(pmod({block} * {_PRIME}BD + xxhash64({seed}, source), nullif(blocks, 0)))",
+        slot=f"bigint(pmod({block} * {_PRIME}BD + xxhash64({seed}, lot), nullif(lot_blocks, 0)))",
     )
     slots = select(
-        split_quotas(sources, shards, seed),
-        "source",
+        split_quotas(aggregate(sources.groupBy("lot"), blocks="sum(blocks)"), shards, seed),
+        "lot",
         "shard",
         slot="explode(sequence(first, first + blocks - 1))",
     )
     placements = select(
-        used.join(slots.hint("merge"), ["source", "slot"]),
+        used.join(slots.hint("merge"), ["lot", "slot"]),
         *("row_no", "doc_id", "row_hash", "size", "words", "shard"),
         source="source.name",
         position="row_number() OVER (PARTITION BY shard ORDER BY xxhash64(draw), before) - 1L",
@@ -150,14 +158,14 @@ def mix_sources(
     return Mix(sizes, sources, placements, shards)
 
 
-def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Deal each ``source``'s ``blocks`` to the shards, as disjoint ranges starting at ``first``.
+def split_quotas(lots: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Deal each ``lot``'s ``blocks`` to the shards, as disjoint ranges starting at ``first``.
 
     Every block is dealt, and the shards' totals differ by at most one.
     """
     nodes = aggregate(
-        sources.where("blocks > 0"),
-        quotas="array_sort(collect_list(struct(source, 0L AS first, blocks)))",
+        lots.where("blocks > 0"),
+        quotas="array_sort(collect_list(struct(lot, 0L AS first, blocks)))",
     ).selectExpr("0 AS shard", f"{shards} AS shards", "quotas")
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
@@ -168,8 +176,8 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _children(nodes: DataFrame, seed: int) -> DataFrame:
-    """Split each node in two. The left half draws from one source after another."""
-    key = f"{seed}, shard, shards, quota.source"
+    """Split each node in two. The left half draws from one lot after another."""
+    key = f"{seed}, shard, shards, quota.lot"
     drawn = _hypergeometric("urn.blocks", "quota.blocks", "urn.draws", key)
     nodes = assign(
         nodes, half="int(shards DIV 2)", total="aggregate(quotas, 0L, (n, q) -> n + q.blocks)"
@@ -187,7 +195,7 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     )
 
     def child(shard: str, shards: str, first: str, blocks: str) -> str:
-        quota = f"named_struct('source', q.source, 'first', {first}, 'blocks', {blocks})"
+        quota = f"named_struct('lot', q.lot, 'first', {first}, 'blocks', {blocks})"
         quotas = f"filter(zip_with(quotas, lefts, (q, n) -> {quota}), q -> q.blocks > 0)"
         return f"named_struct('shard', {shard}, 'shards', {shards}, 'quotas', {quotas})"
 
@@ -217,24 +225,43 @@ def _hypergeometric(total: str, marked: str, draws: str, key: str) -> str:
         seen -> seen.pick)"""
 
 
-def _targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: float) -> DataFrame:
-    """Per source, the lesser of its cap and its weight times one level common to all.
-
-    Capping the sources that run out first and sharing the rest gives a level that is never too
-    high, and right for one such choice; so the level is the greatest of these.
-    """
+def _weighed_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Per source: its ``number`` from 1 in the order of names, ``source_size`` and ``weight``."""
     if isinstance(weights, Mapping):
         cases = [f"WHEN source.name <=> {literal(s)} THEN {float(w)}D" for s, w in weights.items()]
         weight = f"CASE {' '.join(cases)} ELSE 0D END"
     else:
-        place = "row_number() OVER (ORDER BY source.name NULLS LAST) - 1"
-        weight = f"{literal(list(map(float, weights)))}[({place}) % {len(weights)}]"
+        weight = f"{literal(list(map(float, weights)))}[(number - 1) % {len(weights)}]"
     sources = aggregate(sizes.groupBy("source"), source_size="sum(size)")
-    sources = assign(sources, weight=weight, cap=f"source_size * {float(max_epochs)}D")
-    order = "ORDER BY try_divide(cap, weight) NULLS LAST, source ROWS BETWEEN"
-    capped = f"sum(cap) OVER ({order} UNBOUNDED PRECEDING AND CURRENT ROW) - cap"
-    sharing = f"sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    wanted = f"sum(source_size) OVER () * {float(volume)}D"
-    levels = assign(sources, level=f"try_divide({wanted} - ({capped}), {sharing})")
-    target = "least(cap, weight * coalesce(max(level) OVER (), 0))"
-    return select(levels, "source", "source_size", target=target)
+    numbered = number_rows(sources, [], [F.asc_nulls_last("source.name")], "number")
+    return stage(assign(numbered, weight=weight), "source-weights")
+
+
+def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
+    """Add ``target``: the lesser of a source's cap and its weight times a level common to all.
+
+    Each pass raises the level so that the others make up for the sources capped so far. It fetches
+    two counts per distinct weight, however many sources there are.
+    """
+    cap, level = f"source_size * {literal(float(max_epochs))}", 0.0
+    while True:
+        share = f"weight * {literal(level)}"
+        classes = assign(sources, is_capped=f"{share} > {cap}").groupBy("weight", "is_capped")
+        classes = aggregate(classes, sources="count(*)", size="sum(source_size)").collect()
+        wanted = volume * sum(each.size for each in classes)
+        supplied = max_epochs * sum(each.size for each in classes if each.is_capped)
+        sharing = math.fsum(each.weight * each.sources for each in classes if not each.is_capped)
+        if not sharing or (raised := (wanted - supplied) / sharing) <= level:
+            return assign(sources, target=f"least({cap}, {share})")
+        level = raised
+
+
+def _with_quotas(sources: DataFrame, block_words: int, lots: int) -> DataFrame:
+    """Add each source's ``quota`` of words, its ``blocks``, and where they lie within its lot."""
+    sources = assign(sources, quota="bigint(round(target))", lot=f"int((number - 1) % {lots})")
+    sources = assign(sources, blocks=f"ceil(quota / {block_words})")
+    return assign(
+        sources,
+        first_block="sum(blocks) OVER (PARTITION BY lot ORDER BY number) - blocks",
+        lot_blocks="sum(blocks) OVER (PARTITION BY lot)",
+    )

@@ -61,14 +61,31 @@ def test_query_meets_the_targets_without_python(spark, sample_dir):
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().toString())
 
 
+def test_more_sources_than_lots_meet_their_targets(spark, no_broadcast):
+    rows = [(n, prose(n, 1 + n % 7 * 9), f"host{n % 5000}" if n % 3 else None) for n in range(9000)]
+    mix = queries.standard_mix(documents(spark, rows))
+    assert_meets_targets(mix.per_document(), rows)
+    assert mix.sources.select("lot").distinct().count() == 1024 < mix.sources.count()
+
+
+def test_sources_that_share_a_lot_give_the_same_words_to_all_shards(spark, rows):
+    table = documents(spark, rows)
+    own, shared = (
+        mix_sources(table, (3, 1), 1.2, 2, shards=4, block_words=100, lots=lots).placements
+        for lots in (5, 2)
+    )
+    assert tuples(shared, "doc_id", "words") == tuples(own, "doc_id", "words")
+    assert shared.select("source", "shard").distinct().count() == 5 * 4
+
+
 def test_tree_deals_every_block_once_by_the_hypergeometric_law(spark):
     quotas, shards = {"a": 9000, "b": 2997, "c": 18_000, "d": 3, "e": 0}, 3000
-    table = small_table(spark, quotas.items(), "source string, blocks long")
+    table = small_table(spark, quotas.items(), "lot string, blocks long")
     dealt = split_quotas(table, shards, 1).toPandas()
     assert dealt.groupby("shard")["blocks"].sum().to_dict() == dict.fromkeys(range(shards), 10)
-    for source, own in dealt.sort_values("first").groupby("source"):
-        assert [*own["first"], quotas[source]] == [0, *own["blocks"].cumsum()]
-    seen = dealt[dealt["source"] == "a"]["blocks"].value_counts()
+    for lot, own in dealt.sort_values("first").groupby("lot"):
+        assert [*own["first"], quotas[lot]] == [0, *own["blocks"].cumsum()]
+    seen = dealt[dealt["lot"] == "a"]["blocks"].value_counts()
     for k in range(1, 8):
         chance = math.comb(9000, k) * math.comb(21_000, 10 - k) / math.comb(30_000, 10)
         assert abs(seen[k] - shards * chance) < 4 * math.sqrt(shards * chance)
