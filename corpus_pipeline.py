@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage takes the documents that its predecessor kept. All but the last return rows of the same
-columns, whatever they are named, and an empty table stays empty. The operators in ``scoremill.llm``
-state how null, empty and very long texts are read.
+columns, whatever they are named and whichever are null. Every stage reads texts of any length
+whole, and gives an empty table for an empty one.
 """
 
 import argparse
@@ -20,31 +20,50 @@ from scoremill.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the classifier passes; without any usable label, that is all of them."""
+    """Keep the rows that the classifier passes; without any usable label, that is all of them.
+
+    Only the text decides, and null is scored as the empty text. So a row needs no id, and repeated
+    rows stay or go together. A score of exactly one half passes.
+    """
     classifier = queries.standard_classifier(docs, read_table(spark, sf_dir, "labels"))
     return classifier.passing(docs, queries.PASSING_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those that differ only in white space: the longest, then the first by id."""
+    """Keep one row of those that differ only in white space: the longest, then the first by id.
+
+    Null, empty and blank texts are one group. A null id comes last, and a repeated row stays once.
+    """
     kept = find_copies(docs).where("kept").select("doc_id", "row_hash")
     return chosen_documents(docs, kept).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of linked fingerprints, and that only once."""
+    """Keep the row with the least id of each group of linked fingerprints, and that only once.
+
+    Null, empty and blank texts share the fingerprint 0. A null id comes last, and a hash of the
+    text breaks a tie between equal ids.
+    """
     groups = find_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
     kept = groups.where("is_first").select("doc_id", "row_hash").distinct()
     return chosen_documents(docs, kept).select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix uses it, under its own id; a wordless one never."""
+    """Return each document as often as the mix uses it, at most twice, under its own id.
+
+    Null, empty and blank texts have no words to give and are left out. Null is a source like any
+    other, and rows that are repeated or lack an id each count as a document.
+    """
     return queries.standard_mix(docs).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences; a document used twice is packed twice."""
+    """Place the pieces of every row in sequences; a document used twice is packed twice.
+
+    A null or empty text is the end id alone, and only a text longer than a sequence is cut. A row
+    without an id is packed like any other, and pieces of equal length are dealt by a hash.
+    """
     return queries.standard_packing(docs)
 
 

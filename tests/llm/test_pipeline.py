@@ -3,6 +3,8 @@
 import zlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from scoremill.sources.scratch import stage
 from scoremill.sources.tables import small_table
@@ -46,6 +48,22 @@ def test_odd_rows_pass_through_without_labels(spark, tmp_path):
     assert_gapless(packed.collect(), 4096)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_filter", [*range(11), 4, 5, None]),
+        ("exact_dedup", [2, *range(4, 11), 4, None]),
+        ("near_dedup", [0, *range(4, 11), 4, None]),
+    ],
+)
+def test_each_filter_takes_odd_rows_on_its_own(spark, tmp_path, name, ids):
+    table = documents(spark, odd_rows())
+    function = dict(corpus_pipeline.STAGES)[name]
+    kept = function(spark, table, write_labels(spark, tmp_path, [])).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(ids)
+    assert set(kept) <= set(table.collect())
+
+
 def test_written_sequences_hold_the_placed_pieces(spark, tiny_dir, tmp_path):
     corpus_pipeline.write_sequences(spark, tiny_dir, f"{tmp_path}/sequences")
     written = by_key(spark.read.parquet(f"{tmp_path}/sequences"), "sequence_id")
