@@ -1,24 +1,25 @@
-"""Exact duplicates, decided by comparing whole texts in Patricia tries and never by a hash alone.
+"""Exact duplicates, whose owners are found by comparing whole texts in Patricia tries.
 
-1. Each input task gathers its own copies in a trie. The best row of such a local group leads it,
-   and only the leader carries the text onward.
-2. Leaders are partitioned by length and content hash. There a trie, which spills by subtree, finds
-   the owner of each text.
-3. The leader hands the verdict to the other rows of its local group.
+1. Each input task gathers its own copies in a trie. The best row of such a local group sends a
+   *claim*, with the text and the number of copies. The rows themselves travel without their texts.
+2. Claims are partitioned by length and content hash. There a trie, which spills by subtree, finds
+   the owner of each text, and gives one verdict to each task that claimed it.
+3. A row meets its verdict by its task and the SHA-256 of its text.
 
-A text that fills a third of the table thus reaches its trie about once per input task.
+A text that fills a third of the table thus reaches its trie about once per input task. Neither a
+row's route nor a verdict depends on the order in which a task reads, so a task that is run again
+after an executor was lost agrees with what others have already fetched of its first attempt.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, count
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,31 +30,35 @@ from scoremill.llm.texts import WHITE_SPACE, chunks, column, text_or_empty
 from scoremill.sources.scratch import new_folder
 
 _ROWS_PER_BATCH = 1000
-_ROW = {"doc_id": "int64", "row_hash": "int64", "digest": "binary", "local_group": "int64"}
-_LOCAL = pa.schema(_ROW | {"code_points": "int64", "copies": "int64", "content": "binary"})
-_VERDICTS = pa.schema(_ROW | {"keep_id": "int64", "group_size": "int64", "kept": "bool"})
+_ROW = {"doc_id": "int64", "row_hash": "int64", "digest": "binary", "task": "int32"}
+_CLAIMS = pa.schema(_ROW | {"code_points": "int64", "copies": "int64", "content": "binary"})
+_VERDICTS = pa.schema(_ROW | {"keep_id": "int64", "group_size": "int64", "keep_hash": "int64"})
 
 
 class _Row(NamedTuple):
     doc_id: int | None
     row_hash: int
     digest: bytes
-    local_group: int
+    task: int
     code_points: int
     copies: int
 
     def rank(self) -> tuple:
-        return -self.code_points, self.doc_id is None, self.doc_id, self.row_hash, self.local_group
+        return -self.code_points, self.doc_id is None, self.doc_id, self.row_hash, self.task
+
+    def join(self, other: "_Row") -> "_Row":
+        """The better of two rows of one text, standing for the copies of both."""
+        return min(self, other, key=_Row.rank)._replace(copies=self.copies + other.copies)
 
 
 @dataclass(slots=True)
 class _Terminal:
     owner: _Row
-    leaders: list[_Row]
+    tasks: list[int]
 
     def join(self, other: "_Terminal") -> "_Terminal":
-        self.owner = min(self.owner, other.owner, key=_Row.rank)
-        self.leaders += other.leaders
+        self.owner = self.owner.join(other.owner)
+        self.tasks += other.tasks
         return self
 
 
@@ -74,80 +79,90 @@ def find_copies(
     columns are ignored, whatever their names.
     """
     rows = documents.select(
-        column(id_column).cast("long"), row_hash(id_column, text_column), text_or_empty(text_column)
-    ).toDF("doc_id", "row_hash", "text")
-    gather = partial(_local_groups, ignored=ignored, memory_bytes=memory_bytes)
-    local = rows.mapInArrow(lambda b: _as_batches(gather(b), _LOCAL), from_arrow_schema(_LOCAL))
+        column(id_column).cast("long"),
+        row_hash(id_column, text_column),
+        F.spark_partition_id(),
+        text_or_empty(text_column),
+    ).toDF("doc_id", "row_hash", "task", "text")
+    gather = partial(rows_and_claims, ignored=ignored, memory_bytes=memory_bytes)
+    claimed = rows.mapInArrow(gather, from_arrow_schema(_CLAIMS))
 
     spill_folder = new_folder(documents.sparkSession, "trie-spill")
-    judge = partial(_verdicts, memory_bytes=memory_bytes, spill_folder=spill_folder)
-    follower_group = F.when(F.isnull("content"), F.col("local_group"))
-    dealt = local.repartition(F.length("content"), "digest", follower_group)
-    verdicts = dealt.mapInArrow(judge, from_arrow_schema(_VERDICTS))
-
-    local_group = Window.partitionBy("local_group")
-    return verdicts.select(
+    judge = partial(rows_and_verdicts, memory_bytes=memory_bytes, spill_folder=spill_folder)
+    task_of_row = F.when(F.isnull("content"), F.col("task"))
+    dealt = claimed.repartition(F.length("content"), "digest", task_of_row)
+    judged = dealt.mapInArrow(judge, from_arrow_schema(_VERDICTS))
+
+    # A verdict has no row hash, so it comes before the rows of its local group.
+    local_group = Window.partitionBy("task", "digest").orderBy(F.asc_nulls_first("row_hash"))
+    is_owner = F.equal_null("row_hash", F.first("keep_hash").over(local_group))
+    is_repeat = F.equal_null("row_hash", F.lag("row_hash").over(local_group))
+    return judged.select(
         "doc_id",
-        F.max("keep_id").over(local_group).alias("keep_id"),
-        F.max("group_size").over(local_group).alias("group_size"),
-        F.coalesce("kept", F.lit(False)).alias("kept"),
+        F.first("keep_id").over(local_group).alias("keep_id"),
+        F.first("group_size").over(local_group).alias("group_size"),
+        (is_owner & ~is_repeat).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "row_hash",
-    )
+    ).where("row_hash IS NOT NULL")
 
 
-def _local_groups(
+def rows_and_claims(
     batches: Iterable[pa.RecordBatch], ignored: bytes, memory_bytes: int
-) -> Iterator[tuple]:
-    """Every row once: leaders with their text and the size of their group, followers without."""
-    trie, group_numbers = RadixTrie(), count(TaskContext.get().partitionId() << 33)
-    for chunk in chunks(batches):
-        ids, hashes, texts = chunk.columns
-        columns = (ids, hashes, pc.utf8_length(texts), texts.cast(pa.binary()))
-        for doc_id, hashed, code_points, text in zip(*(c.to_pylist() for c in columns)):
-            content = text.translate(None, ignored)
-            node = trie.terminal(content)
-            if (leader := node.value) is None:
-                digest = hashlib.sha256(content).digest()
-                node.value = _Row(doc_id, hashed, digest, next(group_numbers), code_points, 1)
-            else:
-                row = leader._replace(doc_id=doc_id, row_hash=hashed, code_points=code_points)
-                best, follower = sorted((leader, row), key=_Row.rank)
-                node.value = best._replace(copies=leader.copies + 1)
-                yield *follower, None
-        if trie.root.weight > memory_bytes:
-            # Texts seen more than once stay, the commonest first, since more copies may follow.
-            entries, trie = sorted(trie.items(), key=lambda entry: -entry[1].copies), RadixTrie()
-            for content, leader in entries:
-                if leader.copies > 1 and trie.root.weight < memory_bytes // 2:
-                    trie.terminal(content).value = leader
-                else:
-                    yield *leader, content
-            del entries
-    yield from ((*leader, content) for content, leader in trie.items())
-
-
-def _verdicts(
+) -> Iterator[pa.RecordBatch]:
+    """Every row once without ``content``, and claims with it that count each row exactly once."""
+
+    def gathered() -> Iterator[tuple]:
+        trie = RadixTrie()
+        for chunk in chunks(batches):
+            *keys, texts = chunk.columns
+            columns = (*keys, pc.utf8_length(texts), texts.cast(pa.binary()))
+            for doc_id, hashed, task, code_points, text in zip(*(c.to_pylist() for c in columns)):
+                content = text.translate(None, ignored)
+                node = trie.terminal(content)
+                digest = node.value.digest if node.value else hashlib.sha256(content).digest()
+                row = _Row(doc_id, hashed, digest, task, code_points, 1)
+                node.value = node.value.join(row) if node.value else row
+                yield *row, None
+            if trie.root.weight > memory_bytes:
+                # Texts seen more than once stay, the commonest first, since more copies may follow.
+                claims, trie = sorted(trie.items(), key=lambda entry: -entry[1].copies), RadixTrie()
+                for content, best in claims:
+                    if best.copies > 1 and trie.root.weight < memory_bytes // 2:
+                        trie.terminal(content).value = best
+                    else:
+                        yield *best, content
+                del claims
+        yield from ((*best, content) for content, best in trie.items())
+
+    return _as_batches(gathered(), _CLAIMS)
+
+
+def rows_and_verdicts(
     batches: Iterable[pa.RecordBatch], memory_bytes: int, spill_folder: str
 ) -> Iterator[pa.RecordBatch]:
-    """Tell each leader its text's owner and number of rows. Followers pass through."""
+    """Turn the claims into one verdict per text and task. The rows pass through.
+
+    Only the owner's task is told ``keep_hash``, since other tasks may hold repeats of that row.
+    """
     trie = SpillingTrie(_Terminal.join, memory_bytes, spill_folder)
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-            rows = batch.slice(start, _ROWS_PER_BATCH)
-            followers = rows.filter(rows["content"].is_null()).select(list(_ROW))
-            blanks = [pa.nulls(len(followers), kind) for kind in _VERDICTS.types[len(_ROW) :]]
-            yield pa.record_batch(followers.columns + blanks, schema=_VERDICTS)
-            leaders = rows.filter(rows["content"].is_valid())
-            for *fields, content in zip(*(c.to_pylist() for c in leaders.columns)):
-                leader = _Row(*fields)
-                trie.add(content, _Terminal(leader, [leader]))
+            some = batch.slice(start, _ROWS_PER_BATCH)
+            rows = some.filter(some["content"].is_null()).select(list(_ROW))
+            blanks = [pa.nulls(len(rows), kind) for kind in _VERDICTS.types[len(_ROW) :]]
+            yield pa.record_batch(rows.columns + blanks, schema=_VERDICTS)
+            claims = some.filter(some["content"].is_valid())
+            for *fields, content in zip(*(c.to_pylist() for c in claims.columns)):
+                best = _Row(*fields)
+                trie.add(content, _Terminal(best, [best.task]))
 
     def decided() -> Iterator[tuple]:
         for terminal in trie.drain():
-            size = sum(leader.copies for leader in terminal.leaders)
-            for leader in terminal.leaders:
-                yield *leader[: len(_ROW)], terminal.owner.doc_id, size, leader == terminal.owner
+            owner = terminal.owner
+            for task in set(terminal.tasks):
+                keep_hash = owner.row_hash if task == owner.task else None
+                yield None, None, owner.digest, task, owner.doc_id, owner.copies, keep_hash
 
     yield from _as_batches(decided(), _VERDICTS)
 

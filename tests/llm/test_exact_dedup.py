@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from scoremill.llm.exact_dedup import find_copies
+from scoremill.llm.exact_dedup import find_copies, rows_and_claims, rows_and_verdicts
 from scoremill.llm.radix_trie import RadixTrie, SpillingTrie
 from tests.llm.corpus import documents, odd_rows, ordered, prose, tuples
 
@@ -61,6 +62,25 @@ def test_groups_equal_a_dictionarys_however_little_memory(spark, memory_bytes):
     assert tuples(found, *columns) == expected_groups(rows)
 
 
+def test_a_repeated_task_may_read_its_rows_in_another_order(tmp_path):
+    def attempt(numbers: range) -> list[dict]:
+        rows = [dict(doc_id=n, row_hash=-n, task=0, text=prose(n % 40, 20)) for n in numbers]
+        batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=7)
+        claimed = rows_and_claims(batches, b" ", memory_bytes=5000)
+        judged = rows_and_verdicts(claimed, 5000, str(tmp_path))
+        return ordered(row for batch in judged for row in batch.to_pylist())
+
+    first = attempt(range(300))
+    assert len(first) == 300 + 40
+    assert first == attempt(range(299, -1, -1))
+
+
+def test_a_row_that_many_tasks_repeat_is_kept_once(spark):
+    repeated = spark.range(0, 60, 1, 6).selectExpr("7L AS doc_id", "'one text' AS text")
+    found = tuples(find_copies(repeated), "keep_id", "group_size", "kept")
+    assert Counter(found) == {(7, 60, True): 1, (7, 60, False): 59}
+
+
 def test_white_space_can_be_made_to_count(spark):
     found = find_copies(documents(spark, [(1, "a b"), (2, "ab"), (3, "ab")]), ignored=b"")
     assert tuples(found, "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 2)]
