@@ -70,17 +70,25 @@ class Mix:
         )
 
     def documents(
-        self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+        self,
+        documents: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        max_partitions: int = 100_000,
     ) -> DataFrame:
         """The mixed rows themselves, once per use, with each shard in order as one partition.
 
+        A large corpus has millions of shards, more than one shuffle can have tasks. Beyond
+        ``max_partitions``, consecutive shards share a partition; rows and order stay the same.
         Texts are never cut: a source's last use counts if it takes at least half of its document.
         """
         uses = self.placements.where("2 * words >= size")
         uses = uses.select("doc_id", "row_hash", "shard", "position")
         rows = chosen_documents(documents, uses, id_column, text_column)
-        by_shard = rows.repartitionById(self.shards, "shard")
-        return by_shard.sortWithinPartitions("position").select("document.*")
+        partitions = min(self.shards, max_partitions)
+        partition = F.expr(f"int(shard * {partitions}L DIV {self.shards})")
+        by_shard = rows.repartitionById(partitions, partition)
+        return by_shard.sortWithinPartitions("shard", "position").select("document.*")
 
 
 def mix_sources(

@@ -120,6 +120,14 @@ def test_each_partition_is_one_shard_in_its_order(spark, rows):
     assert mixed == mix.placements.orderBy("shard", "position").select("shard", "doc_id").collect()
 
 
+def test_consecutive_shards_share_a_partition_when_they_are_too_many(spark, rows):
+    table = documents(spark, rows)
+    mix = mix_sources(table, (1,), volume=9, shards=5, block_words=200)
+    mixed = mix.documents(table, max_partitions=2).selectExpr("spark_partition_id()", "doc_id")
+    in_order = mix.placements.orderBy("shard", "position")
+    assert mixed.collect() == in_order.selectExpr("int(shard > 2)", "doc_id").collect()
+
+
 @pytest.mark.parametrize("weights, volume", [({}, 1), ((1, -1), 1), ((1,), 0)])
 def test_unusable_settings_are_refused(spark, weights, volume):
     with pytest.raises(ValueError, match="weight"):
