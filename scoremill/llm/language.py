@@ -113,18 +113,21 @@ def fit_identifier(
     language_column: str = "lang",
     rejection_rate: float = 0.005,
     max_ngrams: int = 1_000_000,
+    max_languages: int = 2048,
 ) -> LanguageIdentifier:
     """Learn from all rows that have a language; a repeated row counts each time.
 
     A second set of models leaves out a tenth of the texts, by hash. Their scores on that tenth give
     each language the limit that at most ``rejection_rate`` of its new texts exceed; where they are
     too few to vouch for any limit, there is none. Each set holds at most ``max_ngrams`` entries:
-    beyond that, the rarest leave their share to the shorter contexts.
+    beyond that, the rarest leave their share to the shorter contexts. More than ``max_languages``
+    distinct labels are refused before any text is read, since every task holds all the models.
     """
     rows = documents.select(column(language_column).cast("string"), text_or_empty(text_column))
     rows = rows.toDF("label", "text").where("label IS NOT NULL")
-    languages = sorted(row.label for row in rows.select("label").distinct().collect())
-    count = len(languages)
+    languages = sorted(row.label for row in rows.select("label").distinct().take(max_languages + 1))
+    if (count := len(languages)) > max_languages:
+        raise ValueError(f"{language_column} names more than {max_languages} languages.")
     blank = LanguageIdentifier(languages, [], np.zeros(count), np.zeros(count), _symbol_table())
     if not languages:
         return blank

@@ -83,6 +83,11 @@ def test_ties_and_nothing_to_learn_from(spark):
     assert identify(documents(spark, []), tied).isEmpty()
 
 
+def test_a_column_with_too_many_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_identifier(labelled(spark, 1), max_languages=2)
+
+
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
     found = queries.identify_languages(spark, sample_dir).where("held_out")
     both = found.join(read_table(spark, sample_dir, "documents"), "doc_id").toPandas()
