@@ -34,6 +34,14 @@ HEADER_COLUMNS = {
     "profile": "WARC-Profile",
     "content_type": "Content-Type",
 }
+_OTHER_COLUMNS = {
+    "content_length": "long",
+    "headers": "map<string, string>",
+    "http_head": "string",
+    "payload": "binary",
+    "file": "string",
+    "damage": "string",
+}
 _TESTS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -54,19 +62,25 @@ def read_warc(
     where: Column | str = "true",
     payloads: bool = True,
     extra_headers: Sequence[str] = (),
+    report_damage: bool = False,
 ) -> DataFrame:
     """The records of a WARC file, or of all below a folder, that meet the condition ``where``.
 
     Columns are the ``HEADER_COLUMNS``, one for each of ``extra_headers`` (``Page-ID`` as
     ``page_id``), ``content_length``, the other ``headers`` by lower-case name, ``http_head``,
-    ``payload`` and ``file``. An absent header is null. Without ``payloads``, no block is decoded,
-    and ``http_head`` and ``payload`` are null. A folder without archives gives an empty table; a
-    damaged file fails the job with its name.
+    ``payload``, ``file`` and ``damage``. An extra header that would take one of these names gets
+    the prefix ``header_``. An absent header is null. Without ``payloads``, no block is decoded, and
+    ``http_head`` and ``payload`` are null. A folder without archives gives an empty table.
+
+    A damaged file fails the job with its name. With ``report_damage`` it gives the records before
+    the damage instead, then one row that is null but for ``file`` and the reason in ``damage``.
+    That row must meet ``where`` like any other.
     """
     _register(spark)
     reader = spark.read.format(WarcSource.name()).options(
         payloads=payloads,
         extra_headers=",".join(extra_headers),
+        report_damage=report_damage,
         partition_bytes=spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
         min_partitions=spark.sparkContext.defaultParallelism,
     )
@@ -103,11 +117,8 @@ class WarcSource(ds.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        named = ", ".join(f"`{name}` string" for name in self._header_columns())
-        return (
-            f"{named}, content_length long, headers map<string, string>, "
-            "http_head string, payload binary, file string"
-        )
+        columns = dict.fromkeys(self._header_columns(), "string") | _OTHER_COLUMNS
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
         return WarcReader(self.options, self._header_columns(), to_arrow_schema(schema))
@@ -118,9 +129,11 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options)
 
     def _header_columns(self) -> dict[str, str]:
-        extra = filter(None, self.options.get("extra_headers", "").split(","))
-        named = HEADER_COLUMNS | {header.lower().replace("-", "_"): header for header in extra}
-        return {name: header.lower() for name, header in named.items()}
+        named = {name: header.lower() for name, header in HEADER_COLUMNS.items()}
+        for header in filter(None, self.options.get("extra_headers", "").lower().split(",")):
+            name = header.replace("-", "_")
+            named[f"header_{name}" if name in HEADER_COLUMNS | _OTHER_COLUMNS else name] = header
+        return named
 
 
 class WarcReader(ds.DataSourceReader):
@@ -130,6 +143,7 @@ class WarcReader(ds.DataSourceReader):
         self.path, self.schema = options["path"], schema
         self.header_of = header_of | {"content_length": "content-length"}
         self.with_payloads = options.get("payloads", "true").lower() == "true"
+        self.reports_damage = options.get("report_damage", "false").lower() == "true"
         self.partition_bytes = int(options.get("partition_bytes", 128 << 20))
         self.min_partitions = int(options.get("min_partitions", 1))
         self.filters: list[ds.Filter] = []
@@ -158,7 +172,7 @@ class WarcReader(ds.DataSourceReader):
         rows, size = [], 0
         for row in chain.from_iterable(map(self._rows, partition.value)):
             rows.append(row)
-            size += len(row["payload"] or b"") + _BYTES_PER_RECORD
+            size += len(row.get("payload") or b"") + _BYTES_PER_RECORD
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, size = [], 0
@@ -175,11 +189,14 @@ class WarcReader(ds.DataSourceReader):
                     head, payload = _split_block(row["content_type"], block)
                     yield row | dict(headers=others, http_head=head, payload=payload, file=path)
             except ValueError as error:
-                raise ValueError(f"{path}: {error}") from error
+                if not self.reports_damage:
+                    raise ValueError(f"{path}: {error}") from error
+                if self._is_wanted({}):
+                    yield dict(file=path, damage=str(error))
 
     def _value(self, headers: dict[str, str], name: str) -> str | int | None:
         value = headers.get(self.header_of[name])
-        return int(value) if name == "content_length" else value
+        return int(value) if value and name == "content_length" else value
 
     def _is_wanted(self, headers: dict[str, str]) -> bool:
         return all(self._holds(condition, headers) for condition in self.filters)

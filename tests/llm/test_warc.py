@@ -6,6 +6,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from scoremill.llm.page_archive import archive_pages, list_pages
@@ -116,6 +117,30 @@ def test_files_roll_over_and_are_packed_into_partitions(spark, tmp_path):
     assert tuples(read_warc(spark, str(tmp_path)), "record_id", "payload") == tuples(records, "*")
 
 
+def test_damaged_files_fail_the_job_or_are_reported(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(3000) for n in range(3)]
+    content = b"".join(encode_record({"WARC-Type": "resource"}, block, 1) for block in blocks)
+    (tmp_path / "whole.warc.gz").write_bytes(content)
+    (tmp_path / "cut.warc.gz").write_bytes(content[:-500])
+    with pytest.raises(PythonException, match="cut.warc.gz"):
+        read_warc(spark, str(tmp_path)).collect()
+
+    def read(condition: str, *columns: str) -> list[tuple]:
+        return tuples(read_warc(spark, str(tmp_path), condition, report_damage=True), *columns)
+
+    assert read("content_length > 0", "payload") == ordered((b,) for b in blocks + blocks[:2])
+    reported = read("record_type IS NULL", "file", "damage")
+    assert reported == [(f"{tmp_path}/cut.warc.gz", "The file ends within a record.")]
+
+
+def test_extra_headers_do_not_displace_standard_columns(spark, tmp_path):
+    headers = {"WARC-Date": "2026-03-02T00:00:00Z", "Date": "Monday", "Payload": "small"}
+    (tmp_path / "one.warc").write_bytes(encode_record(headers, b"x", None))
+    records = read_warc(spark, str(tmp_path), extra_headers=["Date", "Payload"])
+    found = tuples(records, "date", "header_date", "header_payload", "payload")
+    assert found == [(*headers.values(), b"x")]
+
+
 def test_many_revisits_need_no_broadcast(spark, no_broadcast, tmp_path):
     rows = [(n, None, f"{n % 3 and n:0100}") for n in range(900)]
     archive_pages(pages(spark, rows), str(tmp_path))
