@@ -98,6 +98,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--source", required=True, help="where Parquet files arrive")
         command.add_argument("--output-dir", required=True)
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        command.add_argument("--remember-for", help="forget message ids after, say, '30 days'")
     elif kind is DataFrame:
         command.add_argument(flag, required=True, help="the path of a Parquet table")
     elif kind in (str, str | None):
@@ -116,7 +117,8 @@ def _value(
     if parameter.annotation is SparkSession:
         return spark
     if parameter.annotation is Stream:
-        return Stream(spark, options.source, options.output_dir, options.every)
+        pace = {"every": options.every, "remember_for": options.remember_for}
+        return Stream(spark, options.source, options.output_dir, **pace)
     given = getattr(options, parameter.name)
     if parameter.annotation is not DataFrame:
         return given

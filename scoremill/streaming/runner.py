@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoremill.schema import FORM_LIST, FORM_TEXTS, NUMBERS
 from scoremill.sources.scratch import cached
@@ -34,6 +35,9 @@ class Stream:
         every: The time between batches, such as '1 minute'. Without it, the stream ends once it has
             handled all that has arrived.
         files_per_batch: The most files that one batch takes on; the rest wait for the next.
+        remember_for: How long after its arrival a message's id is at least remembered, such as
+            '30 days'. Without it, ids are remembered for ever. Whether it is given cannot change
+            once the stream has a checkpoint.
     """
 
     spark: SparkSession
@@ -41,6 +45,7 @@ class Stream:
     output_dir: str
     every: str | None = None
     files_per_batch: int = 1000
+    remember_for: str | None = None
 
     def read(self, schema: str) -> DataFrame:
         """The source as a stream with the declared schema."""
@@ -52,11 +57,16 @@ class Stream:
         )
 
     def read_once(self, schema: str, key: str) -> DataFrame:
-        """The source with only the first row of each integer ``key``, however late a copy comes.
+        """The source with only the first row of each ``key``, for as long as that is remembered.
 
-        That rules out a watermark, so the keys stay in the state.
+        The watermark follows the time of arrival and not of the event, so no row is ever too late.
         """
-        return self.read(schema).dropDuplicates([key])
+        rows = self.read(schema)
+        if self.remember_for is None:
+            return rows.dropDuplicates([key])
+        timed = rows.withColumn("arrived_at", F.current_timestamp())
+        timed = timed.withWatermark("arrived_at", self.remember_for)
+        return timed.dropDuplicatesWithinWatermark([key]).drop("arrived_at")
 
     def run(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch of new or changed ``rows`` to ``write``, with the batch's number.

@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,10 +18,10 @@ from tests.helpers import assert_same_rows, by_key, sql_rows, stopping_before
 
 @pytest.fixture
 def run_roughly(spark, odd_dir, tmp_path):
-    def run(job, table, last_output):
+    def run(job, table, last_output, **settings):
         rows = pq.read_table(table_path(odd_dir, table))
         parts = np.array_split(np.random.default_rng(8).permutation(len(rows)), 3)
-        stream = Stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
+        stream = Stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1, **settings)
         (tmp_path / "in").mkdir()
         for number in (0, 1):
             pq.write_table(rows.take(parts[number]), tmp_path / f"in/{number}.parquet")
@@ -54,11 +55,23 @@ def test_validating_requests(spark, odd_dir, run_roughly, tmp_path):
         assert len(stored) == sum(day[f"{name}_count"] for day in expected)
 
 
-def test_watching_replies(odd_dir, run_roughly):
-    mix = run_roughly(service.watch_replies, "endpoint_replies", "daily_counts")
+@pytest.mark.parametrize("period", [None, "1 day"])
+def test_watching_replies(odd_dir, run_roughly, period):
+    job = service.watch_replies
+    mix = run_roughly(job, "endpoint_replies", "daily_counts", remember_for=period)
     assert_same_rows(mix, sql_rows(odd_dir, streams_sql.STREAM_DAILY_REPLY_MIX))
 
 
+@pytest.mark.parametrize("period, passed", [("1 day", [1, 2]), ("1 millisecond", [1, 2, 1])])
+def test_ids_are_forgotten_only_after_their_period(spark, tmp_path, period, passed):
+    stream, seen = Stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", remember_for=period), []
+    (tmp_path / "in").mkdir()
+    for number, key in enumerate([1, 2, 1]):
+        pq.write_table(pa.table({"key": [key, key]}), tmp_path / f"in/{number}.parquet")
+        stream.run(stream.read_once("key long", "key"), lambda rows, _: seen.extend(rows.collect()))
+    assert [row.key for row in seen] == passed
+
+
 def test_scoring_calls(spark, odd_dir, model_dir, run_roughly, tmp_path):
     job = partial(service.score_calls, model_dir=model_dir)
     calls = read_table(spark, odd_dir, "endpoint_calls")
