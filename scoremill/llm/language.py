@@ -4,23 +4,29 @@ Texts are read as lower-case letters with single spaces between words. Spark cou
 all labelled texts and derives the continuation counts of the shorter ones. Each language's model is
 a few sorted arrays of hashes. A text gets the language that spends the fewest bits per character on
 it, and is rejected if it needs more than nearly all held-back texts of that language do.
+
+Models too large for a task to hold stay in a table. Each chunk of texts then fetches, by a join,
+the entries for its own n-grams, and so gets the same results as from the whole models.
 """
 
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, reduce
+from itertools import batched, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from scoremill.functions.sql import aggregate, assign, literal, select
 from scoremill.llm.texts import bounds_of, chunks, column, map_texts, text_or_empty
-from scoremill.sources.scratch import removing_staged, stage
+from scoremill.sources.scratch import checkpoint, removing_staged, stage
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -28,6 +34,8 @@ ORDER = 4
 _SYMBOL_BITS, _SPACE = 16, ord(" ")
 _IS_HELD_BACK = "pmod(xxhash64(text), 10) = 0"
 _SHORT_TEXT = 200
+# A model's arrays, in turn for each order: the n-grams' shares, and what the contexts pass down.
+_SLOTS = 2 * ORDER
 _RESULT = "language string, score double, bits double, letters long, rejected boolean"
 
 
@@ -56,6 +64,7 @@ class LanguageIdentifier:
     """Per language and order: each n-gram's discounted share, and what each context passes down.
 
     ``usual`` and ``allowed`` give per language the usual bits per character and the allowed excess.
+    Large models are in the table ``stored`` and not in ``models``; ``identify`` takes both kinds.
     """
 
     languages: list[str]
@@ -63,12 +72,24 @@ class LanguageIdentifier:
     usual: np.ndarray
     allowed: np.ndarray
     symbols: np.ndarray
+    stored: DataFrame | None = None
+
+    def holding(self, entries: pa.Table) -> "LanguageIdentifier":
+        """This identifier with some or all rows of its models' table as its arrays."""
+        entries = entries.sort_by("slot")
+        slots, keys, values = (entries[name].to_numpy() for name in ("slot", "key", "value"))
+        bounds = np.searchsorted(slots, np.arange(len(self.languages) * _SLOTS + 1))
+        arrays = [HashArray.of(keys[low:high], values[low:high]) for low, high in pairwise(bounds)]
+        models = [list(batched(own, 2)) for own in batched(arrays, _SLOTS)]
+        return replace(self, models=models, stored=None)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """By language and n-gram, the probability of its last symbol after the others."""
+        if self.stored is not None:
+            raise ValueError("These models are in a table; score texts with identify().")
         found = np.full((len(self.models), len(grams)), 2.0**-_SYMBOL_BITS)
         for order in range(1, ORDER + 1):
-            suffixes = grams & np.uint64((1 << _SYMBOL_BITS * order) - 1)
+            suffixes = _suffixes(grams, order)
             gram_hashes, gram = np.unique(_hash(suffixes), return_inverse=True)
             contexts = suffixes >> _SYMBOL_BITS
             context_hashes, context = np.unique(_hash(contexts), return_inverse=True)
@@ -119,9 +140,9 @@ def fit_identifier(
 
     A second set of models leaves out a tenth of the texts, by hash. Their scores on that tenth give
     each language the limit that at most ``rejection_rate`` of its new texts exceed; where they are
-    too few to vouch for any limit, there is none. Each set holds at most ``max_ngrams`` entries:
-    beyond that, the rarest leave their share to the shorter contexts. More than ``max_languages``
-    distinct labels are refused before any text is read, since every task holds all the models.
+    too few to vouch for any limit, there is none. Every n-gram is kept: up to ``max_ngrams`` go to
+    each task, and more stay in a table, with equal results. More than ``max_languages`` distinct
+    labels are refused before any text is read, since every text is scored in all the languages.
     """
     rows = documents.select(column(language_column).cast("string"), text_or_empty(text_column))
     rows = rows.toDF("label", "text").where("label IS NOT NULL")
@@ -131,10 +152,16 @@ def fit_identifier(
     blank = LanguageIdentifier(languages, [], np.zeros(count), np.zeros(count), _symbol_table())
     if not languages:
         return blank
-    models = _estimate(rows, languages, max_ngrams)
-    trial = replace(blank, models=models[count:])
+    counts = stage(_counts(rows, languages), "n-gram-counts")
+    of_all = counts.where(f"model < {count}")
+    of_trial = assign(counts.where(f"model >= {count}"), model=f"model - {count}")
+    if of_all.count() <= max_ngrams:
+        final, trial = (blank.holding(_entries(own).toArrow()) for own in (of_all, of_trial))
+    else:
+        final = replace(blank, stored=checkpoint(_entries(of_all)))
+        trial = replace(blank, stored=_entries(of_trial))
     usual, allowed = _limits(trial, rows.where(_IS_HELD_BACK), rejection_rate)
-    return replace(blank, models=models[:count], usual=usual, allowed=allowed)
+    return replace(final, usual=usual, allowed=allowed)
 
 
 def identify(
@@ -149,8 +176,11 @@ def identify(
     the first language by name. A text that is null or has no letter is ``und``, rejected and scored
     0, as is every text if no language was learned. Texts of any length are read whole, repeated
     rows get equal results, and an empty table gives an empty one. Of other columns, those in
-    ``keep`` are returned unless a result has their name.
+    ``keep`` are returned unless a result has their name. With stored models, the texts are first
+    copied to the shared folder.
     """
+    if identifier.stored is not None:
+        return _identify_by_join(documents, identifier, text_column, keep)
     return map_texts(documents, identifier.verdicts, _RESULT, text_column, keep)
 
 
@@ -187,6 +217,48 @@ def _hash(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _suffixes(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams & np.uint64((1 << _SYMBOL_BITS * order) - 1)
+
+
+def _identify_by_join(
+    documents: DataFrame, identifier: LanguageIdentifier, text_column: str, keep: Sequence[str]
+) -> DataFrame:
+    """Keys are asked for per chunk and not per occurrence, so a common n-gram is no hot key."""
+    blank, made = replace(identifier, stored=None), StructType.fromDDL(_RESULT)
+    kept = [name for name in keep if name.lower() not in made.names]
+    source = documents.select(*map(column, kept), text_or_empty(text_column))
+    source = source.toDF(*(f"_{place}" for place in range(len(kept))), "text")
+    output = StructType(source.schema.fields[:-1] + made.fields).toNullable()
+    made_types, names = to_arrow_schema(made), output.names
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, chunk in enumerate(chunks(batches), TaskContext.get().partitionId() << 32):
+            yield chunk.add_column(0, "chunk", pa.repeat(place, len(chunk)))
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in batch["chunk"].unique():
+                texts = batch["text"].filter(pc.equal(batch["chunk"], chunk))
+                grams = pc.unique(ngrams(texts, blank.symbols)[0]).to_numpy()
+                suffixes = np.concatenate([_suffixes(grams, n) for n in range(1, ORDER + 1)])
+                keys = pc.unique(np.append(suffixes, suffixes >> _SYMBOL_BITS).view(np.int64))
+                yield pa.record_batch({"chunk": pa.repeat(chunk, len(keys)), "key": keys})
+
+    def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        _, *carried, texts = rows.columns
+        verdicts = blank.holding(entries).verdicts(texts.combine_chunks())
+        return pa.table(carried + pa.table(verdicts, schema=made_types).columns, names)
+
+    # The chunks are stored, since a second reading of the documents might cut them elsewhere.
+    schema = StructType([StructField("chunk", LongType()), *source.schema])
+    numbered = stage(source.mapInArrow(number, schema), "chunks-of-texts")
+    wanted = numbered.select("chunk", "text").mapInArrow(ask, "chunk long, key long")
+    fetched = wanted.join(identifier.stored.hint("merge"), "key")
+    both = numbered.groupBy("chunk").cogroup(fetched.groupBy("chunk"))
+    return both.applyInArrow(score, output).toDF(*kept, *made.names)
+
+
 def _limits(
     trial: LanguageIdentifier, held_back: DataFrame, rejection_rate: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -232,35 +304,27 @@ def _counts(rows: DataFrame, languages: list[str]) -> DataFrame:
         preceded = aggregate(suffixes.groupBy("model", "gram"), n="count(*)")
         levels.append(assign(preceded, order=str(order)))
     context = f"shiftrightunsigned(gram, {_SYMBOL_BITS})"
+    rivals = "OVER (PARTITION BY model, order, context)"
     return assign(
-        reduce(DataFrame.union, levels),
-        context=context,
-        total=f"sum(n) OVER (PARTITION BY model, order, {context})",
-        band="length(bin(n - 1)) - int(n = 1)",
+        assign(reduce(DataFrame.union, levels), context=context),
+        total=f"sum(n) {rivals}",
+        followers=f"count(*) {rivals}",
+        is_first=f"gram = min(gram) {rivals}",
     )
 
 
-def _estimate(rows: DataFrame, languages: list[str], max_ngrams: int) -> list[list[tuple]]:
-    counts = stage(_counts(rows, languages), "n-gram-counts")
-    # Bands hold the counts 1, 2, 3-4, 5-8 and so on. Whole bands are kept, the highest first.
-    bands = counts.groupBy("model", "order", "band").count().toArrow().to_pandas()
-    from_top = bands[bands["model"] < len(languages)].groupby("band")["count"].sum()[::-1].cumsum()
-    too_rare = max(from_top.index[from_top > max_ngrams], default=-1)
-    kept = counts.where(f"band > {too_rare}").drop("band", "context").toArrow().to_pandas()
-
-    def tables(model: int, order: int) -> tuple[HashArray, HashArray]:
-        def own(frame: pd.DataFrame) -> pd.DataFrame:
-            return frame[(frame["model"] == model) & (frame["order"] == order)]
-
-        grams, sizes = own(kept), own(bands).set_index("band")["count"]
-        once, twice = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
-        shares = (grams["n"] - once / (once + 2 * twice)) / grams["total"]
-        contexts = grams["gram"].to_numpy().view(np.uint64) >> _SYMBOL_BITS
-        passed_down = 1 - shares.groupby(contexts).sum()
-        return (
-            HashArray.of(grams["gram"].to_numpy(), shares.to_numpy()),
-            HashArray.of(passed_down.index.to_numpy(), passed_down.clip(lower=1e-15).to_numpy()),
-        )
-
-    orders = range(1, ORDER + 1)
-    return [[tables(model, order) for order in orders] for model in range(2 * len(languages))]
+def _entries(counts: DataFrame) -> DataFrame:
+    """The models as a table: the ``value`` of each ``key`` in the array numbered ``slot``."""
+    once, twice = "double(count_if(n = 1) + 1)", "double(count_if(n = 2) + 1)"
+    by_order = counts.groupBy("model", "order")
+    discounts = aggregate(by_order, discount=f"{once} / ({once} + 2 * {twice})")
+    rows = counts.join(F.broadcast(discounts), ["model", "order"])
+    slot = f"int(model * {_SLOTS} + 2 * (order - 1))"
+    shares = select(rows, slot=slot, key="gram", value="float((n - discount) / total)")
+    passed_down = select(
+        rows.where("is_first"),
+        slot=f"{slot} + 1",
+        key="context",
+        value="float(discount * followers / total)",
+    )
+    return shares.union(passed_down)

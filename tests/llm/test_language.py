@@ -50,14 +50,40 @@ def test_probabilities_follow_the_definition(spark):
     assert fitted.probabilities(grams)[0] == pytest.approx(expected, rel=1e-5)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
+def test_a_large_model_stays_in_a_table_and_still_sums_to_one(spark):
     fitted = fit_identifier(labelled(spark, 30), max_ngrams=300)
-    assert 50 < sum(len(shares.hashes) for model in fitted.models for shares, _ in model) <= 300
+    assert not fitted.models
+    fitted = fitted.holding(fitted.stored.toArrow())
+    assert sum(len(shares.hashes) for model in fitted.models for shares, _ in model) > 300
     context = ngrams(pa.array(["thean"]), fitted.symbols)[0][3] >> 16 << 16
     chances = fitted.probabilities(context + np.arange(1 << 16, dtype=np.uint64))
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def test_a_tiny_language_keeps_its_model_beside_a_huge_one(spark):
+    rows = [(n, prose(n, 200, SYLLABLES["aa"]), None, "aa") for n in range(300)]
+    rows.append((300, prose(0, 12, SYLLABLES["bb"]), None, "bb"))
+    fitted = fit_identifier(documents(spark, rows), max_ngrams=300)
+    unseen = labelled(spark, 20, 10**6).where("lang != 'cc'")
+    found = tuples(identify(unseen, fitted, keep=["lang"]), "lang", "language")
+    assert found == [("aa", "aa")] * 20 + [("bb", "bb")] * 20
+    tiny = documents(spark, rows[-1:])
+    alone = fit_identifier(tiny)
+    assert tuples(identify(tiny, fitted), "bits") == tuples(identify(tiny, alone), "bits")
+
+
+def test_stored_models_give_the_same_results_as_arrays(spark):
+    train = labelled(spark, 200)
+    held, stored = (fit_identifier(train, rejection_rate=0.2, max_ngrams=n) for n in (10**6, 300))
+    assert np.isfinite(held.allowed).all() and (held.allowed == stored.allowed).all()
+    texts = labelled(spark, 20, 10**6).union(documents(spark, odd_rows()))
+    keep = ["doc_id", "score", "odd name.`x`"]
+    for rows in (texts, documents(spark, [(1, None)]), documents(spark, [])):
+        expected, found = (identify(rows, fitted, keep=keep) for fitted in (held, stored))
+        assert found.dtypes == expected.dtypes
+        assert tuples(found, "*") == tuples(expected, "*")
+
+
 def test_known_languages_are_named_and_foreign_ones_rejected(spark, identifier):
     known = identify(labelled(spark, 200, 10**6), identifier, keep=["lang"]).toPandas()
     assert (known["language"] == known["lang"]).all() and known["score"].between(0.9, 1).all()
