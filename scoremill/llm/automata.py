@@ -7,7 +7,7 @@ each state into an earlier one whose future cannot be told from its own by a Hoe
 import math
 import string
 from collections import Counter, deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 # A symbol is the string of the characters it stands for. These classes are each one symbol.
@@ -41,13 +41,38 @@ class Automaton:
         """Minus the binary logarithm of the string's probability; infinite if it does not fit."""
         if len(candidate) < self.shortest:
             return math.inf
-        state, total = 0, 0.0
-        for character in candidate:
+        state, total = self._walk(candidate, 0, 0.0)
+        return total + self.endings[state]
+
+    def matches(
+        self, text: str, parts: Sequence[tuple[int, int]], rival: Callable[[int, int], float]
+    ) -> Iterator[tuple[int, int, float]]:
+        """The start, end and bits of fitting stretches of one or more ``parts`` (start, end).
+
+        Long enough stretches that reach one state have the same future. Only the one furthest
+        ahead of the bits of ``rival`` goes on, so the text is read once however many parts it has.
+        """
+        walks, read = [], 0
+        for first, end in parts:
+            more, read = text[read:end], end
+            walks = [(start, *self._walk(more, state, bits)) for start, state, bits in walks]
+            walks.append((first, *self._walk(text[first:end], 0, 0.0)))
+            walks = [walk for walk in walks if walk[2] < math.inf]
+            if grown := [walk for walk in walks if end - walk[0] >= self.shortest]:
+                for start, state, bits in grown:
+                    if self.endings[state] < math.inf:
+                        yield start, end, bits + self.endings[state]
+                if len(grown) > 1:
+                    grown.sort(key=lambda walk: rival(walk[0], end) - walk[2])
+                    walks[: len(grown)] = {walk[1]: walk for walk in grown}.values()
+
+    def _walk(self, text: str, state: int, total: float) -> tuple[int, float]:
+        for character in text:
             step = self.steps[state].get(character)
             if step is None:
-                return math.inf
+                return state, math.inf
             state, total = step[0], total + step[1]
-        return total + self.endings[state]
+        return state, total
 
 
 def learn_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:

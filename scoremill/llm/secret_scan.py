@@ -1,15 +1,19 @@
 """Finding credentials in texts, by fixed rules and by formats learned from labelled examples.
 
-Every long run of token characters is a candidate. It is reported if the automaton of some format
-explains it far better than ordinary text does, as measured on the whole corpus.
+The formats decide which characters a candidate may hold and how short it may be. Every run of those
+characters is one, and so are its stretches between separators such as '/', '.' and '='. It is
+reported if the automaton of some format explains it far better than ordinary text does, as measured
+on the whole corpus.
 """
 
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 from operator import itemgetter
 
 import numpy as np
@@ -21,7 +25,15 @@ from pyspark.sql import functions as F
 from scoremill.llm.automata import Automaton, learn_automaton
 from scoremill.llm.credential_examples import common_credentials
 from scoremill.llm.groups import uniform
-from scoremill.llm.texts import chunks, look_up, map_texts, runs, text_or_empty, utf8_bytes
+from scoremill.llm.texts import (
+    byte_set,
+    chunks,
+    look_up,
+    map_texts,
+    runs,
+    text_or_empty,
+    utf8_bytes,
+)
 from scoremill.operators.lookup import Lookup
 from scoremill.sources.scratch import removing_staged, stage
 
@@ -37,9 +49,11 @@ RULES = {
 }
 LEARNED_KIND = "format"
 TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
-SHORTEST_CANDIDATE, LONGEST_EXAMPLE = 16, 256
+LONGEST_EXAMPLE = 256
 
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+|.")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+|.", re.DOTALL)
+_TOKEN = re.compile(f"[{re.escape(TOKEN_CHARACTERS)}]+")
+_SEPARATOR = re.compile("[^A-Za-z0-9+_-]")
 _KINDS = [*RULES, LEARNED_KIND]
 _SPANS = "spans array<struct<kind string, start long, end long, format string, evidence double>>"
 # Token characters are numbered from 1; every other byte is 0.
@@ -47,6 +61,32 @@ _SYMBOL = np.array([TOKEN_CHARACTERS.find(chr(byte)) + 1 for byte in range(256)]
 _SYMBOLS = len(TOKEN_CHARACTERS) + 1
 
 
+@dataclass
+class _Ordinary:
+    """What the stretches of a text cost if they are innocent. None may end within a word."""
+
+    text: str
+    pair_bits: np.ndarray
+
+    def bits(self, start: int, end: int) -> float:
+        """The bits of the cheapest innocent reading: prose, a compound name, or a repetition."""
+        symbols, prose, names, characters = self._running_totals
+        edges = self.pair_bits[0, symbols[start]] + self.pair_bits[symbols[end - 1], 0]
+        as_prose = float(prose[end - 1] - prose[start] + edges)
+        distinct = sum(self.text.find(character, start, end) >= 0 for character in characters)
+        as_repetition = distinct * math.log2(_SYMBOLS) + (end - start) * math.log2(distinct)
+        return min(as_prose, names[end] - names[start], as_repetition)
+
+    @cached_property
+    def _running_totals(self) -> tuple:
+        symbols = _SYMBOL[np.frombuffer(self.text.encode("ascii", "replace"), np.uint8)]
+        prose, names = np.append(0, self.pair_bits[symbols[:-1], symbols[1:]].cumsum()), {0: 0.0}
+        for part in _NAME_PART.finditer(self.text):
+            bits = math.log2(_SYMBOLS) + len(part[0]) * math.log2(10 if part[0].isdigit() else 26)
+            names[part.end()] = names[part.start()] + bits
+        return symbols, prose, names, set(self.text)
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """An automaton per format, and the bits that ordinary text spends on each pair of symbols."""
@@ -58,19 +98,9 @@ class SecretScanner:
     def judge(self, candidate: str) -> tuple[str | None, float]:
         """A token's likeliest format, and by how many bits it beats ordinary text."""
         bits, name = min((model.bits(candidate), name) for name, model in self.formats.items())
-        return (None, -math.inf) if math.isinf(bits) else (name, self._ordinary(candidate) - bits)
-
-    def _ordinary(self, candidate: str) -> float:
-        """The bits of the cheapest innocent reading: prose, a compound name, or a repetition."""
-        symbols = _SYMBOL[np.frombuffer(f" {candidate} ".encode(), np.uint8)]
-        as_prose = float(self.pair_bits[symbols[:-1], symbols[1:]].sum())
-        as_name = sum(
-            math.log2(_SYMBOLS) + len(part) * math.log2(10 if part.isdigit() else 26)
-            for part in _NAME_PART.findall(candidate)
-        )
-        distinct = len(set(candidate))
-        as_repetition = distinct * math.log2(_SYMBOLS) + len(candidate) * math.log2(distinct)
-        return min(as_prose, as_name, as_repetition)
+        if math.isinf(bits):
+            return None, -math.inf
+        return name, _Ordinary(candidate, self.pair_bits).bits(0, len(candidate)) - bits
 
     def spans(self, texts: pa.Array) -> dict:
         """The column of spans for a batch of texts."""
@@ -81,19 +111,47 @@ class SecretScanner:
             spans[row].append((LEARNED_KIND, start, end, name, evidence))
         return {"spans": [sorted(s, key=lambda x: (x[1], _KINDS.index(x[0]))) for s in spans]}
 
+    @cached_property
+    def _alphabet(self) -> np.ndarray:
+        """The bytes of candidates. Those beyond ASCII go together, so that no character is cut."""
+        learned = {c for model in self.formats.values() for step in model.steps for c in step}
+        members = "".join(learned.union(TOKEN_CHARACTERS)).encode()
+        return byte_set(members if members.isascii() else members + bytes(range(128, 256)))
+
     def _format_matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str, float]]:
         data, bounds = utf8_bytes(texts)
-        starts, ends = runs(look_up(_SYMBOL > 0, data), bounds)
-        is_long, content = ends - starts >= SHORTEST_CANDIDATE, data.tobytes()
+        starts, ends = runs(look_up(self._alphabet, data), bounds)
+        is_long = ends - starts >= min(model.shortest for model in self.formats.values())
+        content, search = data.tobytes(), cache(self._search)
         last_row, byte, code_point = -1, 0, 0
         for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
-            name, evidence = self.judge(content[start:end].decode())
-            if evidence >= self.least_evidence:
+            for first, last, name, evidence in search(content[start:end].decode()):
                 row = int(np.searchsorted(bounds, start, "right")) - 1
                 if row != last_row:
                     last_row, byte, code_point = row, bounds[row], 0
                 byte, code_point = start, code_point + len(content[byte:start].decode())
-                yield row, code_point, code_point + end - start, name, evidence
+                yield row, code_point + first, code_point + last, name, evidence
+
+    def _search(self, run: str) -> list[tuple[int, int, str, float]]:
+        """The credentials in a run. Of nested ones the strongest counts, but no token is cut."""
+        formats = {name: m for name, m in self.formats.items() if m.shortest <= len(run)}
+        judged = ((*token.span(), *self.judge(token[0])) for token in _TOKEN.finditer(run))
+        found = [span for span in judged if span[3] >= self.least_evidence]
+        if not (cuts := [match.start() for match in _SEPARATOR.finditer(run)]):
+            return found
+        token_ends = [0] * len(run)
+        for start, end, *_ in found:
+            token_ends[start:end] = [end] * (end - start)
+        if token_ends[0] == len(run):
+            return found
+        parts = list(zip([0, *(cut + 1 for cut in cuts)], [*cuts, len(run)]))
+        ordinary = _Ordinary(run, self.pair_bits).bits
+        for name, model in formats.items():
+            for start, end, bits in model.matches(run, parts, ordinary):
+                if end > token_ends[start]:
+                    if (evidence := ordinary(start, end) - bits) >= self.least_evidence:
+                        found.append((start, end, name, evidence))
+        return _strongest(found)
 
 
 def fit_scanner(
@@ -161,6 +219,17 @@ def _samples(credentials: DataFrame, size: int) -> dict[str, list[str]]:
     return {kind: values[:size] for kind, values in samples.items()}
 
 
+def _strongest(spans: list[tuple]) -> list[tuple]:
+    """By start, the spans that neither hold nor lie within a stronger one that is kept."""
+    kept = []
+    for span in sorted(spans, key=itemgetter(3), reverse=True):
+        place = bisect_left(kept, span)
+        neighbours = kept[max(place - 1, 0) : place + 1]
+        if all((span[0] - start) * (span[1] - end) > 0 for start, end, *_ in neighbours):
+            kept.insert(place, span)
+    return kept
+
+
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
     for kind, (pattern, shortest) in RULES.items():
         rule = re.compile(pattern, re.ASCII)

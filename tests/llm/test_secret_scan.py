@@ -109,6 +109,28 @@ def test_a_format_is_learned_from_what_the_rules_label(spark, scanner):
     assert spans_by_id(spark, scanner, [f"use {ticket(500)} here"]) == [[]]
 
 
+def format_values(spark, scanner, texts) -> list[list[str]]:
+    return [
+        [text[s["start"] : s["end"]] for s in spans if s["kind"] == "format"]
+        for text, spans in zip(texts, spans_by_id(spark, scanner, texts))
+    ]
+
+
+def test_a_credential_is_found_inside_a_path(spark, scanner):
+    key = common_credentials(1, seed=3)["code_host_token"][0]
+    texts = [f"é host/hook/{key}", f"a.example/{key}/{key}.json", f"{'a/' * 20_000}{key}/b"]
+    assert format_values(spark, scanner, texts) == [[key], [key, key], [key]]
+
+
+@pytest.mark.parametrize("shape", ["k-{}-{:.4}", "acme.{}={}", "acme/{}.{}==", "clé§{}.{}"])
+def test_short_formats_and_those_with_separators_are_found_whole(spark, shape):
+    *known, unseen = (shape.format(*ticket(n).split("-")[1:]) for n in range(301))
+    credentials = small_table(spark, [("own", v) for v in known], "kind string, value string")
+    fitted = fit_scanner(documents(spark, [(n, prose(n, 300)) for n in range(30)]), credentials)
+    texts = [f"😀 use {unseen} here", f"It is {unseen}.", f"host.example/a={unseen}/b"]
+    assert format_values(spark, fitted, texts) == [[unseen]] * 3
+
+
 def test_given_credentials_may_hold_nulls_and_repeats(spark):
     rows = [("ticket", ticket(n % 80)) for n in range(99)] + [(None, "x"), ("a", None), ("b", "")]
     credentials = small_table(spark, rows, "kind string, value string")
