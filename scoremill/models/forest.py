@@ -2,7 +2,7 @@
 
 A tree's sample is bounded by ``Settings.max_samples``. One pass over all blocks draws the samples,
 Spark groups them by tree, and each group grows its tree; so neither shuffle nor forest grows
-with the table. Rows that are small enough to broadcast need no shuffle, and give the same trees.
+with the table.
 """
 
 import math
@@ -140,9 +140,6 @@ def _limits(settings: Settings) -> tuple[float, int]:
 
 def _grow_trees(data: PackedRows, settings: Settings, held_out: int) -> list[bytes]:
     bootstrap, layout = _Bootstrap(settings, held_out, data.class_sizes(held_out)), data.layout
-    if data.everywhere:
-        cores = data.blocks.sparkSession.sparkContext.defaultParallelism
-        return in_order(data.share_out(bootstrap.tree, range(settings.n_estimators), cores))
 
     def grow_tree(key: tuple, sample: pa.Table) -> pa.Table:
         rows, number = np.frombuffer(b"".join(sample["block"].to_pylist()), layout), key[0].as_py()

@@ -98,6 +98,18 @@ def test_ids_sizes_and_test_rows_change_no_tree(sets, data, settings, monkeypatc
     assert fit(other, settings).export() == fit(data, settings).export()
 
 
+def test_a_small_forest_is_drawn_from_the_partitioned_rows(spark, data):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    fit(replace(data, blocks=data.blocks.mapInArrow(counted, data.blocks.schema)), FOREST)
+    assert read.value == data.blocks.count() > 1
+
+
 def test_a_team_in_passes_scores_as_single_models_do(data):
     short = replace(BOOSTED, n_estimators=3, learning_rate=1.0)
     candidates = [short, replace(short, class_weight="balanced"), replace(short, max_depth=1)]
