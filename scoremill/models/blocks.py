@@ -6,14 +6,13 @@ reads as a NumPy array without any work per row.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +50,12 @@ def balancing_weights(class_sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PackedRows:
-    """A table with one ``block`` per row, and the number of training rows per fold and class.
-
-    If the blocks were measured to be small enough, ``everywhere`` is a broadcast of them all. That
-    changes where the work is done, but never the model.
-    """
+    """A table with one ``block`` per row, and the number of training rows per fold and class."""
 
     binning: Binning
     blocks: DataFrame
     partitions: int
     sizes: np.ndarray
-    everywhere: Broadcast | None
 
     @classmethod
     def pack(cls, train: DataFrame, binning: Binning, count: int, folds: int, fold_no: str) -> Self:
@@ -85,10 +79,7 @@ class PackedRows:
         totals = {f"size_{cell}": f"sum(sizes[{cell}])" for cell in range(folds * CLASSES)}
         stored = Lookup(packed, [], **totals)
         sizes = np.reshape([stored.observed[name] for name in totals], (folds, CLASSES))
-        blocks, everywhere = stored.table.select("block"), None
-        if stored.is_small:
-            everywhere = context.broadcast(b"".join(blocks.toArrow()["block"].to_pylist()))
-        return cls(binning, blocks, partitions, sizes, everywhere)
+        return cls(binning, stored.table.select("block"), partitions, sizes)
 
     @property
     def layout(self) -> np.dtype:
@@ -104,18 +95,6 @@ class PackedRows:
         """The rows per class outside the fold ``held_out``, which may be ``NO_FOLD``."""
         return self.sizes[np.array(self.folds) != held_out].sum(axis=0)
 
-    def share_out(self, work: Callable[..., bytes], items: Sequence, tasks: int) -> DataFrame:
-        """Each item's ``number``, and the ``result`` of ``work`` on the broadcast rows and it."""
-        everywhere, layout = self.everywhere, self.layout
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = np.frombuffer(everywhere.value, layout)
-            for (number,) in each_row(batches):
-                yield pa.record_batch({"number": [number], "result": [work(rows, items[number])]})
-
-        numbers = self.blocks.sparkSession.range(0, len(items), 1, min(tasks, len(items)))
-        return numbers.mapInArrow(run, "number long, result binary")
-
 
 def _pack(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

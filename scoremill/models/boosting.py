@@ -1,9 +1,8 @@
 """Gradient-boosted trees for three classes, fitted on all rows.
 
 Spark ML boosts only two classes. Here the rows stay cached with their margins, and one pass sums up
-the histograms that a whole team of models needs for the next level of its trees. If the rows are
-small enough to broadcast, the models are shared out instead, since a pass would then take longer
-to start than to run. All sums are exact, so both ways give the same trees to the last bit.
+the histograms that a whole team of models needs for the next level of its trees. All sums are exact,
+so the trees are the same to the last bit however the rows are partitioned.
 """
 
 from collections import defaultdict
@@ -25,7 +24,6 @@ from scoremill.models.blocks import (
     confusion,
     copies_outside,
     each_row,
-    in_order,
     total,
 )
 from scoremill.models.gradient_trees import (
@@ -103,14 +101,9 @@ def fit(data: PackedRows, wanted: Sequence[tuple[Settings, int]]) -> list[Booste
     """Fit a model for each pair of settings and fold to leave out."""
     learners = [_Learner(settings, fold, data.class_sizes(fold)) for settings, fold in wanted]
     starts = np.cumsum([0, *data.binning.bin_counts])
-    slowest_first = sorted(learners, key=lambda learner: -learner.settings.max_depth)
-    if data.everywhere:
-        results = data.share_out(partial(_boost_alone, starts), slowest_first, len(learners))
-        trees = dict(zip(slowest_first, in_order(results)))
-    else:
-        trees = {}
-        for team in _teams(learners, starts):
-            trees.update(zip(team, _boost_in_passes(data, starts, team)))
+    trees = {}
+    for team in _teams(learners, starts):
+        trees.update(zip(team, _boost_in_passes(data, starts, team)))
     return [BoostedTrees.restore(each.settings, data.binning, [trees[each]]) for each in learners]
 
 
@@ -141,24 +134,6 @@ def cross_validate(data: PackedRows, candidates: Sequence[Settings]) -> np.ndarr
     return total(data.blocks, data.partitions, measure).reshape(shape)
 
 
-def _boost_alone(starts: np.ndarray, rows: np.ndarray, learner: _Learner) -> bytes:
-    rows = rows[copies_outside(rows, learner.held_out) > 0]
-    bins, labels = np.ascontiguousarray(rows["bins"]), rows["label"].astype(np.intp)
-    copies = copies_outside(rows, learner.held_out).astype(float)
-    cells = Cells(starts, bins + starts[:-1].astype(np.int32)).thinned()
-    trees = [learner.base_rates()]
-    margins = margins_of(trees, bins)
-    for _ in range(learner.settings.n_estimators):
-        slopes = slopes_of(margins, labels, learner.class_weights, copies)
-        sapling, nodes = learner.sapling(starts), np.ones(len(rows), np.intp)
-        for _ in range(learner.settings.max_depth):
-            sapling.grow(cells.histograms(sapling.places()[nodes], len(sapling.wanted), slopes))
-            nodes = descend(sapling.tree, bins, nodes)
-        margins += sapling.tree["leaves"].take(nodes - len(sapling.tree["feature"]), axis=1)
-        trees.append(sapling.tree)
-    return np.stack(trees).tobytes()
-
-
 def _teams(learners: Sequence[_Learner], starts: np.ndarray) -> Iterator[Sequence[_Learner]]:
     """Models of one shape, as many together as keep the histograms of a pass within bounds."""
     alike = defaultdict(list)

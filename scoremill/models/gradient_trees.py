@@ -64,23 +64,10 @@ def slopes_of(
 
 
 class Cells(NamedTuple):
-    """Rows as places in a histogram, in which feature ``f`` has the cells from ``starts[f]`` on.
-
-    Where ``usual`` names a cell of each feature, rows may leave that cell out of their ``entries``.
-    """
+    """Rows as places in a histogram, where feature ``f`` has the cells from ``starts[f]`` on."""
 
     starts: np.ndarray
     entries: np.ndarray
-    usual: np.ndarray | None = None
-
-    def thinned(self) -> "Cells":
-        """The same rows with as many of their usual cells left out as the fullest row allows."""
-        counts = np.bincount(self.entries.ravel(), minlength=self.starts[-1])
-        usual = self.starts[:-1] + [own.argmax() for own in np.split(counts, self.starts[1:-1])]
-        is_usual = self.entries == usual
-        width = (~is_usual).sum(axis=1).max(initial=1)
-        kept = np.argsort(is_usual, axis=1, kind="stable")[:, :width]
-        return Cells(self.starts, np.take_along_axis(self.entries, kept, 1), usual)
 
     def histograms(self, places: np.ndarray, count: int, slopes: np.ndarray) -> np.ndarray:
         """The sums per kind of slope, place and cell, of the rows with a place below ``count``."""
@@ -91,11 +78,7 @@ class Cells(NamedTuple):
             cells = (self.entries.take(rows, axis=0) + places[rows, None] * size).ravel()
             for of_kind, slope in zip(sums, slopes):
                 np.add.at(of_kind, cells, np.repeat(slope[rows], width))
-        sums = sums.reshape(CLASSES, count, size)
-        if self.usual is not None and count:
-            totals = np.array([np.bincount(places[chosen], s[chosen], count) for s in slopes])
-            sums[..., self.usual] += totals[..., None] - np.add.reduceat(sums, self.starts[:-1], 2)
-        return sums
+        return sums.reshape(CLASSES, count, size)
 
 
 class Sapling:

@@ -94,7 +94,7 @@ def test_ids_sizes_and_test_rows_change_no_tree(sets, data, settings, monkeypatc
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     train = sets.where("split_name = 'train'").repartition(5)
     other = Examples(train.withColumn("example_id", -train.example_id), FEATURES).packed()
-    assert other.partitions == 7 and data.everywhere and not other.everywhere
+    assert other.partitions == 7 and data.partitions == 2
     assert fit(other, settings).export() == fit(data, settings).export()
 
 
@@ -110,13 +110,26 @@ def test_a_small_forest_is_drawn_from_the_partitioned_rows(spark, data):
     assert read.value == data.blocks.count() > 1
 
 
-def test_a_team_in_passes_scores_as_single_models_do(data):
+def test_a_team_in_passes_scores_as_single_models_do(data, monkeypatch):
     short = replace(BOOSTED, n_estimators=3, learning_rate=1.0)
     candidates = [short, replace(short, class_weight="balanced"), replace(short, max_depth=1)]
-    in_passes = cross_validate(replace(data, everywhere=None), candidates)
+    in_passes = cross_validate(data, candidates)
+    monkeypatch.setattr(boosting, "TEAM_BYTES", 0)
     assert_same_rows(in_passes, cross_validate(data, candidates))
 
 
+def test_few_rows_are_boosted_by_a_pass_over_the_partitions_per_level(data, monkeypatch):
+    passes = []
+
+    def counted(table, *others):
+        passes.append(table.rdd.getNumPartitions())
+        return blocks.total(table, *others)
+
+    monkeypatch.setattr(boosting, "total", counted)
+    fit(data, replace(BOOSTED, n_estimators=2))
+    assert passes == [2] * 2 * BOOSTED.max_depth
+
+
 def test_every_boosted_node_takes_the_best_of_all_splits(data):
     settings = replace(BOOSTED, n_estimators=4, learning_rate=0.5, class_weight="balanced")
     trees, rows = fit(data, settings).trees, unpacked(data)
