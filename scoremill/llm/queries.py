@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.functions.sql import select
+from scoremill.functions.sql import literal, select
 from scoremill.llm import packing, top_k
 from scoremill.llm.exact_dedup import find_copies
 from scoremill.llm.language import fit_identifier, identify
 from scoremill.llm.mixing import Mix, mix_sources
 from scoremill.llm.page_archive import archive_pages, list_pages
 from scoremill.llm.quality import QualityClassifier
-from scoremill.llm.secret_scan import LEARNED_KIND, RULES, find_secrets, fit_scanner
+from scoremill.llm.secret_scan import KINDS, LEARNED_KIND, RULES, find_secrets, fit_scanner
 from scoremill.llm.simhash import find_near_copies
 from scoremill.llm.token_counts import count_tokens
 from scoremill.llm.tokenizer import load_tokenizer
@@ -24,10 +24,15 @@ IS_HELD_OUT = "(crc32(string(doc_id)) % 3 <=> 1)"
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list each document's credentials, with a digest of those that the rules find."""
+    """Count and list each document's credentials, with a digest of those that the rules find.
+
+    A rule's span is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        entry = f"""struct(s.match_start, array_position({literal(KINDS)}, s.kind) AS kind_no,
+                           concat_ws(':', s.kind, s.match_start, s.end) AS label)"""
+        return f"array_join(sort_array(transform({spans}, s -> {entry})).label, ',')"
 
     def counted(kind: str) -> str:
         return f"bigint(size(filter(spans, s -> s.kind = '{kind}')))"

@@ -48,14 +48,15 @@ RULES = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 LEARNED_KIND = "format"
+KINDS = [*RULES, LEARNED_KIND]
 TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 LONGEST_EXAMPLE = 256
 
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+|.", re.DOTALL)
 _TOKEN = re.compile(f"[{re.escape(TOKEN_CHARACTERS)}]+")
 _SEPARATOR = re.compile("[^A-Za-z0-9+_-]")
-_KINDS = [*RULES, LEARNED_KIND]
-_SPANS = "spans array<struct<kind string, start long, end long, format string, evidence double>>"
+_SPANS = """spans array<struct<kind string, start long, end long, format string, evidence double,
+                              match_start long>>"""
 # Token characters are numbered from 1; every other byte is 0.
 _SYMBOL = np.array([TOKEN_CHARACTERS.find(chr(byte)) + 1 for byte in range(256)], np.uint8)
 _SYMBOLS = len(TOKEN_CHARACTERS) + 1
@@ -105,11 +106,11 @@ class SecretScanner:
     def spans(self, texts: pa.Array) -> dict:
         """The column of spans for a batch of texts."""
         spans = [[] for _ in range(len(texts))]
-        for row, kind, start, value in _rule_matches(texts):
-            spans[row].append((kind, start, start + len(value), *self.judge(value)))
+        for row, kind, match_start, start, value in _rule_matches(texts):
+            spans[row].append((kind, start, start + len(value), *self.judge(value), match_start))
         for row, start, end, name, evidence in self._format_matches(texts):
-            spans[row].append((LEARNED_KIND, start, end, name, evidence))
-        return {"spans": [sorted(s, key=lambda x: (x[1], _KINDS.index(x[0]))) for s in spans]}
+            spans[row].append((LEARNED_KIND, start, end, name, evidence, start))
+        return {"spans": [sorted(s, key=lambda x: (x[1], KINDS.index(x[0]))) for s in spans]}
 
     @cached_property
     def _alphabet(self) -> np.ndarray:
@@ -190,6 +191,9 @@ def find_secrets(
     fits no format, these are null and minus infinity. Texts of any length are read whole; a null or
     empty one has no spans. Repeated rows are each scanned, and an empty table gives an empty one.
     Of other columns, those in ``keep`` are returned unless a result has their name.
+
+    ``start`` is where the secret itself begins. ``match_start`` is where the whole match does,
+    which for an assignment is at its keyword.
     """
     return map_texts(documents, scanner.spans, _SPANS, text_column, keep)
 
@@ -199,7 +203,7 @@ def labelled_by_rules(documents: DataFrame, text_column: str = "text") -> DataFr
 
     def find(texts: pa.Array) -> dict:
         found = [[] for _ in range(len(texts))]
-        for row, kind, _, value in _rule_matches(texts):
+        for row, kind, *_, value in _rule_matches(texts):
             found[row].append((kind, value))
         return {"found": found}
 
@@ -230,14 +234,14 @@ def _strongest(spans: list[tuple]) -> list[tuple]:
     return kept
 
 
-def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
+def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int, str]]:
     for kind, (pattern, shortest) in RULES.items():
         rule = re.compile(pattern, re.ASCII)
         has_match = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(has_match):
             for match in rule.finditer(texts[row].as_py()):
                 if len(match[rule.groups]) >= shortest:
-                    yield row, kind, match.start(rule.groups), match[rule.groups]
+                    yield row, kind, match.start(), match.start(rule.groups), match[rule.groups]
 
 
 def _pair_bits(texts: DataFrame) -> np.ndarray:

@@ -24,9 +24,9 @@ PATTERNS = [
 ]
 
 
-def rule_spans(text: str | None) -> list[tuple]:
+def rule_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -148,9 +148,19 @@ def test_odd_rows_and_no_rows(spark, scanner):
 def test_query_lists_and_digests_the_spans(spark, sample_dir):
     found = by_key(queries.scan_secrets(spark, sample_dir), "doc_id")
     for document in read_table(spark, sample_dir, "documents").collect():
-        spans, row = rule_spans(document.text), found[document.doc_id]
+        spans, row = rule_spans(document.text, whole_match=True), found[document.doc_id]
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(listed) <= set(row["spans"].split(","))
         assert bool(row["n_format"]) == bool(spans)
+
+
+def test_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = f'😀 AKIA{"B7" * 8}TOKEN = "{"0f" * 12}" secret=short'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.scan_secrets(spark, str(tmp_path)).collect()
+    expected = ["access:2:27", "assign:22:55", "hex:31:55"]
+    assert [span for span in row.spans.split(",") if "format" not in span] == expected
+    assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 1, 1)
