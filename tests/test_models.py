@@ -2,17 +2,20 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from scoremill.models import blocks, boosting, decision_trees, gradient_trees
+from scoremill.models.bundles import Bundles
 from scoremill.models.evaluation import predict_labelled, round_curve
 from scoremill.models.settings import GRIDS, Settings, expand
 from scoremill.models.training import Examples, cross_validate, fit, load_model, save_model
 from scoremill.operators import lookup
 from scoremill.operators.scaling import Scaler
+from scoremill.sources.scratch import shared_folder
 from tests.helpers import assert_same_rows, macro_f1, stopping_before
 
 FEATURES = ["x", "y", "flag", "noise", "constant", "unknown"]
@@ -130,6 +133,29 @@ def test_few_rows_are_boosted_by_a_pass_over_the_partitions_per_level(data, monk
     assert passes == [2] * 2 * BOOSTED.max_depth
 
 
+@pytest.mark.parametrize("largest_slope", [2**16, 2**40])
+def test_bundled_features_give_the_exact_histograms(largest_slope):
+    rng, counts = np.random.default_rng(8), [225, 1, 14, 225, 6, *[2] * 16]
+    bins, starts = rng.integers(counts, size=(3000, 21), dtype=np.uint8), np.cumsum([0, *counts])
+    rows, places = np.arange(0, 3000, 2), rng.integers(3, size=1500)
+    slopes = rng.integers(-largest_slope, largest_slope, (3, 1500))
+    expected, found = np.zeros((3, 3, starts[-1]), np.int64), np.zeros((3, 3, starts[-1]))
+    for row, place, own in zip(rows, places, slopes.T):
+        expected[:, place, starts[:-1] + bins[row]] += own[:, None]
+    bundles = Bundles.of(bins, starts)
+    bundles.add_up(found, rows, places, slopes.astype(float))
+    np.testing.assert_array_equal(found, expected)
+    assert len(bundles.codes) == 5
+
+
+def test_boosting_leaves_no_checkpoint_behind(spark, data, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    fit(data, replace(BOOSTED, n_estimators=3))
+    assert set(folder.iterdir()) <= before
+
+
 def test_every_boosted_node_takes_the_best_of_all_splits(data):
     settings = replace(BOOSTED, n_estimators=4, learning_rate=0.5, class_weight="balanced")
     trees, rows = fit(data, settings).trees, unpacked(data)
