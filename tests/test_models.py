@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoremill.models import blocks, boosting, decision_trees, gradient_trees
+from scoremill.models import blocks, boosting, decision_trees, forest, gradient_trees
 from scoremill.models.bundles import Bundles
 from scoremill.models.evaluation import predict_labelled, round_curve
 from scoremill.models.settings import GRIDS, Settings, expand
@@ -76,6 +76,15 @@ def test_model_learns_and_survives_saving(spark, examples, data, settings, tmp_p
     assert_same_rows(predict_labelled(loaded, examples.test), predictions)
 
 
+def test_a_large_forest_is_saved_by_many_small_tasks(spark, data, tmp_path):
+    # The trees are random bytes, made up for the test.
+    rng, size = np.random.default_rng(9), 50_000 * decision_trees.NODE.itemsize
+    trees = [bytes(4) + rng.bytes(size - 4) for _ in range(60)]
+    save_model(spark, forest.Forest.restore(FOREST, data.binning, trees), str(tmp_path))
+    assert max(part.stat().st_size for part in tmp_path.glob("trees-*/*.parquet")) < 8 << 20
+    assert list(load_model(spark, str(tmp_path)).trees) == trees
+
+
 @both_learners
 def test_a_stopped_save_leaves_the_earlier_model(spark, data, settings, tmp_path):
     earlier = fit(data, settings)
