@@ -258,6 +258,13 @@ def nodes_of(model):
     return [np.frombuffer(tree, decision_trees.NODE) for tree in model.trees]
 
 
+def test_a_forest_travels_in_a_fraction_of_its_size(spark):
+    columns = [f"pmod(hash(id, '{name}'), 1000) AS {name}" for name in "ab"]
+    examples = Examples(generated(spark, 5000, "pmod(hash(id), 3)", *columns), ["a", "b"])
+    model = fit(examples.packed(), replace(FOREST, n_estimators=3))
+    assert 3 * sum(map(len, model.export())) < sum(nodes.nbytes for nodes in nodes_of(model))
+
+
 def test_each_tree_balances_its_own_bootstrap_sample(data):
     def roots(**changes):
         return np.array([nodes[0] for nodes in nodes_of(fit(data, replace(FOREST, **changes)))])
