@@ -1,12 +1,14 @@
 """The learners, against brute force on small rows and by their accuracy on held-out rows."""
 
 import math
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from scoremill.models import blocks, boosting, decision_trees, forest, gradient_trees
 from scoremill.models.bundles import Bundles
@@ -157,6 +159,21 @@ def test_bundled_features_give_the_exact_histograms(largest_slope):
     assert len(bundles.codes) == 5
 
 
+def test_large_sums_are_merged_before_they_are_fetched(spark, monkeypatch):
+    fetched, collect = [], RDD.collect
+    values = np.append(np.arange(100_000) % 7 - 3.0, [2**31, -(2**31) - 1, 2**45])
+
+    def measured(rdd):
+        parts = collect(rdd)
+        fetched.append(len(pickle.dumps(parts)))
+        return parts
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    sums = blocks.total(spark.range(1, 9, 1, 10), 10, lambda factor: factor * values, len(values))
+    np.testing.assert_array_equal(sums, 36 * values)
+    assert 0 < sum(fetched) < values.nbytes / 2
+
+
 def test_boosting_leaves_no_checkpoint_behind(spark, data, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
     folder = Path(shared_folder(spark).removeprefix("file:"))
