@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -132,6 +133,19 @@ def test_a_team_in_passes_scores_as_single_models_do(data, monkeypatch):
     assert_same_rows(in_passes, cross_validate(data, candidates))
 
 
+def test_teams_of_different_depths_are_boosted_at_the_same_time(data, monkeypatch):
+    both_started, boost = threading.Barrier(2, timeout=30), boosting._boost_in_passes
+
+    def together(*arguments):
+        both_started.wait()
+        return boost(*arguments)
+
+    wanted = [(replace(BOOSTED, n_estimators=2, max_depth=depth), 0) for depth in (1, 2)]
+    alone = [boosting.fit(data, [one])[0].export() for one in wanted]
+    monkeypatch.setattr(boosting, "_boost_in_passes", together)
+    assert [model.export() for model in boosting.fit(data, wanted)] == alone
+
+
 def test_few_rows_are_boosted_by_a_pass_over_the_partitions_per_level(data, monkeypatch):
     passes = []
 
