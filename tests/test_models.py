@@ -13,7 +13,7 @@ from pyspark import RDD
 
 from scoremill.models import blocks, boosting, decision_trees, forest, gradient_trees
 from scoremill.models.bundles import Bundles
-from scoremill.models.evaluation import predict_labelled, round_curve
+from scoremill.models.evaluation import class_reports, compare, predict_labelled, round_curve
 from scoremill.models.settings import GRIDS, Settings, expand
 from scoremill.models.training import Examples, cross_validate, fit, load_model, save_model
 from scoremill.operators import lookup
@@ -146,6 +146,22 @@ def test_teams_of_different_depths_are_boosted_at_the_same_time(data, monkeypatc
     assert [model.export() for model in boosting.fit(data, wanted)] == alone
 
 
+def test_compared_boosted_models_share_their_passes(examples, monkeypatch):
+    passes, plain = [], replace(BOOSTED, n_estimators=1)
+    candidates = [plain, replace(plain, model_type="boost_b", class_weight="balanced")]
+
+    def counted(*arguments):
+        passes.append(1)
+        return blocks.total(*arguments)
+
+    monkeypatch.setattr(boosting, "total", counted)
+    class_reports(examples, candidates)
+    assert len(passes) == plain.max_depth
+    passes.clear()
+    compare(examples, candidates, seed=1)
+    assert len(passes) == 2 * plain.max_depth + 1
+
+
 def test_few_rows_are_boosted_by_a_pass_over_the_partitions_per_level(data, monkeypatch):
     passes = []
 
