@@ -12,6 +12,7 @@ import pytest
 from pyspark import RDD
 
 from scoremill.models import blocks, boosting, decision_trees, forest, gradient_trees
+from scoremill.models import bundles as bundling
 from scoremill.models.bundles import Bundles
 from scoremill.models.evaluation import class_reports, compare, predict_labelled, round_curve
 from scoremill.models.settings import GRIDS, Settings, expand
@@ -189,6 +190,41 @@ def test_bundled_features_give_the_exact_histograms(largest_slope):
     assert len(bundles.codes) == 5
 
 
+def test_a_full_block_is_added_up_exactly_in_one_lane(monkeypatch):
+    rng, lanes, into_lanes = np.random.default_rng(3), [], bundling._into_lanes
+    bins = rng.integers(225, size=(60_000, 1), dtype=np.uint8)
+    slopes = rng.integers(-(2**16), 2**16, (3, len(bins))).astype(float)
+
+    def counted(some):
+        packed = into_lanes(some)
+        lanes.append(len(packed[0]))
+        return packed
+
+    monkeypatch.setattr(bundling, "_into_lanes", counted)
+    found, rows = np.zeros((3, 1, 225)), np.arange(len(bins))
+    Bundles.of(bins, np.array([0, 225])).add_up(found, rows, 0 * rows, slopes)
+    np.testing.assert_array_equal(found[:, 0], [np.bincount(bins[:, 0], own) for own in slopes])
+    assert set(lanes) == {1}
+
+
+@pytest.mark.parametrize("depth", [1, 4, 6, 9])
+@pytest.mark.parametrize("count", [1, 700])
+def test_whole_columns_reach_the_nodes_that_single_rows_reach(depth, count):
+    rng, counts = np.random.default_rng(depth), [225, 3, 14, 225, 2]
+    bins = rng.integers(counts, size=(count, 5), dtype=np.uint8)
+    tree = np.zeros((), gradient_trees.tree_type(depth))
+    tree["feature"] = rng.integers(5, size=1 << depth)
+    tree["threshold"] = rng.integers(np.take(counts, tree["feature"]))
+    tree["threshold"][3::7] = gradient_trees.NO_SPLIT
+    columns = Bundles.of(bins, np.cumsum([0, *counts])).columns(range(5))
+    nodes = np.ones(count, int)
+    for level in range(1, depth + 1):
+        values = bins[np.arange(count), tree["feature"][nodes]]
+        nodes = 2 * nodes + (values > tree["threshold"][nodes])
+        found = gradient_trees.nodes_at(tree, level, columns)
+        np.testing.assert_array_equal(found, nodes - (1 << level))
+
+
 def test_large_sums_are_merged_before_they_are_fetched(spark, monkeypatch):
     fetched, collect = [], RDD.collect
     values = np.append(np.arange(100_000) % 7 - 3.0, [2**31, -(2**31) - 1, 2**45])
