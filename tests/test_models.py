@@ -1,5 +1,6 @@
 """The learners, against brute force on small rows and by their accuracy on held-out rows."""
 
+import gc
 import math
 import pickle
 import threading
@@ -240,6 +241,13 @@ def test_large_sums_are_merged_before_they_are_fetched(spark, monkeypatch):
     assert 0 < sum(fetched) < values.nbytes / 2
 
 
+def test_passes_leave_the_garbage_collector_few_objects(spark):
+    def tracked(_):
+        return np.array([float(len(gc.get_objects()))])
+
+    assert blocks.total(spark.range(0, 1, 1, 1), 1, tracked, 1)[0] < 25_000
+
+
 def test_boosting_leaves_no_checkpoint_behind(spark, data, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
     folder = Path(shared_folder(spark).removeprefix("file:"))
