@@ -14,6 +14,7 @@ from pyspark import RDD
 
 from scoremill.models import blocks, boosting, decision_trees, forest, gradient_trees
 from scoremill.models import bundles as bundling
+from scoremill.models.binning import Binning
 from scoremill.models.bundles import Bundles
 from scoremill.models.evaluation import class_reports, compare, predict_labelled, round_curve
 from scoremill.models.settings import GRIDS, Settings, expand
@@ -380,6 +381,15 @@ def score_of(sets, features, settings):
     return macro_f1(rows.true_class, rows.predicted_class)
 
 
+def test_a_model_is_applied_to_many_batches_at_once(spark):
+    def size_and_bin(bins):
+        return np.column_stack([np.full(len(bins), float(len(bins))), bins])
+
+    rows = spark.range(0, 35_000, 1, 1).selectExpr("id % 3 AS x")
+    seen = rows.select("x", Binning(["x"], [[0.0, 1.0]]).compute(size_and_bin)).distinct()
+    assert sorted(map(tuple, seen.collect())) == [(x, [35_000, x + 1]) for x in range(3)]
+
+
 def test_shallow_trees_on_many_rows_all_differ(spark, no_broadcast):
     names = [f"x{no}" for no in range(9)]
     columns = [f"pmod(hash(id, '{name}'), 1000) AS {name}" for name in names]
