@@ -249,6 +249,21 @@ def test_passes_leave_the_garbage_collector_few_objects(spark):
     assert blocks.total(spark.range(0, 1, 1, 1), 1, tracked, 1)[0] < 25_000
 
 
+def test_cached_margins_are_not_rewritten_every_round(data, monkeypatch):
+    cached, persist = [], RDD.persist
+
+    def counted(rdd, level):
+        cached.append(1)
+        return persist(rdd, level)
+
+    monkeypatch.setattr(RDD, "persist", counted)
+    settings = replace(BOOSTED, n_estimators=9)
+    model = fit(data, settings)
+    assert len(cached) == 3
+    monkeypatch.setattr(boosting, "PENDING_TREES", 0)
+    assert fit(data, settings).export() == model.export()
+
+
 def test_boosting_leaves_no_checkpoint_behind(spark, data, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
     folder = Path(shared_folder(spark).removeprefix("file:"))
