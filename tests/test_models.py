@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from scoremill.models import blocks, boosting, decision_trees, forest, gradient_trees
 from scoremill.models import bundles as bundling
@@ -227,6 +227,28 @@ def test_whole_columns_reach_the_nodes_that_single_rows_reach(depth, count):
         np.testing.assert_array_equal(found, nodes - (1 << level))
 
 
+@pytest.mark.parametrize("count", [0, 1, 8, 9])
+def test_rows_find_their_place_among_the_wanted_nodes(count):
+    rng, tree = np.random.default_rng(count), np.zeros((), gradient_trees.tree_type(6))
+    tree["feature"], tree["threshold"] = rng.integers(9, size=64), rng.integers(80, 140, 64)
+    columns, wanted = rng.integers(225, size=(9, 700), dtype=np.uint8), rng.permutation(32)[:count]
+    place_of = {node: place for place, node in enumerate(wanted)}
+    expected = [place_of.get(node, count) for node in gradient_trees.nodes_at(tree, 5, columns)]
+    assert gradient_trees.places_among(wanted + 32, tree, 5, columns).tolist() == expected
+
+
+def test_the_code_of_all_passes_is_serialised_once(data, monkeypatch):
+    seen, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def counted(pickler, value):
+        seen.append(value is boosting._histograms)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", counted)
+    fit(data, replace(BOOSTED, n_estimators=2))
+    assert sum(seen) == 1
+
+
 def test_large_sums_are_merged_before_they_are_fetched(spark, monkeypatch):
     fetched, collect = [], RDD.collect
     values = np.append(np.arange(100_000) % 7 - 3.0, [2**31, -(2**31) - 1, 2**45])
