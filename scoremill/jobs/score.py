@@ -10,6 +10,7 @@ from scoremill.plans.cleaning import clean
 from scoremill.plans.features import HAS_LABEL, MODEL_FEATURES
 from scoremill.plans.learned_flags import LearnedFlags, standardise
 from scoremill.schema import FEATURES, LABEL
+from scoremill.session import for_wide_tables
 from scoremill.sources.scratch import removing_staged, stage
 from scoremill.sources.tables import write_table, write_tables
 
@@ -22,6 +23,7 @@ def check_calls(calls: DataFrame, output_dir: str) -> DataFrame:
 
 
 @removing_staged()
+@for_wide_tables()
 def score_calls(calls: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Answer each JSON call once, in ``responses`` or in ``refused``, and return all outcomes."""
     scorer = Scorer.load(calls.sparkSession, model_dir)
@@ -68,6 +70,7 @@ def score_forms(
 
 
 @removing_staged()
+@for_wide_tables()
 def score_records(records: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Clean and classify all raw records, labelled or not, into the table ``scores``.
 
