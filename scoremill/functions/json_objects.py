@@ -10,6 +10,7 @@ The marks also count a body's strings. If it has a value for every wanted key an
 its keys are known. Only other bodies are parsed a second time, to list theirs.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'corrupt')"
 )
+_IS_OBJECT = """(_parsed.corrupt IS NULL AND get(_parsed.items, 0) IS NOT NULL
+                 AND get(_parsed.items, 1).closed) IS TRUE"""
 
 
 def read_objects(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
@@ -33,25 +36,44 @@ def read_objects(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
     the last if the key is repeated, null if it is null or absent. Read these values with
     ``number_in``, ``string_in`` and ``list_in``.
     """
-    marked = f"regexp_replace({body}, {literal(_STRING)}, {literal(chr(34) + _MARK + '$1')})"
-    envelope = f"""concat('{{"items":[', _marked, ',{{"closed":true}}]}}')"""
-    marked_fields = ", ".join(f"{_MARK}{key}: string" for key in keys)
-    schema = f"items array<struct<{marked_fields}, closed: boolean>>, corrupt string"
     fields = ", ".join(f"{key}: string" for key in keys)
-    frame = assign(frame, _marked=once(marked))
-    parsed = assign(frame, _parsed=once(f"from_json({envelope}, {literal(schema)}, {_STRICT})"))
-    strings = f"octet_length(_marked) - octet_length({body})"
     has_all = " AND ".join(f"get(_parsed.items, 0).{_MARK}{key} IS NOT NULL" for key in keys)
     return assign(
-        parsed,
-        is_object="""(_parsed.corrupt IS NULL AND get(_parsed.items, 0) IS NOT NULL
-                      AND get(_parsed.items, 1).closed) IS TRUE""",
-        json_keys=f"""IF({strings} = {len(keys)} AND {has_all}, {literal(keys)},
+        _parse(frame, body, keys, "string"),
+        is_object=_IS_OBJECT,
+        json_keys=f"""IF({_strings_in(body)} = {len(keys)} AND {has_all}, {literal(keys)},
                          array_distinct(json_object_keys({body})))""",
         json=f"CAST(get(_parsed.items, 0) AS struct<{fields}, _closed: boolean>)",
     ).drop("_marked", "_parsed")
 
 
+def read_plain_numbers(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
+    """Add the array ``numbers``: null, unless the body is just ``keys`` with a finite number each.
+
+    This is far cheaper than ``read_objects``, for which Spark turns every number back into text.
+    """
+    values = ", ".join(f"get(_parsed.items, 0).{_MARK}{key}" for key in keys)
+    listed = assign(_parse(frame, body, keys, "double"), _values=once(f"array({values})"))
+    # The overlap is null, and so fails the test as well, if any value is null.
+    is_plain = f"""{_IS_OBJECT} AND {_strings_in(body)} = {len(keys)}
+                   AND NOT arrays_overlap(_values, {literal([-math.inf, math.inf])})"""
+    numbers = once(f"IF({is_plain}, _values, NULL)")
+    return assign(listed, numbers=numbers).drop("_marked", "_parsed", "_values")
+
+
+def _parse(frame: DataFrame, body: str, keys: Sequence[str], data_type: str) -> DataFrame:
+    marked = f"regexp_replace({body}, {literal(_STRING)}, {literal(chr(34) + _MARK + '$1')})"
+    envelope = f"""concat('{{"items":[', _marked, ',{{"closed":true}}]}}')"""
+    marked_fields = ", ".join(f"{_MARK}{key}: {data_type}" for key in keys)
+    schema = f"items array<struct<{marked_fields}, closed: boolean>>, corrupt string"
+    frame = assign(frame, _marked=once(marked))
+    return assign(frame, _parsed=once(f"from_json({envelope}, {literal(schema)}, {_STRICT})"))
+
+
+def _strings_in(body: str) -> str:
+    return f"octet_length(_marked) - octet_length({body})"
+
+
 def has_key(key: str) -> str:
     """Whether the object has this top-level key, even with a null value."""
     return f"array_contains(json_keys, {literal(key)})"

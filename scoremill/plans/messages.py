@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 
 from scoremill.functions.codes import recode
-from scoremill.functions.json_objects import has_key, list_in, number_in, read_objects, string_in
+from scoremill.functions.json_objects import (
+    has_key,
+    list_in,
+    number_in,
+    read_objects,
+    read_plain_numbers,
+    string_in,
+)
 from scoremill.functions.numbers import finite
 from scoremill.functions.sql import assign, literal, one_of, select
 from scoremill.schema import CLASS_NAMES, FEATURES, PROBABILITY_COLUMNS, UNKNOWN
@@ -28,13 +35,19 @@ def parse_calls(calls: DataFrame, check_accept_type: bool = False) -> DataFrame:
     features as keys, each with a finite number or null.
     """
     declared = assign(calls, json_body=f"IF(content_type = {_JSON_TYPE}, request_body, NULL)")
-    objects = read_objects(declared, "json_body", FEATURES)
-    numbers = assign(objects, **{name: number_in(f"json.{name}") for name in FEATURES})
+    plain = read_plain_numbers(declared, "json_body", FEATURES)
+    others = assign(plain, json_body="IF(numbers IS NULL, json_body, NULL)")
+    values = {
+        name: f"coalesce(numbers[{no}], {number_in(f'json.{name}')})"
+        for no, name in enumerate(FEATURES)
+    }
+    numbers = assign(read_objects(others, "json_body", FEATURES), **values)
     unreadable = ", ".join(f"IF({name} IS NULL, json.{name}, NULL)" for name in FEATURES)
     accepts_json = f"accept_type <=> {_JSON_TYPE}" if check_accept_type else "true"
     checked = assign(
         numbers,
         refusal=f"""CASE WHEN NOT content_type <=> {_JSON_TYPE} THEN 'bad_content_type'
+                         WHEN numbers IS NOT NULL THEN IF({accepts_json}, NULL, 'bad_accept_type')
                          WHEN NOT is_object THEN 'bad_json'
                          WHEN size(json_keys) != {len(FEATURES)}
                               OR {_FEATURES_PRESENT} != {len(FEATURES)}

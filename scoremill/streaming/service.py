@@ -7,6 +7,7 @@ from scoremill.jobs.score import answer_calls, outcomes
 from scoremill.models.scorer import Scorer
 from scoremill.plans import messages
 from scoremill.plans.forms import FormRules
+from scoremill.session import for_wide_tables
 from scoremill.sources.batches import BatchTable, KeyedTable
 from scoremill.streaming.runner import CALLS, REPLIES, REQUESTS, Stream
 
@@ -14,6 +15,7 @@ _RESPONSES = """call_id bigint, response struct<credit_score_prediction: string,
                                                 probabilities: array<double>>"""
 
 
+@for_wide_tables()
 def score_calls(stream: Stream, model_dir: str) -> DataFrame:
     """Answer each arriving call once, as a JSON line in ``responses`` or a row in ``refused``.
 

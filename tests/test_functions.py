@@ -8,7 +8,7 @@ import random
 import pytest
 
 from scoremill.functions import csv_lines, numbers, text
-from scoremill.functions.json_objects import number_in, read_objects, string_in
+from scoremill.functions.json_objects import number_in, read_objects, read_plain_numbers, string_in
 from scoremill.functions.sql import assign, literal
 from scoremill.sources.tables import small_table
 
@@ -131,3 +131,13 @@ def test_keys_are_right_whether_or_not_the_count_of_strings_tells_them(spark):
     table = small_table(spark, [(body,) for body in bodies], "body string")
     for row in read_objects(table, "body", ["a", "b"]).collect():
         assert sorted(row.json_keys) == sorted(json.loads(row.body))
+
+
+def test_only_complete_objects_of_finite_numbers_are_plain(spark):
+    # The bodies, broken ones included, are made up for the test.
+    plain = {'{"a": 1, "b": -2.5e3}': [1, -2500], ' {"b":0.1,"a":12e22} ': [12e22, 0.1]}
+    values = ["null", '"2"', '"NaN"', "NaN", "1e999", "true", "[2]", "{}", "02", '2, "c": 3']
+    others = [f'{{"a": 1, "b": {value}}}' for value in [*values, '2, "b": 3', "2},{", "2} x"]]
+    expected = plain | dict.fromkeys([*others, '{"a": 1}', '[{"a": 1, "b": 2}]', "", None])
+    bodies = small_table(spark, [(body,) for body in expected], "body string")
+    assert dict(read_plain_numbers(bodies, "body", ["a", "b"]).collect()) == expected
