@@ -118,3 +118,17 @@ def test_quantile_grid_follows_ranks_however_crowded_the_values(spark):
     shifted, two = quantiles.quantile_grid(table, ["shifted", "two"], 100)
     assert [int((value - 1e9) * 10 + 1e-3) for value in shifted] == list(range(100))
     assert two == [0] * 50 + [1] * 50
+
+
+def test_quantile_grid_merges_equal_values_before_it_finds_their_slots(spark, monkeypatch):
+    slotted, histograms = [], quantiles._histograms
+
+    def counted(values, parts):
+        slotted.append(values.count())
+        return histograms(values, parts)
+
+    monkeypatch.setattr(quantiles, "_histograms", counted)
+    columns = ["double(id % 4 = 0)", "double(nullif(id % 3, 0))", "double(NULL)"]
+    grids = quantiles.quantile_grid(spark.range(0, 60_000, 1, 2), columns, 4)
+    assert grids == [[0, 0, 0, 1], [1, 1, 2, 2], []]
+    assert slotted == [8]
