@@ -8,6 +8,7 @@ from scoremill.models.scorer import Scorer
 from scoremill.operators.metrics import correct_examples
 from scoremill.plans import forms
 from scoremill.schema import CLASS_NAMES, CLASS_NUMBERS, FEATURES, LABEL, NUMERIC_FEATURES
+from scoremill.session import for_wide_tables
 from scoremill.sources.scratch import removing_staged, stage
 from scoremill.sources.tables import small_table, write_table, write_tables
 
@@ -45,6 +46,7 @@ def pick_test_cases(sets: DataFrame, model_dir: str, output_dir: str, cases: int
     return predictions
 
 
+@for_wide_tables()
 def compare_form_encodings(
     requests: DataFrame, fields: DataFrame, model_dir: str, output_dir: str
 ) -> DataFrame:
@@ -54,7 +56,7 @@ def compare_form_encodings(
     ``category_changes`` count the requests by both outcomes.
     """
     scorer = Scorer.load(requests.sparkSession, model_dir)
-    valid = forms.FormRules(fields).check(requests.dropDuplicates(["request_id"])).where("is_valid")
+    valid = forms.FormRules(fields).check(forms.each_once(requests)).where("is_valid")
     rows = forms.encode_both_ways(valid, "request_id")
     for way in ("sent", "trained"):
         names = {"predicted_class": f"{way}_class", "probabilities": f"{way}_probabilities"}

@@ -1,11 +1,14 @@
 """Checking submissions of the scoring form and encoding them as the model's features."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Row
 
 from scoremill.functions.codes import flag, recode, recode_contained
 from scoremill.functions.sql import aggregate, assign, literal, named, one_of, select
 from scoremill.functions.text import with_underscores
 from scoremill.operators.cells import cells, of_column
+from scoremill.operators.ranking import first_per_key
 from scoremill.plans.features import MODEL_FEATURES
 from scoremill.plans.records import PAYMENT_TRAITS, or_unknown
 from scoremill.schema import FORM_FIELDS, FORM_LIST, LOAN_FLAGS, NUMBERS, UNKNOWN
@@ -36,6 +39,11 @@ _AS_SENT = MODEL_FEATURES | {
 _AT_ODDS = [name for name in _AS_SENT if _AS_SENT[name] != _AS_TRAINED[name]]
 
 
+def each_once(requests: DataFrame) -> DataFrame:
+    """One row per ``request_id``, kept whole; ``dropDuplicates`` would aggregate every field."""
+    return first_per_key(requests, ["request_id"], "request_id", 1)
+
+
 class FormRules:
     """What the form allows, from a table with at most one row per field.
 
@@ -51,14 +59,16 @@ class FormRules:
 
     def check(self, requests: DataFrame) -> DataFrame:
         """Add ``violations``, the sorted names of the rules a request breaks, and ``is_valid``."""
-        named = ", ".join(
-            f"IF({condition}, {literal(name)}, NULL)"
-            for name, condition in sorted(self._breaches.items())
-        )
-        checked = assign(requests, violations=f"array_compact(array({named}))")
+        checked = assign(requests, violations=_names_where(sorted(self._breaches.items())))
         return assign(checked, is_valid="size(violations) = 0")
 
 
+def _names_where(conditions: Iterable[tuple[str, str]]) -> str:
+    """The names whose conditions hold. Spark would not compile them inside ``array_compact``."""
+    listed = ", ".join(f"IF({condition}, {literal(name)}, '')" for name, condition in conditions)
+    return f"array_remove(array({listed}), '')"
+
+
 def _breaches_of(rule: Row) -> dict[str, str]:
     field = rule.field_name
     if field in NUMBERS:
@@ -95,13 +105,13 @@ def encode_as_sent(requests: DataFrame, *kept: str) -> DataFrame:
 
 def encode_both_ways(requests: DataFrame, *kept: str) -> DataFrame:
     """The features as the structs ``sent`` and ``trained``, and the ``changed_features``."""
-    changed = [f"IF(({_AS_SENT[n]}) <=> ({_AS_TRAINED[n]}), NULL, {literal(n)})" for n in _AT_ODDS]
+    changed = {name: f"NOT ({_AS_SENT[name]}) <=> ({_AS_TRAINED[name]})" for name in _AT_ODDS}
     return select(
         _like_cleaned_records(requests),
         *kept,
         sent=f"struct({', '.join(named(_AS_SENT))})",
         trained=f"struct({', '.join(named(_AS_TRAINED))})",
-        changed_features=f"array_compact(array({', '.join(changed)}))",
+        changed_features=_names_where(changed.items()),
     )
 
 
