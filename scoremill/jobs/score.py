@@ -40,20 +40,21 @@ def validate_forms(requests: DataFrame, fields: DataFrame, output_dir: str) -> D
 
     The table is divided by ``verdict``, so the accepted and the rejected get a folder each.
     """
-    checked = forms.FormRules(fields).check(requests.dropDuplicates(["request_id"]))
+    checked = forms.FormRules(fields).check(forms.each_once(requests))
     verdict = "IF(is_valid, 'accepted', 'rejected')"
     return write_table(assign(checked, verdict=verdict), f"{output_dir}/requests", ["verdict"])
 
 
 def write_payloads(requests: DataFrame, output_dir: str) -> DataFrame:
     """Encode each request as the form application does, as ``features`` and JSON ``payloads``."""
-    encoded = forms.encode_as_sent(requests.dropDuplicates(["request_id"]), "request_id")
+    encoded = forms.encode_as_sent(forms.each_once(requests), "request_id")
     stored = write_table(encoded, f"{output_dir}/features")
     payloads = select(stored, "request_id", payload=f"struct({', '.join(FEATURES)})")
     payloads.write.json(f"{output_dir}/payloads", mode="overwrite", ignoreNullFields=False)
     return stored
 
 
+@for_wide_tables()
 def score_forms(
     requests: DataFrame, fields: DataFrame, model_dir: str, output_dir: str
 ) -> DataFrame:

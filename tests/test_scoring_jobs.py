@@ -12,6 +12,7 @@ from scoremill.queries import runs, scoring_sql
 from scoremill.schema import CLASS_NAMES, FEATURES, PROBABILITY_COLUMNS
 from scoremill.sources.tables import read_table
 from tests.helpers import by_key, macro_f1, rows_of, sql_rows
+from tests.test_forms import blank_requests, no_rules
 
 
 def assert_response_matches(row):
@@ -56,6 +57,14 @@ def test_forms_with_a_bad_credit_mix_score_worse(spark, sample_dir, model_dir, t
     assert means.p_good["Bad"] < means.p_good["Good"]
 
 
+def test_repeated_requests_are_dropped_without_aggregating_fields(spark, capsys, monkeypatch):
+    monkeypatch.setattr(score, "write_table", lambda table, *_: table)
+    checked = score.validate_forms(blank_requests(spark), no_rules(spark), "output")
+    checked.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(row.request_id for row in checked.collect()) == [0, 1, 2]
+
+
 def test_all_raw_records_are_scored_well(spark, sample_dir, model_dir, tmp_path):
     records = read_table(spark, sample_dir, "credit_records")
     scores = score.score_records(records, model_dir, str(tmp_path)).toPandas()
