@@ -209,6 +209,25 @@ def test_a_full_block_is_added_up_exactly_in_one_lane(monkeypatch):
     assert set(lanes) == {1}
 
 
+@pytest.mark.parametrize("is_one_sided", [False, True])
+def test_half_a_block_is_added_up_exactly_in_one_go(is_one_sided, monkeypatch):
+    rng, lanes, into_lanes = np.random.default_rng(4), [], bundling._into_lanes
+    bins, starts = rng.integers([200, 1], size=(30_000, 2), dtype=np.uint8), np.array([0, 225, 228])
+    slopes = rng.integers(0 if is_one_sided else -(2**16), 2**16, (3, len(bins))).astype(float)
+
+    def counted(some):
+        packed = into_lanes(some)
+        lanes.append(len(packed[0]))
+        return packed
+
+    monkeypatch.setattr(bundling, "_into_lanes", counted)
+    found, rows = np.zeros((3, 1, 228)), np.arange(len(bins))
+    Bundles.of(bins, starts).add_up(found, rows, 0 * rows, slopes)
+    expected = [np.bincount((bins + starts[:-1]).ravel(), own.repeat(2), 228) for own in slopes]
+    np.testing.assert_array_equal(found[:, 0], expected)
+    assert lanes == [1]
+
+
 @pytest.mark.parametrize("depth", [1, 4, 6, 9])
 @pytest.mark.parametrize("count", [1, 700])
 def test_whole_columns_reach_the_nodes_that_single_rows_reach(depth, count):
