@@ -20,6 +20,7 @@ from scoremill.functions.sql import assign, literal, once
 
 _MARK = "s"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_SPACE = r"[ \t\r\n]*+"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'corrupt')"
@@ -39,7 +40,7 @@ def read_objects(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
     fields = ", ".join(f"{key}: string" for key in keys)
     has_all = " AND ".join(f"get(_parsed.items, 0).{_MARK}{key} IS NOT NULL" for key in keys)
     return assign(
-        _parse(frame, body, keys, "string"),
+        _parse(frame, body, keys),
         is_object=_IS_OBJECT,
         json_keys=f"""IF({_strings_in(body)} = {len(keys)} AND {has_all}, {literal(keys)},
                          array_distinct(json_object_keys({body})))""",
@@ -51,20 +52,23 @@ def read_plain_numbers(frame: DataFrame, body: str, keys: Sequence[str]) -> Data
     """Add the array ``numbers``: null, unless the body is just ``keys`` with a finite number each.
 
     This is far cheaper than ``read_objects``, for which Spark turns every number back into text.
+    It needs neither marks nor an envelope: a body that has just the quotes of its keys holds no
+    other string, and one that ends at its first closing brace has nothing after the object.
     """
-    values = ", ".join(f"get(_parsed.items, 0).{_MARK}{key}" for key in keys)
-    listed = assign(_parse(frame, body, keys, "double"), _values=once(f"array({values})"))
+    outline = rf'^{_SPACE}\{{(?>[^"}}]*"){{{2 * len(keys)}}}[^"}}]*\}}{_SPACE}\z'
+    flat = f"IF({body} RLIKE {literal(outline)}, {body}, NULL)"
+    schema = ", ".join(f"{key} double" for key in keys)
+    parsed = assign(frame, _parsed=once(f"from_json({flat}, {literal(schema)}, {_STRICT})"))
+    listed = assign(parsed, _values=f"array({', '.join(f'_parsed.{key}' for key in keys)})")
     # The overlap is null, and so fails the test as well, if any value is null.
-    is_plain = f"""{_IS_OBJECT} AND {_strings_in(body)} = {len(keys)}
-                   AND NOT arrays_overlap(_values, {literal([-math.inf, math.inf])})"""
-    numbers = once(f"IF({is_plain}, _values, NULL)")
-    return assign(listed, numbers=numbers).drop("_marked", "_parsed", "_values")
+    is_plain = f"NOT arrays_overlap(_values, {literal([-math.inf, math.inf])})"
+    return assign(listed, numbers=f"IF({is_plain}, _values, NULL)").drop("_parsed", "_values")
 
 
-def _parse(frame: DataFrame, body: str, keys: Sequence[str], data_type: str) -> DataFrame:
+def _parse(frame: DataFrame, body: str, keys: Sequence[str]) -> DataFrame:
     marked = f"regexp_replace({body}, {literal(_STRING)}, {literal(chr(34) + _MARK + '$1')})"
     envelope = f"""concat('{{"items":[', _marked, ',{{"closed":true}}]}}')"""
-    marked_fields = ", ".join(f"{_MARK}{key}: {data_type}" for key in keys)
+    marked_fields = ", ".join(f"{_MARK}{key}: string" for key in keys)
     schema = f"items array<struct<{marked_fields}, closed: boolean>>, corrupt string"
     frame = assign(frame, _marked=once(marked))
     return assign(frame, _parsed=once(f"from_json({envelope}, {literal(schema)}, {_STRICT})"))

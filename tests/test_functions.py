@@ -141,3 +141,24 @@ def test_only_complete_objects_of_finite_numbers_are_plain(spark):
     expected = plain | dict.fromkeys([*others, '{"a": 1}', '[{"a": 1, "b": 2}]', "", None])
     bodies = small_table(spark, [(body,) for body in expected], "body string")
     assert dict(read_plain_numbers(bodies, "body", ["a", "b"]).collect()) == expected
+
+
+def test_plain_objects_are_recognised_without_being_rewritten(spark, capsys):
+    # Made-up objects, most of them deliberately corrupted by one or two random edits.
+    rng, bodies = random.Random(3), set()
+    edits = [*"{}[]\",:'\\ 0.e-+\t\n\f\0", "", "NaN", "//", "\ufeff", "null", "e999", ',"a":7']
+    for _ in range(8000):
+        body = rng.choice(['{"a": 1, "b": -2.5e3}', '{"b":0.25,"a":10}'])
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(body) + 1)
+            body = body[:at] + rng.choice(edits) + body[at + rng.randrange(2) :]
+        bodies.add(body)
+
+    table = small_table(spark, [(body,) for body in bodies], "body string")
+    read = read_plain_numbers(table, "body", ["a", "b"])
+    for body, found in read.collect():
+        values = [(python_object(body) or {}).get(key) for key in "ab"]
+        are_numbers = all(isinstance(value, float) and math.isfinite(value) for value in values)
+        assert found == (values if are_numbers and body.count('"') == 4 else None), repr(body)
+    read.explain()
+    assert "regexp_replace" not in capsys.readouterr().out
