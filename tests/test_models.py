@@ -268,6 +268,19 @@ def test_the_code_of_all_passes_is_serialised_once(data, monkeypatch):
     assert sum(seen) == 1
 
 
+def test_the_code_that_adds_up_a_partition_is_not_serialised_again(spark, monkeypatch):
+    seen, reduce, rows = [], cloudpickle.Pickler.reducer_override, spark.range(0, 4, 1, 2)
+
+    def counted(pickler, value):
+        seen.append(value is blocks._add_up)
+        return reduce(pickler, value)
+
+    first = blocks.total(rows, 2, np.float64, 1)
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", counted)
+    assert blocks.total(rows, 2, np.float64, 1).tolist() == first.tolist() == [6]
+    assert seen and not any(seen)
+
+
 def test_large_sums_are_merged_before_they_are_fetched(spark, monkeypatch):
     fetched, collect = [], RDD.collect
     values = np.append(np.arange(100_000) % 7 - 3.0, [2**31, -(2**31) - 1, 2**45])
